@@ -16,7 +16,14 @@ from scoreloom.functions.sql import named, number, quoted
 from scoreloom.operators.binning import edges as numeric_edges
 from scoreloom.operators.binning.rules import BinningSettings
 from scoreloom.operators.core.frames import localised, small_frame, union_all
-from scoreloom.operators.core.long_form import TARGET, finite_values, unpivot, var_name
+from scoreloom.operators.core.long_form import (
+    TARGET,
+    category_columns,
+    double_columns,
+    finite_values,
+    unpivot,
+    var_name,
+)
 
 # Keeps the logarithm finite for a bin that lacks one of the classes.
 SMOOTHING = number(1e-6)
@@ -143,6 +150,11 @@ def fit_binning(
     return Binning(localised(bins), variables, settings)
 
 
+def bin_all_variables(frame: DataFrame, settings: BinningSettings) -> Binning:
+    """``fit_binning`` for every double and text column other than the ids."""
+    return fit_binning(frame, double_columns(frame), category_columns(frame), settings)
+
+
 def quantile_screen(frame: DataFrame, columns: Sequence[str], settings: BinningSettings) -> DataFrame:
     """Weights of evidence over about equally full bins: one scan for the edges, one for exact counts."""
     values = finite_values(frame, columns, [TARGET])

@@ -6,22 +6,15 @@ from scoreloom.functions.sql import named, quoted, text
 from scoreloom.operators.binning import edges, selection
 from scoreloom.operators.binning.encoding import BinLookup
 from scoreloom.operators.binning.rules import TRENDS, BinningSettings
-from scoreloom.operators.binning.woe import Binning, fit_binning, quantile_screen
+from scoreloom.operators.binning.woe import bin_all_variables, fit_binning, quantile_screen
 from scoreloom.operators.core.frames import together, union_all
-from scoreloom.operators.core.long_form import category_columns, double_columns, finite_values, unpivot, var_name
+from scoreloom.operators.core.long_form import double_columns, finite_values, unpivot, var_name
 from scoreloom.operators.labels import OUTCOME_COLUMNS
+from scoreloom.plans.settings import read_settings
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import read_table
 
 
-def read_settings(spark: SparkSession, data_dir: str) -> BinningSettings:
-    return BinningSettings.from_table(read_table(spark, data_dir, "binning_rules"))
-
-
-def bin_all_variables(frame: DataFrame, settings: BinningSettings) -> Binning:
-    return fit_binning(frame, double_columns(frame), category_columns(frame), settings)
-
-
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], BinningSettings]:
     borrowers = read_table(spark, data_dir, "borrower_features")
     return borrowers, double_columns(borrowers), read_settings(spark, data_dir)

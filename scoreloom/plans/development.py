@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.plans.binning import read_settings
+from scoreloom.plans.settings import read_settings
 from scoreloom.sources.exports import read_export_lines
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import read_table

@@ -7,21 +7,17 @@ from scoreloom.operators.applications import REVISION_KEY, distinct_revisions
 from scoreloom.operators.binning.encoding import BinLookup, backtest
 from scoreloom.operators.binning.scorecard import INTERCEPT, Scorecard, cutoff_table, point_ranges, points_table
 from scoreloom.operators.binning.selection import selected_bins
+from scoreloom.operators.binning.woe import bin_all_variables
 from scoreloom.operators.core.frames import localised, small_frame, together
 from scoreloom.operators.evaluation.bands import credit_score_bands
 from scoreloom.operators.models import logistic
 from scoreloom.operators.models.families import PLAIN_LOGISTIC
 from scoreloom.operators.models.training_set import TrainingSet
-from scoreloom.plans.binning import bin_all_variables, read_settings
+from scoreloom.plans.settings import points_in_use, read_settings
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import declared_schema, read_table
 
 
-def points_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points per bin that follow from ``scorecard_bins`` and ``scorecard_weights``."""
-    return points_table(read_table(spark, data_dir, "scorecard_bins"), read_table(spark, data_dir, "scorecard_weights"))
-
-
 def scorecard_points_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The scorecard in use as ``points_table``, with each variable's point range and the score range."""
     points = points_in_use(spark, data_dir)

@@ -17,7 +17,7 @@ from scoreloom.operators.core.quantiles import column_quantiles, equal_steps
 from scoreloom.operators.evaluation.stability import BINS, decile, decile_counts, stability_columns
 from scoreloom.operators.models.families import FAMILIES, PLAIN_LOGISTIC
 from scoreloom.operators.models.predictor import Predictor, prepare_training
-from scoreloom.plans.scorecards import points_in_use
+from scoreloom.plans.settings import points_in_use
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import MODEL_FEATURES, read_table, stream_table
 from scoreloom.sources.workspace import checkpoint

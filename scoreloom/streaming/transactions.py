@@ -36,7 +36,7 @@ def stream_ingest_transactions(
     return published(store, "file_audit", audit.schema.toDDL())
 
 
-def running_customer_features(transactions: DataFrame) -> DataFrame:
+def _running_features(transactions: DataFrame) -> DataFrame:
     """Recency, frequency and amounts per customer, in a state of a few numbers each.
 
     There is no watermark, because a sale counts however late it comes.
@@ -52,6 +52,6 @@ def stream_customer_features(
 ) -> DataFrame:
     """Keep ``customer_features`` current as ``merchant_txns`` arrive; each batch publishes who changed."""
     store, name = Store.for_job(spark, output_dir, "stream-features"), "customer_features"
-    features = running_customer_features(stream_table(spark, data_dir, "merchant_txns"))
+    features = _running_features(stream_table(spark, data_dir, "merchant_txns"))
     run_streams(store, {name: upserting(features, store, name, ["customer_id"])}, trigger)
     return published(store, name, features.schema.toDDL())
