@@ -35,12 +35,27 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def vector(items: Iterable[str]) -> str:
+    """The given expressions as an array of doubles, which is how models take their features."""
+    return unfused(f"CAST({array(items)} AS array<double>)")
+
+
 def case(branches: Iterable[tuple[str, str]], otherwise: str) -> str:
     """The result of the first branch whose condition holds."""
     whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
     return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
 
 
+def unfused(expression: str) -> str:
+    """``expression``, compiled by itself instead of fused with the rest of its stage.
+
+    Fused, a formula over dozens of features becomes one Java method too long for the JIT compiler,
+    and runs over ten times slower. Spark does not fuse a projection that holds a lambda, and then
+    splits its code into small methods.
+    """
+    return f"if(exists(array(true), always -> always), {expression}, NULL)"
+
+
 def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
     """Columns for ``select`` or ``agg``, from names and their SQL expressions."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in {**(expressions or {}), **more}.items()]

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import named
@@ -90,7 +90,8 @@ def _cut_within_task(histogram: pa.Table, max_bins: Mapping[int, int], min_share
     def best_cuts(bins: list[_Bin]) -> list[_Cut]:
         cuts = []
         for each in bins:
-            first, end = np.searchsorted(rows, [each.rows_before + each.min_rows, each.rows_through - each.min_rows + 1])
+            first = np.searchsorted(rows, each.rows_before + each.min_rows)
+            end = np.searchsorted(rows, each.rows_through - each.min_rows, side="right")
             at_rows, at_bad = rows[first:end].astype(float), bad[first:end].astype(float)
             left, right = at_rows - each.rows_before, each.rows_through - at_rows
             contrast = (at_bad - each.bad_before) * right - (each.bad_through - at_bad) * left
@@ -117,7 +118,9 @@ def cut_bounded_histograms(histogram: DataFrame, max_bins: Mapping[int, int], mi
     return histogram.groupBy("var_no").applyInArrow(lambda cells: _cut_within_task(cells, max_bins, min_share), _SCHEMA)
 
 
-def _cut_across_tasks(histogram: DataFrame, totals: list, max_bins: Mapping[int, int], min_share: Fraction) -> DataFrame:
+def _cut_across_tasks(
+    histogram: DataFrame, totals: list[Row], max_bins: Mapping[int, int], min_share: Fraction
+) -> DataFrame:
     """Edges for histograms of any size: one distributed sort, then one scan per cut for all variables."""
     spark = histogram.sparkSession
     ranked = checkpoint(

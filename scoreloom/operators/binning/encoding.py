@@ -8,12 +8,12 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import is_finite
-from scoreloom.functions.sql import array, case, named, number, quoted, text
+from scoreloom.functions.sql import case, named, number, quoted, text, unfused
 from scoreloom.operators.binning.woe import weigh
 from scoreloom.operators.core.frames import settings_rows
+from scoreloom.operators.core.long_form import unpivot, var_name
 
 
 class BinLookup:
@@ -32,7 +32,8 @@ class BinLookup:
         """The expression ``result`` of the bin to which a row's value belongs."""
         value, bins = quoted(variable), self.bins[variable]
         if _is_text(frame, variable):
-            branches = [(f"{value} = {text(each.category)}", result(each)) for each in bins if each.category is not None]
+            categories = [each for each in bins if each.category is not None]
+            branches = [(f"{value} = {text(each.category)}", result(each)) for each in categories]
         else:
             branches = [
                 (f"{value} <= {number(each.upper_edge)} AND {value} >= {number(each.lower_edge)}", result(each))
@@ -52,13 +53,14 @@ class BinLookup:
 
     def with_woe_columns(self, frame: DataFrame) -> DataFrame:
         """``frame`` with a column ``<variable>_woe`` for every variable."""
-        return frame.select("*", *named({f"{variable}_woe": self.woe(frame, variable) for variable in self.bins}))
+        weights = {f"{variable}_woe": unfused(self.woe(frame, variable)) for variable in self.bins}
+        return frame.select("*", *named(weights))
 
     def row_per_variable(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``(*keep, var_name, bin_id, woe)`` for every row and variable."""
-        cells = array(f"({text(name)}, {self.bin_id(frame, name)}, {self.woe(frame, name)})" for name in self.bins)
-        typed = f"CAST({cells} AS array<struct<var_name: string, bin_id: bigint, woe: double>>)"
-        return frame.selectExpr(*keep, f"{typed} AS cells").selectExpr(*keep, "inline(cells)")
+        matches = [f"({self.bin_id(frame, variable)}, {self.woe(frame, variable)})" for variable in self.bins]
+        rows = unpivot(frame, matches, "struct<bin_id: bigint, woe: double>", keep)
+        return rows.select(*keep, var_name(list(self.bins)), "value.*")
 
 
 def _is_text(frame: DataFrame, variable: str) -> bool:
@@ -74,7 +76,7 @@ def backtest(labelled: DataFrame, bins: DataFrame) -> DataFrame:
         .agg(*named(total="count(*)", bad="sum(target)"))
     )
     every_bin = (
-        counts.unionByName(bins.select("var_name", "bin_id", F.col("woe").alias("stored_woe")), allowMissingColumns=True)
+        counts.unionByName(bins.selectExpr("var_name", "bin_id", "woe AS stored_woe"), allowMissingColumns=True)
         .groupBy("var_name", *named(bin_no="bin_id"))
         .agg(*named(total="coalesce(sum(total), 0)", bad="coalesce(sum(bad), 0)", stored_woe="max(stored_woe)"))
         .selectExpr("*", "sum(if(bin_no IS NULL, total, 0)) OVER (PARTITION BY var_name) AS unmatched_rows")

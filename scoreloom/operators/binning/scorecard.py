@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from scoreloom.functions.numeric import finite
-from scoreloom.functions.sql import named, number, text
+from scoreloom.functions.sql import named, number, text, unfused
 from scoreloom.operators.binning.encoding import BinLookup
 
 BASE_ROW = "Base Score"
@@ -50,7 +50,8 @@ def points_table(bins: DataFrame, weights: DataFrame, scale: PointScale = STANDA
         ),
     )
     base = weights.where(f"var_name = {text(INTERCEPT)}").select(
-        "coefficient", *named(var_name=text(BASE_ROW), bin_id="0L", points=f"int(rint({offset} + {factor} * coefficient))")
+        "coefficient",
+        *named(var_name=text(BASE_ROW), bin_id="0L", points=f"int(rint({offset} + {factor} * coefficient))"),
     )
     return per_bin.unionByName(base, allowMissingColumns=True)
 
@@ -78,9 +79,8 @@ class Scorecard:
         lookup = self._lookup
         points = [lookup.choose(frame, variable, lambda each: str(each.points), "0") for variable in lookup.bins]
         misses = [lookup.choose(frame, variable, lambda _: "0", "1") for variable in lookup.bins]
-        return frame.select(
-            "*", *named(credit_score=" + ".join([str(self._base_points), *points]), unmatched=" + ".join(["0", *misses]))
-        )
+        sums = {"credit_score": [str(self._base_points), *points], "unmatched": ["0", *misses]}
+        return frame.select("*", *named({name: unfused(" + ".join(terms)) for name, terms in sums.items()}))
 
 
 def cutoff_table(scored: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging binned variables. The tables here have one row per variable or bin, whatever the data's size."""
+"""Rating binned variables. The tables here have one row per variable or bin, whatever the data's size."""
 
 from collections.abc import Sequence
 
@@ -41,7 +41,8 @@ def rate_variables(binning: Binning) -> DataFrame:
         )
     )
     informative = f"iv BETWEEN {number(settings.min_iv)} AND {number(settings.max_iv)}"
-    return binning.variables.coalesce(1).join(rated, "var_name", "left").select(
+    variables = binning.variables.coalesce(1).join(rated, "var_name", "left")
+    return variables.select(
         "var_name",
         *named(
             dtype="if(bins IS NULL, 'unknown', dtype)",
@@ -105,8 +106,10 @@ def shortlist(
         .orderBy("iv_rank")
         .collect()
     )
-    correlations = pairwise_correlations(frame, [candidate.var_name for candidate in candidates])
-    redundant = {(row.var_a, row.var_b) for row in correlations.where("is_redundant").collect()} if candidates else set()
+    redundant = set()
+    if len(candidates) > 1:
+        correlations = pairwise_correlations(frame, [candidate.var_name for candidate in candidates])
+        redundant = {(row.var_a, row.var_b) for row in correlations.where("is_redundant").collect()}
     kept, verdicts = [], []
     for candidate in candidates:
         repeated = next((name for name in kept if (name, candidate.var_name) in redundant), None)

@@ -30,12 +30,18 @@ SMOOTHING = number(1e-6)
 
 TABLE_COLUMNS = ("total", "good", "bad", "good_rate", "bad_rate", "raw_woe", "woe", "iv_component", "iv")
 
+# A bin's name in reports, such as "(-0.001, 0.5]". Values are always matched by the exact edges.
+_LABEL = (
+    "coalesce(category, '(' || format_number(lower_edge - if(bin_no = 1, 0.001D, 0D), '0.0##') || ', ' "
+    "|| format_number(upper_edge, '0.0##') || ']')"
+)
+
 
 @dataclass(frozen=True)
 class Binning:
     """Fitted bins. Both tables are small and already computed.
 
-    ``bins`` has ``var_name, bin_no, lower_edge, upper_edge, category`` and the ``TABLE_COLUMNS`` of
+    ``bins`` has ``var_name, bin_no, lower_edge, upper_edge, category, label`` and the ``TABLE_COLUMNS`` of
     every bin that is large enough. ``variables`` lists all variables, also those left without bins.
     """
 
@@ -85,14 +91,17 @@ def _large_enough(settings: BinningSettings) -> str:
     return f"total >= variable_rows * {share.numerator} DIV {share.denominator}"
 
 
-def _numeric_bins(counts: DataFrame, edges: numeric_edges.Edges, columns: Sequence[str], settings: BinningSettings):
+def _numeric_bins(
+    counts: DataFrame, edges: numeric_edges.Edges, columns: Sequence[str], settings: BinningSettings
+) -> DataFrame:
     bins = numeric_edges.bin_rows(counts.sparkSession, edges)
     return (
         numeric_edges.count_in_bins(counts, bins)
         .selectExpr("*", "sum(total) OVER (PARTITION BY var_no) AS variable_rows")
         .where(_large_enough(settings))
         .join(F.broadcast(bins), ["var_no", "bin_no"])
-        .select(var_name(columns), "bin_no", "lower_edge", "upper_edge", *named(category="string(NULL)"), "total", "bad")
+        .withColumn("category", F.expr("string(NULL)"))
+        .select(var_name(columns), "bin_no", "lower_edge", "upper_edge", "category", "total", "bad")
     )
 
 
@@ -133,19 +142,19 @@ def fit_binning(
         parts.append(_category_bins(frame, categorical, settings))
 
     obstacles = {0: "it has no finite values", 1: "it has a single value or edge"}
-    too_small = "no bin holds enough rows"
+    reasons = {name: obstacles.get(len(edges.get(var_no, ()))) for var_no, name in enumerate(numeric)}
+    kinds = dict.fromkeys(numeric, "numerical") | dict.fromkeys(categorical, "categorical")
     variables = small_frame(
         spark,
         [
-            (name, "numerical", settings.rule(name).monotonic_trend, obstacles.get(len(edges.get(var_no, ())), too_small))
-            for var_no, name in enumerate(numeric)
-        ]
-        + [(name, "categorical", settings.rule(name).monotonic_trend, too_small) for name in categorical],
+            (name, kind, settings.rule(name).monotonic_trend, reasons.get(name) or "no bin holds enough rows")
+            for name, kind in kinds.items()
+        ],
         "var_name string, dtype string, monotonic_trend string, reason_if_unbinned string",
     )
     counted = union_all(parts).join(F.broadcast(variables), "var_name")
     bins = weigh(counted, "if(dtype = 'numerical', monotonic_trend, NULL)").select(
-        "var_name", "bin_no", "lower_edge", "upper_edge", "category", *TABLE_COLUMNS
+        "var_name", "bin_no", "lower_edge", "upper_edge", "category", *named(label=_LABEL), *TABLE_COLUMNS
     )
     return Binning(localised(bins), variables, settings)
 

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_SHARED_BYTES = 2**30
+
 Record = TypeVar("Record", bound=tuple)
 
 
@@ -24,6 +26,9 @@ class Shared(Generic[Record]):
     """
 
     def __init__(self, spark: SparkSession, record: Record):
+        size = sum(getattr(field, "nbytes", 0) for field in record)
+        if size > MAX_SHARED_BYTES:
+            raise ValueError(f"{type(record).__name__} of {size} bytes are too large to send to every executor")
         self._kind, self._fields = type(record), spark.sparkContext.broadcast(tuple(record))
 
     @property

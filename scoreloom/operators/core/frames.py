@@ -49,14 +49,15 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal a modest input out to all cores before work that is heavy per row.
+    """Deal the rows of a few modest files out to all cores, before work that is heavy per row.
 
-    Such an input is often one Parquet row group, which only one task can read. An input that
-    fills the cluster by itself is not shuffled.
+    Such a file is often one Parquet row group, which only one task can read. An input that fills
+    the cluster by itself is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return frame.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _FULL_TASK_BYTES else frame
+    is_modest = _WORTH_SPREADING_BYTES < size < cores * _FULL_TASK_BYTES
+    return frame.repartition(cores) if is_modest and 0 < 2 * len(frame.inputFiles()) < cores else frame
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

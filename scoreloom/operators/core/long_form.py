@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from scoreloom.functions.numeric import is_finite
-from scoreloom.functions.sql import array, quoted, text
+from scoreloom.functions.sql import array, quoted, text, unfused
 from scoreloom.operators.core.frames import spread
 
 ID_COLUMNS = ("row_id", "customer_id", "merchant_id")
@@ -41,10 +41,16 @@ def category_columns(frame: DataFrame) -> list[str]:
     return _variables(frame, StringType)
 
 
+def elements(frame: DataFrame, cells: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row ``(*keep, var_no, value)`` per element of the array column ``cells``."""
+    # Before an inner explode, Spark would build the array twice more just to see whether it is empty.
+    return frame.selectExpr(*keep, f"posexplode_outer({cells}) AS (var_no, value)").where("var_no IS NOT NULL")
+
+
 def unpivot(frame: DataFrame, expressions: Sequence[str], data_type: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row ``(*keep, var_no, value)`` per input row and expression."""
-    packed = frame.selectExpr(*keep, f"CAST({array(expressions)} AS array<{data_type}>) AS cells")
-    return spread(packed).selectExpr(*keep, "posexplode(cells) AS (var_no, value)")
+    cells = unfused(f"CAST({array(expressions)} AS array<{data_type}>)")
+    return elements(spread(frame.selectExpr(*keep, f"{cells} AS cells")), "cells", keep)
 
 
 def all_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -14,8 +14,6 @@ from scoreloom.functions.draws import random_bits
 from scoreloom.functions.sql import named, quoted
 from scoreloom.sources.workspace import checkpoint
 
-_RANDOM_SLICE_BITS = 16
-
 
 def _over(keys: Sequence[str], order: Sequence[str] = ()) -> str:
     partitioning = f"PARTITION BY {', '.join(keys)}" if keys else ""
@@ -53,14 +51,16 @@ def running_totals(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _accumulate(sliced, keys, order, counts)
 
 
-def shuffled_rank(frame: DataFrame, keys: Sequence[str], ids: Sequence[str], purpose: str, seed: int) -> DataFrame:
+def shuffled_rank(
+    frame: DataFrame, keys: Sequence[str], ids: Sequence[str], purpose: str, seed: int, rows: int | None = None
+) -> DataFrame:
     """Add ``place``, from 1 within each group, in a pseudo-random order that ``ids`` alone decide.
 
-    The draws are uniform, so their leading bits make even slices without looking at the data.
+    The draws are uniform, so their leading bits make even slices without looking at the data. There
+    are about as many slices as rows in one; ``rows`` saves counting them and does not affect the result.
     """
+    slice_bits = (frame.count() if rows is None else rows).bit_length() // 2 + 1
     draw = random_bits(", ".join(ids), purpose, seed)
-    sliced = frame.selectExpr(
-        "*", f"{draw} AS _draw", f"shiftright({draw}, {64 - _RANDOM_SLICE_BITS}) AS _slice", "1 AS _rows"
-    )
+    sliced = frame.selectExpr("*", f"{draw} AS _draw", f"shiftright({draw}, {64 - slice_bits}) AS _slice", "1 AS _rows")
     ranked = _accumulate(sliced, keys, ["_draw", *ids], ["_rows"])
     return ranked.withColumnRenamed("running__rows", "place").drop("_draw", "_rows", "total__rows")

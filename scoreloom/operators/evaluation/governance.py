@@ -71,6 +71,7 @@ def grades(board: DataFrame) -> DataFrame:
         return case(reached, text(LOWEST_GRADE))
 
     metrics = ("roc_auc", "gini", "ks_statistic")
+    advice = [(f"grade = {text(name)}", text(words)) for name, words in RECOMMENDATIONS.items()]
     return board.select(
         "model_name",
         *metrics,
@@ -81,7 +82,7 @@ def grades(board: DataFrame) -> DataFrame:
             deployment_complexity="if(model_name IN ('logistic_regression', 'naive_bayes'), 'Low', 'Medium to High')",
             low_risk="grade IN ('EXCELLENT', 'GOOD')",
             is_leader="auc_rank = 1",
-            recommendation=case([(f"grade = {text(name)}", text(advice)) for name, advice in RECOMMENDATIONS.items()], "NULL"),
+            recommendation=case(advice, "NULL"),
         ),
     )
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numeric import finite
+from scoreloom.functions.numeric import finite, first_match
 from scoreloom.functions.sql import case, named, number, text
 from scoreloom.operators.core.frames import small_frame
 from scoreloom.operators.core.long_form import all_values, every_variable, finite_values, var_name
@@ -23,11 +23,24 @@ MIN_SHARE = 0.0001
 VERDICTS = ((0.1, "No significant change"), (0.25, "Minor change"))
 BEYOND_MINOR = "Major change - investigate"
 
+_SINGLE_VALUE = "max(lowest = highest)"
 
-def decile(value: str, deciles: str) -> str:
-    """The bin of a value among eleven ascending deciles. Those that repeat leave bins empty, which add nothing."""
-    passed = [f"int({value} >= {deciles}[{k}] AND {deciles}[{k}] < {deciles}[{BINS}])" for k in range(1, BINS)]
-    return f"if({value} >= {deciles}[0] AND {value} <= {deciles}[{BINS}], {' + '.join(passed)}, NULL)"
+
+def decile_bounds(quantiles: str = "quantiles") -> list[Column]:
+    """What ``with_decile`` needs to know of eleven ascending deciles.
+
+    Deciles that repeat leave bins empty, which add nothing. None starts at the highest value, since
+    that belongs to the last bin before it.
+    """
+    lowest, *inner, highest = (f"{quantiles}[{k}]" for k in range(BINS + 1))
+    ends = {f"end_{k}": f"if({end} < {highest}, {end}, double('inf'))" for k, end in enumerate(inner)}
+    return named(ends, lowest=lowest, highest=highest)
+
+
+def with_decile(bounded: DataFrame) -> DataFrame:
+    """Add the bin, from 0, of each ``value`` that has its ``decile_bounds`` beside it."""
+    inside = first_match(lambda k: f"value < end_{k}", 0, BINS - 1)
+    return bounded.select("*", *named(decile=f"if(value >= lowest AND value <= highest, {inside}, NULL)"))
 
 
 def decile_counts(side: str, condition: str = "true") -> dict[str, str]:
@@ -41,19 +54,15 @@ def stability_columns(single_value: str = "single_value") -> list[Column]:
 
     The index is null when a side has no values, and infinite when all expected values are equal.
     """
-    terms = []
+    terms, floor = [], number(MIN_SHARE)
     for k in range(BINS):
-        expected, actual = (f"greatest({side}_{k} / {side}_rows, {number(MIN_SHARE)})" for side in ("expected", "actual"))
+        expected, actual = (f"greatest({side}_{k} / {side}_rows, {floor})" for side in ("expected", "actual"))
         terms.append(f"({actual} - {expected}) * ln({actual} / {expected})")
     psi = f"if(expected_rows > 0 AND actual_rows > 0, if({single_value}, double('inf'), {' + '.join(terms)}), NULL)"
     readings = [("psi IS NULL", "NULL"), *[(f"psi < {number(bound)}", text(name)) for bound, name in VERDICTS]]
     return named(psi=psi, verdict=case(readings, text(BEYOND_MINOR)))
 
 
-def _with_decile(joined: DataFrame) -> DataFrame:
-    return joined.select("*", *named(decile=decile("value", "quantiles"), flat=f"quantiles[0] = quantiles[{BINS}]"))
-
-
 def feature_stability(
     expected: DataFrame, actual: DataFrame, columns: Sequence[str], periods: Sequence[str] = ()
 ) -> DataFrame:
@@ -62,13 +71,13 @@ def feature_stability(
         expected.sparkSession,
         column_quantiles(finite_values(expected, columns), equal_steps(BINS)).items(),
         "var_no int, quantiles array<double>",
-    )
+    ).select("var_no", *decile_bounds())
 
     def binned(frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         values = all_values(frame, columns, keep).withColumn("value", F.expr(finite("value")))
-        return _with_decile(values.join(F.broadcast(deciles), "var_no", "left"))
+        return with_decile(values.join(F.broadcast(deciles), "var_no", "left"))
 
-    before = binned(expected, []).groupBy("var_no").agg(*named(decile_counts("expected"), single_value="max(flat)"))
+    before = binned(expected, []).groupBy("var_no").agg(*named(decile_counts("expected"), single_value=_SINGLE_VALUE))
     after = binned(actual, periods).groupBy(*periods, "var_no").agg(*named(decile_counts("actual")))
     return (
         (after if periods else every_variable(after, columns))
@@ -87,11 +96,11 @@ def score_stability(predictions: DataFrame) -> DataFrame:
         .groupBy("model_name", "value")
         .agg(*named(rows="count(*)"))
     )
-    deciles = group_quantiles(trained_on, ["model_name"], BINS)
+    deciles = group_quantiles(trained_on, ["model_name"], BINS).select("model_name", *decile_bounds())
     counts = decile_counts("expected", "data_split = 'train'") | decile_counts("actual", "data_split = 'test'")
     return (
-        _with_decile(join_group_summary(values, deciles, ["model_name"], "left"))
+        with_decile(join_group_summary(values, deciles, ["model_name"], "left"))
         .groupBy("model_name")
-        .agg(*named(counts, single_value="max(flat)"))
+        .agg(*named(counts, single_value=_SINGLE_VALUE))
         .select("model_name", "expected_rows", "actual_rows", *stability_columns())
     )

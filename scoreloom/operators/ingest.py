@@ -39,8 +39,8 @@ def labelled_records(lines: DataFrame) -> DataFrame:
 def file_audit(lines: DataFrame) -> DataFrame:
     """What became of each file's lines: skipped, quarantined or loaded."""
     fate = f"CASE WHEN NOT {_HAS_CONTENT} THEN 'skipped' WHEN {_WELL_FORMED} THEN 'loaded' ELSE 'quarantined' END"
-    judged = lines.select("file_name", "line_text", *named(fate=fate))
-    records = _with_record(judged, "if(fate = 'loaded', line_text, NULL)")
+    sorted_out = lines.select("file_name", "line_text", *named(fate=fate))
+    records = _with_record(sorted_out, "if(fate = 'loaded', line_text, NULL)")
     return records.groupBy("file_name").agg(
         *named(
             n_lines="count(*)",

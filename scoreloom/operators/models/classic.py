@@ -91,5 +91,5 @@ def held_out_votes(training: TrainingSet, settings: Sequence[Mapping]) -> DataFr
         votes = nearest.groupBy("row_id", "target").agg(*named(fold=str(fold), scores=array(map(_vote, settings))))
         return checkpoint(votes)
 
-    votes = union_all(concurrently(training.rows.sparkSession, of_fold, training.fold_numbers))
+    votes = union_all(concurrently(training.rows.sparkSession, of_fold, training.folds))
     return votes.selectExpr("*", "posexplode(scores) AS (setting_no, score)").drop("scores")

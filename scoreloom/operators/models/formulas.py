@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from scoreloom.functions.numeric import sigmoid
-from scoreloom.functions.sql import named, number
+from scoreloom.functions.sql import named, number, unfused
 from scoreloom.sources.store import Store
 
 PARAMETERS = "parameters"
@@ -43,7 +43,7 @@ class Formula(Model):
         """The score as SQL over ``features``."""
 
     def score(self, points: DataFrame) -> DataFrame:
-        return points.select("*", *named(score=self.expression()))
+        return points.select("*", *named(score=unfused(self.expression())))
 
     def save(self, store: Store) -> None:
         store.write_notes(PARAMETERS, asdict(self))

@@ -141,11 +141,11 @@ def held_out_scores(training: TrainingSet, settings: Sequence[Mapping]) -> DataF
     """Every row's probability under each setting fitted without its fold; NaN if that lacks a class."""
     problems = {
         fold: [_problem(params, training.sizes_without(fold), fold) for params in settings]
-        for fold in training.fold_numbers
+        for fold in training.folds
         if min(training.sizes_without(fold).values()) > 0
     }
     solved = _solve(training, [problem for of_fold in problems.values() for problem in of_fold])
-    weights = np.full((training.folds + 1, training.width + 1, len(settings)), np.nan)
+    weights = np.full((max(training.folds) + 1, training.width + 1, len(settings)), np.nan)
     for fold, of_fold in problems.items():
         weights[fold] = np.column_stack([solved[problem] for problem in of_fold])
 

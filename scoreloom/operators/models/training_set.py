@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from scoreloom.functions.draws import DEFAULT_SEED
 from scoreloom.functions.sql import named, number
 from scoreloom.operators.labels import class_sizes
-from scoreloom.operators.preparation.splits import fold_size, with_folds
+from scoreloom.operators.preparation.resampling import Resampler
+from scoreloom.operators.preparation.splits import fold_sizes, with_folds
 from scoreloom.sources.workspace import checkpoint
 
 CLASS_WEIGHTS = ("balanced", "none")
@@ -35,12 +36,15 @@ def class_weights(sizes: dict[int, int], class_weight: str) -> tuple[float, floa
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows ``(row_id, target, features, fold)``, the length of ``features`` and the rows per class."""
+    """Rows ``(row_id, target, features, fold)``, the length of ``features`` and the rows per class.
+
+    ``folds`` gives the rows per class of each fold that is held out in turn. Fold 0 never is.
+    """
 
     rows: DataFrame
     width: int
     sizes: dict[int, int]
-    folds: int
+    folds: dict[int, dict[int, int]]
     seed: int
 
     @classmethod
@@ -51,13 +55,9 @@ class TrainingSet:
         alone, so the same rows give the same model on any cluster.
         """
         sizes = class_sizes(points)
-        rows = with_folds(points, folds, seed) if folds else points.selectExpr("*", "0 AS fold")
+        rows = with_folds(points, sizes, folds, seed) if folds else points.selectExpr("*", "0 AS fold")
         arranged = rows.repartition(_partitions(sum(sizes.values())), "row_id").sortWithinPartitions("row_id")
-        return cls(checkpoint(arranged), width, sizes, folds, seed)
-
-    @property
-    def fold_numbers(self) -> range:
-        return range(1, self.folds + 1)
+        return cls(checkpoint(arranged), width, sizes, fold_sizes(sizes, folds), seed)
 
     @property
     def has_both_classes(self) -> bool:
@@ -71,10 +71,21 @@ class TrainingSet:
         return self.rows.where(f"fold = {fold}")
 
     def sizes_without(self, fold: int) -> dict[int, int]:
-        return {target: size - fold_size(size, fold, self.folds) for target, size in self.sizes.items()}
+        return {target: size - self.folds[fold][target] for target, size in self.sizes.items()}
 
     def without(self, fold: int) -> TrainingSet:
-        return replace(self, rows=self.rows.where(f"fold <> {fold}"), sizes=self.sizes_without(fold), folds=0)
+        return replace(self, rows=self.rows.where(f"fold <> {fold}"), sizes=self.sizes_without(fold), folds={})
+
+    def resampled(self, strategy: str) -> TrainingSet:
+        """These rows, rebalanced and without folds."""
+        points = Resampler(self.rows.drop("fold"), self.seed).training_points(strategy)
+        return TrainingSet.of(points, self.width, seed=self.seed)
+
+    def resampled_around(self, fold: int, strategy: str) -> TrainingSet:
+        """One fold as it is, held out from the other rows, which are rebalanced without seeing it."""
+        others = self.without(fold).resampled(strategy)
+        sizes = {target: size + self.folds[fold][target] for target, size in others.sizes.items()}
+        return replace(self, rows=others.rows.unionByName(self.fold(fold)), sizes=sizes, folds={fold: self.folds[fold]})
 
     def labelled_vectors(self, class_weight: str) -> DataFrame:
         """The rows as Spark ML takes them: ``features``, ``label`` and ``weight``."""

@@ -155,5 +155,5 @@ def held_out_scores(grower: Grower, training: TrainingSet, settings: Sequence[Ma
     def grow(fold: int) -> Shared[Nodes]:
         return Shared(spark, fit(grower, training.without(fold), largest).nodes)
 
-    by_fold = dict(zip(training.fold_numbers, concurrently(spark, grow, training.fold_numbers)))
+    by_fold = dict(zip(training.folds, concurrently(spark, grow, training.folds)))
     return scores_by_fold(training.rows, lambda fold, features: by_fold[fold].value.scores(features, extents))

@@ -37,7 +37,7 @@ class _Matches(NamedTuple):
 
 
 def _candidates(queries: np.ndarray, points: np.ndarray, radii: np.ndarray, keep: int, power: int) -> Iterator[tuple]:
-    """The pairs that may be among a query's ``keep`` nearest, judged fast and with a margin for rounding."""
+    """The pairs that may be among a query's ``keep`` nearest, found fast and with a margin for rounding."""
     centre = np.median(points, axis=0)
     queries, points = queries - centre, points - centre
     query_norms = (queries**2).sum(axis=1) if power == 2 else np.zeros(len(queries))

@@ -186,7 +186,7 @@ class Resampler:
             return None
         draws = self.points.sparkSession.range(self._shortfall)
         quotas = draws.groupBy(*named(place=random_choice("id", "seed", self.seed, size))).agg(*named(quota="count(*)"))
-        numbered = shuffled_rank(seeds.select("row_id"), [], ["row_id"], "seeds", self.seed)
+        numbered = shuffled_rank(seeds.select("row_id"), [], ["row_id"], "seeds", self.seed, size)
         return numbered.join(quotas, "place").drop("place")
 
     def _oversample(self, quotas: DataFrame | None, annotations: DataFrame | None = None) -> DataFrame:

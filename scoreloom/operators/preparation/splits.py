@@ -15,6 +15,10 @@ TEST_SHARE = 0.2
 FOLDS = 5
 
 
+def _shuffled(frame: DataFrame, sizes: Mapping[int, int], purpose: str, seed: int) -> DataFrame:
+    return shuffled_rank(frame, ["target"], ["row_id"], purpose, seed, sum(sizes.values()))
+
+
 def split_sizes(sizes: Mapping[int, int], test_share: float = TEST_SHARE) -> tuple[dict[int, int], dict[int, int]]:
     """The rows per class of the training and the test set. The test set is rounded up."""
     if not 0 < test_share < 1:
@@ -30,7 +34,8 @@ def with_split(
     frame: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``data_split``, with equal class shares on both sides, and a ``fold`` on training rows."""
-    train, test = split_sizes(class_sizes(frame), test_share)
+    sizes = class_sizes(frame)
+    train, test = split_sizes(sizes, test_share)
     report_classes("Training set", train)
     report_classes("Test set", test)
     past_test = f"place - if(target = 1, {test[1]}, {test[0]})"
@@ -38,18 +43,20 @@ def with_split(
         data_split=f"if({past_test} > 0, 'train', 'test')",
         fold=f"if({past_test} > 0, int(({past_test} - 1) % {folds}) + 1, NULL)",
     )
-    return shuffled_rank(frame, ["target"], ["row_id"], "split", seed).select("*", *assignment).drop("place")
+    return _shuffled(frame, sizes, "split", seed).select("*", *assignment).drop("place")
 
 
-def with_folds(frame: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_folds(frame: DataFrame, sizes: Mapping[int, int], folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold``, from 1. Each class is dealt out in turn, so its folds differ by at most one row."""
-    ranked = shuffled_rank(frame, ["target"], ["row_id"], "folds", seed)
+    ranked = _shuffled(frame, sizes, "folds", seed)
     return ranked.select("*", *named(fold=f"int((place - 1) % {folds}) + 1")).drop("place")
 
 
-def fold_size(class_size: int, fold: int, folds: int) -> int:
-    """How many rows of a class ``with_folds`` puts into a fold."""
-    return (class_size + folds - fold) // folds
+def fold_sizes(sizes: Mapping[int, int], folds: int) -> dict[int, dict[int, int]]:
+    """How many rows of each class ``with_folds`` puts into each fold."""
+    return {
+        fold: {target: (size + folds - fold) // folds for target, size in sizes.items()} for fold in range(1, folds + 1)
+    }
 
 
 def undersample(frame: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -58,5 +65,5 @@ def undersample(frame: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     rarer = min(sizes, key=sizes.get)
     if sizes[rarer] in (0, sizes[1 - rarer]):
         return frame
-    majority = shuffled_rank(frame.where(f"target <> {rarer}"), ["target"], ["row_id"], "undersample", seed)
+    majority = _shuffled(frame.where(f"target <> {rarer}"), sizes, "undersample", seed)
     return frame.where(f"target = {rarer}").unionByName(majority.where(f"place <= {sizes[rarer]}").drop("place"))

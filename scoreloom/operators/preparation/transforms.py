@@ -13,8 +13,8 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame
 
 from scoreloom.functions.numeric import is_finite, spread_or_zero
-from scoreloom.functions.sql import array, named, number, quoted
-from scoreloom.operators.core.long_form import finite_values
+from scoreloom.functions.sql import named, number, quoted, vector
+from scoreloom.operators.core.long_form import elements, finite_values
 from scoreloom.operators.core.quantiles import MEDIAN, QUARTILES, column_quantiles
 from scoreloom.sources.store import MissingInputError, Store
 
@@ -67,7 +67,7 @@ class Preparation:
 
     def with_scaling(self, points: DataFrame, method: str = "standard") -> Preparation:
         """Scale by the statistics of unscaled ``points``. A feature without spread is only centred."""
-        values = points.selectExpr("posexplode(features) AS (var_no, value)").where("value IS NOT NULL")
+        values = elements(points, "features").where("value IS NOT NULL")
         found = _centres_and_spreads(values, method)
         pairs = [found.get(var_no, (None, 0.0)) for var_no in range(len(self.features))]
         return replace(self, centres=[centre for centre, _ in pairs], scales=[spread or 1.0 for _, spread in pairs])
@@ -84,12 +84,14 @@ class Preparation:
 
     def points(self, frame: DataFrame, keep: Sequence[str] = ("row_id", "target")) -> DataFrame:
         """The columns ``keep`` and the prepared values as the array ``features``."""
-        return frame.selectExpr(*keep, f"CAST({array(self.columns(frame).values())} AS array<double>) AS features")
+        return frame.selectExpr(*keep, f"{vector(self.columns(frame).values())} AS features")
 
     def scale_points(self, points: DataFrame) -> DataFrame:
         """Scale points that were imputed before, such as resampled ones."""
-        scaled = self._scaled([f"features[{position}]" for position in range(len(self.features))])
-        return points.selectExpr("row_id", "target", f"CAST({array(scaled)} AS array<double>) AS features")
+        if self.centres is None:
+            return points
+        scaled = self._scaled([f"get(features, {position})" for position in range(len(self.features))])
+        return points.selectExpr("row_id", "target", f"{vector(scaled)} AS features")
 
     def save(self, store: Store) -> None:
         store.write_notes(_SAVED_AS, asdict(self))

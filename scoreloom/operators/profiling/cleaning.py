@@ -45,7 +45,8 @@ def _by_column(summary: DataFrame, columns: list[str]) -> dict[str, Row]:
 def finite_only(frame: DataFrame) -> DataFrame:
     """The table with NaN and infinities turned into null."""
     doubles = set(double_columns(frame))
-    return frame.select(*named({name: finite(quoted(name)) if name in doubles else quoted(name) for name in frame.columns}))
+    cells = {name: finite(quoted(name)) if name in doubles else quoted(name) for name in frame.columns}
+    return frame.select(*named(cells))
 
 
 def _gap_counts(values: DataFrame, missing: str, unusable: str, usable_number: str) -> DataFrame:
@@ -183,7 +184,8 @@ def quality_report(train: DataFrame, test: DataFrame, max_top_share: float = MAX
             )
         )
     )
-    in_test = all_values(test, columns).groupBy("var_no").agg(*named(test_missing=f"count_if({finite('value')} IS NULL)"))
+    gaps = f"count_if({finite('value')} IS NULL)"
+    in_test = all_values(test, columns).groupBy("var_no").agg(*named(test_missing=gaps))
     return (
         every_variable(in_train, columns)
         .join(in_test, "var_no", "left")

@@ -115,12 +115,13 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
         "explode(sequence(0, int(id) - 1)) AS a", "int(id) AS b"
     )
     coefficient = "least(greatest(joint / (sqrt(scatter_a) * sqrt(scatter_b)), -1D), 1D)"
+    correlation = f"if(scatter_a > 0 AND scatter_b > 0, {coefficient}, NULL)"
     return (
         pairs.join(moments, ["a", "b"], "left")
         .select(
             var_name(columns, "var_a", "a"),
             var_name(columns, "var_b", "b"),
-            *named(n_rows="coalesce(n_rows, 0)", correlation=f"if(scatter_a > 0 AND scatter_b > 0, {coefficient}, NULL)"),
+            *named(n_rows="coalesce(n_rows, 0)", correlation=correlation),
         )
         .select(
             "*",

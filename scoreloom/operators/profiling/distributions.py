@@ -62,8 +62,9 @@ def winsorize(frame: DataFrame, lowest: float = 0.01, highest: float = 0.01) ->
     values = finite_values(frame, columns)
     caps = column_quantiles(values, order_statistics)
     cap_rows = [(var_no, *pair) for var_no, pair in caps.items()]
+    limits = small_frame(frame.sparkSession, cap_rows, "var_no int, low double, high double")
     report = (
-        values.join(F.broadcast(small_frame(frame.sparkSession, cap_rows, "var_no int, low double, high double")), "var_no")
+        values.join(F.broadcast(limits), "var_no")
         .groupBy("var_no")
         .agg(
             var_name(columns),
@@ -82,7 +83,8 @@ def winsorize(frame: DataFrame, lowest: float = 0.01, highest: float = 0.01) ->
     capped = {column: quoted(column) for column in frame.columns}
     for var_no, (low, high) in caps.items():
         cell = quoted(columns[var_no])
-        capped[columns[var_no]] = f"if({is_finite(cell)}, least(greatest({cell}, {number(low)}), {number(high)}), {cell})"
+        pulled_in = f"least(greatest({cell}, {number(low)}), {number(high)})"
+        capped[columns[var_no]] = f"if({is_finite(cell)}, {pulled_in}, {cell})"
     return Cleaned(report, frame.select(*named(capped)))
 
 

@@ -89,7 +89,7 @@ def _newton(
             determinant = at.info_level * at.info_slope - at.info_mixed**2
             earlier, earlier_loss = accepted.get(var_no, (_Line(line.centre, 0.0, 0.0), math.inf))
             if not (determinant > 0 and at.loss <= earlier_loss * (1 + 1e-11)):
-                proposed[var_no] = _Line(line.centre, (line.level + earlier.level) / 2, (line.slope + earlier.slope) / 2)
+                proposed[var_no] = _Line(*np.mean([line, earlier], axis=0))
                 continue
             accepted[var_no] = line, at.loss
             level_step = (at.info_slope * at.score_level - at.info_mixed * at.score_slope) / determinant
@@ -115,14 +115,18 @@ def _likelihood_of_cells(cells: np.ndarray, line: _Line) -> _Likelihood:
     return _Likelihood(loss, residual.sum(), residual @ offset, weight.sum(), weight @ offset, weight @ offset**2)
 
 
-def _likelihood_of_rows(values: DataFrame, lines: dict[int, _Line]) -> dict[int, _Likelihood]:
-    rows = [(var_no, *line) for var_no, line in lines.items()]
-    current = small_frame(values.sparkSession, rows, "var_no int, centre double, level double, slope double")
+def _likelihood_of_rows(frame: DataFrame, columns: list[str], lines: dict[int, _Line]) -> dict[int, _Likelihood]:
+    """One scan, of just the columns that are still being fitted."""
+    var_nos = list(lines)
+    rows = [(place, *lines[var_no]) for place, var_no in enumerate(var_nos)]
+    current = small_frame(frame.sparkSession, rows, "var_no int, centre double, level double, slope double")
     sums = (
-        values.join(F.broadcast(current), "var_no")
+        finite_values(frame, [columns[var_no] for var_no in var_nos], [TARGET])
+        .join(F.broadcast(current), "var_no")
         .selectExpr("var_no", "2 * target - 1 AS side", "value - centre AS x", "side * (level + slope * x) AS margin")
         .selectExpr("*", "exp(-abs(margin)) AS tail")
-        .selectExpr("*", "side * if(margin > 0, tail, 1D) / (1 + tail) AS residual", "tail / (1 + tail) / (1 + tail) AS w")
+        .selectExpr("*", "side * if(margin > 0, tail, 1D) / (1 + tail) AS residual")
+        .selectExpr("*", "tail / (1 + tail) / (1 + tail) AS w")
         .groupBy("var_no")
         .agg(
             *named(
@@ -135,7 +139,7 @@ def _likelihood_of_rows(values: DataFrame, lines: dict[int, _Line]) -> dict[int,
             )
         )
     )
-    return {var_no: _Likelihood(*terms) for var_no, *terms in sums.collect()}
+    return {var_nos[place]: _Likelihood(*terms) for place, *terms in sums.collect()}
 
 
 def _classes_overlap(cells: pd.DataFrame) -> bool:
@@ -153,13 +157,13 @@ def logit_screen(frame: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """A maximum-likelihood logistic regression of the target on each feature alone, with its Wald test.
 
     Every Newton step is one aggregation that serves all features. The steps start from a fit to a
-    coarse histogram, so about three scans settle even heavy-tailed features. A feature whose classes
-    do not overlap has no finite fit and is reported as not ``fitted``.
+    coarse histogram, so about three scans settle all but nearly separating ones. A feature whose
+    classes do not overlap has no finite fit and is reported as not ``fitted``.
     """
     columns = double_columns(frame)
-    values = finite_values(frame, columns, [TARGET])
     histogram = (
-        values.groupBy("var_no", TARGET, *named(magnitude=magnitude("value")))
+        finite_values(frame, columns, [TARGET])
+        .groupBy("var_no", TARGET, *named(magnitude=magnitude("value")))
         .agg(*named(rows="count(*)", average="avg(value)", low="min(value)", high="max(value)"))
         .toArrow()
         .to_pandas()
@@ -172,16 +176,17 @@ def logit_screen(frame: DataFrame, alpha: float = ALPHA) -> DataFrame:
         if _classes_overlap(cells)
     }
     flat = {var_no: _flat_line(cells) for var_no, cells in coarse.items()}
-    rough = _newton(flat, lambda lines: {var_no: _likelihood_of_cells(coarse[var_no], lines[var_no]) for var_no in lines})
+    rough = _newton(flat, lambda lines: {no: _likelihood_of_cells(coarse[no], line) for no, line in lines.items()})
     starts = flat | {var_no: line for var_no, (line, _) in rough.items()}
-    exact = _newton(starts, lambda lines: _likelihood_of_rows(values, lines))
+    exact = _newton(starts, lambda lines: _likelihood_of_rows(frame, columns, lines))
 
     sizes, results = histogram["rows"].sum(), []
     for var_no, column in enumerate(columns):
         fit = None, None, None, None
         if var_no in exact:
             line, error = exact[var_no]
-            fit = line.level - line.slope * line.centre, line.slope, line.slope / error, normal_p_value(line.slope / error)
+            z = line.slope / error
+            fit = line.level - line.slope * line.centre, line.slope, z, normal_p_value(z)
         results.append((column, sizes.get(var_no, 0), var_no in exact, *fit, _verdict(fit[-1], alpha)))
     return small_frame(
         frame.sparkSession,

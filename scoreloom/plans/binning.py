@@ -45,14 +45,14 @@ def numeric_woe_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     borrowers, columns, settings = _inputs(spark, data_dir)
     tables = fit_binning(borrowers, columns, [], settings).bins.drop("category")
     Store.for_job(spark, output_dir, "binning").write("woe_tables", tables, partition_by="var_name")
-    return tables
+    return tables.drop("label")
 
 
 def categorical_woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight-of-evidence table of the loan types that hold at least 5% of the rows."""
     borrowers = read_table(spark, data_dir, "borrower_features")
     bins = fit_binning(borrowers, [], ["loan_type"], BinningSettings()).bins
-    return bins.drop("var_name", "bin_no", "lower_edge", "upper_edge", "raw_woe")
+    return bins.drop("var_name", "bin_no", "lower_edge", "upper_edge", "label", "raw_woe")
 
 
 def approx_quantile_woe(spark: SparkSession, data_dir: str) -> DataFrame:

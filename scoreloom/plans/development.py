@@ -9,6 +9,7 @@ from scoreloom.sources.tables import read_table
 from scoreloom.stages import training
 from scoreloom.stages.development import Development
 from scoreloom.stages.evaluation import evaluate_models
+from scoreloom.stages.exploration import explore_features
 from scoreloom.stages.ingestion import ingest_exports, label_transactions
 from scoreloom.stages.training import TrainingSettings
 from scoreloom.stages.variable_selection import select_variables
@@ -24,6 +25,12 @@ def ingest_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None
     return ingest_exports(read_export_lines(spark, data_dir), Store.for_job(spark, output_dir, "ingestion"))
 
 
+def explore_transaction_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Derive the features of ``merchant_txns``, prune and test them; returns what was found per column."""
+    store = Store.for_job(spark, output_dir, "exploration")
+    return explore_features(read_table(spark, data_dir, "merchant_txns"), store)
+
+
 def bin_and_select_variables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split ``borrower_features``, rate every variable on the training part, and store the selected ones."""
     settings, store = read_settings(spark, data_dir), Store.for_job(spark, output_dir, "selection")

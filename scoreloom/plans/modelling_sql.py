@@ -24,7 +24,8 @@ evidence AS (
 ),
 posterior AS (
     SELECT row_id, target,
-           CASE count(*) WHEN 1 THEN (max(side) + 1) / 2 ELSE 1 / (1 + exp(least(-sum(side * log_weight), 700))) END AS p
+           CASE count(*) WHEN 1 THEN (max(side) + 1) / 2
+                         ELSE 1 / (1 + exp(least(-sum(side * log_weight), 700))) END AS p
     FROM evidence GROUP BY row_id, target
 )
 SELECT row_id, target AS true_label, (p > 0.5)::INT AS predicted_label, p AS predicted_probability FROM posterior

@@ -114,11 +114,11 @@ def borderline_smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame
     return _as_columns(resampler.borderline(), features, _ORIGIN, "in_danger")
 
 
-def _store_kept(judged: DataFrame, features: Sequence[str], ids: Sequence[str], output_dir: str | None) -> DataFrame:
-    judged = checkpoint(judged)
-    store = Store.for_job(judged.sparkSession, output_dir, "resampling")
-    store.write("resampled_train", _as_columns(judged.where("kept"), features, ids))
-    return judged
+def _store_kept(marked: DataFrame, features: Sequence[str], ids: Sequence[str], output_dir: str | None) -> DataFrame:
+    marked = checkpoint(marked)
+    store = Store.for_job(marked.sparkSession, output_dir, "resampling")
+    store.write("resampled_train", _as_columns(marked.where("kept"), features, ids))
+    return marked
 
 
 def tomek_link_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,8 +127,8 @@ def tomek_link_cleaning(spark: SparkSession, data_dir: str, output_dir: str | No
     A majority row goes when it and a minority row are each other's nearest.
     """
     resampler, features = _resampler(spark, data_dir)
-    judged = _store_kept(resampler.tomek(), features, ["row_id"], output_dir)
-    return judged.select("row_id", "target", "nearest_row_id", "distance", "in_link", "kept")
+    marked = _store_kept(resampler.tomek(), features, ["row_id"], output_dir)
+    return marked.select("row_id", "target", "nearest_row_id", "distance", "in_link", "kept")
 
 
 def smote_enn_resample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.functions.sql import array
+from scoreloom.functions.sql import vector
 from scoreloom.operators.applications import REVISION_KEY, distinct_revisions
 from scoreloom.operators.binning.encoding import BinLookup, backtest
 from scoreloom.operators.binning.scorecard import INTERCEPT, Scorecard, cutoff_table, point_ranges, points_table
@@ -63,8 +63,8 @@ def scorecard_bin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_weights(train: DataFrame, lookup: BinLookup) -> DataFrame:
     """Logistic weights of the encoded variables; none if ``train`` has a single class."""
-    encoded = array(lookup.woe(train, variable) for variable in lookup.bins)
-    points = train.selectExpr("row_id", "target", f"CAST({encoded} AS array<double>) AS features")
+    encoded = vector(lookup.woe(train, variable) for variable in lookup.bins)
+    points = train.selectExpr("row_id", "target", f"{encoded} AS features")
     training, weights = TrainingSet.of(points, len(lookup.bins)), []
     if training.has_both_classes:
         model = logistic.fit(training, PLAIN_LOGISTIC)

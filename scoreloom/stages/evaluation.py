@@ -1,4 +1,4 @@
-"""Stage 5: judge the saved models on the test set."""
+"""Stage 5: assess the saved models on the test set."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -14,7 +14,7 @@ from scoreloom.operators.applications import REVISION_KEY
 from scoreloom.operators.binning.scorecard import Scorecard
 from scoreloom.operators.core.frames import localised
 from scoreloom.operators.core.quantiles import column_quantiles, equal_steps
-from scoreloom.operators.evaluation.stability import BINS, decile, decile_counts, stability_columns
+from scoreloom.operators.evaluation.stability import BINS, decile_bounds, decile_counts, stability_columns, with_decile
 from scoreloom.operators.models.families import FAMILIES, PLAIN_LOGISTIC
 from scoreloom.operators.models.predictor import Predictor, prepare_training
 from scoreloom.plans.settings import points_in_use
@@ -69,7 +69,7 @@ def stream_model_predictions(
 
 
 def _with_decile(scores: DataFrame, deciles: list[float | None]) -> DataFrame:
-    return scores.select("*", *named(decile=decile("value", array(map(number, deciles)))))
+    return with_decile(scores.select("*", *decile_bounds(array(map(number, deciles)))))
 
 
 def _baseline(scored: DataFrame) -> dict:

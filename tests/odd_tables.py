@@ -61,7 +61,8 @@ def _transactions(rng: np.random.Generator) -> pa.Table:
         timedelta(days=days, microseconds=nudge) for days in (-1, 0, 7, 8, 30, 31, 91, 180, 181) for nudge in (-1, 0)
     ]
     rows = [sale(1, some_time(), amount) for amount in _dirty(rng, rng.normal(500, 900, 500).round(2))]
-    rows += [sale(int(rng.integers(10, 90)), some_time(), each) for each in _dirty(rng, rng.exponential(90, 900).round())]
+    amounts = _dirty(rng, rng.exponential(90, 900).round())
+    rows += [sale(int(rng.integers(10, 90)), some_time(), amount) for amount in amounts]
     rows += [sale(2, before, 10.0 + place) for place, before in enumerate([*edges, FUNDED - datetime(2024, 2, 1)])]
     rows += [sale(3, timedelta(days=2), 0.1) for _ in range(3)]
     rows += [sale(4, timedelta(days=day), amount) for day, amount in ((1, 0.1), (40, 0.2), (50, -0.3))]
@@ -100,7 +101,8 @@ def _features(rng: np.random.Generator, target: np.ndarray) -> dict[str, pa.Arra
     columns = {name: _dirty(rng, shapes[place % 4]()) for place, name in enumerate(MODEL_FEATURES)}
     special = [[None] * size, [0.1] * size, columns[MODEL_FEATURES[2]], _dirty(rng, rng.random(size) < 0.3)]
     columns |= dict(zip(MODEL_FEATURES[-4:], special))
-    return {name: pa.array(values[:1] * (size // 3) + values[size // 3 :], pa.float64()) for name, values in columns.items()}
+    copies = size // 3
+    return {name: pa.array(values[:1] * copies + values[copies:], pa.float64()) for name, values in columns.items()}
 
 
 def _labelled(rng: np.random.Generator, size: int, first_id: int, **more) -> pa.Table:
@@ -132,7 +134,8 @@ def _borrowers(rng: np.random.Generator) -> pa.Table:
 def _applications(rng: np.random.Generator) -> pa.Table:
     size = 150
     features = pa.table(_features(rng, rng.random(size) < 0.4)).to_pylist()
-    moments = [None, datetime(2025, 1, 5, 23, 59, 59), datetime(2025, 1, 6), datetime(2025, 2, 1), datetime(2025, 3, 30)]
+    monday = datetime(2025, 1, 6)
+    moments = [None, monday - timedelta(seconds=1), monday, datetime(2025, 2, 1), datetime(2025, 3, 30)]
     rows = [
         (row // 3, 1 + row % 3, _pick(rng, [None, 1, 2]), _pick(rng, moments), FUNDED, *values.values())
         + (_pick(rng, [*LOAN_TYPES, "NEW"]),)

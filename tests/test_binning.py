@@ -45,7 +45,9 @@ def gini_decrease(values: np.ndarray, target: np.ndarray, cuts) -> float:
 def test_known_information_values(spark, counts, trend, iv, quality):
     rows = [(no + 0.5, target) for no, sizes in enumerate(counts) for target in (0, 1) for _ in range(sizes[target])]
     settings = BinningSettings({"x": Rule(monotonic_trend=trend, user_splits=tuple(range(len(counts) + 1)))})
-    rated = rate_variables(fit_binning(spark.createDataFrame(rows, "x double, target int"), ["x"], [], settings)).first()
+    fitted = fit_binning(spark.createDataFrame(rows, "x double, target int"), ["x"], [], settings)
+    assert list(fetch(fitted.bins, "bin_no").label[:2]) == ["(-0.001, 1.0]", "(1.0, 2.0]"]
+    rated = rate_variables(fitted).first()
     assert (rated.iv, rated.quality_score) == pytest.approx((iv, quality), abs=1e-11)
     assert rated.selected == (iv > 0.02)
 
@@ -149,7 +151,8 @@ def test_an_unknown_trend_is_only_warned_of(caplog):
 
 
 def test_points_are_rounded_half_to_even(spark):
-    bins = spark.createDataFrame([(no, "x", 0.0, 1.0, None, no - 0.5) for no in (1, 2, 3)], declared_schema("scorecard_bins"))
+    rows = [(no, "x", 0.0, 1.0, None, no - 0.5) for no in (1, 2, 3)]
+    bins = spark.createDataFrame(rows, declared_schema("scorecard_bins"))
     weights = spark.createDataFrame([("x", 1.0)], declared_schema("scorecard_weights"))
     points = points_table(bins, weights, PointScale(points_to_double=math.log(2)))
     assert list(fetch(points, "bin_id").points) == [0, 2, 2]
@@ -160,7 +163,8 @@ def test_a_developed_scorecard_is_the_optimum_and_scores_when_loaded(spark, data
     encoded = run_sql(binning_sql.WOE_ENCODE_TRAIN_TEST, data_dir).to_pandas().query("data_split == 'train'")
     design = encoded.pivot(index=["row_id", "target"], columns="var_name", values="woe")
     optimum = logistic_optimum(design.to_numpy(), design.index.get_level_values("target"), l2=1)
-    np.testing.assert_allclose(card.coefficient, card.var_name.map(dict(zip(["Base Score", *design], optimum))), atol=1e-6)
+    weights = dict(zip(["Base Score", *design], optimum))
+    np.testing.assert_allclose(card.coefficient, card.var_name.map(weights), atol=1e-6)
     factor, is_base = 20 / math.log(2), card.var_name == "Base Score"
     expected = np.rint(factor * card.coefficient * card.woe.fillna(1) + is_base * (600 - factor * math.log(20)))
     assert list(card.points) == list(expected) and list(card.bin_label[is_base]) == ["N/A"]
@@ -169,7 +173,8 @@ def test_a_developed_scorecard_is_the_optimum_and_scores_when_loaded(spark, data
     scores = fetch(store.read("test_scores"), "row_id")
     again = Scorecard(store.read("scorecard")).score(read_table(spark, data_dir, "model_test"))
     assert scores.credit_score.equals(fetch(again, "row_id").credit_score)
-    assert fetch(store.read("score_bands"), "band").roc_auc[0] == pytest.approx(auc(scores.true_label, scores.credit_score))
+    overall = fetch(store.read("score_bands"), "band").loc[0]
+    assert overall.roc_auc == pytest.approx(auc(scores.true_label, scores.credit_score))
 
 
 def test_one_class_gives_no_scorecard(spark, odd_dir, tmp_path):

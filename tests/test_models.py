@@ -13,7 +13,18 @@ from scoreloom.operators.models.tuning import best_trial, cross_validate, draw_s
 from scoreloom.plans import modelling
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import read_table
-from tests.support import FEATURES, assert_same_rows, auc, fetch, load, logistic, logistic_optimum, nearest, prepared, save
+from tests.support import (
+    FEATURES,
+    assert_same_rows,
+    auc,
+    fetch,
+    load,
+    logistic,
+    logistic_optimum,
+    nearest,
+    prepared,
+    save,
+)
 
 SMALL_MODELS = [
     ("logistic_regression", {"penalty": "elasticnet"}),
@@ -41,7 +52,8 @@ def test_the_logistic_baseline_is_at_its_optimum(spark, data_dir):
     train, test = prepared(data_dir, scaled=True), prepared(data_dir, "model_test", scaled=True)
     optimum = logistic_optimum(train[FEATURES], train.target, l1=1, weights=balanced(train.target))
     found = fetch(modelling.logistic_regression_model(spark, data_dir), "row_id")
-    np.testing.assert_allclose(found.predicted_probability, logistic(optimum[0] + test[FEATURES] @ optimum[1:]), atol=1e-5)
+    expected = logistic(optimum[0] + test[FEATURES] @ optimum[1:])
+    np.testing.assert_allclose(found.predicted_probability, expected, atol=1e-5)
     assert list(found.true_label) == list(test.target)
     assert (found.predicted_label == (found.predicted_probability > 0.5)).all()
 
@@ -116,7 +128,7 @@ def test_shared_fits_score_like_one_fit_per_setting_and_fold(folded, name, grid)
     for trial in cross_validate(training, family, expand(grid)):
         scored = [
             fetch(family.fit(training.without(fold), trial.params).score(training.fold(fold)))
-            for fold in training.fold_numbers
+            for fold in training.folds
         ]
         aucs = [auc(rows.target, rows.score) for rows in scored]
         assert (trial.mean_auc, trial.std_auc) == pytest.approx((np.mean(aucs), np.std(aucs)), abs=1e-9)
@@ -175,7 +187,8 @@ def test_out_of_fold_predictions_come_from_the_other_folds(spark, data_dir):
 
 def test_folds_without_a_class_give_nulls(spark, odd_dir, tmp_path):
     train = load(odd_dir, "model_train")
-    source = save(tmp_path, model_train=pd.concat([train.query("target == 0").head(20), train.query("target == 1").head(1)]))
+    one_bad_row = pd.concat([train.query("target == 0").head(20), train.query("target == 1").head(1)])
+    source = save(tmp_path, model_train=one_bad_row)
     found = fetch(modelling.cross_validated_predictions(spark, source))
     assert found.fold_auc.isna().all()
     assert found.predicted_probability.isna().equals(found.fold == found.fold[found.true_label == 1].item())

@@ -22,7 +22,9 @@ def points_on_a_line(spark, good: list[float], bad: list[float]):
     return spark.createDataFrame(rows, "row_id long, target int, features array<double>")
 
 
-@pytest.mark.parametrize(("good", "bad", "test"), [(1034, 228, (207, 46)), (5, 5, (1, 1)), (1, 1, (0, 1)), (0, 0, (0, 0))])
+@pytest.mark.parametrize(
+    ("good", "bad", "test"), [(1034, 228, (207, 46)), (5, 5, (1, 1)), (1, 1, (0, 1)), (0, 0, (0, 0))]
+)
 def test_the_test_set_is_rounded_up_and_keeps_the_class_shares(good, bad, test):
     assert tuple(split_sizes({0: good, 1: bad})[1].values()) == test
 

@@ -87,7 +87,7 @@ def test_the_sketched_summary_is_within_its_bounds(spark, data_dir):
 def gappy(spark):
     rows = [(0, 4.0, math.inf, math.inf, "NaT", "NA"), (1, 6.0, math.nan, 1.0, None, "")]
     rows += [(row_id, None, 2.0, 1.0, "x", "y") for row_id in range(2, 25)]
-    return spark.createDataFrame(rows, "row_id long, sparse double, gaps double, whole double, kind string, note string")
+    return spark.createDataFrame(rows, ["row_id", "sparse", "gaps", "whole", "kind", "note"])
 
 
 def test_only_columns_with_gaps_are_cleaned(gappy):
@@ -105,18 +105,20 @@ def test_a_mostly_empty_column_can_take_its_median(gappy):
 def test_duplicates_must_agree_row_by_row(spark):
     table = spark.createDataFrame(
         [(1, 1, 1.0, 2.0, 2.0, 0.0, 0.0, "1", "1"), (2, 2, 2.0, 1.0, 1.0, 0.199, 0.201, "2", "2")],
-        "row_id long, a int, b double, swapped double, `swapped.too` double, calm double, lively double, s string, t string",
+        ["row_id", "a", "b", "swapped", "swapped.too", "calm", "lively", "s", "t"],
     )
     report, pruned = prune_columns(table)
     assert pruned.columns == ["row_id", "a", "swapped", "lively", "s"]
-    assert fetch(report, "column_name").duplicate_of.dropna().to_dict() == {"b": "a", "swapped.too": "swapped", "t": "s"}
+    duplicates = fetch(report, "column_name").duplicate_of.dropna()
+    assert duplicates.to_dict() == {"b": "a", "swapped.too": "swapped", "t": "s"}
 
 
 def test_the_stored_tables_follow_the_reports(spark, odd_dir, tmp_path):
     output, source = str(tmp_path), load(odd_dir, "borrower_features").set_index("row_id").sort_index()
     store = Store(spark, output)
     removed = fetch(profiling.prune_uninformative_columns(spark, odd_dir, output)).query("verdict != 'kept'")
-    pd.testing.assert_frame_equal(fetch(store.read("pruned_features"), "row_id"), source.drop(columns=removed.column_name))
+    pruned = fetch(store.read("pruned_features"), "row_id")
+    pd.testing.assert_frame_equal(pruned, source.drop(columns=removed.column_name))
 
     profiling.handle_missing_values(spark, odd_dir, output)
     filled = fetch(store.read("filled_features"))

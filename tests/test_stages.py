@@ -23,6 +23,29 @@ from tests.support import auc, fetch, load, run_sql, save
 ONE_QUICK_MODEL = TrainingSettings(grids={"logistic_regression": {}}, sampling="none", folds=0)
 
 
+def test_exploration_reports_on_the_table_that_it_stores(spark, sample_dir, tmp_path):
+    report = fetch(development.explore_transaction_features(spark, sample_dir, str(tmp_path)), "column_name")
+    store = Store(spark, str(tmp_path))
+    numbers, pruned = fetch(store.read("features")).select_dtypes(float), store.read("pruned_features")
+    kept = report[report.verdict == "kept"]
+    assert set(pruned.columns) == {"row_id", "customer_id", "merchant_id", "target", *kept.index}
+    assert set(numbers.columns[numbers.var(ddof=0) <= 0.01]) == set(report.index[report.verdict == "quasi_constant"])
+    np.testing.assert_allclose(report.skewness[numbers.columns], numbers.skew(), rtol=1e-9)
+    tested = set(kept.index[kept.data_type == "double"])
+    assert set(report.p_value.dropna().index) == set(fetch(store.read("density_curves")).var_name) == tested
+
+
+def test_resampling_within_folds_does_not_flatter_a_model_of_noise(spark, tmp_path):
+    noise = spark.range(600).selectExpr("id AS row_id", "int(id % 6 = 0) AS target", "rand(1) AS x", "rand(77) AS y")
+    scores = {}
+    for within in (False, True):
+        settings = TrainingSettings(["x", "y"], {"decision_tree": {}}, folds=3, sample_within_folds=within)
+        fitted = training.fit_models(noise, Store(spark, str(tmp_path)), settings)["decision_tree"]
+        assert (len(fitted.chosen.aucs), fitted.rows) == (3, 1000)
+        scores[within] = fitted.cv_score
+    assert scores[True] < 0.58 < 0.68 < scores[False]
+
+
 def test_variables_are_chosen_on_the_stored_training_rows_alone(spark, data_dir, tmp_path):
     found = fetch(development.bin_and_select_variables(spark, data_dir, str(tmp_path / "out")), "var_name")
     store, source = Store(spark, str(tmp_path / "out")), load(data_dir, "borrower_features")
@@ -32,9 +55,11 @@ def test_variables_are_chosen_on_the_stored_training_rows_alone(spark, data_dir,
     assert set(train.columns) == set(test.columns) == {"customer_id", "target", *found.index[found.selected]}
     present = source.replace([np.inf, -np.inf], np.nan).set_index("row_id").loc[train.index]
     assert train.equals(present[train.columns])
-    assert set(found.index[found.dropped]) == {name for name in present.select_dtypes(float) if present[name].nunique() < 2}
+    constant = {name for name in present.select_dtypes(float) if present[name].nunique() < 2}
+    assert set(found.index[found.dropped]) == constant
 
-    only_train = save(tmp_path / "in", borrower_features=present.reset_index(), binning_rules=load(data_dir, "binning_rules"))
+    rules = load(data_dir, "binning_rules")
+    only_train = save(tmp_path / "in", borrower_features=present.reset_index(), binning_rules=rules)
     expected = run_sql(binning_sql.IV_SELECTION_TABLE, only_train).to_pandas().set_index("var_name").sort_index()
     for column in ("bins", "iv", "quality_score", "selected"):
         np.testing.assert_allclose(found[column], expected[column] * ~found.dropped, atol=1e-9)

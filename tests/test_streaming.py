@@ -63,7 +63,8 @@ def test_streamed_predictions_are_those_of_the_optimum(spark, data_dir):
     optimum = logistic_optimum(train[FEATURES], train.target, l2=1)
     found = fetch(applications.stream_model_predictions(spark, data_dir), *keys)
     assert found.index.equals(rows.index)
-    np.testing.assert_allclose(found.predicted_probability, logistic(optimum[0] + rows[FEATURES] @ optimum[1:]), atol=1e-5)
+    expected = logistic(optimum[0] + rows[FEATURES] @ optimum[1:])
+    np.testing.assert_allclose(found.predicted_probability, expected, atol=1e-5)
 
 
 def test_any_saved_model_can_score_the_stream(spark, odd_dir, tmp_path):
