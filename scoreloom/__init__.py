@@ -1,3 +1,10 @@
 """Credit scoring on Spark: from merchants' sales to features, scorecards, models and monitoring."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside tasks travel with those tasks, so executors need no install of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

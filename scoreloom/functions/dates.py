@@ -1,9 +1,11 @@
 """SQL expressions for time spans. None of them depends on the session's time zone."""
 
 
-def whole_days(later: str, earlier: str) -> str:
-    """24-hour days from ``earlier`` to ``later``, rounded down, so minus 90 minutes gives -1."""
-    span = f"({later} - {earlier})"
+def whole_days(span: str) -> str:
+    """The 24-hour days in an interval, rounded down, so minus 90 minutes gives -1.
+
+    ``span`` is read three times, so it should be a column rather than the subtraction itself.
+    """
     towards_zero = f"extract(DAY FROM {span})"
     return f"bigint({towards_zero} - int({span} < make_dt_interval({towards_zero})))"
 

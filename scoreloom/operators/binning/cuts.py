@@ -1,29 +1,27 @@
 """Supervised cuts: a one-variable Gini tree, grown best first.
 
-The input is a histogram with one row ``(var_no, low, high, rows, bad)`` per cell of values, where
-cells do not overlap. Spark ML's trees cannot be used, since they try only sampled thresholds and
-cannot limit the number of leaves.
+Spark ML's trees cannot be used, since they try only sampled thresholds and cannot limit the number
+of leaves.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import named
-from scoreloom.operators.core.blocks import ship_with_tasks
 from scoreloom.operators.core.frames import small_frame
+from scoreloom.operators.core.long_form import TARGET, finite_values
 from scoreloom.operators.core.ordered import running_totals
+from scoreloom.operators.core.tallies import Finding, Tally
 from scoreloom.sources.workspace import checkpoint
 
-MAX_CELLS_PER_TASK = 500_000
-
-_SCHEMA = "var_no int, n_rows bigint, edges array<double>, gini_decrease double"
+MAX_SEARCHED_CELLS = 500_000
+ALWAYS_EXACT_VALUES = 10_000
 
 
 class _Bin(NamedTuple):
@@ -36,6 +34,16 @@ class _Bin(NamedTuple):
     rows_through: int
     bad_through: int
 
+    def contrast(self, rows: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        """How far the bad shares differ on the two sides of cuts at these running counts, times both sizes."""
+        left, right = rows - self.rows_before, self.rows_through - rows
+        return (bad - self.bad_before) * right - (self.bad_through - bad) * left
+
+    def balance(self, rows: np.ndarray) -> np.ndarray:
+        """A cut's gain is its squared ``contrast`` divided by this."""
+        left, right = rows - self.rows_before, self.rows_through - rows
+        return left * right * (left + right)
+
 
 class _Cut(NamedTuple):
     """The best place to divide a bin: after ``rows`` of the variable's rows, ``bad`` of them bad."""
@@ -47,7 +55,7 @@ class _Cut(NamedTuple):
 
 
 def _grow(
-    roots: list[_Bin], max_bins: Mapping[int, int], best_cuts: Callable[[list[_Bin]], list[_Cut]]
+    roots: list[_Bin], max_bins: Sequence[int], best_cuts: Callable[[list[_Bin]], list[_Cut]]
 ) -> dict[int, list[_Cut]]:
     """Let every variable take its best cut, again and again, until it has its bins or nothing gains."""
     offers, taken, unexamined = defaultdict(list), defaultdict(list), roots
@@ -69,10 +77,10 @@ def _grow(
     return taken
 
 
-def _roots(var_no: int, cells: int, rows: int, bad: int, min_share: Fraction) -> list[_Bin]:
-    """A variable's single starting bin, unless it has too few values or rows to be cut."""
+def _roots(var_no: int, values: int, rows: int, bad: int, min_share: Fraction) -> list[_Bin]:
+    """A variable's single starting bin, unless it has too few distinct values or rows to be cut."""
     min_rows = int(rows * min_share)
-    return [_Bin(var_no, min_rows, 0, 0, rows, bad)] if cells > 2 and min_rows > 0 else []
+    return [_Bin(var_no, min_rows, 0, 0, rows, bad)] if values > 2 and min_rows > 0 else []
 
 
 def _edges(lowest: float, highest: float, neighbours: list[tuple[float, float]]) -> list[float]:
@@ -81,53 +89,63 @@ def _edges(lowest: float, highest: float, neighbours: list[tuple[float, float]])
     return sorted({lowest, highest, *midpoints})
 
 
-def _cut_within_task(histogram: pa.Table, max_bins: Mapping[int, int], min_share: Fraction) -> pa.Table:
-    histogram = histogram.sort_by("low")
-    var_no = histogram["var_no"][0].as_py()
-    low, high = histogram["low"].to_numpy(), histogram["high"].to_numpy()
-    rows, bad = histogram["rows"].to_numpy().cumsum(), histogram["bad"].to_numpy().cumsum()
+def _highest_gains(tally: Tally, each: _Bin) -> np.ndarray:
+    """The most that a cut inside each cell could gain, which is when its bad rows all lie at one end."""
+    rows, bad = tally.rows.cumsum().astype(float), tally.bad.cumsum().astype(float)
+    first = np.maximum(rows - tally.rows + 1, each.rows_before + each.min_rows)
+    last = np.minimum(rows - 1, each.rows_through - each.min_rows)
+    bad_first = each.contrast(rows - tally.rows + tally.bad, bad)
+    bad_last = each.contrast(rows - tally.bad, bad - tally.bad)
+    balance = np.where(first <= last, np.minimum(each.balance(first), each.balance(last)), np.inf)
+    return np.maximum(bad_first**2, bad_last**2) / balance
+
+
+def best_edges(tally: Tally, max_bins: int, min_share: Fraction, tolerance: float = 0.0) -> Finding:
+    """The edges of the tree that cuts between cells; a cell is doubtful if a cut inside it could change the tree.
+
+    A variable with over ``ALWAYS_EXACT_VALUES`` distinct values may pass over cuts that gain at most the share
+    ``tolerance`` more. There are no edges if doubt remains in a tally that has grown too large; that takes
+    billions of values that are all but unrelated to the target, and ``edges_by_sorting`` handles them.
+    """
+    rows, bad = tally.rows.cumsum(), tally.bad.cumsum()
+    best_gains = {}
 
     def best_cuts(bins: list[_Bin]) -> list[_Cut]:
         cuts = []
         for each in bins:
             first = np.searchsorted(rows, each.rows_before + each.min_rows)
             end = np.searchsorted(rows, each.rows_through - each.min_rows, side="right")
-            at_rows, at_bad = rows[first:end].astype(float), bad[first:end].astype(float)
-            left, right = at_rows - each.rows_before, each.rows_through - at_rows
-            contrast = (at_bad - each.bad_before) * right - (each.bad_through - at_bad) * left
-            gains = contrast * contrast / (left * right * (left + right))
-            if gains.any():
-                best = gains.argmax()
-                cuts.append(_Cut(each, gains[best], rows[first + best], bad[first + best]))
+            at_rows = rows[first:end].astype(float)
+            gains = each.contrast(at_rows, bad[first:end]) ** 2 / each.balance(at_rows)
+            best_gains[each] = gains.max(initial=0.0)
+            if best_gains[each] > 0:
+                best = first + gains.argmax()
+                cuts.append(_Cut(each, best_gains[each], rows[best], bad[best]))
         return cuts
 
-    cuts = _grow(_roots(var_no, len(low), int(rows[-1]), int(bad[-1]), min_share), max_bins, best_cuts)[var_no]
-    neighbours = [(high[cell], low[cell + 1]) for cell in np.searchsorted(rows, [cut.rows for cut in cuts])]
-    return pa.table(
-        {
-            "var_no": pa.array([var_no], pa.int32()),
-            "n_rows": rows[-1:],
-            "edges": [_edges(low[0], high[-1], neighbours)],
-            "gini_decrease": [2.0 * sum(cut.gain for cut in cuts)],
-        }
-    )
-
-
-def cut_bounded_histograms(histogram: DataFrame, max_bins: Mapping[int, int], min_share: Fraction) -> DataFrame:
-    """Edges for variables that are known to have at most ``MAX_CELLS_PER_TASK`` cells each."""
-    return histogram.groupBy("var_no").applyInArrow(lambda cells: _cut_within_task(cells, max_bins, min_share), _SCHEMA)
-
-
-def _cut_across_tasks(
-    histogram: DataFrame, totals: list[Row], max_bins: Mapping[int, int], min_share: Fraction
-) -> DataFrame:
-    """Edges for histograms of any size: one distributed sort, then one scan per cut for all variables."""
-    spark = histogram.sparkSession
-    ranked = checkpoint(
-        running_totals(histogram, ["var_no"], ["low"], ["rows", "bad"]).select(
-            "var_no", "low", "high", "rows", "running_rows", "running_bad"
-        )
-    )
+    coarse = tally.low < tally.high
+    known_values = len(rows) + int(coarse.sum())
+    cuts = _grow(_roots(0, known_values, int(rows[-1]), int(bad[-1]), min_share), [max_bins], best_cuts)[0]
+    doubtful = coarse & (known_values <= 2)
+    if coarse.any():
+        least_taken = min(cut.gain for cut in cuts) if len(cuts) + 1 == max_bins else 0.0
+        margin = 1 + tolerance if tolerance and known_values > ALWAYS_EXACT_VALUES else 1 - 1e-9
+        for each, gain in best_gains.items():
+            doubtful |= coarse & (_highest_gains(tally, each) > max(gain, least_taken) * margin)
+    if doubtful.any() and len(rows) > MAX_SEARCHED_CELLS:
+        return Finding([])
+    neighbours = [(tally.high[cell], tally.low[cell + 1]) for cell in np.searchsorted(rows, [cut.rows for cut in cuts])]
+    return Finding(_edges(tally.low[0], tally.high[-1], neighbours), doubtful)
+
+
+def edges_by_sorting(
+    frame: DataFrame, columns: Sequence[str], max_bins: Sequence[int], min_share: Fraction
+) -> dict[str, list[float]]:
+    """The same edges for any values at all: one distributed sort, then one scan per cut for all variables."""
+    spark = frame.sparkSession
+    values = finite_values(frame, columns, [TARGET])
+    counts = values.groupBy("var_no", "value").agg(*named(rows="count(*)", bad="sum(target)"))
+    ranked = checkpoint(running_totals(counts, ["var_no"], ["value"], ["rows", "bad"]).drop("total_rows", "total_bad"))
 
     def best_cuts(bins: list[_Bin]) -> list[_Cut]:
         schema = "bin_no int, var_no int, " + ", ".join(f"{field} bigint" for field in _Bin._fields[1:])
@@ -143,41 +161,20 @@ def _cut_across_tasks(
         )
         return [_Cut(bins[bin_no], -cost, rows, bad) for bin_no, (cost, rows, bad) in best.collect() if cost < 0]
 
-    roots = [root for each in totals for root in _roots(each.var_no, each.cells, each.rows, each.bad, min_share)]
-    taken = _grow(roots, max_bins, best_cuts)
-    places = [(var_no, cut.rows) for var_no, cuts in taken.items() for cut in cuts]
+    totals = (
+        ranked.groupBy("var_no")
+        .agg(*named(distinct="count(*)", rows="sum(rows)", bad="sum(bad)", low="min(value)", high="max(value)"))
+        .collect()
+    )
+    roots = [root for each in totals for root in _roots(each.var_no, each.distinct, each.rows, each.bad, min_share)]
+    places = [(var_no, cut.rows) for var_no, cuts in _grow(roots, max_bins, best_cuts).items() for cut in cuts]
     beside_cuts = (
         ranked.join(F.broadcast(small_frame(spark, places, "var_no int, place bigint")), "var_no")
         .where("place IN (running_rows, running_rows - rows)")
         .groupBy("var_no", "place")
-        .agg(*named(below="min(high)", above="max(low)"))
-        .collect()
-    )
-    results = []
-    for each in totals:
-        neighbours = [(row.below, row.above) for row in beside_cuts if row.var_no == each.var_no]
-        decrease = 2.0 * sum(cut.gain for cut in taken[each.var_no])
-        results.append((each.var_no, each.rows, _edges(each.low, each.high, neighbours), decrease))
-    return small_frame(spark, results, _SCHEMA)
-
-
-def cut_histograms(
-    histogram: DataFrame, max_bins: Mapping[int, int], min_share: Fraction, cells_per_task: int = MAX_CELLS_PER_TASK
-) -> DataFrame:
-    """``var_no, n_rows, edges, gini_decrease`` for every variable, weighing every possible cut.
-
-    A variable whose histogram fits a task is finished there. The others are searched across the
-    cluster, with the same result. The histogram is read more than once and should be checkpointed.
-    """
-    totals = histogram.groupBy("var_no").agg(
-        *named(cells="count(*)", rows="sum(rows)", bad="sum(bad)", low="min(low)", high="max(high)")
+        .agg(*named(below="min(value)", above="max(value)"))
     )
-    large = totals.where(f"cells > {cells_per_task}").collect()
-    is_large = F.col("var_no").isin([each.var_no for each in large])
-    edges = cut_bounded_histograms(histogram.where(~is_large), max_bins, min_share)
-    if large:
-        edges = edges.unionByName(_cut_across_tasks(histogram.where(is_large), large, max_bins, min_share))
-    return edges
-
-
-ship_with_tasks(__name__)
+    neighbours = defaultdict(list)
+    for row in beside_cuts.collect():
+        neighbours[row.var_no].append((row.below, row.above))
+    return {columns[each.var_no]: _edges(each.low, each.high, neighbours[each.var_no]) for each in totals}

@@ -1,128 +1,104 @@
-"""Bin edges for all numeric variables of a table at once."""
+"""Bins for all numeric variables of a table at once. The scans that settle the edges also count the rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scoreloom.functions.numeric import first_match
-from scoreloom.functions.sql import array, named, number
-from scoreloom.operators.binning.cuts import cut_bounded_histograms, cut_histograms
+from scoreloom.operators.binning.cuts import best_edges, edges_by_sorting
 from scoreloom.operators.binning.rules import BinningSettings
 from scoreloom.operators.core.frames import small_frame
-from scoreloom.operators.core.long_form import TARGET, finite_values
-from scoreloom.operators.core.quantiles import column_quantiles, equal_steps
-from scoreloom.operators.profiling.summary import ESTIMATED_DISTINCT, QUANTILE_ACCURACY
-from scoreloom.sources.workspace import checkpoint
+from scoreloom.operators.core.long_form import TARGET
+from scoreloom.operators.core.quantiles import equal_steps, tally_quantiles
+from scoreloom.operators.core.tallies import Examiner, Finding, Tally, examine_columns
 
-MAX_UNPOOLED_VALUES = 200_000
+# What the quick variants may miss: a share of a cut's gain, and a share of the rows below a quantile.
+GAIN_TOLERANCE = 0.001
+RANK_TOLERANCE = 0.0005
 
-_KNOTS = 32
-_CELLS_PER_KNOT = 8192
 
-Edges = dict[int, list[float]]
+class NumericBins(NamedTuple):
+    """A variable's ``edges``, the rows between consecutive ones, and its number of finite values.
 
-
-def _max_bins(columns: Sequence[str], settings: BinningSettings) -> dict[int, int]:
-    return {var_no: settings.rule(column).max_bins for var_no, column in enumerate(columns)}
-
-
-def _only(values: DataFrame, var_nos: Iterable[int]) -> DataFrame:
-    return values.where(F.expr(f"var_no IN ({', '.join(map(str, var_nos)) or 'NULL'})"))
-
-
-def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``rows`` and ``bad`` per variable and finite value. All exact binning reads this, not the table."""
-    values = finite_values(frame, columns, [TARGET])
-    return checkpoint(values.groupBy("var_no", "value").agg(*named(rows="count(*)", bad="sum(target)")))
-
-
-def supervised_edges(counts: DataFrame, columns: Sequence[str], settings: BinningSettings) -> DataFrame:
-    """The edges that best separate good from bad rows, from ``value_counts``."""
-    cells = counts.selectExpr("var_no", "value AS low", "value AS high", "rows", "bad")
-    return cut_histograms(cells, _max_bins(columns, settings), settings.min_bin_share)
-
-
-def pooled_supervised_edges(
-    frame: DataFrame, columns: Sequence[str], settings: BinningSettings, max_unpooled: int = MAX_UNPOOLED_VALUES
-) -> DataFrame:
-    """Nearly the ``supervised_edges``, in two scans whose shuffles do not grow with the distinct values.
-
-    A variable with more than about ``max_unpooled`` distinct values is pooled into cells: sketched
-    quantiles follow its shape, and the stretch between two of them is divided evenly. Cuts fall
-    between cells, and their Gini decrease is exact.
+    A bin includes its upper edge, and the first one its lower edge too.
     """
-    values = finite_values(frame, columns, [TARGET])
-    inner_knots = array(number(share) for share in equal_steps(_KNOTS)[1:-1])
-    shapes = values.groupBy("var_no").agg(
-        *named(
-            pooled=f"{ESTIMATED_DISTINCT} > {max_unpooled}",
-            knots=f"array(min(value)) || percentile_approx(value, {inner_knots}, {8 * _KNOTS}) || array(max(value))",
-        )
-    )
-    stretch = first_match(lambda knot: f"value <= knots[{knot}]", 0, _KNOTS)
-    progress = "(value - knots[stretch - 1]) / (knots[stretch] - knots[stretch - 1])"
-    cells = (
-        values.join(F.broadcast(shapes), "var_no")
-        .select("*", *named(stretch=f"if(pooled, {stretch}, 0)"))
-        .groupBy("var_no", "stretch", *named(cell=f"if(stretch = 0, value, floor({progress} * {_CELLS_PER_KNOT}))"))
-        .agg(*named(low="min(value)", high="max(value)", rows="count(*)", bad="sum(target)"))
-        .drop("stretch", "cell")
-    )
-    return cut_bounded_histograms(cells, _max_bins(columns, settings), settings.min_bin_share)
-
-
-def quantile_edges(values: DataFrame, columns: Sequence[str], settings: BinningSettings, weight: str = "1") -> Edges:
-    """The distinct exact quantiles that divide each variable into equally full bins."""
-    max_bins = _max_bins(columns, settings)
-    quantiles = column_quantiles(values, lambda var_no, _: equal_steps(max_bins[var_no]), weight)
-    return {var_no: sorted(set(found)) for var_no, found in quantiles.items()}
-
-
-def sketched_quantile_edges(values: DataFrame, columns: Sequence[str], settings: BinningSettings) -> Edges:
-    """Estimated ``quantile_edges`` between the exact extremes, from a single scan."""
-    wanted = {var_no: equal_steps(bins)[1:-1] for var_no, bins in _max_bins(columns, settings).items()}
-    shares = sorted({share for steps in wanted.values() for share in steps})
-    estimates = f"percentile_approx(value, {array(map(number, shares))}, {QUANTILE_ACCURACY})"
-    sketches = values.groupBy("var_no").agg(*named(low="min(value)", high="max(value)", estimates=estimates))
-    return {
-        var_no: sorted({low, high, *[found[shares.index(share)] for share in wanted[var_no]]})
-        for var_no, low, high, found in sketches.collect()
-    }
-
-
-def chosen_edges(counts: DataFrame, columns: Sequence[str], settings: BinningSettings) -> Edges:
-    """Hand-set edges where there are any, else supervised ones, else, if no cut gains, quantiles."""
-    rules = dict(enumerate(map(settings.rule, columns)))
-    edges = {var_no: sorted(set(rule.user_splits)) for var_no, rule in rules.items() if rule.user_splits}
-    searched = supervised_edges(_only(counts, rules.keys() - edges.keys()), columns, settings)
-    found = {row.var_no: row.edges for row in searched.collect()}
-    if uncut := [var_no for var_no in found if len(found[var_no]) == 2]:
-        found |= quantile_edges(_only(counts, uncut), columns, settings, weight="rows")
-    return edges | found
-
-
-def edge_rows(spark: SparkSession, edges: Edges, columns: Sequence[str]) -> DataFrame:
+
+    edges: list[float]
+    total: list[int]
+    bad: list[int]
+    n_rows: int
+
+    @property
+    def gini_decrease(self) -> float:
+        """The Gini impurity of all binned rows, weighted by their number, less that of the bins."""
+        rows, bad_rows = sum(self.total), sum(self.bad)
+        excesses = [(bad * rows - bad_rows * total, total) for total, bad in zip(self.total, self.bad) if total]
+        return 2.0 * sum(excess**2 / (total * rows**2) for excess, total in excesses)
+
+
+def _count_bins(frame: DataFrame, columns: Sequence[str], find_edges: Examiner) -> dict[str, NumericBins]:
+    def examine(name: str, tally: Tally) -> Finding:
+        edges, doubtful = find_edges(name, tally)
+        ends = np.concatenate([np.nextafter(edges[:1], -np.inf), edges[1:]])
+        bin_no = np.searchsorted(ends, tally.low)
+        counts = (np.bincount(bin_no, each, len(ends) + 1)[1:-1].astype(np.int64) for each in (tally.rows, tally.bad))
+        bins = NumericBins(edges, *(each.tolist() for each in counts), int(tally.rows.sum()))
+        return Finding(bins, doubtful | (bin_no != np.searchsorted(ends, tally.high)))
+
+    return {name: NumericBins(*found) for name, found in examine_columns(frame, columns, examine, TARGET).items()}
+
+
+def _quantile_edges(tally: Tally, max_bins: int, tolerance: float = 0.0) -> Finding:
+    quantiles, doubtful = tally_quantiles(tally, equal_steps(max_bins), tolerance)
+    return Finding(sorted(set(quantiles)), doubtful)
+
+
+def quantile_bins(
+    frame: DataFrame, columns: Sequence[str], settings: BinningSettings, tolerance: float = 0.0
+) -> dict[str, NumericBins]:
+    """Equally full bins between distinct quantiles, each of which may be off by the share ``tolerance`` of the rows."""
+    max_bins = {name: settings.rule(name).max_bins for name in columns}
+    return _count_bins(frame, columns, lambda name, tally: _quantile_edges(tally, max_bins[name], tolerance))
+
+
+def supervised_bins(
+    frame: DataFrame,
+    columns: Sequence[str],
+    settings: BinningSettings,
+    tolerance: float = 0.0,
+    overrule: Callable[[Examiner], Examiner] = lambda supervised: supervised,
+) -> dict[str, NumericBins]:
+    """The bins that best separate good from bad rows. ``overrule`` may put other edges in their place."""
+    max_bins, min_share = {name: settings.rule(name).max_bins for name in columns}, settings.min_bin_share
+    searched = overrule(lambda name, tally: best_edges(tally, max_bins[name], min_share, tolerance))
+    found = _count_bins(frame, columns, searched)
+    if unsettled := [name for name, bins in found.items() if not bins.edges]:
+        edges = edges_by_sorting(frame, unsettled, [max_bins[name] for name in unsettled], min_share)
+        found |= _count_bins(frame, unsettled, overrule(lambda name, _: Finding(edges[name])))
+    return found
+
+
+def chosen_bins(frame: DataFrame, columns: Sequence[str], settings: BinningSettings) -> dict[str, NumericBins]:
+    """Bins between hand-set edges where there are any, else supervised ones, else, if no cut gains, quantiles."""
+    rules = {name: settings.rule(name) for name in columns}
+
+    def by_preference(supervised: Examiner) -> Examiner:
+        def choose(name: str, tally: Tally) -> Finding:
+            if rules[name].user_splits:
+                return Finding(sorted(set(map(float, rules[name].user_splits))))
+            cuts = supervised(name, tally)
+            if len(cuts.answer) != 2:
+                return cuts
+            edges, doubtful = _quantile_edges(tally, rules[name].max_bins)
+            return Finding(edges, doubtful | cuts.doubtful)
+
+        return choose
+
+    return supervised_bins(frame, columns, settings, overrule=by_preference)
+
+
+def edge_rows(spark: SparkSession, bins: Mapping[str, NumericBins]) -> DataFrame:
     """One row per variable and edge."""
-    rows = [(columns[var_no], edge_no, edge) for var_no in sorted(edges) for edge_no, edge in enumerate(edges[var_no])]
+    rows = [(name, edge_no, edge) for name, found in bins.items() for edge_no, edge in enumerate(found.edges)]
     return small_frame(spark, rows, "var_name string, edge_no int, edge double")
-
-
-def bin_rows(spark: SparkSession, edges: Mapping[int, Sequence[float]]) -> DataFrame:
-    """One row per variable and pair of consecutive edges."""
-    rows = [(var_no, bin_no, *ends) for var_no in edges for bin_no, ends in enumerate(pairwise(edges[var_no]), 1)]
-    return small_frame(spark, rows, "var_no int, bin_no int, lower_edge double, upper_edge double")
-
-
-def count_in_bins(counts: DataFrame, bins: DataFrame) -> DataFrame:
-    """``total`` and ``bad`` per ``bin_rows`` bin that holds values; those outside have a null ``bin_no``.
-
-    A bin includes its upper edge, and the first one its lower edge too.
-    """
-    holds = "var_no = binned AND value <= upper_edge AND (value > lower_edge OR (bin_no = 1 AND value = lower_edge))"
-    return (
-        counts.join(F.broadcast(bins.withColumnRenamed("var_no", "binned")), F.expr(holds), "left")
-        .groupBy("var_no", "bin_no")
-        .agg(*named(total="sum(rows)", bad="sum(bad)"))
-    )

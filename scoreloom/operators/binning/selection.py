@@ -29,8 +29,7 @@ def rate_variables(binning: Binning) -> DataFrame:
     settings = binning.settings
     count_factor = "CASE WHEN count(*) < 3 THEN 0.5D WHEN count(*) > 10 THEN 0.7D ELSE 1D END"
     rated = (
-        binning.bins.coalesce(1)
-        .selectExpr("*", "20 * total < sum(total) OVER (PARTITION BY var_name) AS thin")
+        binning.bins.selectExpr("*", "20 * total < sum(total) OVER (PARTITION BY var_name) AS thin")
         .groupBy("var_name")
         .agg(
             *named(
@@ -41,7 +40,7 @@ def rate_variables(binning: Binning) -> DataFrame:
         )
     )
     informative = f"iv BETWEEN {number(settings.min_iv)} AND {number(settings.max_iv)}"
-    variables = binning.variables.coalesce(1).join(rated, "var_name", "left")
+    variables = binning.variables.join(rated, "var_name", "left")
     return variables.select(
         "var_name",
         *named(
@@ -60,11 +59,8 @@ def rate_variables(binning: Binning) -> DataFrame:
 def selected_bins(binning: Binning) -> DataFrame:
     """The bins of the selected variables, in the layout that ``BinLookup`` and scorecards take."""
     selected = [row.var_name for row in rate_variables(binning).where("selected").collect()]
-    return (
-        binning.bins.where(F.col("var_name").isin(selected))
-        .selectExpr("bigint(bin_no) AS bin_id", "var_name", "lower_edge", "upper_edge", "category", "woe")
-        .coalesce(1)
-    )
+    bins = binning.bins.where(F.col("var_name").isin(selected))
+    return bins.selectExpr("bigint(bin_no) AS bin_id", "var_name", "lower_edge", "upper_edge", "category", "woe")
 
 
 def strongest_variables(binning: Binning, top: int = MAX_FEATURES) -> DataFrame:
@@ -80,13 +76,12 @@ def strongest_variables(binning: Binning, top: int = MAX_FEATURES) -> DataFrame:
 
 def trend_violations(binning: Binning) -> DataFrame:
     """For variables with a demanded trend, how many neighbouring bins break it before it is enforced."""
-    steps = binning.bins.coalesce(1).selectExpr(
+    steps = binning.bins.selectExpr(
         "var_name", "raw_woe", "lag(raw_woe) OVER (PARTITION BY var_name ORDER BY bin_no) AS previous"
     )
     breaks = "if(monotonic_trend = 'ascending', raw_woe < previous, raw_woe > previous)"
     return (
-        binning.variables.coalesce(1)
-        .where(F.col("monotonic_trend").isin(*TRENDS))
+        binning.variables.where(F.col("monotonic_trend").isin(*TRENDS))
         .join(steps, "var_name", "left")
         .groupBy("var_name", "monotonic_trend")
         .agg(*named(bins="int(count(raw_woe))", violations=f"int(count_if({breaks}))"))

@@ -6,30 +6,27 @@ rows, so a positive one means safer than average.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import named, number, quoted
-from scoreloom.operators.binning import edges as numeric_edges
+from scoreloom.operators.binning.edges import RANK_TOLERANCE, NumericBins, chosen_bins, quantile_bins
 from scoreloom.operators.binning.rules import BinningSettings
-from scoreloom.operators.core.frames import localised, small_frame, union_all
-from scoreloom.operators.core.long_form import (
-    TARGET,
-    category_columns,
-    double_columns,
-    finite_values,
-    unpivot,
-    var_name,
-)
+from scoreloom.operators.core.frames import localised, small_frame, together
+from scoreloom.operators.core.long_form import TARGET, category_columns, double_columns, unpivot
 
 # Keeps the logarithm finite for a bin that lacks one of the classes.
 SMOOTHING = number(1e-6)
 
 TABLE_COLUMNS = ("total", "good", "bad", "good_rate", "bad_rate", "raw_woe", "woe", "iv_component", "iv")
 
+_COUNTED = "var_name string, bin_no int, lower_edge double, upper_edge double, category string, total long, bad long"
+
 # A bin's name in reports, such as "(-0.001, 0.5]". Values are always matched by the exact edges.
 _LABEL = (
     "coalesce(category, '(' || format_number(lower_edge - if(bin_no = 1, 0.001D, 0D), '0.0##') || ', ' "
@@ -86,74 +83,63 @@ def weigh(bins: DataFrame, trend: str = "''") -> DataFrame:
     )
 
 
-def _large_enough(settings: BinningSettings) -> str:
-    share = settings.min_bin_share
-    return f"total >= variable_rows * {share.numerator} DIV {share.denominator}"
+def _numeric_rows(bins: Mapping[str, NumericBins], min_share: Fraction | None = None) -> list[tuple]:
+    """``_COUNTED`` rows of the bins that hold at least ``min_share`` of their variable's values; else of all."""
+    return [
+        (name, bin_no, *ends, None, total, bad)
+        for name, found in bins.items()
+        for bin_no, (ends, total, bad) in enumerate(zip(pairwise(found.edges), found.total, found.bad), 1)
+        if min_share is None or total >= max(int(found.n_rows * min_share), 1)
+    ]
 
 
-def _numeric_bins(
-    counts: DataFrame, edges: numeric_edges.Edges, columns: Sequence[str], settings: BinningSettings
-) -> DataFrame:
-    bins = numeric_edges.bin_rows(counts.sparkSession, edges)
-    return (
-        numeric_edges.count_in_bins(counts, bins)
-        .selectExpr("*", "sum(total) OVER (PARTITION BY var_no) AS variable_rows")
-        .where(_large_enough(settings))
-        .join(F.broadcast(bins), ["var_no", "bin_no"])
-        .withColumn("category", F.expr("string(NULL)"))
-        .select(var_name(columns), "bin_no", "lower_edge", "upper_edge", "category", "total", "bad")
-    )
-
-
-def _category_bins(frame: DataFrame, columns: Sequence[str], settings: BinningSettings) -> DataFrame:
-    """Each text is a bin. There may be any number of them, but only a few can be large enough."""
+def _category_rows(frame: DataFrame, columns: Sequence[str], min_share: Fraction) -> list[tuple]:
+    """Each text is a bin. There may be any number of them, but only a few can hold ``min_share`` of the rows."""
+    if not columns:
+        return []
     values = unpivot(frame, list(map(quoted, columns)), "string", [TARGET]).where("value IS NOT NULL")
     sizes = values.groupBy("var_no").agg(*named(variable_rows="count(*)"))
-    return (
+    large = (
         values.groupBy("var_no", "value")
         .agg(*named(total="count(*)", bad="sum(target)"))
         .join(F.broadcast(sizes), "var_no")
-        .where(_large_enough(settings))
-        .select(
-            var_name(columns),
-            *named(
-                bin_no="row_number() OVER (PARTITION BY var_no ORDER BY value)",
-                lower_edge="double(NULL)",
-                upper_edge="double(NULL)",
-                category="value",
-            ),
-            "total",
-            "bad",
-        )
+        .where(f"total >= variable_rows * {min_share.numerator} DIV {min_share.denominator}")
+        .collect()
     )
+    return [
+        (name, bin_no, None, None, row.value, row.total, row.bad)
+        for var_no, name in enumerate(columns)
+        for bin_no, row in enumerate(sorted(row for row in large if row.var_no == var_no), 1)
+    ]
+
+
+def _obstacle(name: str, found: Mapping[str, NumericBins]) -> str | None:
+    if name not in found:
+        return "it has no finite values"
+    return "it has a single value or edge" if len(found[name].edges) == 1 else None
 
 
 def fit_binning(
     frame: DataFrame, numeric: Sequence[str], categorical: Sequence[str], settings: BinningSettings
 ) -> Binning:
     """Bin the given variables against the target. One that cannot be binned just ends up without bins."""
-    spark = frame.sparkSession
-    parts, edges = [], {}
-    if numeric:
-        counts = numeric_edges.value_counts(frame, numeric)
-        edges = numeric_edges.chosen_edges(counts, numeric, settings)
-        parts.append(_numeric_bins(counts, edges, numeric, settings))
-    if categorical or not numeric:
-        parts.append(_category_bins(frame, categorical, settings))
-
-    obstacles = {0: "it has no finite values", 1: "it has a single value or edge"}
-    reasons = {name: obstacles.get(len(edges.get(var_no, ()))) for var_no, name in enumerate(numeric)}
-    kinds = dict.fromkeys(numeric, "numerical") | dict.fromkeys(categorical, "categorical")
+    spark, min_share = frame.sparkSession, settings.min_bin_share
+    found, categories = together(
+        spark, lambda: chosen_bins(frame, numeric, settings), lambda: _category_rows(frame, categorical, min_share)
+    )
+    kinds = [(name, "numerical", _obstacle(name, found)) for name in numeric]
+    kinds += [(name, "categorical", None) for name in categorical]
     variables = small_frame(
         spark,
         [
-            (name, kind, settings.rule(name).monotonic_trend, reasons.get(name) or "no bin holds enough rows")
-            for name, kind in kinds.items()
+            (name, kind, settings.rule(name).monotonic_trend, obstacle or "no bin holds enough rows")
+            for name, kind, obstacle in kinds
         ],
         "var_name string, dtype string, monotonic_trend string, reason_if_unbinned string",
     )
-    counted = union_all(parts).join(F.broadcast(variables), "var_name")
-    bins = weigh(counted, "if(dtype = 'numerical', monotonic_trend, NULL)").select(
+    rows = [(*row, settings.rule(row[0]).monotonic_trend) for row in _numeric_rows(found, min_share)]
+    counted = small_frame(spark, rows + [(*row, None) for row in categories], f"{_COUNTED}, trend string")
+    bins = weigh(counted, "trend").select(
         "var_name", "bin_no", "lower_edge", "upper_edge", "category", *named(label=_LABEL), *TABLE_COLUMNS
     )
     return Binning(localised(bins), variables, settings)
@@ -165,11 +151,8 @@ def bin_all_variables(frame: DataFrame, settings: BinningSettings) -> Binning:
 
 
 def quantile_screen(frame: DataFrame, columns: Sequence[str], settings: BinningSettings) -> DataFrame:
-    """Weights of evidence over about equally full bins: one scan for the edges, one for exact counts."""
-    values = finite_values(frame, columns, [TARGET])
-    bins = numeric_edges.bin_rows(frame.sparkSession, numeric_edges.sketched_quantile_edges(values, columns, settings))
-    counted = numeric_edges.count_in_bins(values.selectExpr("*", "1 AS rows", "target AS bad"), bins)
-    every_bin = bins.join(counted, ["var_no", "bin_no"], "left").fillna(0, ["total", "bad"])
-    return weigh(every_bin.select("*", var_name(columns))).select(
+    """Weights of evidence over about equally full bins, from two scans however many rows there are."""
+    rows = _numeric_rows(quantile_bins(frame, columns, settings, RANK_TOLERANCE))
+    return weigh(small_frame(frame.sparkSession, rows, _COUNTED)).select(
         "var_name", "bin_no", "lower_edge", "upper_edge", "good", "bad", "woe", "iv_component"
     )

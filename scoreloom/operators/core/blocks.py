@@ -1,22 +1,20 @@
 """Matrix work on the Arrow batches of a DataFrame."""
 
-import sys
+import math
 from collections.abc import Callable, Iterator
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_SHARED_BYTES = 2**30
 
-Record = TypeVar("Record", bound=tuple)
-
+_SUMS_PER_MERGE = 64
+_SUM = "task int, total binary"
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that use them; executors need no install."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+Record = TypeVar("Record", bound=tuple)
 
 
 class Shared(Generic[Record]):
@@ -43,18 +41,40 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def sum_over_blocks(frame: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
-    """The sum of ``summand`` over all batches. Spark adds up the tasks' sums, cell by cell."""
+def in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A task's batches joined into blocks of about ``rows`` rows."""
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += batch.num_rows
+        if size >= max(rows, 1):
+            yield pa.Table.from_batches(block)
+            block, size = [], 0
+    if size:
+        yield pa.Table.from_batches(block)
+
+
+def sum_over_blocks(
+    frame: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple, partitions: int
+) -> np.ndarray:
+    """The sum of ``summand`` over all batches of a frame with about that many ``partitions``.
+
+    The tasks' sums are merged in a tree and always in the same order, so a rerun gives the same bits.
+    """
 
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((summand(batch) for batch in batches if batch.num_rows), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "part": total[cells]})
+        total = sum((summand(batch) for batch in batches if batch.num_rows), np.zeros(shape))
+        yield pa.record_batch({"task": np.int32([TaskContext.get().partitionId()]), "total": [total.tobytes()]})
 
-    sums = frame.mapInArrow(partition_sum, "cell bigint, part double").groupBy("cell").sum("part").toArrow()
-    result = np.zeros(shape)
-    result.flat[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
-    return result
+    def added(sums: pa.Table) -> np.ndarray:
+        parts = (np.frombuffer(part.as_py()).reshape(shape) for part in sums.sort_by("task")["total"])
+        return sum(parts, np.zeros(shape))
 
+    def merge(key: tuple, sums: pa.Table) -> pa.Table:
+        return pa.table({"task": np.int32([key[0].as_py()]), "total": [added(sums).tobytes()]})
 
-ship_with_tasks(__name__)
+    sums = frame.mapInArrow(partition_sum, _SUM)
+    while partitions > _SUMS_PER_MERGE:
+        partitions = math.ceil(partitions / _SUMS_PER_MERGE)
+        sums = sums.selectExpr("*", f"task % {partitions} AS parent").groupBy("parent").applyInArrow(merge, _SUM)
+    return added(sums.toArrow())

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 MAX_SETTINGS_ROWS = 100_000
 CONCURRENT_JOBS = 8
 
-_WORTH_SPREADING_BYTES = 2**20
+_WORTH_SPREADING_BYTES = 4 * 2**20
 _FULL_TASK_BYTES = 64 * 2**20
 
 Item = TypeVar("Item")
@@ -21,15 +21,15 @@ Result = TypeVar("Result")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of fitted parameters. Spark knows its exact size and broadcasts it if that is small."""
+    """A table of fitted parameters. It has one partition, so grouping and ordering it take no shuffle."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def localised(summary: DataFrame) -> DataFrame:
     """Compute, once, a summary whose rows are counted in columns, bins or models and not in data."""
-    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema).coalesce(1)
 
 
 def settings_rows(frame: DataFrame) -> list[Row]:

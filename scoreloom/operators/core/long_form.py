@@ -50,7 +50,7 @@ def elements(frame: DataFrame, cells: str, keep: Sequence[str] = ()) -> DataFram
 def unpivot(frame: DataFrame, expressions: Sequence[str], data_type: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row ``(*keep, var_no, value)`` per input row and expression."""
     cells = unfused(f"CAST({array(expressions)} AS array<{data_type}>)")
-    return elements(spread(frame.selectExpr(*keep, f"{cells} AS cells")), "cells", keep)
+    return elements(spread(frame).selectExpr(*keep, f"{cells} AS cells"), "cells", keep)
 
 
 def all_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -4,24 +4,20 @@ Quantile ``p`` lies at position ``(n - 1) * p`` among the sorted values and is i
 linearly. Positions are worked out in whole numbers, so one that falls on a value returns it.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 from math import ceil, floor
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scoreloom.functions.numeric import magnitude
 from scoreloom.functions.sql import named
-from scoreloom.operators.core.frames import small_frame
+from scoreloom.operators.core.long_form import TARGET
 from scoreloom.operators.core.ordered import running_totals
+from scoreloom.operators.core.tallies import Finding, Tally, examine_columns
 
 MEDIAN = (Fraction(1, 2),)
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
-PARTS_PER_PASS = 1024
 
 
 def equal_steps(parts: int) -> list[Fraction]:
@@ -29,102 +25,46 @@ def equal_steps(parts: int) -> list[Fraction]:
     return [Fraction(step, parts) for step in range(parts + 1)]
 
 
-class _Ranges(NamedTuple):
-    """Adjoining ranges of values in ascending order."""
+def tally_quantiles(tally: Tally, shares: Iterable[Fraction], tolerance: float = 0.0) -> Finding:
+    """The quantiles of a tally. A cell with at most the share ``tolerance`` of the rows counts as its highest value."""
+    ends = tally.rows.cumsum()
+    quantiles, doubtful = [], np.zeros(len(ends), bool)
+    for share in shares:
+        position = (int(ends[-1]) - 1) * share
+        cells = np.searchsorted(ends, [floor(position), ceil(position)], side="right")
+        below, above = (tally.high if share else tally.low)[cells].tolist()
+        quantiles.append(below if tolerance else below + (above - below) * float(position % 1))
+        doubtful[cells] = True
+    return Finding(quantiles, doubtful & (tally.rows > tolerance * ends[-1]))
 
-    low: np.ndarray
-    high: np.ndarray
-    rows: np.ndarray
-    magnitude: np.ndarray
 
+def column_quantiles(
+    frame: DataFrame, columns: Sequence[str], wanted: Sequence[Fraction] | Callable[[int], Iterable[Fraction]]
+) -> dict[str, list[float]]:
+    """The exact quantiles of the finite values of every column that has any.
 
-class _Range(NamedTuple):
-    var_no: int
-    low: float
-    high: float
-    rows: int
-    magnitude: int
+    ``wanted`` lists the quantiles, or gives them for a column's number of values.
+    """
 
+    def examine(_: str, tally: Tally) -> Finding:
+        return tally_quantiles(tally, wanted(int(tally.rows.sum())) if callable(wanted) else wanted)
 
-def _count_ranges(values: DataFrame, parent: str, part: str, weight: str) -> dict[int, _Ranges]:
-    table = (
-        values.groupBy(*named(parent=parent, part=part))
-        .agg(*named(low="min(value)", high="max(value)", rows=f"sum({weight})", magnitude="min(magnitude)"))
-        .toArrow()
-        .sort_by([("parent", "ascending"), ("low", "ascending")])
-    )
-    parents, starts = np.unique(table["parent"].to_numpy(), return_index=True)
-    pieces = [np.split(table[name].to_numpy(), starts[1:]) for name in _Ranges._fields]
-    return {int(each): _Ranges(*arrays) for each, *arrays in zip(parents, *pieces)}
+    return examine_columns(frame, columns, examine)
 
 
-def _subdivide(values: DataFrame, ranges: Sequence[_Range], weight: str, parts: int) -> dict[int, _Ranges]:
-    """Count the values in each of up to ``parts`` parts of every range, in one scan."""
-    wanted = small_frame(
-        values.sparkSession,
-        [(range_no, *each) for range_no, each in enumerate(ranges)],
-        "range_no int, var_no int, range_low double, range_high double, range_rows bigint, magnitude int",
-    )
-    # At most two ranges per column and quantile are broadcast.
-    inside = values.join(F.broadcast(wanted), ["var_no", "magnitude"]).where("value BETWEEN range_low AND range_high")
-    part = f"if(range_rows <= {parts}, value, floor((value - range_low) / (range_high - range_low) * {parts}))"
-    return _count_ranges(inside, "range_no", part, weight)
+def class_quantiles(
+    frame: DataFrame, columns: Sequence[str], wanted: Sequence[Fraction]
+) -> dict[tuple[str, int], list[float]]:
+    """``column_quantiles`` by column and target, from scans that both classes share."""
 
+    def examine(_: str, tally: Tally) -> Finding:
+        classes = {0: tally._replace(rows=tally.rows - tally.bad), 1: tally._replace(rows=tally.bad)}
+        found = {target: tally_quantiles(own, wanted) for target, own in classes.items() if own.rows.any()}
+        answers = [(target, each.answer) for target, each in found.items()]
+        return Finding(answers, np.any([each.doubtful for each in found.values()], axis=0))
 
-def column_quantiles(
-    values: DataFrame,
-    wanted: Sequence[Fraction] | Callable[[int, int], Iterable[Fraction]],
-    weight: str = "1",
-    parts: int = PARTS_PER_PASS,
-) -> dict[int, list[float]]:
-    """The exact quantiles of every ``var_no`` that has a finite ``value``.
-
-    ``wanted`` lists the quantiles, or gives them for a ``var_no`` and its number of values.
-    ``weight`` says how many values a row stands for.
-
-    A first scan counts values by magnitude. Each further scan looks only at the ranges in which
-    a wanted position lies and cuts them into ``parts``, until the position is the first or last
-    of its range. A trillion values take about five scans, and only counts are shuffled.
-    """
-    values = values.selectExpr("*", f"{magnitude('value')} AS magnitude")
-    counted = _count_ranges(values, "var_no", "magnitude", weight)
-    positions = {}
-    for var_no, ranges in counted.items():
-        size = int(ranges.rows.sum())
-        positions[var_no] = [(size - 1) * share for share in (wanted(var_no, size) if callable(wanted) else wanted)]
-    searches = {
-        var_no: [(var_no, rank, rank) for rank in {side(position) for position in places for side in (floor, ceil)}]
-        for var_no, places in positions.items()
-    }
-    found = {}
-    while unsettled := _narrow(counted, searches, found):
-        counted = _subdivide(values, list(unsettled), weight, parts)
-        searches = dict(enumerate(unsettled.values()))
-
-    def interpolate(var_no: int, position: Fraction) -> float:
-        below, above = found[var_no, floor(position)], found[var_no, ceil(position)]
-        return below + (above - below) * float(position % 1)
-
-    return {var_no: [interpolate(var_no, position) for position in places] for var_no, places in positions.items()}
-
-
-def _narrow(counted: dict[int, _Ranges], searches: dict[int, list], found: dict) -> dict[_Range, list]:
-    """Follow each search ``(var_no, rank, offset)`` into its range; return those not yet ``found``."""
-    unsettled = defaultdict(list)
-    for parent, parent_searches in searches.items():
-        ranges = counted[parent]
-        ends = np.cumsum(ranges.rows)
-        for var_no, rank, offset in parent_searches:
-            index = np.searchsorted(ends, offset, side="right")
-            holder = _Range(var_no, *(column[index].item() for column in ranges))
-            offset -= int(ends[index]) - holder.rows
-            if offset == 0 or holder.low == holder.high:
-                found[var_no, rank] = holder.low
-            elif offset == holder.rows - 1:
-                found[var_no, rank] = holder.high
-            else:
-                unsettled[holder].append((var_no, rank, offset))
-    return unsettled
+    by_column = examine_columns(frame, columns, examine, TARGET)
+    return {(name, target): quantiles for name, answers in by_column.items() for target, quantiles in answers}
 
 
 def group_quantiles(counts: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:

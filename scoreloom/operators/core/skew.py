@@ -14,19 +14,17 @@ MAX_BROADCAST_GROUPS = 50_000
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Inner join of ``rows`` with ``per_key``, which has one row for each value of ``key``.
+    """Inner join of ``rows`` with ``per_key``, which has one row for each ``key`` and counts its ``key_rows``.
 
     The rows of a frequent key are dealt over several salts and its one partner is repeated for
     each. Only the most frequent keys are salted, which bounds the broadcast; any other key holds
     less than one row in ``MAX_SALTED_KEYS`` and is joined as it is.
     """
     frequent = F.broadcast(
-        rows.groupBy(key)
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"), key)
+        per_key.where(f"key_rows > {rows_per_salt}")
+        .orderBy(F.desc("key_rows"), key)
         .limit(MAX_SALTED_KEYS)
-        .select(key, *named(_salts=f"int(least(ceil(count / {rows_per_salt}), {MAX_SALTS}))"))
+        .select(key, *named(_salts=f"int(least(ceil(key_rows / {rows_per_salt}), {MAX_SALTS}))"))
     )
     dealt = (
         rows.withColumn("_draw", F.hash(F.spark_partition_id(), *rows.columns))
@@ -37,7 +35,7 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, rows_per_salt: in
     repeated = (
         per_key.join(frequent, key, "left")
         .withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
-        .drop("_salts")
+        .drop("_salts", "key_rows")
     )
     return dealt.join(repeated, [key, "_salt"]).drop("_salt")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.numeric import finite, first_match
 from scoreloom.functions.sql import case, named, number, text
 from scoreloom.operators.core.frames import small_frame
-from scoreloom.operators.core.long_form import all_values, every_variable, finite_values, var_name
+from scoreloom.operators.core.long_form import all_values, every_variable, var_name
 from scoreloom.operators.core.quantiles import column_quantiles, equal_steps, group_quantiles
 from scoreloom.operators.core.skew import join_group_summary
 
@@ -67,9 +67,10 @@ def feature_stability(
     expected: DataFrame, actual: DataFrame, columns: Sequence[str], periods: Sequence[str] = ()
 ) -> DataFrame:
     """The index of every feature, for each value of the ``periods`` columns of ``actual``."""
+    found = column_quantiles(expected, columns, equal_steps(BINS))
     deciles = small_frame(
         expected.sparkSession,
-        column_quantiles(finite_values(expected, columns), equal_steps(BINS)).items(),
+        [(var_no, found[name]) for var_no, name in enumerate(columns) if name in found],
         "var_no int, quantiles array<double>",
     ).select("var_no", *decile_bounds())
 

@@ -13,6 +13,13 @@ RECENCY_AGGREGATES = {"days_since_last_txn": "coalesce(min(days), 0)", "days_sin
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# Sales on the same date are less than a day apart and add nothing to the gaps. Only the step from one date's
+# last sale to the next date's first matters, so the window sees one row per date, however large the account.
+_TRADING_HOURS = {"first_sale": "min(transaction_date)", "last_sale": "max(transaction_date)"}
+_PAUSE = "first_sale - lag(last_sale) OVER (PARTITION BY customer_id ORDER BY sale_date)"
+_GAP_COUNT = "greatest(sum(dated) - 1, 0)"
+_GAPS = {"gap_count": _GAP_COUNT, "avg_days_between_txn": ratio(f"sum({whole_days('pause')})", _GAP_COUNT)}
+
 
 def recency(sales: DataFrame) -> DataFrame:
     """Days from the last and the first sale to funding, per customer and merchant."""
@@ -27,13 +34,13 @@ def recency(sales: DataFrame) -> DataFrame:
 def trading_moments(sales: DataFrame) -> DataFrame:
     """One row per customer and timestamp, with the ``days`` of the narrowest window it is in."""
     return sales.groupBy("customer_id", "transaction_date").agg(
-        *named(days="min(days)", most_days="max(days)"),
+        *named(days="min(days)", most_days="max(days)", dated="count(transaction_date)"),
         *per_lookback(lambda lookback: {"txn_count": f"count({within(lookback, 'transaction_id')})"}),
     )
 
 
 def activity_profile(sales: DataFrame) -> DataFrame:
-    """Per customer, ``ACTIVITY_MEASURES`` of every lookback.
+    """Per customer, ``ACTIVITY_MEASURES`` of every lookback and the columns of ``sale_gaps``.
 
     ``active_days`` counts distinct timestamps and ``calendar_days`` distinct dates. Rolling up from
     timestamps to dates to customers replaces ten distinct counts, each of which would copy the
@@ -56,9 +63,10 @@ def activity_profile(sales: DataFrame) -> DataFrame:
     return (
         trading_moments(sales)
         .groupBy("customer_id", *named(sale_date="date(transaction_date)"))
-        .agg(*named(most_days="max(most_days)"), *per_lookback(of_date))
+        .agg(*named(_TRADING_HOURS, most_days="max(most_days)", dated="sum(dated)"), *per_lookback(of_date))
+        .select("*", *named(pause=_PAUSE))
         .groupBy("customer_id")
-        .agg(*per_lookback(of_customer))
+        .agg(*per_lookback(of_customer), *named(_GAPS))
     )
 
 
@@ -78,22 +86,11 @@ def estimated_activity(sales: DataFrame) -> DataFrame:
 
 
 def sale_gaps(sales: DataFrame) -> DataFrame:
-    """Per customer, the number of gaps between consecutive sales and their mean in whole days.
-
-    Sales on the same date are less than a day apart and add nothing. Only the step from one date's
-    last sale to the next date's first matters, so the window sees one row per date, however large
-    the account.
-    """
-    previous = "lag(last_sale) OVER (PARTITION BY customer_id ORDER BY sale_date)"
+    """Per customer, the number of gaps between consecutive sales and their mean in whole days."""
     return (
         sales.groupBy("customer_id", *named(sale_date="date(transaction_date)"))
-        .agg(
-            *named(
-                first_sale="min(transaction_date)", last_sale="max(transaction_date)", dated="count(transaction_date)"
-            )
-        )
-        .select("*", *named(previous=previous))
+        .agg(*named(_TRADING_HOURS, dated="count(transaction_date)"))
+        .select("*", *named(pause=_PAUSE))
         .groupBy("customer_id")
-        .agg(*named(gap_count="greatest(sum(dated) - 1, 0)", gap_days=f"sum({whole_days('first_sale', 'previous')})"))
-        .select("customer_id", "gap_count", *named(avg_days_between_txn=ratio("gap_days", "gap_count")))
+        .agg(*named(_GAPS))
     )

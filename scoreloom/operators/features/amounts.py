@@ -51,28 +51,31 @@ def amount_profile(sales: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
     rows. ``also`` adds further aggregates to the same scan.
     """
     totals = sales.groupBy("customer_id").agg(
-        *per_lookback(amount_aggregates), *named(span_days_all="coalesce(max(days), 0)"), *also
+        *per_lookback(amount_aggregates),
+        *per_lookback(lambda lookback: {"amounts": f"count({within(lookback, 'amount')})"}),
+        *named(sale_rows="count(*)", span_days_all="coalesce(max(days), 0)"),
+        *also,
     )
     return totals.select("*", *per_lookback(_amount_ratios))
 
 
-def zscore_profile(sales: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def zscore_profile(sales: DataFrame, profile: DataFrame | None = None, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Per customer, the mean and the largest absolute z-score of the amounts in every lookback.
 
     Each amount has to meet its customer's mean. A window would bring a whole account to one task,
-    so the means are aggregated first and handed back by a salted join.
+    so the means of the ``amount_profile``, which may be given, are handed back by a salted join.
     """
 
     def moments(lookback: str) -> dict[str, str]:
-        amount = within(lookback, "amount")
-        return {"mean": f"avg({amount})", "deviation": f"nullif({spread_or_zero('stddev_pop', amount)}, 0D)"}
+        std, size = f"std_amount_{lookback}", f"amounts_{lookback}"
+        return {"mean": f"avg_amount_{lookback}", "deviation": f"if({std} > 0, {std} * sqrt(1 - 1 / {size}), NULL)"}
 
     def scores(lookback: str) -> dict[str, str]:
         score = f"abs({within(lookback, 'amount')} - mean_{lookback}) / deviation_{lookback}"
         largest = f"coalesce(max({score}), 0D)"
         return {"mean_abs_z": f"least(avg({score}), {largest}, 1D)", "max_abs_z": largest}
 
-    amounts = sales.select("customer_id", "days", "amount")
-    per_customer = amounts.groupBy("customer_id").agg(*per_lookback(moments))
-    paired = salted_join(amounts, per_customer, "customer_id", rows_per_salt)
+    profile = amount_profile(sales) if profile is None else profile
+    per_customer = profile.select("customer_id", *named(key_rows="sale_rows"), *per_lookback(moments))
+    paired = salted_join(sales.select("customer_id", "days", "amount"), per_customer, "customer_id", rows_per_salt)
     return paired.groupBy("customer_id").agg(*per_lookback(scores))

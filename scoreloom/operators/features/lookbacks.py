@@ -19,8 +19,10 @@ def customer_sales(transactions: DataFrame) -> DataFrame:
 
     Repeated rows stay. A sale after funding has negative days and lies in every window.
     """
-    return transactions.where("customer_id IS NOT NULL").select(
-        "*", *named(amount=finite("face_amount"), days=whole_days("first_funded_date", "transaction_date"))
+    return (
+        transactions.where("customer_id IS NOT NULL")
+        .selectExpr("*", "first_funded_date - transaction_date AS before_funding")
+        .select(*transactions.columns, *named(amount=finite("face_amount"), days=whole_days("before_funding")))
     )
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.draws import DEFAULT_SEED
 from scoreloom.functions.sql import named
+from scoreloom.operators.core.frames import together
 from scoreloom.operators.core.ordered import shuffled_rank
-from scoreloom.operators.features.activity import activity_profile, recency, sale_gaps
+from scoreloom.operators.features.activity import activity_profile, recency
 from scoreloom.operators.features.amounts import amount_profile, zscore_profile
 from scoreloom.operators.features.lookbacks import LOOKBACKS, WINDOW_DAYS, customer_sales
 from scoreloom.operators.features.trends import growth_rates, interactions, monthly_slopes, monthly_totals
@@ -37,11 +38,10 @@ def customer_behaviour(sales: DataFrame, calendar_days: bool = False) -> DataFra
     columns += [f"{active}_overall AS active_days_all", "cv_amount_overall", "span_days_all", "avg_txn_per_day_overall"]
     columns += ["mean_abs_z_overall", "max_abs_z_overall", "avg_days_between_txn"]
     columns += [f"dependency_ratio_{lookback}" for lookback in LOOKBACKS]
+    amounts = checkpoint(amount_profile(sales, also=monthly_totals()))
     return (
-        amount_profile(sales, also=monthly_totals())
-        .join(zscore_profile(sales), "customer_id")
+        amounts.join(zscore_profile(sales, amounts), "customer_id")
         .join(activity_profile(sales), "customer_id")
-        .join(sale_gaps(sales), "customer_id")
         .select("customer_id", *map(F.expr, columns), *growth_rates(), *monthly_slopes(), *interactions())
     )
 
@@ -53,9 +53,12 @@ def feature_table(transactions: DataFrame, calendar_days: bool = False) -> DataF
     numbers the rows and depends only on their contents.
     """
     sales = customer_sales(transactions)
-    loans = checkpoint(recency(sales).join(distinct_loans(transactions), "customer_id"))
-    numbered = shuffled_rank(loans, [], _LOAN_KEY, "row_id", DEFAULT_SEED)
-    behaviour = customer_behaviour(sales, calendar_days)
+
+    def number_loans() -> DataFrame:
+        loans = checkpoint(recency(sales).join(distinct_loans(transactions), "customer_id"))
+        return shuffled_rank(loans, [], _LOAN_KEY, "row_id", DEFAULT_SEED)
+
+    numbered, behaviour = together(sales.sparkSession, number_loans, lambda: customer_behaviour(sales, calendar_days))
     return numbered.join(behaviour, "customer_id").select(
         *named(row_id="place"),
         "customer_id",

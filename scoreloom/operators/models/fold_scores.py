@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scoreloom.operators.core.blocks import as_matrix, ship_with_tasks
+from scoreloom.operators.core.blocks import as_matrix
 
 _IDENTITY = ("row_id", "target", "fold")
 
@@ -28,6 +28,3 @@ def scores_by_fold(rows: DataFrame, score: Callable[[int, np.ndarray], np.ndarra
 
     scored = rows.mapInArrow(score_batches, "row_id bigint, target int, fold int, scores array<double>")
     return scored.selectExpr(*_IDENTITY, "posexplode(scores) AS (setting_no, score)")
-
-
-ship_with_tasks(__name__)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
 from scoreloom.functions.numeric import sigmoid
-from scoreloom.functions.sql import named, number, unfused
+from scoreloom.functions.sql import named, number, unfused, vector
 from scoreloom.sources.store import Store
 
 PARAMETERS = "parameters"
@@ -24,6 +25,10 @@ class Model(ABC):
     def score(self, points: DataFrame) -> DataFrame:
         """Add ``score`` to rows that have prepared ``features``."""
 
+    def score_values(self, frame: DataFrame, values: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` with ``score``, given an expression for each prepared feature."""
+        return self.score(frame.selectExpr(*keep, f"{vector(values)} AS features")).drop("features")
+
     def importances(self) -> list[float] | None:
         """How much each feature matters, for models that can tell."""
         return None
@@ -39,11 +44,15 @@ class Model(ABC):
 @dataclass(frozen=True)
 class Formula(Model):
     @abstractmethod
-    def expression(self) -> str:
-        """The score as SQL over ``features``."""
+    def expression(self, feature: Callable[[int], str]) -> str:
+        """The score as SQL, given the expression for the feature at each position."""
 
     def score(self, points: DataFrame) -> DataFrame:
-        return points.select("*", *named(score=unfused(self.expression())))
+        return points.select("*", *named(score=unfused(self.expression("features[{}]".format))))
+
+    def score_values(self, frame: DataFrame, values: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        """Without the array in between, which a filter on the score would make Spark repeat in every term."""
+        return frame.selectExpr(*keep, f"{unfused(self.expression(values.__getitem__))} AS score")
 
     def save(self, store: Store) -> None:
         store.write_notes(PARAMETERS, asdict(self))
@@ -59,7 +68,7 @@ class ConstantModel(Formula):
 
     probability: float
 
-    def expression(self) -> str:
+    def expression(self, feature: Callable[[int], str]) -> str:
         return number(self.probability)
 
 
@@ -72,8 +81,8 @@ class MarginModel(Formula):
 
     cut_off = 0.0
 
-    def expression(self) -> str:
-        terms = [f"{number(weight)} * features[{place}]" for place, weight in enumerate(self.coefficients) if weight]
+    def expression(self, feature: Callable[[int], str]) -> str:
+        terms = [f"{number(weight)} * ({feature(place)})" for place, weight in enumerate(self.coefficients) if weight]
         return " + ".join([number(self.intercept), *terms])
 
     def importances(self) -> list[float]:
@@ -86,8 +95,8 @@ class LogisticModel(MarginModel):
 
     cut_off = 0.5
 
-    def expression(self) -> str:
-        return sigmoid(super().expression())
+    def expression(self, feature: Callable[[int], str]) -> str:
+        return sigmoid(super().expression(feature))
 
 
 @dataclass(frozen=True)
@@ -98,12 +107,12 @@ class GaussianBayesModel(Formula):
     means: list[list[float]]
     variances: list[list[float]]
 
-    def expression(self) -> str:
+    def expression(self, feature: Callable[[int], str]) -> str:
         constant = self.prior_log_odds + sum(math.log(good / bad) for good, bad in zip(*self.variances)) / 2
 
         def surprise(target: int, place: int) -> str:
             # Far beyond where the posterior is 0 or 1 anyway, the clamp keeps the square finite.
-            offset = f"least(abs(features[{place}] - {number(self.means[target][place])}), 1e100D)"
+            offset = f"least(abs({feature(place)} - {number(self.means[target][place])}), 1e100D)"
             return f"pow({offset}, 2) * {number(0.5 / self.variances[target][place])}"
 
         terms = [f"({surprise(0, place)} - {surprise(1, place)})" for place in range(len(self.means[0]))]

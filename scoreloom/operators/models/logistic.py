@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scoreloom.operators.core.blocks import as_matrix, ship_with_tasks, sum_over_blocks
+from scoreloom.operators.core.blocks import as_matrix, sum_over_blocks
 from scoreloom.operators.models.fold_scores import scores_by_fold
 from scoreloom.operators.models.formulas import LogisticModel
 from scoreloom.operators.models.training_set import TrainingSet, class_weights
@@ -117,7 +117,8 @@ def _solve(training: TrainingSet, problems: Sequence[_Problem]) -> dict[_Problem
 
     def scan(unsettled: list[_Descent]) -> np.ndarray:
         asked, points = [each.problem for each in unsettled], np.array([each.point for each in unsettled])
-        return sum_over_blocks(rows, lambda batch: _loss_terms(batch, asked, points), (len(asked), size + 2, size))
+        shape = len(asked), size + 2, size
+        return sum_over_blocks(rows, lambda batch: _loss_terms(batch, asked, points), shape, training.partitions)
 
     for _ in range(MAX_SCANS):
         unsettled = [descent for descent in descents if not descent.settled]
@@ -155,6 +156,3 @@ def held_out_scores(training: TrainingSet, settings: Sequence[Mapping]) -> DataF
         return 1 / (1 + np.exp(np.minimum(-log_odds, 700)))
 
     return scores_by_fold(training.rows, probabilities)
-
-
-ship_with_tasks(__name__)

@@ -13,7 +13,6 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from scoreloom.functions.sql import named
-from scoreloom.operators.core.blocks import ship_with_tasks
 
 _VISITS_PER_STEP = 2**18
 
@@ -105,6 +104,3 @@ def read_nodes(spark: SparkSession, model_path: str, boosting: Sequence[float] |
     root_of_node = np.arange(len(ids)) - ids
     children = np.column_stack([left, right]) + root_of_node[:, None]
     return Nodes(np.flatnonzero(ids == 0), children, *described, None if boosting is None else np.array(boosting))
-
-
-ship_with_tasks(__name__)

@@ -11,6 +11,7 @@ from scoreloom.functions.draws import DEFAULT_SEED
 from scoreloom.functions.numeric import sigmoid
 from scoreloom.functions.sql import named, number, text
 from scoreloom.operators.core.frames import small_frame, union_all
+from scoreloom.operators.evaluation.governance import leaderboard
 from scoreloom.operators.models.classic import NeighbourModel
 from scoreloom.operators.models.formulas import ConstantModel, GaussianBayesModel, LogisticModel, MarginModel, Model
 from scoreloom.operators.models.training_set import TrainingSet
@@ -18,6 +19,7 @@ from scoreloom.operators.models.trees import TreeModel
 from scoreloom.operators.preparation.resampling import Resampler
 from scoreloom.operators.preparation.transforms import Preparation, available_features
 from scoreloom.sources.store import MissingInputError, Store
+from scoreloom.sources.workspace import checkpoint
 
 _KINDS = {
     kind.__name__: kind
@@ -32,7 +34,7 @@ class Predictor:
 
     def predict(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` with the model's ``score`` and the ``predicted_label`` that follows from it."""
-        scored = self.model.score(self.preparation.points(frame, keep)).drop("features")
+        scored = self.model.score_values(frame, list(self.preparation.columns(frame).values()), keep)
         return scored.select("*", *named(predicted_label=f"int(score > {number(self.model.cut_off)})"))
 
     def save(self, store: Store, name: str) -> None:
@@ -99,6 +101,11 @@ def prediction_log(predictors: Mapping[str, Predictor], labelled: DataFrame) ->
     return union_all(logs)
 
 
+def held_out_metrics(predictors: Mapping[str, Predictor], test: DataFrame) -> DataFrame:
+    """The ``leaderboard`` of the models on labelled rows, each of which is scored once."""
+    return leaderboard(checkpoint(prediction_log(predictors, test)).selectExpr("*", "'test' AS data_split"))
+
+
 def importance_table(spark: SparkSession, predictors: Mapping[str, Predictor]) -> DataFrame:
     """One row per feature and model that can tell how much its features matter."""
     rows = [

@@ -59,6 +59,10 @@ class TrainingSet:
         arranged = rows.repartition(_partitions(sum(sizes.values())), "row_id").sortWithinPartitions("row_id")
         return cls(checkpoint(arranged), width, sizes, fold_sizes(sizes, folds), seed)
 
+    @property
+    def partitions(self) -> int:
+        return _partitions(sum(self.sizes.values()))
+
     @property
     def has_both_classes(self) -> bool:
         return min(self.sizes.values()) > 0

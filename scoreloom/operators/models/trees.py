@@ -68,6 +68,7 @@ def forest(params: Mapping) -> Estimator:
         maxDepth=params["max_depth"],
         minInstancesPerNode=params["min_leaf_rows"],
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions.draws import DEFAULT_SEED, random_fraction
 from scoreloom.functions.sql import number
-from scoreloom.operators.core.blocks import Shared, as_matrix, ship_with_tasks
+from scoreloom.operators.core.blocks import Shared, as_matrix
 
 ROWS_PER_CELL = 2048
 LEVELS_PER_PASS = 10
@@ -68,6 +68,11 @@ class Cells(NamedTuple):
         return row[order], region[order]
 
 
+def _distinct(vectors: np.ndarray) -> np.ndarray:
+    """Each vector once, in an order that does not depend on how they arrived."""
+    return np.unique(vectors, axis=0)
+
+
 def _median_cuts(coordinates: np.ndarray, region: int, levels: int) -> Iterator[tuple[int, int, float]]:
     """Halve a region's sample across its widest axis, and go on with both halves."""
     if levels == 0 or len(coordinates) < _FEWEST_TO_CUT:
@@ -102,9 +107,9 @@ def with_cell(points: DataFrame, cells: Shared[Cells]) -> DataFrame:
 
 
 def _sample(points: DataFrame, size: int, depth: int) -> DataFrame:
-    """About ``_SAMPLE_PER_CELL`` vectors for each cell of that depth, drawn by their contents."""
+    """About ``_SAMPLE_PER_CELL`` vectors for each cell of that depth, drawn by their ``row_id``."""
     rate = _SAMPLE_PER_CELL * 2**depth / size
-    return points.where(f"{random_fraction('features', 'cells', DEFAULT_SEED)} < {number(rate)}").select("features")
+    return points.where(f"{random_fraction('row_id', 'cells', DEFAULT_SEED)} < {number(rate)}").select("features")
 
 
 def _cut_further(points: DataFrame, size: int, cells: Cells, levels: int) -> Cells:
@@ -112,11 +117,11 @@ def _cut_further(points: DataFrame, size: int, cells: Cells, levels: int) -> Cel
     axes = cells.axes
 
     def cut_cell(sample: pa.Table) -> pa.Table:
-        coordinates = np.unique(as_matrix(sample["features"]), axis=0) @ axes
+        coordinates = _distinct(as_matrix(sample["features"])) @ axes
         cuts = list(_median_cuts(coordinates, sample["cell"][0].as_py(), levels))
         return pa.table({"cut": pa.array(cuts, pa.list_(pa.float64()))})
 
-    located = with_cell(_sample(points, size, cells.depth + levels), Shared(points.sparkSession, cells))
+    located = with_cell(_sample(points, size, cells.depth + levels).distinct(), Shared(points.sparkSession, cells))
     cuts = located.groupBy("cell").applyInArrow(cut_cell, "cut array<double>").toArrow()["cut"]
     return _deepened(cells, levels, as_matrix(cuts) if len(cuts) else np.empty((0, 3)))
 
@@ -124,7 +129,7 @@ def _cut_further(points: DataFrame, size: int, cells: Cells, levels: int) -> Cel
 def learn_cells(
     points: DataFrame, power: int, rows_per_cell: int = ROWS_PER_CELL, levels_per_pass: int = LEVELS_PER_PASS
 ) -> Cells | None:
-    """Cells for ``points`` among which copies are few; None if there are no points.
+    """Cells for ``points``; None if there are none.
 
     ``power`` is 2 for Euclidean and 1 for Manhattan distance. Euclidean distance survives rotation,
     so its cuts run across the principal axes, which suits correlated features far better.
@@ -140,7 +145,7 @@ def learn_cells(
     drawn = _sample(points, size, levels).toArrow()["features"]
     if len(drawn) < _FEWEST_TO_CUT:
         return cells
-    sample = np.unique(as_matrix(drawn), axis=0)
+    sample = _distinct(as_matrix(drawn))
     if power == 2:
         centred = sample - sample.mean(axis=0)
         cells = cells._replace(axes=np.linalg.eigh(centred.T @ centred).eigenvectors)
@@ -148,6 +153,3 @@ def learn_cells(
     while cells.depth < depth:
         cells = _cut_further(points, size, cells, min(depth - cells.depth, levels_per_pass))
     return cells
-
-
-ship_with_tasks(__name__)

@@ -10,12 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import named
-from scoreloom.operators.core.blocks import Shared, as_matrix, ship_with_tasks
-from scoreloom.operators.core.frames import small_frame, together
+from scoreloom.operators.core.blocks import Shared, as_matrix
+from scoreloom.operators.core.frames import concurrently, localised, small_frame
 from scoreloom.operators.neighbours.cells import ROWS_PER_CELL, Cells, learn_cells, with_cell
 from scoreloom.sources.workspace import checkpoint
 
@@ -23,8 +24,13 @@ METRIC_POWERS = {"euclidean": 2, "manhattan": 1}
 
 _PAIRS_PER_STEP = 2**18
 _MATCH = "distance double, neighbour_id bigint, neighbour_target int"
-_FOUND = f"row_id bigint, target int, matches array<struct<{_MATCH}>>"
-_RESULT = "row_id bigint, target int, neighbour_rank int, neighbour_id bigint, neighbour_target int, distance double"
+
+
+class _Search(NamedTuple):
+    k: int
+    power: int
+    skip_self: bool
+    with_features: bool
 
 
 class _Matches(NamedTuple):
@@ -56,12 +62,23 @@ def _candidates(queries: np.ndarray, points: np.ndarray, radii: np.ndarray, keep
         yield start + close // len(points), close % len(points)
 
 
-def _nearest(queries: pa.Table, points: pa.Table, k: int, power: int, skip_self: bool) -> _Matches:
+def _eligible(vectors: np.ndarray, ids: np.ndarray, keep: int) -> np.ndarray:
+    """Positions of the points that can be anyone's neighbours: of equal ones, the ``keep`` lowest ids."""
+    order = np.lexsort((ids, np.einsum("pf,f->p", vectors, np.cos(np.arange(vectors.shape[1])))))
+    is_first = np.append(True, np.diff(vectors[order], axis=0).any(axis=1))
+    place = np.arange(len(order))
+    return order[place - np.maximum.accumulate(place * is_first) < keep]
+
+
+def _nearest(queries: pa.Table, points: pa.Table, search: _Search) -> _Matches:
     """Up to ``k`` nearest points within each query's ``radius``, by exactly computed distance and then id."""
+    k, power, skip_self, _ = search
     query_vectors, point_vectors = as_matrix(queries["features"]), as_matrix(points["features"])
     query_ids, point_ids = queries["row_id"].to_numpy(), points["row_id"].to_numpy()
+    eligible, radii = _eligible(point_vectors, point_ids, k + skip_self), queries["radius"].to_numpy()
     found = []
-    for query, point in _candidates(query_vectors, point_vectors, queries["radius"].to_numpy(), k + skip_self, power):
+    for query, candidate in _candidates(query_vectors, point_vectors[eligible], radii, k + skip_self, power):
+        point = eligible[candidate]
         if skip_self:
             other = query_ids[query] != point_ids[point]
             query, point = query[other], point[other]
@@ -77,18 +94,19 @@ def _lists(owners: np.ndarray, items: pa.Array, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), items)
 
 
-def _search_tile(queries: pa.Table, points: pa.Table, k: int, power: int, skip_self: bool) -> pa.Table:
+def _search_tile(queries: pa.Table, points: pa.Table, search: _Search) -> pa.Table:
     """Each query with its ``matches`` among the points and the ``radius`` that its k nearest cannot exceed."""
     if queries.num_rows and points.num_rows:
-        found = _nearest(queries, points, k, power, skip_self)
+        found = _nearest(queries, points, search)
     else:
         found = _Matches(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, int))
-    radius = np.full(queries.num_rows, np.inf)
-    radius[found.query[found.rank == k]] = found.distance[found.rank == k]
-    matches = pa.StructArray.from_arrays(
-        [found.distance, points["row_id"].to_numpy()[found.point], points["target"].to_numpy()[found.point]],
-        ["distance", "neighbour_id", "neighbour_target"],
-    )
+    radius, is_last = np.full(queries.num_rows, np.inf), found.rank == search.k
+    radius[found.query[is_last]] = found.distance[is_last]
+    described = {"row_id": "neighbour_id", "target": "neighbour_target"}
+    if search.with_features:
+        described["features"] = "neighbour_features"
+    columns = [points[column].take(found.point).combine_chunks() for column in described]
+    matches = pa.StructArray.from_arrays([found.distance, *columns], ["distance", *described.values()])
     lists = _lists(found.query, matches, queries.num_rows)
     return pa.table({"row_id": queries["row_id"], "target": queries["target"], "matches": lists, "radius": radius})
 
@@ -102,32 +120,37 @@ def _cells_to_visit(vectors: np.ndarray, radii: np.ndarray, home: int, cells: Ce
     return pa.concat_arrays(visits)
 
 
-def _tiles(queries: DataFrame, points: DataFrame, tile_rows: int) -> PandasCogroupedOps:
-    """Queries and points side by side per cell. A crowded side is split, and the other repeated per part."""
-    sides = {"query": queries, "point": points}
-    tagged = [frame.select("cell", F.lit(side).alias("side")) for side, frame in sides.items()]
-    # At most one row per cell, and the number of cells is bounded.
-    crowded = F.broadcast(
-        tagged[0]
-        .union(tagged[1])
-        .groupBy("cell")
-        .agg(*named({f"{side}_parts": f"int(ceil(count_if(side = '{side}') / {tile_rows}))" for side in sides}))
-        .where("query_parts > 1 OR point_parts > 1")
-    )
+def _crowded(located: DataFrame, tile_rows: int) -> DataFrame:
+    """The cells with more than ``tile_rows`` rows, and how many ``parts`` they need. Cells are bounded in number."""
+    return located.groupBy("cell").agg(*named(parts=f"int(ceil(count(*) / {tile_rows}))")).where("parts > 1")
+
+
+def _without_surplus_copies(points: DataFrame, crowded: DataFrame, keep: int) -> DataFrame:
+    """Of equal points in crowded cells, only the ``keep`` lowest ids.
+
+    Spark applies this limit before the shuffle too, so a huge group of copies never gathers in one task.
+    """
+    copy_no = "row_number() OVER (PARTITION BY xxhash64(features), features ORDER BY row_id) AS copy_no"
+    thinned = points.join(F.broadcast(crowded), "cell", "semi").selectExpr("*", copy_no).where(f"copy_no <= {keep}")
+    return points.join(F.broadcast(crowded), "cell", "anti").unionByName(thinned.drop("copy_no"))
+
+
+def _tiles(queries: DataFrame, query_parts: DataFrame, points: DataFrame, point_parts: DataFrame) -> PandasCogroupedOps:
+    """Queries and points side by side per cell. A ``_crowded`` side is split, and the other repeated per part."""
 
-    def dealt(side: str, other: str) -> DataFrame:
+    def dealt(rows: DataFrame, side: str, other: str) -> GroupedData:
         return (
-            sides[side]
-            .join(crowded, "cell", "left")
+            rows.join(F.broadcast(query_parts.toDF("cell", "query_parts")), "cell", "left")
+            .join(F.broadcast(point_parts.toDF("cell", "point_parts")), "cell", "left")
             .selectExpr(
-                *sides[side].columns,
-                f"pmod(hash(row_id), greatest({side}_parts, 1)) AS {side}_part",
-                f"explode(sequence(0, greatest({other}_parts, 1) - 1)) AS {other}_part",
+                *rows.columns,
+                f"pmod(hash(row_id), coalesce({side}_parts, 1)) AS {side}_part",
+                f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_part",
             )
+            .groupBy("cell", "query_part", "point_part")
         )
 
-    key = ["cell", "query_part", "point_part"]
-    return dealt("query", "point").groupBy(*key).cogroup(dealt("point", "query").groupBy(*key))
+    return dealt(queries, "query", "point").cogroup(dealt(points, "point", "query"))
 
 
 def nearest_neighbours(
@@ -136,38 +159,39 @@ def nearest_neighbours(
     queries: DataFrame | None = None,
     slack: float = 0.0,
     metric: str = "euclidean",
+    with_features: bool = False,
     rows_per_cell: int = ROWS_PER_CELL,
 ) -> DataFrame:
     """The ``k`` nearest points of each query, or, without queries, of each point among the others.
 
     Both inputs have a unique ``row_id``, finite ``features`` and a ``target``. The result has the
-    query's ``row_id`` and ``target`` with ``neighbour_rank, neighbour_id, neighbour_target, distance``.
-    Ties go to the lower id.
+    query's ``row_id`` and ``target`` with ``neighbour_rank, neighbour_id, neighbour_target, distance``
+    and, if asked for, ``neighbour_features``. Ties go to the lower id.
 
     With ``slack``, cells are skipped that could bring a neighbour closer by at most a factor of
     ``1 + slack``. Distances stay true, most neighbours too, and much less is shuffled.
     """
-    power, skip_self = METRIC_POWERS[metric], queries is None
-    spark, columns = points.sparkSession, ["bigint(row_id) AS row_id", "features", "int(target) AS target"]
-    points = points.selectExpr(*columns)
-    queries = points if skip_self else queries.selectExpr(*columns)
-
-    # Of equal points only the lowest ids can be anyone's neighbours. Spark applies this limit before
-    # the shuffle too, so a huge group of copies never gathers in one task.
-    copy_no = "row_number() OVER (PARTITION BY features ORDER BY row_id) AS copy_no"
-    eligible = checkpoint(points.selectExpr("*", copy_no).where(f"copy_no <= {k + 1}").drop("copy_no"))
-    learnt = learn_cells(eligible, power, rows_per_cell)
+    spark, search = points.sparkSession, _Search(k, METRIC_POWERS[metric], queries is None, with_features)
+    match = f"{_MATCH}, neighbour_features array<double>" if with_features else _MATCH
+    found_schema = f"row_id bigint, target int, matches array<struct<{match}>>"
+    learnt = learn_cells(points, search.power, rows_per_cell)
     if learnt is None:
-        return small_frame(spark, [], _RESULT)
-    cells = Shared(spark, learnt)
-    located_points, located_queries = together(
-        spark,
-        lambda: checkpoint(with_cell(eligible, cells)),
-        lambda: checkpoint(with_cell(queries, cells)).selectExpr("*", "double('inf') AS radius"),
-    )
+        return small_frame(spark, [], f"row_id bigint, target int, {match}, neighbour_rank int")
+    cells, tile_rows = Shared(spark, learnt), 4 * rows_per_cell
+
+    def locate(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = rows.selectExpr("bigint(row_id) AS row_id", "features", "int(target) AS target")
+        located = checkpoint(with_cell(rows, cells))
+        return located, localised(_crowded(located, tile_rows))
+
+    sides = concurrently(spark, locate, [points] if search.skip_self else [points, queries])
+    (points, point_parts), (queries, query_parts) = sides[0], sides[-1]
+    if not point_parts.isEmpty():
+        points = checkpoint(_without_surplus_copies(points, point_parts, k + search.skip_self))
+        point_parts = localised(_crowded(points, tile_rows))
 
     def search_home(key: tuple, queries: pa.Table, points: pa.Table) -> pa.Table:
-        found = _search_tile(queries, points, k, power, skip_self)
+        found = _search_tile(queries, points, search)
         home, _, point_part = (each.as_py() for each in key)
         visits = pa.nulls(queries.num_rows, pa.list_(pa.int32()))
         if point_part == 0 and queries.num_rows:
@@ -176,23 +200,18 @@ def nearest_neighbours(
         return found.append_column("features", queries["features"]).append_column("visits", visits)
 
     def search_away(queries: pa.Table, points: pa.Table) -> pa.Table:
-        return _search_tile(queries, points, k, power, skip_self).drop_columns("radius")
+        found = _search_tile(queries, points, search).drop_columns("radius")
+        return found.filter(pc.greater(pc.list_value_length(found["matches"]), 0))
 
-    tile_rows = 4 * rows_per_cell
-    found = _tiles(located_queries, located_points, tile_rows).applyInArrow(
-        search_home, f"{_FOUND}, radius double, features array<double>, visits array<int>"
+    # Renaming every column gives the queries an identity of their own when they are the points themselves.
+    queries = queries.select(*named({column: column for column in queries.columns}, radius="double('inf')"))
+    found = _tiles(queries, query_parts, points, point_parts).applyInArrow(
+        search_home, f"{found_schema}, radius double, features array<double>, visits array<int>"
     )
     if learnt.depth:
         found = checkpoint(found)
         visitors = found.selectExpr("row_id", "features", "target", "radius", "explode(visits) AS cell")
-        away = _tiles(visitors, located_points, tile_rows).applyInArrow(search_away, _FOUND)
-        found = found.select(away.columns).union(away)
+        tiles = _tiles(visitors, _crowded(visitors, tile_rows), points, point_parts)
+        found = found.select("row_id", "target", "matches").union(tiles.applyInArrow(search_away, found_schema))
     rank = "row_number() OVER (PARTITION BY row_id ORDER BY distance, neighbour_id) AS neighbour_rank"
-    return (
-        found.selectExpr("row_id", "target", "inline(matches)")
-        .selectExpr("row_id", "target", rank, "neighbour_id", "neighbour_target", "distance")
-        .where(f"neighbour_rank <= {k}")
-    )
-
-
-ship_with_tasks(__name__)
+    return found.selectExpr("row_id", "target", "inline(matches)").selectExpr("*", rank).where(f"neighbour_rank <= {k}")

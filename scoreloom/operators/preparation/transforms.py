@@ -10,11 +10,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from scoreloom.functions.numeric import is_finite, spread_or_zero
 from scoreloom.functions.sql import named, number, quoted, vector
-from scoreloom.operators.core.long_form import elements, finite_values
+from scoreloom.operators.core.long_form import elements
 from scoreloom.operators.core.quantiles import MEDIAN, QUARTILES, column_quantiles
 from scoreloom.sources.store import MissingInputError, Store
 
@@ -37,15 +37,22 @@ def available_features(frame: DataFrame, listed: Sequence[str]) -> list[str]:
     return [feature for feature in listed if feature not in lacking]
 
 
-def _centres_and_spreads(values: DataFrame, method: str) -> dict[int, tuple[float, float]]:
+def feature_columns(features: Sequence[str]) -> list[Column]:
+    """The elements of the array ``features`` as columns with the given names."""
+    return named({feature: f"features[{position}]" for position, feature in enumerate(features)})
+
+
+def _centres_and_spreads(points: DataFrame, features: Sequence[str], method: str) -> dict[str, tuple[float, float]]:
     if method not in SCALING_METHODS:
         log.warning("Unknown scaling method %r; standard scaling is used", method)
         method = "standard"
     if method == "robust":
-        return {var_no: (median, q3 - q1) for var_no, (q1, median, q3) in column_quantiles(values, QUARTILES).items()}
+        quartiles = column_quantiles(points.select(*feature_columns(features)), features, QUARTILES)
+        return {feature: (median, q3 - q1) for feature, (q1, median, q3) in quartiles.items()}
     centre, spread = _ONE_SCAN_METHODS[method]
+    values = elements(points, "features").where("value IS NOT NULL")
     found = values.groupBy("var_no").agg(*named(centre=centre, spread=spread)).collect()
-    return {row.var_no: (row.centre, row.spread) for row in found}
+    return {features[row.var_no]: (row.centre, row.spread) for row in found}
 
 
 @dataclass(frozen=True)
@@ -62,14 +69,13 @@ class Preparation:
 
     def with_medians(self, train: DataFrame) -> Preparation:
         """Fill gaps with each feature's exact median in ``train``, or 0 if it has no finite value."""
-        found = column_quantiles(finite_values(train, self.features), MEDIAN)
-        return replace(self, medians=[found.get(var_no, [0.0])[0] for var_no in range(len(self.features))])
+        found = column_quantiles(train, self.features, MEDIAN)
+        return replace(self, medians=[found.get(feature, [0.0])[0] for feature in self.features])
 
     def with_scaling(self, points: DataFrame, method: str = "standard") -> Preparation:
         """Scale by the statistics of unscaled ``points``. A feature without spread is only centred."""
-        values = elements(points, "features").where("value IS NOT NULL")
-        found = _centres_and_spreads(values, method)
-        pairs = [found.get(var_no, (None, 0.0)) for var_no in range(len(self.features))]
+        found = _centres_and_spreads(points, self.features, method)
+        pairs = [found.get(feature, (None, 0.0)) for feature in self.features]
         return replace(self, centres=[centre for centre, _ in pairs], scales=[spread or 1.0 for _, spread in pairs])
 
     def columns(self, frame: DataFrame) -> dict[str, str]:

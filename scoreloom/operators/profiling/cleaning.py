@@ -18,12 +18,12 @@ from scoreloom.operators.core.long_form import (
     category_columns,
     double_columns,
     every_variable,
-    finite_values,
     numeric_columns,
     unpivot,
     var_name,
 )
 from scoreloom.operators.core.quantiles import MEDIAN, column_quantiles
+from scoreloom.operators.core.tallies import Finding, Tally, examine_columns
 
 MAX_MISSING_PCT = 90
 MIN_VARIANCE = 0.01
@@ -89,8 +89,7 @@ def fill_missing(frame: DataFrame, max_missing_pct: float = MAX_MISSING_PCT, met
     sparse = [column for column in frame.columns if (counts[column].missing_pct or 0) > max_missing_pct]
     medians = {}
     if method == "median" and (rescued := [column for column in sparse if column in numeric]):
-        found = column_quantiles(finite_values(frame, rescued), MEDIAN)
-        medians = {rescued[var_no]: median for var_no, (median,) in found.items()}
+        medians = {column: median for column, (median,) in column_quantiles(frame, rescued, MEDIAN).items()}
 
     report, cleaned = [], {}
     for column, data_type in frame.dtypes:
@@ -200,3 +199,24 @@ def quality_report(train: DataFrame, test: DataFrame, max_top_share: float = MAX
             *named(quasi_constant=f"train_distinct > 1 AND top_share > {number(max_top_share)}"),
         )
     )
+
+
+def quality_screen(train: DataFrame, test: DataFrame, max_top_share: float = MAX_TOP_SHARE) -> DataFrame:
+    """The verdicts of ``quality_report`` without its distinct counts, and so without shuffling the values."""
+    spark, columns = train.sparkSession, numeric_columns(train)
+
+    def commonest(_: str, tally: Tally) -> Finding:
+        present = int(tally.rows.sum())
+        return Finding((present, int(tally.rows.max())), tally.rows >= max_top_share * present)
+
+    gaps = all_values(test, columns).groupBy("var_no").agg(*named(missing=f"count_if({finite('value')} IS NULL)"))
+    train_rows, in_train, in_test = together(
+        spark, train.count, lambda: examine_columns(train, columns, commonest), lambda: dict(gaps.collect())
+    )
+    report = []
+    for var_no, column in enumerate(columns):
+        present, top = in_train.get(column, (0, 0))
+        dominated = top < present and top > max_top_share * train_rows
+        report.append((column, train_rows - present, in_test.get(var_no, 0), top == present, dominated))
+    schema = "column_name string, train_missing bigint, test_missing bigint, dropped boolean, quasi_constant boolean"
+    return small_frame(spark, report, schema)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scoreloom.functions.sql import array, named, number, quoted
-from scoreloom.operators.core.blocks import as_matrix, ship_with_tasks
+from scoreloom.operators.core.blocks import as_matrix
 from scoreloom.operators.core.long_form import var_name
 
 HIGH_CORRELATION = 0.7
@@ -131,6 +131,3 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
             ),
         )
     )
-
-
-ship_with_tasks(__name__)

@@ -3,6 +3,7 @@
 Whatever is joined back to the values here has one or two rows per column, so it is broadcast.
 """
 
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from math import floor
 
@@ -14,7 +15,7 @@ from scoreloom.functions.sql import named, number, quoted
 from scoreloom.operators.core.frames import localised, small_frame
 from scoreloom.operators.core.histograms import equal_width_histogram, value_range
 from scoreloom.operators.core.long_form import TARGET, double_columns, finite_values, var_name
-from scoreloom.operators.core.quantiles import QUARTILES, column_quantiles
+from scoreloom.operators.core.quantiles import QUARTILES, class_quantiles, column_quantiles
 from scoreloom.operators.profiling.cleaning import Cleaned
 
 FENCE_DISTANCE = 1.5
@@ -27,10 +28,10 @@ _KERNEL_REACH = 10
 _OUTSIDE = f"(value < lower_bound - {number(FENCE_TOLERANCE)} OR value > upper_bound + {number(FENCE_TOLERANCE)})"
 
 
-def _with_fences(values: DataFrame, distance: float) -> DataFrame:
+def _with_fences(values: DataFrame, quartiles: Mapping[int, Sequence[float]], distance: float) -> DataFrame:
     fences = [
         (var_no, q1, median, q3, q1 - distance * (q3 - q1), q3 + distance * (q3 - q1))
-        for var_no, (q1, median, q3) in column_quantiles(values, QUARTILES).items()
+        for var_no, (q1, median, q3) in quartiles.items()
     ]
     schema = "var_no int, q1 double, median_value double, q3 double, lower_bound double, upper_bound double"
     return values.join(F.broadcast(small_frame(values.sparkSession, fences, schema)), "var_no")
@@ -39,8 +40,9 @@ def _with_fences(values: DataFrame, distance: float) -> DataFrame:
 def outliers(frame: DataFrame, distance: float = FENCE_DISTANCE) -> DataFrame:
     """Every value that lies more than ``distance`` interquartile ranges outside its column's quartiles."""
     columns = double_columns(frame)
+    quartiles = {columns.index(name): found for name, found in column_quantiles(frame, columns, QUARTILES).items()}
     return (
-        _with_fences(finite_values(frame, columns, ["row_id"]), distance)
+        _with_fences(finite_values(frame, columns, ["row_id"]), quartiles, distance)
         .where(_OUTSIDE)
         .select("row_id", var_name(columns), *named(feature_value="value"), "lower_bound", "upper_bound")
     )
@@ -54,14 +56,14 @@ def winsorize(frame: DataFrame, lowest: float = 0.01, highest: float = 0.01) ->
     if min(lowest, highest) < 0 or lowest + highest >= 1:
         raise ValueError("The capped shares must not be negative and must leave some values")
 
-    def order_statistics(_: int, size: int) -> list[Fraction]:
+    def order_statistics(size: int) -> list[Fraction]:
         below, above = (floor(Fraction(str(share)) * size) for share in (lowest, highest))
         return [Fraction(rank, max(size - 1, 1)) for rank in (below, size - 1 - above)]
 
     columns = double_columns(frame)
     values = finite_values(frame, columns)
-    caps = column_quantiles(values, order_statistics)
-    cap_rows = [(var_no, *pair) for var_no, pair in caps.items()]
+    caps = column_quantiles(frame, columns, order_statistics)
+    cap_rows = [(columns.index(name), *pair) for name, pair in caps.items()]
     limits = small_frame(frame.sparkSession, cap_rows, "var_no int, low double, high double")
     report = (
         values.join(F.broadcast(limits), "var_no")
@@ -81,10 +83,10 @@ def winsorize(frame: DataFrame, lowest: float = 0.01, highest: float = 0.01) ->
         .drop("var_no")
     )
     capped = {column: quoted(column) for column in frame.columns}
-    for var_no, (low, high) in caps.items():
-        cell = quoted(columns[var_no])
+    for name, (low, high) in caps.items():
+        cell = quoted(name)
         pulled_in = f"least(greatest({cell}, {number(low)}), {number(high)})"
-        capped[columns[var_no]] = f"if({is_finite(cell)}, {pulled_in}, {cell})"
+        capped[name] = f"if({is_finite(cell)}, {pulled_in}, {cell})"
     return Cleaned(report, frame.select(*named(capped)))
 
 
@@ -92,8 +94,10 @@ def boxplots(frame: DataFrame, distance: float = FENCE_DISTANCE) -> DataFrame:
     """Quartiles, whiskers and outlier counts per feature and class."""
     columns = double_columns(frame)
     per_class = finite_values(frame, columns, [TARGET]).selectExpr("2 * var_no + target AS var_no", "value")
+    found = class_quantiles(frame, columns, QUARTILES)
+    quartiles = {2 * columns.index(name) + target: each for (name, target), each in found.items()}
     return (
-        _with_fences(per_class, distance)
+        _with_fences(per_class, quartiles, distance)
         .groupBy("var_no")
         .agg(
             var_name(columns, position="int(var_no DIV 2)"),

@@ -7,8 +7,8 @@ from scoreloom.operators.binning import edges, selection
 from scoreloom.operators.binning.encoding import BinLookup
 from scoreloom.operators.binning.rules import TRENDS, BinningSettings
 from scoreloom.operators.binning.woe import bin_all_variables, fit_binning, quantile_screen
-from scoreloom.operators.core.frames import together, union_all
-from scoreloom.operators.core.long_form import double_columns, finite_values, unpivot, var_name
+from scoreloom.operators.core.frames import small_frame, together, union_all
+from scoreloom.operators.core.long_form import double_columns, unpivot, var_name
 from scoreloom.operators.labels import OUTCOME_COLUMNS
 from scoreloom.plans.settings import read_settings
 from scoreloom.sources.store import Store
@@ -22,22 +22,19 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], B
 
 def tree_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every numeric variable, the edges that best separate good from bad borrowers."""
-    borrowers, columns, settings = _inputs(spark, data_dir)
-    found = edges.supervised_edges(edges.value_counts(borrowers, columns), columns, settings)
-    return found.select(var_name(columns), "edges").selectExpr("var_name", "posexplode(edges) AS (edge_no, edge)")
+    return edges.edge_rows(spark, edges.supervised_bins(*_inputs(spark, data_dir)))
 
 
 def approx_tree_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supervised edges and their Gini decrease, with pooled values where there are very many."""
-    borrowers, columns, settings = _inputs(spark, data_dir)
-    found = edges.pooled_supervised_edges(borrowers, columns, settings)
-    return found.select(var_name(columns), "n_rows", "edges", "gini_decrease")
+    """Supervised edges and their Gini decrease, from fewer scans: each cut may miss 0.1% of the best gain."""
+    found = edges.supervised_bins(*_inputs(spark, data_dir), edges.GAIN_TOLERANCE)
+    rows = [(name, bins.n_rows, bins.edges, bins.gini_decrease) for name, bins in found.items()]
+    return small_frame(spark, rows, "var_name string, n_rows bigint, edges array<double>, gini_decrease double")
 
 
 def equal_frequency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every numeric variable, the exact quantiles that make equally full bins."""
-    borrowers, columns, settings = _inputs(spark, data_dir)
-    return edges.edge_rows(spark, edges.quantile_edges(finite_values(borrowers, columns), columns, settings), columns)
+    return edges.edge_rows(spark, edges.quantile_bins(*_inputs(spark, data_dir)))
 
 
 def numeric_woe_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from scoreloom.operators.core.frames import localised, together, union_all
 from scoreloom.operators.neighbours.search import nearest_neighbours
 from scoreloom.operators.preparation import splits
 from scoreloom.operators.preparation.resampling import Resampler
-from scoreloom.operators.preparation.transforms import Preparation, available_features
+from scoreloom.operators.preparation.transforms import Preparation, available_features, feature_columns
 from scoreloom.operators.profiling.cleaning import finite_only, quality_report
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import MODEL_FEATURES, read_table
@@ -92,8 +92,7 @@ def _resampler(spark: SparkSession, data_dir: str) -> tuple[Resampler, list[str]
 
 
 def _as_columns(points: DataFrame, features: Sequence[str], before: Sequence[str], *after: str) -> DataFrame:
-    values = {feature: f"features[{position}]" for position, feature in enumerate(features)}
-    return points.select(*before, *named(values), "target", *after)
+    return points.select(*before, *feature_columns(features), "target", *after)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:

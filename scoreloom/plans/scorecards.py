@@ -81,7 +81,7 @@ def build_woe_scorecard(spark: SparkSession, data_dir: str, output_dir: str | No
     store = Store.for_job(spark, output_dir, "scorecard")
     train = read_table(spark, data_dir, "model_train")
     bins = selected_bins(bin_all_variables(train, read_settings(spark, data_dir)))
-    points = localised(points_table(bins, _fit_weights(train, BinLookup(bins)))).coalesce(1)
+    points = localised(points_table(bins, _fit_weights(train, BinLookup(bins))))
     if not points.isEmpty():
         together(
             spark,

@@ -29,7 +29,7 @@ def evaluate_models(test: DataFrame, store: Store) -> DataFrame:
     of_best = logged_outcomes(predictions.where(F.col("model_name") == best))
     together(
         store.spark,
-        lambda: store.write("metrics", board.coalesce(1)),
+        lambda: store.write("metrics", board),
         lambda: store.write("grade", leader),
         lambda: store.write("risk_bands", rounded_report(probability_bands(of_best, ["model_name"]))),
     )

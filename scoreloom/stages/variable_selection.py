@@ -12,7 +12,7 @@ from scoreloom.operators.binning.woe import fit_binning
 from scoreloom.operators.core.frames import localised, together
 from scoreloom.operators.core.long_form import category_columns, double_columns
 from scoreloom.operators.preparation.splits import TEST_SHARE, with_split
-from scoreloom.operators.profiling.cleaning import finite_only, quality_report
+from scoreloom.operators.profiling.cleaning import finite_only, quality_screen
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import require_rows
 from scoreloom.sources.workspace import checkpoint
@@ -52,9 +52,7 @@ def select_variables(
     assigned = checkpoint(with_split(used, test_share).drop("fold"))
     train, test = (assigned.where(F.col("data_split") == split).drop("data_split") for split in (TRAIN, TEST))
     quality, binning = together(
-        spark,
-        lambda: localised(quality_report(train, test)),
-        lambda: fit_binning(train, numeric, categorical, settings),
+        spark, lambda: quality_screen(train, test), lambda: fit_binning(train, numeric, categorical, settings)
     )
     dropped = _report_quality(quality)
     binning = binning.without(dropped, "it is constant in the training set")
@@ -65,7 +63,7 @@ def select_variables(
         lambda: store.write(TRAIN, finite_only(train.drop(*rejected))).count(),
         lambda: store.write(TEST, finite_only(test.drop(*rejected))).count(),
         lambda: store.write("binning_tables", binning.bins, partition_by="var_name"),
-        lambda: store.write("quality_report", quality.coalesce(1)),
-        lambda: store.write("iv_table", rated.coalesce(1)),
+        lambda: store.write("quality_report", quality),
+        lambda: store.write("iv_table", rated),
     )
     return rated.select("*", *named(train_rows=f"{train_rows}L", test_rows=f"{test_rows}L"))

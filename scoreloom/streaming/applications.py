@@ -74,8 +74,8 @@ def _with_decile(scores: DataFrame, deciles: list[float | None]) -> DataFrame:
 
 def _baseline(scored: DataFrame) -> dict:
     """The deciles of the training scores and how many scores lie in each."""
-    scores = checkpoint(scored.selectExpr("0 AS var_no", "double(credit_score) AS value"))
-    deciles = column_quantiles(scores, equal_steps(BINS)).get(0, [None] * (BINS + 1))
+    scores = checkpoint(scored.selectExpr("double(credit_score) AS value"))
+    deciles = column_quantiles(scores, ["value"], equal_steps(BINS)).get("value", [None] * (BINS + 1))
     counts = _with_decile(scores, deciles).agg(*named(decile_counts("expected"))).first()
     return {"deciles": deciles, "counts": counts.asDict()}
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from scoreloom.operators.core import tallies
 from scoreloom.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -52,8 +53,14 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(configure):
-    """Keeps small inputs in many partitions and Arrow batches, and joins them by shuffling."""
+def pooled(monkeypatch):
+    """Examines the columns of small tables the way it is done for large ones."""
+    monkeypatch.setattr(tallies, "MAX_UNPOOLED_ROWS", 0)
+
+
+@pytest.fixture
+def as_on_a_cluster(configure, pooled):
+    """Keeps small inputs in many partitions and Arrow batches, pools their values, and joins them by shuffling."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)

@@ -7,13 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from scoreloom.operators.binning import edges
-from scoreloom.operators.binning.cuts import cut_histograms
+from scoreloom.operators.binning import cuts, edges
 from scoreloom.operators.binning.encoding import BinLookup
 from scoreloom.operators.binning.rules import BinningSettings, Rule
 from scoreloom.operators.binning.scorecard import PointScale, Scorecard, points_table
 from scoreloom.operators.binning.selection import rate_variables
 from scoreloom.operators.binning.woe import fit_binning
+from scoreloom.operators.core import tallies
 from scoreloom.operators.core.long_form import double_columns
 from scoreloom.plans import binning, binning_sql, scorecards
 from scoreloom.sources.store import Store
@@ -21,15 +21,15 @@ from scoreloom.sources.tables import declared_schema, read_table
 from tests.support import assert_same_rows, auc, fetch, load, logistic_optimum, run_sql, save
 
 
-def bin_of(values: np.ndarray, cuts) -> np.ndarray:
-    return np.maximum(np.searchsorted(cuts, values), 1)
+def bin_of(values: np.ndarray, limits) -> np.ndarray:
+    return np.maximum(np.searchsorted(limits, values), 1)
 
 
-def gini_decrease(values: np.ndarray, target: np.ndarray, cuts) -> float:
+def gini_decrease(values: np.ndarray, target: np.ndarray, limits) -> float:
     def impurity(labels) -> float:
         return 2 * labels.sum() * (1 - labels.mean())
 
-    return impurity(target) - pd.Series(target).groupby(bin_of(values, cuts)).apply(impurity).sum()
+    return impurity(target) - pd.Series(target).groupby(bin_of(values, limits)).apply(impurity).sum()
 
 
 # Good and bad rows per bin, with the information value and quality that they are known to give.
@@ -52,22 +52,31 @@ def test_known_information_values(spark, counts, trend, iv, quality):
     assert rated.selected == (iv > 0.02)
 
 
-def test_cutting_across_tasks_equals_cutting_within_one(spark, odd_dir, as_on_a_cluster):
+@pytest.mark.parametrize("searched_cells", [0, 10**6])
+def test_narrowing_and_sorting_find_the_bins_of_a_full_tally(spark, odd_dir, monkeypatch, searched_cells):
     borrowers = read_table(spark, odd_dir, "borrower_features")
     columns = double_columns(borrowers)
-    cells = edges.value_counts(borrowers, columns).selectExpr("var_no", "value AS low", "value AS high", "rows", "bad")
-    arguments = cells, {var_no: 2 + var_no % 7 for var_no in range(len(columns))}, BinningSettings().min_bin_share
-    for cells_per_task in (0, 40):
-        assert_same_rows(cut_histograms(*arguments, cells_per_task), cut_histograms(*arguments))
+    settings = BinningSettings({name: Rule(max_bins=2 + var_no % 7) for var_no, name in enumerate(columns)})
+    expected = edges.chosen_bins(borrowers, columns, settings)
+    monkeypatch.setattr(tallies, "MAX_UNPOOLED_ROWS", 0)
+    monkeypatch.setattr(cuts, "MAX_SEARCHED_CELLS", searched_cells)
+    assert edges.chosen_bins(borrowers, columns, settings) == expected
+
+
+def test_sorting_finds_the_same_edges_for_every_odd_column(spark, odd_dir, as_on_a_cluster):
+    borrowers, settings = read_table(spark, odd_dir, "borrower_features"), BinningSettings()
+    columns = double_columns(borrowers)
+    expected = {name: bins.edges for name, bins in edges.supervised_bins(borrowers, columns, settings).items()}
+    assert cuts.edges_by_sorting(borrowers, columns, [8] * len(columns), settings.min_bin_share) == expected
 
 
 def test_equal_gains_go_to_the_lowest_cut(spark):
     rows = spark.createDataFrame([(float(row // 10), int(row // 10 == 1)) for row in range(30)], "x double, target int")
-    found = edges.supervised_edges(edges.value_counts(rows, ["x"]), ["x"], BinningSettings({"x": Rule(max_bins=2)}))
-    assert found.first().edges == [0.0, 0.5, 2.0]
+    found = edges.supervised_bins(rows, ["x"], BinningSettings({"x": Rule(max_bins=2)}))
+    assert found["x"].edges == [0.0, 0.5, 2.0]
 
 
-def test_pooled_edges_are_exact_while_values_are_few(spark, data_dir):
+def test_pooled_edges_are_exact_while_values_are_few(spark, data_dir, pooled):
     found, table = fetch(binning.approx_tree_bin_edges(spark, data_dir)), load(data_dir, "borrower_features")
     exact = run_sql(binning_sql.TREE_BIN_EDGES, data_dir).to_pandas().sort_values("edge_no").groupby("var_name").edge
     assert set(found.var_name) == set(exact.groups)
@@ -78,31 +87,33 @@ def test_pooled_edges_are_exact_while_values_are_few(spark, data_dir):
         assert (row.n_rows, row.gini_decrease) == (len(rows), pytest.approx(decrease, abs=1e-9))
 
 
-def test_pooling_keeps_nearly_all_of_the_separation(spark):
+def test_pooling_is_exact_and_a_tolerance_keeps_nearly_all_of_the_separation(spark, monkeypatch):
     rng, size = np.random.default_rng(3), 300_000
     target = (rng.random(size) < 0.2).astype(np.int32)
     signal = rng.normal(0.4 * target)
     shapes = {"tails": np.exp(6 * signal), "crowded": 1e9 + signal, "zeros": signal.clip(0), "noise": rng.random(size)}
     rows, columns = spark.createDataFrame(pd.DataFrame(shapes).assign(target=target)), list(shapes)
-    exact = fetch(edges.supervised_edges(edges.value_counts(rows, columns), columns, BinningSettings()), "var_no")
-    pooled = fetch(edges.pooled_supervised_edges(rows, columns, BinningSettings(), max_unpooled=1000), "var_no")
-    assert (pooled.gini_decrease >= 0.95 * exact.gini_decrease).all()
-    for values, row in zip(shapes.values(), pooled.itertuples()):
+    exact = edges.supervised_bins(rows, columns, BinningSettings())
+    monkeypatch.setattr(tallies, "MAX_UNPOOLED_ROWS", 0)
+    assert edges.supervised_bins(rows, columns, BinningSettings()) == exact
+    for name, row in edges.supervised_bins(rows, columns, BinningSettings(), edges.GAIN_TOLERANCE).items():
+        values = shapes[name]
+        assert row.gini_decrease >= 0.95 * exact[name].gini_decrease
         assert row.gini_decrease == pytest.approx(gini_decrease(values, target, row.edges))
         assert np.bincount(bin_of(values, row.edges))[1:].min() >= size // 20
 
 
-def test_the_quantile_screen_counts_exactly_between_nearly_equal_frequency_edges(spark, data_dir):
+def test_the_quantile_screen_counts_exactly_between_nearly_equal_frequency_edges(spark, data_dir, pooled):
     table, rules = load(data_dir, "borrower_features"), load(data_dir, "binning_rules").set_index("var_name")
     screen = fetch(binning.approx_quantile_woe(spark, data_dir)).sort_values("bin_no").groupby("var_name")
     doubles = table.select_dtypes(float)
     assert set(screen.groups) == set(doubles.columns[doubles.where(np.isfinite(doubles)).nunique() > 1])
     for name, bins in screen:
-        rows, cuts = table[np.isfinite(table[name])], np.array([bins.lower_edge.iloc[0], *bins.upper_edge])
+        rows, limits = table[np.isfinite(table[name])], np.array([bins.lower_edge.iloc[0], *bins.upper_edge])
         values, parts = rows[name].to_numpy(), rules.max_bins.get(name, 8)
         for label, counts in ((0, bins.good), (1, bins.bad)):
-            assert list(counts) == list(np.bincount(bin_of(values, cuts), rows.target == label, len(cuts))[1:])
-        below, through = (np.searchsorted(np.sort(values), cuts, side) for side in ("left", "right"))
+            assert list(counts) == list(np.bincount(bin_of(values, limits), rows.target == label, len(limits))[1:])
+        below, through = (np.searchsorted(np.sort(values), limits, side) for side in ("left", "right"))
         slack = 0.001 * len(values) + 1
         for rank in np.arange(1, parts) / parts * len(values):
             assert ((below <= rank + slack) & (through >= rank - slack)).any()

@@ -10,9 +10,10 @@ import pytest
 from scoreloom.functions.dates import whole_days
 from scoreloom.functions.probability import normal_p_value, student_p_value
 from scoreloom.functions.sql import named, number, text
-from scoreloom.operators.core import frames
+from scoreloom.operators.core import frames, tallies
+from scoreloom.operators.core.blocks import sum_over_blocks
 from scoreloom.operators.core.ordered import running_totals, shuffled_rank
-from scoreloom.operators.core.quantiles import column_quantiles, equal_steps, group_quantiles
+from scoreloom.operators.core.quantiles import class_quantiles, column_quantiles, equal_steps, group_quantiles
 from scoreloom.operators.core.skew import join_group_summary, salted_join
 from tests.support import assert_same_rows, fetch
 
@@ -35,6 +36,13 @@ def values(spark):
     return spark.createDataFrame(rows, "var_no int, value double").repartition(5)
 
 
+@pytest.fixture(scope="module")
+def series_table(spark):
+    """The series side by side, filled up with NaN."""
+    columns = pd.DataFrame({str(var_no): pd.Series(each) for var_no, each in enumerate(SERIES)})
+    return spark.createDataFrame(columns.assign(target=np.arange(len(columns)) % 2)).repartition(5)
+
+
 def test_literals_and_names_survive_any_characters(spark):
     odd_text, odd_number = "it's \\n ${spark.app.name} `é😀`\n", 0.1 + 0.2
     row = spark.range(1).select(*named({"a`b.c": text(odd_text)}, x=number(odd_number), y=number(-math.inf))).first()
@@ -46,7 +54,7 @@ def test_literals_and_names_survive_any_characters(spark):
     [("2024-01-01 23:00:00", -1), ("2024-01-02 02:00:00", 0), ("2024-01-01 00:30:00", -1), ("2024-01-03 00:30:00", 1)],
 )
 def test_days_are_rounded_down(spark, later, days):
-    span = whole_days(f"TIMESTAMP_NTZ '{later}'", "TIMESTAMP_NTZ '2024-01-02 00:30:00'")
+    span = whole_days(f"(TIMESTAMP_NTZ '{later}' - TIMESTAMP_NTZ '2024-01-02 00:30:00')")
     assert spark.range(1).selectExpr(span).first()[0] == days
 
 
@@ -65,22 +73,37 @@ def test_normal_p_value():
     assert normal_p_value(-1.959963984540054) == pytest.approx(0.05)
 
 
-@pytest.mark.parametrize("parts", [1024, 4])
-def test_column_quantiles_are_exact_however_many_scans_they_take(values, parts):
-    found = column_quantiles(values, equal_steps(8), parts=parts)
-    for var_no, series in enumerate(SERIES):
-        np.testing.assert_allclose(found[var_no], np.quantile(series, np.linspace(0, 1, 9)), rtol=4e-16)
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"MAX_UNPOOLED_ROWS": 0}, {"MAX_UNPOOLED_ROWS": 0, "NEW_CELLS_PER_SCAN": 64, "_BOUND_BYTES_PER_SCAN": 8000}],
+)
+def test_column_quantiles_are_exact_however_many_scans_they_take(series_table, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(tallies, name, limit)
+    found = column_quantiles(series_table, series_table.columns[:-1], equal_steps(8))
+    for quantiles, series in zip(found.values(), SERIES, strict=True):
+        np.testing.assert_allclose(quantiles, np.quantile(series, np.linspace(0, 1, 9)), rtol=4e-16)
+
+
+def test_class_quantiles_are_those_of_each_class_alone(series_table, pooled):
+    columns, wanted = series_table.columns[:-1], [Fraction(0), Fraction(1, 3), Fraction(9, 10)]
+    assert class_quantiles(series_table, columns, wanted) == {
+        (name, target): quantiles
+        for target in (0, 1)
+        for name, quantiles in column_quantiles(series_table.where(f"target = {target}"), columns, wanted).items()
+    }
 
 
-def test_column_quantiles_of_counted_values_equal_those_of_the_rows(values):
-    wanted = [Fraction(1, 3), Fraction(9, 10)]
-    counted = values.groupBy("var_no", "value").count()
-    assert column_quantiles(counted, wanted, weight="count") == column_quantiles(values, wanted)
+def test_group_quantiles_equal_column_quantiles(values, series_table, as_on_a_cluster):
+    counted = values.groupBy(*named(name="string(var_no)"), "value").agg(*named(rows="count(*)"))
+    expected = column_quantiles(series_table, series_table.columns[:-1], equal_steps(10))
+    assert dict(group_quantiles(counted, ["name"], 10).collect()) == expected
 
 
-def test_group_quantiles_equal_column_quantiles(values, as_on_a_cluster):
-    counted = values.groupBy("var_no", "value").agg(*named(rows="count(*)"))
-    assert dict(group_quantiles(counted, ["var_no"], 10).collect()) == column_quantiles(values, equal_steps(10))
+def test_the_sums_of_many_tasks_are_merged_in_a_tree(spark):
+    rows = spark.range(1000, numPartitions=70)
+    found = sum_over_blocks(rows, lambda batch: np.array([batch.num_rows, batch["id"].to_numpy().sum()]), (2,), 5000)
+    assert list(found) == [1000, 499_500]
 
 
 def test_running_totals_equal_a_plain_window(spark, as_on_a_cluster):
@@ -109,7 +132,8 @@ def test_shuffled_rank_depends_on_ids_and_seed_only(spark):
 def test_salted_join_equals_a_join_and_spreads_the_hot_key(spark, as_on_a_cluster):
     rows = spark.range(6000).selectExpr("if(id % 2 = 0, 0L, id % 700) AS key", "id")
     per_key = spark.range(600).selectExpr("id AS key", "id * 2 AS twice")
-    joined = salted_join(rows, per_key, "key", rows_per_salt=100)
+    sizes = rows.groupBy("key").agg(*named(key_rows="count(*)"))
+    joined = salted_join(rows, per_key.join(sizes, "key"), "key", rows_per_salt=100)
     assert_same_rows(joined, rows.join(per_key, "key"))
     assert fetch(joined.selectExpr("spark_partition_id() AS task")).task.value_counts(normalize=True).max() < 0.25
 

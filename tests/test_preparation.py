@@ -10,6 +10,7 @@ import pytest
 from scoreloom.operators.preparation.resampling import STRATEGIES, Resampler
 from scoreloom.operators.preparation.splits import split_sizes, undersample, with_split
 from scoreloom.operators.preparation.transforms import Preparation
+from scoreloom.operators.profiling.cleaning import quality_report, quality_screen
 from scoreloom.plans import preparation
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import read_table
@@ -80,6 +81,12 @@ def test_the_quality_check_stores_both_sets_without_constants_or_infinities(spar
         assert not np.isinf(stored.select_dtypes(float)).any(axis=None)
 
 
+def test_the_quality_screen_reaches_the_verdicts_of_the_full_report(spark, data_dir, pooled):
+    sets = [read_table(spark, data_dir, name) for name in ("model_train", "model_test")]
+    screen = quality_screen(*sets)
+    assert_same_rows(screen, quality_report(*sets).select(screen.columns))
+
+
 def checked_synthetic_rows(rows: pd.DataFrame, data_dir: str) -> pd.DataFrame:
     """The synthetic rows, after checking that they lie between near minority rows and the input is unchanged."""
     train = prepared(data_dir).set_index("row_id")
@@ -158,6 +165,12 @@ def test_resampling_does_not_depend_on_partitioning(spark):
     assert_same_rows(first, second, tolerance=0)
 
 
+def test_samples_get_distinct_ids_when_row_ids_leave_no_room(spark):
+    points = points_on_a_line(spark, list(range(40)), list(range(8)))
+    crowded = points.selectExpr(f"{2**63 - 1} - row_id AS row_id", "target", "features")
+    assert fetch(Resampler(crowded).training_points("smote")).row_id.nunique() == 80
+
+
 def test_few_seeds_can_owe_many_rows(spark):
     points = spark.range(30_006).selectExpr("id AS row_id", "int(id >= 6) AS target", "array(double(id)) AS features")
     synthetic = fetch(Resampler(points).smote().where("row_id IS NULL"))
