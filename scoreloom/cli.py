@@ -6,6 +6,8 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from scoreloom.plans import binning, development, features, modelling, monitoring, preparation, profiling, scorecards
 from scoreloom.session import build_session
 from scoreloom.sources.store import MissingInputError, Store
@@ -27,6 +29,7 @@ def _training_settings(text: str) -> TrainingSettings:
 
 # The option for each parameter that a job may have.
 _OPTIONS = {
+    "columns": {"nargs": "+", "help": "keep exactly these features, and fail if one is missing or was pruned"},
     "csv_dir": {"help": "take the transactions from this folder of CSV exports"},
     "deliveries": {"type": int, "help": "the number of parts in which the backlog is applied"},
     "method": {"choices": ("drop", "median"), "help": "what to do with mostly empty columns"},
@@ -57,15 +60,27 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data-dir", required=True, help="the folder with the input tables")
         command.add_argument("--output-dir", help="store the result, under the job's name, and other outputs here")
+        command.add_argument("--export-csv", nargs="*", metavar="OUTPUT", help="copy the result and these to CSV")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
         for parameter in sorted(inspect.signature(job).parameters.keys() & _OPTIONS.keys()):
             command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
     return parser
 
 
+def _publish(result: DataFrame, store: Store, job: str, exported: Sequence[str] | None) -> DataFrame:
+    stored = store.write(f"results/{job}", result)
+    if exported is not None:
+        for name in (f"results/{job}", *exported):
+            log.info("Exported %s to %s", name, store.export_csv(name))
+    return stored
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a job and show the first rows of its result. Returns 1 if an input is missing or empty."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.export_csv is not None and not arguments.output_dir:
+        parser.error("--export-csv needs --output-dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scoreloom").setLevel(logging.INFO)
     spark, job = build_session(arguments.master), jobs()[arguments.job]
@@ -73,10 +88,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     given = {name: value for name, value in vars(arguments).items() if name in accepted and value is not None}
     try:
         result = job(spark, **given)
+        if arguments.output_dir:
+            result = _publish(result, Store(spark, arguments.output_dir), arguments.job, arguments.export_csv)
     except MissingInputError as problem:
         log.error("%s", problem)
         return 1
-    if arguments.output_dir:
-        result = Store(spark, arguments.output_dir).write(f"results/{arguments.job}", result)
     result.show()
     return 0

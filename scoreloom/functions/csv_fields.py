@@ -24,8 +24,10 @@ def _matches(value: str, pattern: str) -> str:
 
 
 def is_record(line: str, field_count: int) -> str:
-    """True when the line is properly quoted and has exactly ``field_count`` fields."""
-    return _matches(line, f"{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}")
+    """True when the line is properly quoted and has exactly ``field_count`` fields. Most need no pattern."""
+    quoted_record = _matches(line, f"{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}")
+    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
+    return f"""if(contains({line}, '"'), {quoted_record}, {commas} = {field_count - 1})"""
 
 
 def split_record(line: str) -> str:
@@ -39,7 +41,5 @@ def typed_field(field: str, data_type: str) -> str:
     """The field as a value of ``data_type``, or null when it does not spell one."""
     if data_type == "string":
         return f"if({field} IN ({', '.join(map(text, NULL_TOKENS))}), NULL, {field})"
-    value = f"try_cast({field} AS {data_type})"
-    if data_type == "double":
-        value = finite(value)
-    return f"if({_matches(field, _SPELLINGS[data_type])}, {value}, NULL)"
+    value = f"try_cast(if({_matches(field, _SPELLINGS[data_type])}, {field}, NULL) AS {data_type})"
+    return finite(value) if data_type == "double" else value

@@ -39,15 +39,6 @@ def sigmoid(log_odds: str) -> str:
     return f"(1D / (1D + exp(-({log_odds}))))"
 
 
-def magnitude(value: str) -> str:
-    """A whole number that rises with a finite value, in sixteen steps per power of two.
-
-    The double format bounds how many there can be, so a histogram over them needs no prior look
-    at the data and does not grow with it.
-    """
-    return f"if({value} = 0, 0, int(signum({value})) * int(16 * (log2(abs({value})) + 1100)))"
-
-
 def first_match(holds: Callable[[int], str], first: int, last: int) -> str:
     """The lowest number in ``first..last`` whose condition holds, else ``last``.
 

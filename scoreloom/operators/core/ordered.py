@@ -5,13 +5,14 @@ other in the wanted order. Each slice is summed on its own and then shifted by t
 slices before it, which are a few rows per group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.draws import random_bits
 from scoreloom.functions.sql import named, quoted
+from scoreloom.operators.core.frames import small_frame
 from scoreloom.sources.workspace import checkpoint
 
 
@@ -51,16 +52,40 @@ def running_totals(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _accumulate(sliced, keys, order, counts)
 
 
+def _draw_slice(draw: str, rows: int) -> str:
+    """Draws are uniform, so their leading bits make even slices: about as many as there are rows in one."""
+    return f"shiftright({draw}, {63 - rows.bit_length() // 2})"
+
+
 def shuffled_rank(
     frame: DataFrame, keys: Sequence[str], ids: Sequence[str], purpose: str, seed: int, rows: int | None = None
 ) -> DataFrame:
     """Add ``place``, from 1 within each group, in a pseudo-random order that ``ids`` alone decide.
 
-    The draws are uniform, so their leading bits make even slices without looking at the data. There
-    are about as many slices as rows in one; ``rows`` saves counting them and does not affect the result.
+    ``rows`` saves counting them and does not affect the result.
     """
-    slice_bits = (frame.count() if rows is None else rows).bit_length() // 2 + 1
     draw = random_bits(", ".join(ids), purpose, seed)
-    sliced = frame.selectExpr("*", f"{draw} AS _draw", f"shiftright({draw}, {64 - slice_bits}) AS _slice", "1 AS _rows")
+    rows = frame.count() if rows is None else rows
+    sliced = frame.select("*", *named(_draw=draw, _slice=_draw_slice(draw, rows), _rows="1"))
     ranked = _accumulate(sliced, keys, ["_draw", *ids], ["_rows"])
     return ranked.withColumnRenamed("running__rows", "place").drop("_draw", "_rows", "total__rows")
+
+
+def draws_at(draws: DataFrame, places: Iterable[tuple[int, int]], rows: int) -> dict[tuple[int, int], int]:
+    """For each of a few pairs ``(stratum, place)``, the ``draw`` of 64 random bits that has this place from 1.
+
+    One scan counts the slices, and a second sorts just those that hold a wanted place.
+    """
+    wanted = small_frame(draws.sparkSession, places, "stratum int, place bigint")
+    sliced = draws.select("*", *named(slice=_draw_slice("draw", rows)))
+    holders = (
+        sliced.groupBy("stratum", "slice")
+        .count()
+        .select("*", *named(before=f"sum(count) {_over(['stratum'], ['slice'])} - count"))
+        .join(F.broadcast(wanted), "stratum")
+        .where("place > before AND place <= before + count")
+    )
+    ranked = sliced.join(F.broadcast(holders), ["stratum", "slice"]).selectExpr(
+        "*", "before + row_number() OVER (PARTITION BY stratum, place ORDER BY draw) AS reached"
+    )
+    return {(row.stratum, row.place): row.draw for row in ranked.where("reached = place").collect()}

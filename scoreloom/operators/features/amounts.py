@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from scoreloom.functions.numeric import money_sum, ratio, spread_or_zero
-from scoreloom.functions.sql import named
+from scoreloom.functions.sql import array, named, text
+from scoreloom.operators.core.quantiles import group_quantiles
 from scoreloom.operators.core.skew import ROWS_PER_SALT, salted_join
-from scoreloom.operators.features.lookbacks import per_lookback, within
+from scoreloom.operators.features.lookbacks import LOOKBACKS, per_lookback, within
 
 AMOUNT_MEASURES = (
     "txn_count",
@@ -79,3 +80,22 @@ def zscore_profile(sales: DataFrame, profile: DataFrame | None = None, rows_per_
     per_customer = profile.select("customer_id", *named(key_rows="sale_rows"), *per_lookback(moments))
     paired = salted_join(sales.select("customer_id", "days", "amount"), per_customer, "customer_id", rows_per_salt)
     return paired.groupBy("customer_id").agg(*per_lookback(scores))
+
+
+def amount_quartiles(sales: DataFrame) -> DataFrame:
+    """The exact quartiles of the amounts per customer and lookback that has any; one freak sale cannot move them.
+
+    Spark's ``percentile`` would hold all of an account's amounts in one task. These are sorted across the cluster.
+    """
+    lookbacks = array(within(lookback, text(lookback)) for lookback in LOOKBACKS)
+    counts = (
+        sales.selectExpr("customer_id", "amount AS value", f"explode({lookbacks}) AS lookback")
+        .dropna()
+        .groupBy("customer_id", "lookback", "value")
+        .agg(*named(rows="count(*)"))
+    )
+    return group_quantiles(counts, ["customer_id", "lookback"], 4).select(
+        "customer_id",
+        "lookback",
+        *named(q1_amount="quantiles[1]", median_amount="quantiles[2]", q3_amount="quantiles[3]"),
+    )

@@ -1,4 +1,4 @@
-"""A linear support vector machine, Gaussian naive Bayes and nearest-neighbour voting."""
+"""Gaussian naive Bayes and nearest-neighbour voting."""
 
 from __future__ import annotations
 
@@ -6,13 +6,12 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LinearSVC
 from pyspark.sql import DataFrame
 
 from scoreloom.functions.numeric import spread_or_zero
 from scoreloom.functions.sql import array, named
 from scoreloom.operators.core.frames import concurrently, union_all
-from scoreloom.operators.models.formulas import PARAMETERS, GaussianBayesModel, MarginModel, Model
+from scoreloom.operators.models.formulas import PARAMETERS, GaussianBayesModel, Model
 from scoreloom.operators.models.training_set import TrainingSet
 from scoreloom.operators.neighbours.search import nearest_neighbours
 from scoreloom.sources.store import Store
@@ -21,15 +20,6 @@ from scoreloom.sources.workspace import checkpoint
 _VOTERS = "voters"
 
 
-def fit_linear_svm(training: TrainingSet, params: Mapping) -> MarginModel:
-    """Minimise ``c`` times the summed, class-weighted hinge loss plus half the squared coefficients."""
-    # Spark ML averages the loss over the weights, and these add up to the number of rows.
-    penalty = 1 / (params["c"] * sum(training.sizes.values()))
-    estimator = LinearSVC(regParam=penalty, standardization=False, weightCol="weight")
-    fitted = estimator.fit(training.labelled_vectors(params["class_weight"]))
-    return MarginModel(fitted.intercept, fitted.coefficients.toArray().tolist())
-
-
 def fit_naive_bayes(training: TrainingSet, params: Mapping) -> GaussianBayesModel:
     """Each feature's mean and variance per class, the variance raised by ``var_smoothing``."""
     moments = (

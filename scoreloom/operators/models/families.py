@@ -7,7 +7,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from scoreloom.operators.models import classic, logistic, trees
+from scoreloom.operators.models import classic, logistic, svm, trees
 from scoreloom.operators.models.formulas import ConstantModel, MarginModel, Model
 from scoreloom.operators.models.training_set import CLASS_WEIGHTS, TrainingSet
 from scoreloom.operators.models.trees import DEEPEST
@@ -22,7 +22,7 @@ _CHOICES = {
     "penalty": tuple(logistic.L1_SHARES),
     "weights": ("uniform", "distance"),
 }
-_UPPER_BOUNDS = {"learning_rate": 1, "max_depth": DEEPEST, "subsample": 1}
+_UPPER_BOUNDS = {"learning_rate": 1, "max_depth": DEEPEST, "subsample": 1, "waves": 512}
 
 
 def _is_allowed(name: str, value: object) -> bool:
@@ -53,6 +53,7 @@ class Family:
     shared: tuple[str, ...] = ()
     held_out_scores: Callable[[TrainingSet, Sequence[Mapping]], DataFrame] | None = None
     learn_one_class: Callable[[TrainingSet, Mapping], Model] = _certain_probability
+    cut_off: float = Model.cut_off
 
     def complete(self, params: Mapping) -> dict:
         """``params`` with defaults for what they leave out. Raises ValueError if one is not valid."""
@@ -126,10 +127,18 @@ FAMILIES = {
         held_out_scores=partial(trees.held_out_scores, trees.single_tree),
     ),
     "linear_svm": Family(
-        classic.fit_linear_svm,
+        svm.fit_linear,
         defaults={"c": 1.0, "class_weight": "balanced"},
         grid={"c": (0.1, 1.0, 10.0, 100.0), "class_weight": CLASS_WEIGHTS},
+        shared=("c", "class_weight"),
+        held_out_scores=svm.held_out_margins,
         learn_one_class=_certain_margin,
+        cut_off=MarginModel.cut_off,
+    ),
+    "kernel_svm": Family(
+        svm.fit_kernel,
+        defaults={"c": 1.0, "gamma": 1.0, "waves": 128, "class_weight": "balanced"},
+        grid={"c": (0.1, 1.0, 10.0, 100.0), "class_weight": CLASS_WEIGHTS},
     ),
     "naive_bayes": Family(
         classic.fit_naive_bayes, defaults={"var_smoothing": 1e-9}, grid={"var_smoothing": (1e-9, 1e-8, 1e-7, 1e-6)}

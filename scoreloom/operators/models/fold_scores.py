@@ -12,7 +12,7 @@ _IDENTITY = ("row_id", "target", "fold")
 
 
 def scores_by_fold(rows: DataFrame, score: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
-    """Rows ``(row_id, target, fold, setting_no, score)``.
+    """Rows ``(row_id, target, fold, setting_no, score)`` of all folds but 0, which is never held out.
 
     ``score`` is given a fold and features of its rows, and returns one column per setting.
     """
@@ -26,5 +26,6 @@ def scores_by_fold(rows: DataFrame, score: Callable[[int, np.ndarray], np.ndarra
                 offsets = np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32)
                 yield part.select(_IDENTITY).append_column("scores", pa.ListArray.from_arrays(offsets, scores.ravel()))
 
-    scored = rows.mapInArrow(score_batches, "row_id bigint, target int, fold int, scores array<double>")
+    held_out = rows.where("fold > 0")
+    scored = held_out.mapInArrow(score_batches, "row_id bigint, target int, fold int, scores array<double>")
     return scored.selectExpr(*_IDENTITY, "posexplode(scores) AS (setting_no, score)")

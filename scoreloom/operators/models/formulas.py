@@ -42,7 +42,19 @@ class Model(ABC):
 
 
 @dataclass(frozen=True)
-class Formula(Model):
+class ParametricModel(Model):
+    """A model that is saved as its fields."""
+
+    def save(self, store: Store) -> None:
+        store.write_notes(PARAMETERS, asdict(self))
+
+    @classmethod
+    def load(cls, store: Store) -> ParametricModel:
+        return cls(**store.notes(PARAMETERS))
+
+
+@dataclass(frozen=True)
+class Formula(ParametricModel):
     @abstractmethod
     def expression(self, feature: Callable[[int], str]) -> str:
         """The score as SQL, given the expression for the feature at each position."""
@@ -54,13 +66,6 @@ class Formula(Model):
         """Without the array in between, which a filter on the score would make Spark repeat in every term."""
         return frame.selectExpr(*keep, f"{unfused(self.expression(values.__getitem__))} AS score")
 
-    def save(self, store: Store) -> None:
-        store.write_notes(PARAMETERS, asdict(self))
-
-    @classmethod
-    def load(cls, store: Store) -> Formula:
-        return cls(**store.notes(PARAMETERS))
-
 
 @dataclass(frozen=True)
 class ConstantModel(Formula):

@@ -1,158 +1,30 @@
-"""Penalised logistic regression by Newton steps, for many settings and folds in the same scans.
+"""Logistic regression with a lasso, ridge or elastic-net penalty."""
 
-Each scan sums loss, gradient and curvature of all unfinished models over the rows. About ten scans
-reach the optimum even when features nearly repeat each other, where a first-order solver such as
-Spark ML's needs many more, and needs them for every single model.
-"""
-
-import logging
-import math
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scoreloom.operators.core.blocks import as_matrix, sum_over_blocks
-from scoreloom.operators.models.fold_scores import scores_by_fold
+from scoreloom.functions.numeric import sigmoid
+from scoreloom.operators.models import newton
 from scoreloom.operators.models.formulas import LogisticModel
-from scoreloom.operators.models.training_set import TrainingSet, class_weights
-
-log = logging.getLogger(__name__)
+from scoreloom.operators.models.training_set import TrainingSet
 
 # The share of the absolute, as opposed to the squared, coefficients in each penalty.
 L1_SHARES = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5}
-MAX_SCANS = 100
-
-_NO_FOLD = -1
-_SETTLED = 1e-6
-
-
-class _Problem(NamedTuple):
-    """Minimise the weighted log loss outside ``held_out`` plus ``l1 * |w| + l2 / 2 * w^2``."""
-
-    l1: float
-    l2: float
-    weights: tuple[float, float]
-    held_out: int
-    prior_log_odds: float
-
-
-def _problem(params: Mapping, sizes: dict[int, int], held_out: int) -> _Problem:
-    share, (good, bad) = L1_SHARES[params["penalty"]], class_weights(sizes, params["class_weight"])
-    prior = math.log(bad * sizes[1] / (good * sizes[0]))
-    return _Problem(share / params["c"], (1 - share) / params["c"], (good, bad), held_out, prior)
-
-
-def _loss_terms(batch: pa.RecordBatch, problems: Sequence[_Problem], points: np.ndarray) -> np.ndarray:
-    """Per problem, a matrix of the curvature with the gradient and the loss as two further rows."""
-    design = np.column_stack([np.ones(batch.num_rows), as_matrix(batch["features"])])
-    target, fold = batch["target"].to_numpy(), batch["fold"].to_numpy()
-    side, size = 2.0 * target - 1, design.shape[1]
-    terms = np.zeros((len(problems), size + 2, size))
-    for problem, point, term in zip(problems, points, terms):
-        weight = np.take(problem.weights, target) * (fold != problem.held_out)
-        margin = side * (design @ point)
-        tail = np.exp(-np.abs(margin))
-        scaled = design * (np.sqrt(weight * tail) / (1 + tail))[:, None]
-        term[:size] = scaled.T @ scaled
-        term[size] = -(weight * side * np.where(margin > 0, tail, 1.0) / (1 + tail)) @ design
-        term[size + 1, 0] = weight @ (np.log1p(tail) - np.minimum(margin, 0))
-    return terms
 
 
-def _lasso_minimum(curvature: np.ndarray, gradient: np.ndarray, start: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    """Minimise the quadratic model around ``start`` plus ``l1 @ |w|``, by an active set of signed weights."""
-    point, signs = start.copy(), np.sign(start)
-    for _ in range(50 * len(start)):
-        free = (signs != 0) | (l1 == 0)
-        slope = gradient + curvature @ (point - start)
-        step = np.zeros(len(start))
-        step[free] = -np.linalg.solve(curvature[np.ix_(free, free)], (slope + l1 * signs)[free])
-        flipping = np.flatnonzero((l1 > 0) & ((point + step) * signs < 0))
-        if len(flipping):
-            shares = -point[flipping] / step[flipping]
-            point += shares.min() * step
-            point[flipping[shares.argmin()]] = signs[flipping[shares.argmin()]] = 0
-            continue
-        point += step
-        slope += curvature @ step
-        excess = np.where(free, 0, np.abs(slope) - l1 * (1 + 1e-9))
-        if excess.max() <= 0:
-            break
-        signs[excess.argmax()] = -np.sign(slope[excess.argmax()])
-    return point
-
-
-class _Descent:
-    """One model on its way to the optimum. The intercept comes first and is not penalised."""
-
-    def __init__(self, problem: _Problem, width: int):
-        self.problem = problem
-        self.point = self.accepted = np.array([problem.prior_log_odds, *[0.0] * width])
-        self.settled = False
-        self._penalised = np.arange(width + 1) > 0
-        self._objective = math.inf
-
-    def advance(self, terms: np.ndarray) -> None:
-        """Take a Newton step from the point that ``terms`` describe, or go back halfway if it was worse."""
-        l1, l2 = self.problem.l1 * self._penalised, self.problem.l2 * self._penalised
-        objective = terms[-1, 0] + l1 @ np.abs(self.point) + l2 @ self.point**2 / 2
-        if not objective <= self._objective * (1 + 1e-12):
-            self.point = (self.point + self.accepted) / 2
-            return
-        self.accepted, self._objective = self.point, objective
-        # The slight damping keeps the step defined when features repeat each other; it does not move the optimum.
-        curvature = terms[:-2] + np.diag(l2 + 1e-10 * terms.diagonal() + 1e-12)
-        self.point = _lasso_minimum(curvature, terms[-2] + l2 * self.point, self.point, l1)
-        step = self.point - self.accepted
-        if step @ curvature @ step < _SETTLED:
-            self.accepted, self.settled = self.point, True
-
-
-def _solve(training: TrainingSet, problems: Sequence[_Problem]) -> dict[_Problem, np.ndarray]:
-    descents = [_Descent(problem, training.width) for problem in dict.fromkeys(problems)]
-    rows, size = training.rows.select("features", "target", "fold"), training.width + 1
-
-    def scan(unsettled: list[_Descent]) -> np.ndarray:
-        asked, points = [each.problem for each in unsettled], np.array([each.point for each in unsettled])
-        shape = len(asked), size + 2, size
-        return sum_over_blocks(rows, lambda batch: _loss_terms(batch, asked, points), shape, training.partitions)
-
-    for _ in range(MAX_SCANS):
-        unsettled = [descent for descent in descents if not descent.settled]
-        if not unsettled:
-            break
-        for descent, terms in zip(unsettled, scan(unsettled)):
-            descent.advance(terms)
-    else:
-        log.warning("Some logistic models had not converged after %d scans", MAX_SCANS)
-    return {descent.problem: descent.accepted for descent in descents}
+def _objective(params: Mapping) -> newton.Objective:
+    share = L1_SHARES[params["penalty"]]
+    return newton.Objective("log", share / params["c"], (1 - share) / params["c"], params["class_weight"])
 
 
 def fit(training: TrainingSet, params: Mapping) -> LogisticModel:
     """Minimise ``c`` times the summed, class-weighted log loss plus the ``penalty``."""
-    problem = _problem(params, training.sizes, _NO_FOLD)
-    intercept, *coefficients = _solve(training, [problem])[problem].tolist()
+    intercept, *coefficients = newton.fit(training, _objective(params))
     return LogisticModel(intercept, coefficients)
 
 
 def held_out_scores(training: TrainingSet, settings: Sequence[Mapping]) -> DataFrame:
     """Every row's probability under each setting fitted without its fold; NaN if that lacks a class."""
-    problems = {
-        fold: [_problem(params, training.sizes_without(fold), fold) for params in settings]
-        for fold in training.folds
-        if min(training.sizes_without(fold).values()) > 0
-    }
-    solved = _solve(training, [problem for of_fold in problems.values() for problem in of_fold])
-    weights = np.full((max(training.folds) + 1, training.width + 1, len(settings)), np.nan)
-    for fold, of_fold in problems.items():
-        weights[fold] = np.column_stack([solved[problem] for problem in of_fold])
-
-    def probabilities(fold: int, features: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, einsum adds in one fixed order, so equal rows tie exactly.
-        log_odds = weights[fold, 0] + np.einsum("rf,fs->rs", features, weights[fold, 1:])
-        return 1 / (1 + np.exp(np.minimum(-log_odds, 700)))
-
-    return scores_by_fold(training.rows, probabilities)
+    margins = newton.held_out_margins(training, [_objective(params) for params in settings])
+    return margins.selectExpr("* EXCEPT (score)", f"{sigmoid('score')} AS score")

@@ -14,6 +14,7 @@ from scoreloom.operators.core.frames import small_frame, union_all
 from scoreloom.operators.evaluation.governance import leaderboard
 from scoreloom.operators.models.classic import NeighbourModel
 from scoreloom.operators.models.formulas import ConstantModel, GaussianBayesModel, LogisticModel, MarginModel, Model
+from scoreloom.operators.models.svm import KernelModel
 from scoreloom.operators.models.training_set import TrainingSet
 from scoreloom.operators.models.trees import TreeModel
 from scoreloom.operators.preparation.resampling import Resampler
@@ -23,7 +24,7 @@ from scoreloom.sources.workspace import checkpoint
 
 _KINDS = {
     kind.__name__: kind
-    for kind in (ConstantModel, GaussianBayesModel, LogisticModel, MarginModel, NeighbourModel, TreeModel)
+    for kind in (ConstantModel, GaussianBayesModel, KernelModel, LogisticModel, MarginModel, NeighbourModel, TreeModel)
 }
 
 

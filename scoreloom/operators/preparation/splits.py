@@ -1,22 +1,42 @@
-"""Stratified draws of exact size. They depend on ``row_id`` and the seed, never on how rows are stored."""
+"""Stratified draws of exact size. They depend on ``row_id`` and the seed, never on how rows are stored.
+
+Each class is put in a pseudo-random order and cut into parts. Only the draws at the cuts are looked
+up, after which a row's part follows from its own draw, so the rows themselves are not shuffled.
+"""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from scoreloom.functions.draws import DEFAULT_SEED
-from scoreloom.functions.sql import named
-from scoreloom.operators.core.ordered import shuffled_rank
+from scoreloom.functions.draws import DEFAULT_SEED, random_bits
+from scoreloom.functions.sql import case, named
+from scoreloom.operators.core.ordered import draws_at
 from scoreloom.operators.labels import class_sizes, report_classes
 
 TEST_SHARE = 0.2
 FOLDS = 5
 
 
-def _shuffled(frame: DataFrame, sizes: Mapping[int, int], purpose: str, seed: int) -> DataFrame:
-    return shuffled_rank(frame, ["target"], ["row_id"], purpose, seed, sum(sizes.values()))
+def _with_part(
+    frame: DataFrame, parts: Mapping[int, Sequence[int]], purpose: str, seed: int, stratum: str = "target"
+) -> DataFrame:
+    """Add ``_part``, from 0, given the sizes of the ``parts`` of each ``stratum``."""
+    drawn = frame.select("*", *named(_draw=random_bits("row_id", purpose, seed)))
+    cuts = [(key, part, end) for key, sizes in parts.items() for part, end in enumerate(accumulate(sizes)) if end]
+    last_draws = draws_at(
+        drawn.select(*named(stratum=stratum, draw="_draw")),
+        {(key, end) for key, _, end in cuts},
+        rows=sum(map(sum, parts.values())),
+    )
+    branches = [(f"{stratum} = {key} AND _draw <= {last_draws[key, end]}L", str(part)) for key, part, end in cuts]
+    return drawn.select("*", *named(_part=case(branches, "0"))).drop("_draw")
+
+
+def _even_parts(rows: int, parts: int) -> list[int]:
+    return [(rows + parts - part) // parts for part in range(1, parts + 1)]
 
 
 def split_sizes(sizes: Mapping[int, int], test_share: float = TEST_SHARE) -> tuple[dict[int, int], dict[int, int]]:
@@ -31,39 +51,39 @@ def split_sizes(sizes: Mapping[int, int], test_share: float = TEST_SHARE) -> tup
 
 
 def with_split(
-    frame: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = DEFAULT_SEED
+    frame: DataFrame,
+    test_share: float = TEST_SHARE,
+    folds: int = FOLDS,
+    seed: int = DEFAULT_SEED,
+    stratify: bool = True,
 ) -> DataFrame:
-    """Add ``data_split``, with equal class shares on both sides, and a ``fold`` on training rows."""
-    sizes = class_sizes(frame)
-    train, test = split_sizes(sizes, test_share)
-    report_classes("Training set", train)
-    report_classes("Test set", test)
-    past_test = f"place - if(target = 1, {test[1]}, {test[0]})"
-    assignment = named(
-        data_split=f"if({past_test} > 0, 'train', 'test')",
-        fold=f"if({past_test} > 0, int(({past_test} - 1) % {folds}) + 1, NULL)",
-    )
-    return _shuffled(frame, sizes, "split", seed).select("*", *assignment).drop("place")
+    """Add ``data_split`` and, on training rows, a ``fold``. With ``stratify`` all have equal class shares."""
+    train, test = split_sizes(class_sizes(frame) if stratify else {0: frame.count(), 1: 0}, test_share)
+    if stratify:
+        report_classes("Training set", train)
+        report_classes("Test set", test)
+    parts = {key: [test[key], *_even_parts(train[key], folds)] for key in test}
+    assignment = named(data_split="if(_part > 0, 'train', 'test')", fold="nullif(_part, 0)")
+    return _with_part(frame, parts, "split", seed, "target" if stratify else "0").select("*", *assignment).drop("_part")
 
 
 def with_folds(frame: DataFrame, sizes: Mapping[int, int], folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``fold``, from 1. Each class is dealt out in turn, so its folds differ by at most one row."""
-    ranked = _shuffled(frame, sizes, "folds", seed)
-    return ranked.select("*", *named(fold=f"int((place - 1) % {folds}) + 1")).drop("place")
+    """Add ``fold``, from 1. The folds of a class differ by at most one row."""
+    parts = {target: _even_parts(size, folds) for target, size in sizes.items()}
+    return _with_part(frame, parts, "folds", seed).select("*", *named(fold="_part + 1")).drop("_part")
 
 
 def fold_sizes(sizes: Mapping[int, int], folds: int) -> dict[int, dict[int, int]]:
     """How many rows of each class ``with_folds`` puts into each fold."""
-    return {
-        fold: {target: (size + folds - fold) // folds for target, size in sizes.items()} for fold in range(1, folds + 1)
-    }
+    by_fold = zip(*(_even_parts(size, folds) for size in sizes.values()))
+    return {fold: dict(zip(sizes, counts)) for fold, counts in enumerate(by_fold, 1)}
 
 
 def undersample(frame: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """All rows of the rarer class and exactly as many of the other. A single class stays whole."""
     sizes = class_sizes(frame)
-    rarer = min(sizes, key=sizes.get)
-    if sizes[rarer] in (0, sizes[1 - rarer]):
+    kept = min(sizes.values())
+    if kept in (0, max(sizes.values())):
         return frame
-    majority = _shuffled(frame.where(f"target <> {rarer}"), sizes, "undersample", seed)
-    return frame.where(f"target = {rarer}").unionByName(majority.where(f"place <= {sizes[rarer]}").drop("place"))
+    parts = {target: [kept, size - kept] for target, size in sizes.items()}
+    return _with_part(frame, parts, "undersample", seed).where("_part = 0").drop("_part")

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions.sql import array, named, number, quoted
 from scoreloom.operators.core.blocks import as_matrix
+from scoreloom.operators.core.frames import small_frame
 from scoreloom.operators.core.long_form import var_name
 
 HIGH_CORRELATION = 0.7
 REDUNDANT_CORRELATION = 0.95
+MAX_INFLATION = 10
 
 _WORST_CANCELLATION = 1e-4
+_ROUNDING = 1e-10
 
 
 class _Moments(NamedTuple):
@@ -131,3 +134,29 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
             ),
         )
     )
+
+
+def variance_inflation(frame: DataFrame, columns: Sequence[str], limit: float = MAX_INFLATION) -> DataFrame:
+    """How much of each column all the others explain together, for columns without gaps.
+
+    ``vif`` is the factor by which that inflates the variance of the column's coefficient in a linear
+    model. It is infinite for an exact combination of other columns, and null for a constant column.
+    """
+    position, matrix = {name: no for no, name in enumerate(columns)}, np.eye(len(columns))
+    pairs = pairwise_correlations(frame, columns).where("correlation IS NOT NULL").collect()
+    for pair in pairs:
+        a, b = position[pair.var_a], position[pair.var_b]
+        matrix[a, b] = matrix[b, a] = pair.correlation
+    varying = {name for pair in pairs for name in (pair.var_a, pair.var_b)}
+
+    def judge(name: str) -> tuple:
+        if name not in varying:
+            return name, None, None, False
+        others = np.arange(len(columns)) != position[name]
+        shared = matrix[position[name], others]
+        explained = min(shared @ np.linalg.lstsq(matrix[np.ix_(others, others)], shared, _ROUNDING)[0], 1.0)
+        factor = 1 / (1 - explained) if explained < 1 - _ROUNDING else np.inf
+        return name, explained, factor, bool(factor > limit)
+
+    schema = "var_name string, r_squared double, vif double, is_collinear boolean"
+    return small_frame(frame.sparkSession, map(judge, columns), schema)

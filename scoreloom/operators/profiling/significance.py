@@ -5,15 +5,15 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numeric import magnitude, spread_or_zero
+from scoreloom.functions.numeric import spread_or_zero
 from scoreloom.functions.probability import normal_p_value, student_p_value
 from scoreloom.functions.sql import named
 from scoreloom.operators.core.frames import small_frame
 from scoreloom.operators.core.long_form import TARGET, double_columns, every_variable, finite_values
+from scoreloom.operators.core.tallies import Finding, Tally, examine_columns
 
 ALPHA = 0.05
 
@@ -76,52 +76,52 @@ class _Likelihood(NamedTuple):
 
 
 def _newton(
-    lines: dict[int, _Line], evaluate: Callable[[dict[int, _Line]], dict[int, _Likelihood]]
-) -> dict[int, tuple[_Line, float]]:
+    lines: dict[str, _Line], evaluate: Callable[[dict[str, _Line]], dict[str, _Likelihood]]
+) -> dict[str, tuple[_Line, float]]:
     """Maximise all likelihoods in step; gives each line with the standard error of its slope."""
     accepted, fitted = {}, {}
     for _ in range(_MAX_STEPS):
         if not lines:
             break
         proposed = {}
-        for var_no, at in evaluate(lines).items():
-            line = lines[var_no]
+        for name, at in evaluate(lines).items():
+            line = lines[name]
             determinant = at.info_level * at.info_slope - at.info_mixed**2
-            earlier, earlier_loss = accepted.get(var_no, (_Line(line.centre, 0.0, 0.0), math.inf))
+            earlier, earlier_loss = accepted.get(name, (_Line(line.centre, 0.0, 0.0), math.inf))
             if not (determinant > 0 and at.loss <= earlier_loss * (1 + 1e-11)):
-                proposed[var_no] = _Line(*np.mean([line, earlier], axis=0))
+                proposed[name] = _Line(*np.mean([line, earlier], axis=0))
                 continue
-            accepted[var_no] = line, at.loss
+            accepted[name] = line, at.loss
             level_step = (at.info_slope * at.score_level - at.info_mixed * at.score_slope) / determinant
             slope_step = (at.info_level * at.score_slope - at.info_mixed * at.score_level) / determinant
             better = _Line(line.centre, line.level + level_step, line.slope + slope_step)
             error = math.sqrt(at.info_level / determinant)
             if abs(level_step) < 1e-7 and abs(slope_step) <= 1e-7 * abs(better.slope) + 1e-11 * error:
-                fitted[var_no] = better, error
+                fitted[name] = better, error
             else:
-                proposed[var_no] = better
+                proposed[name] = better
         lines = proposed
     return fitted
 
 
-def _likelihood_of_cells(cells: np.ndarray, line: _Line) -> _Likelihood:
-    target, rows, mean = cells
-    offset = mean - line.centre
+def _likelihood_of_cells(tally: Tally, line: _Line) -> _Likelihood:
+    """The likelihood if every value lay in the middle of its cell."""
+    good, bad, offset = tally.rows - tally.bad, tally.bad, tally.low + (tally.high - tally.low) / 2 - line.centre
     log_odds = line.level + line.slope * offset
     loss_if_bad, loss_if_good = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
-    residual = rows * np.where(target, np.exp(-loss_if_good), -np.exp(-loss_if_bad))
-    weight = rows * np.exp(-loss_if_bad - loss_if_good)
-    loss = rows @ np.where(target, loss_if_bad, loss_if_good)
+    residual = bad * np.exp(-loss_if_good) - good * np.exp(-loss_if_bad)
+    weight = tally.rows * np.exp(-loss_if_bad - loss_if_good)
+    loss = bad @ loss_if_bad + good @ loss_if_good
     return _Likelihood(loss, residual.sum(), residual @ offset, weight.sum(), weight @ offset, weight @ offset**2)
 
 
-def _likelihood_of_rows(frame: DataFrame, columns: list[str], lines: dict[int, _Line]) -> dict[int, _Likelihood]:
+def _likelihood_of_rows(frame: DataFrame, lines: dict[str, _Line]) -> dict[str, _Likelihood]:
     """One scan, of just the columns that are still being fitted."""
-    var_nos = list(lines)
-    rows = [(place, *lines[var_no]) for place, var_no in enumerate(var_nos)]
+    columns = list(lines)
+    rows = [(var_no, *line) for var_no, line in enumerate(lines.values())]
     current = small_frame(frame.sparkSession, rows, "var_no int, centre double, level double, slope double")
     sums = (
-        finite_values(frame, [columns[var_no] for var_no in var_nos], [TARGET])
+        finite_values(frame, columns, [TARGET])
         .join(F.broadcast(current), "var_no")
         .selectExpr("var_no", "2 * target - 1 AS side", "value - centre AS x", "side * (level + slope * x) AS margin")
         .selectExpr("*", "exp(-abs(margin)) AS tail")
@@ -139,55 +139,45 @@ def _likelihood_of_rows(frame: DataFrame, columns: list[str], lines: dict[int, _
             )
         )
     )
-    return {var_nos[place]: _Likelihood(*terms) for place, *terms in sums.collect()}
-
+    return {columns[var_no]: _Likelihood(*terms) for var_no, *terms in sums.collect()}
 
-def _classes_overlap(cells: pd.DataFrame) -> bool:
-    good, bad = cells[cells.target == 0], cells[cells.target == 1]
-    return bool(good.high.max() > bad.low.min() and bad.high.max() > good.low.min())
 
+def _fit_tally(name: str, tally: Tally) -> Finding:
+    """A feature's number of values and, if its classes overlap, the best line for its cells.
 
-def _flat_line(cells: np.ndarray) -> _Line:
-    target, rows, mean = cells
-    median = mean[np.searchsorted(rows.cumsum(), rows.sum() / 2)]
-    return _Line(median, math.log((rows @ target) / (rows @ (1 - target))), 0.0)
+    The line comes with the error of its slope only if it is final, since no cell holds different values.
+    """
+    size, bad_size = int(tally.rows.sum()), int(tally.bad.sum())
+    good, bad = np.flatnonzero(tally.rows - tally.bad), np.flatnonzero(tally.bad)
+    if not (len(good) and len(bad) and good[-1] > bad[0] and bad[-1] > good[0]):
+        return Finding((size, None, None), doubtful=(tally.bad > 0) & (tally.bad < tally.rows))
+    median = tally.low[np.searchsorted(tally.rows.cumsum(), size / 2)]
+    flat = _Line(median, math.log(bad_size / (size - bad_size)), 0.0)
+    fitted = _newton({name: flat}, lambda lines: {name: _likelihood_of_cells(tally, lines[name])})
+    line, error = fitted.get(name, (flat, None))
+    return Finding((size, line, error if np.array_equal(tally.low, tally.high) else None))
 
 
 def logit_screen(frame: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """A maximum-likelihood logistic regression of the target on each feature alone, with its Wald test.
 
-    Every Newton step is one aggregation that serves all features. The steps start from a fit to a
-    coarse histogram, so about three scans settle all but nearly separating ones. A feature whose
-    classes do not overlap has no finite fit and is reported as not ``fitted``.
+    Each feature is fitted to its tally. Where that pooled values, a few Newton steps over the rows
+    finish the fit, each of them one aggregation for all features. A feature whose classes do not
+    overlap has no finite fit and is reported as not ``fitted``.
     """
     columns = double_columns(frame)
-    histogram = (
-        finite_values(frame, columns, [TARGET])
-        .groupBy("var_no", TARGET, *named(magnitude=magnitude("value")))
-        .agg(*named(rows="count(*)", average="avg(value)", low="min(value)", high="max(value)"))
-        .toArrow()
-        .to_pandas()
-        .sort_values(["average", TARGET])
-        .groupby("var_no")
-    )
-    coarse = {
-        int(var_no): cells[[TARGET, "rows", "average"]].to_numpy(float).T
-        for var_no, cells in histogram
-        if _classes_overlap(cells)
-    }
-    flat = {var_no: _flat_line(cells) for var_no, cells in coarse.items()}
-    rough = _newton(flat, lambda lines: {no: _likelihood_of_cells(coarse[no], line) for no, line in lines.items()})
-    starts = flat | {var_no: line for var_no, (line, _) in rough.items()}
-    exact = _newton(starts, lambda lines: _likelihood_of_rows(frame, columns, lines))
-
-    sizes, results = histogram["rows"].sum(), []
-    for var_no, column in enumerate(columns):
+    tallied = examine_columns(frame, columns, _fit_tally, TARGET)
+    fits = {name: (_Line(*line), error) for name, (_, line, error) in tallied.items() if error}
+    unfinished = {name: _Line(*line) for name, (_, line, error) in tallied.items() if line and not error}
+    fits |= _newton(unfinished, lambda lines: _likelihood_of_rows(frame, lines))
+    results = []
+    for name in columns:
         fit = None, None, None, None
-        if var_no in exact:
-            line, error = exact[var_no]
+        if name in fits:
+            line, error = fits[name]
             z = line.slope / error
             fit = line.level - line.slope * line.centre, line.slope, z, normal_p_value(z)
-        results.append((column, sizes.get(var_no, 0), var_no in exact, *fit, _verdict(fit[-1], alpha)))
+        results.append((name, tallied.get(name, [0])[0], name in fits, *fit, _verdict(fit[-1], alpha)))
     return small_frame(
         frame.sparkSession,
         results,

@@ -1,5 +1,7 @@
 """The stages of model development, alone or in a row, on the tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.plans.settings import read_settings
@@ -25,10 +27,12 @@ def ingest_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None
     return ingest_exports(read_export_lines(spark, data_dir), Store.for_job(spark, output_dir, "ingestion"))
 
 
-def explore_transaction_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def explore_transaction_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Derive the features of ``merchant_txns``, prune and test them; returns what was found per column."""
     store = Store.for_job(spark, output_dir, "exploration")
-    return explore_features(read_table(spark, data_dir, "merchant_txns"), store)
+    return explore_features(read_table(spark, data_dir, "merchant_txns"), store, columns)
 
 
 def bin_and_select_variables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -46,6 +46,11 @@ def window_amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_per_lookback(amounts.amount_profile(_sales(spark, data_dir)), amounts.AMOUNT_MEASURES)
 
 
+def window_median_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A customer's typical sale: the median and quartiles of the amounts, per lookback that has any."""
+    return amounts.amount_quartiles(_sales(spark, data_dir))
+
+
 def window_zscore_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How irregular the amounts are: mean and largest absolute z-score, per customer and lookback."""
     return row_per_lookback(amounts.zscore_profile(_sales(spark, data_dir)), amounts.ZSCORE_MEASURES)

@@ -69,6 +69,13 @@ FROM sales WHERE merchant_id IS NOT NULL GROUP BY customer_id, merchant_id
 
 WINDOW_AMOUNT_FEATURES = f"WITH {SALES} SELECT * FROM amounts"
 
+WINDOW_MEDIAN_FEATURES = f"""
+WITH {SALES}
+SELECT customer_id, lookback, quantile_cont(amount, 0.25) AS q1_amount, median(amount) AS median_amount,
+       quantile_cont(amount, 0.75) AS q3_amount
+FROM windowed WHERE amount IS NOT NULL GROUP BY customer_id, lookback
+"""
+
 WINDOW_ZSCORE_FEATURES = f"""
 WITH {SALES}
 SELECT customer_id, lookback, coalesce(avg(z), 0) AS mean_abs_z, coalesce(max(z), 0) AS max_abs_z

@@ -52,6 +52,15 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.confusion_counts(_outcomes(spark, data_dir), MODEL_AND_SPLIT)
 
 
+def decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability from which each model should refuse a loan, for four goals, instead of a fixed 0.5.
+
+    The goals are the best F1, the fewest errors, turning away at most 20% of the good borrowers, and
+    missing at most 30% of the bad ones.
+    """
+    return decisions.best_thresholds(_outcomes(spark, data_dir), MODEL_AND_SPLIT)
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the logged decisions per class, with macro and weighted averages."""
     return decisions.class_report(_predictions(spark, data_dir), MODEL_AND_SPLIT)

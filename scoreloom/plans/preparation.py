@@ -11,6 +11,7 @@ from scoreloom.operators.preparation import splits
 from scoreloom.operators.preparation.resampling import Resampler
 from scoreloom.operators.preparation.transforms import Preparation, available_features, feature_columns
 from scoreloom.operators.profiling.cleaning import finite_only, quality_report
+from scoreloom.operators.profiling.correlation import variance_inflation
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import MODEL_FEATURES, read_table
 from scoreloom.sources.workspace import checkpoint
@@ -66,6 +67,12 @@ def median_imputation(spark: SparkSession, data_dir: str, output_dir: str | None
     return _apply_to_both(train, data_dir, raw.with_medians(train), output_dir)
 
 
+def variance_inflation_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which imputed training features are so nearly a combination of others that their weights mean little."""
+    train, raw = _training_features(spark, data_dir)
+    return variance_inflation(train.select(*named(raw.with_medians(train).columns(train))), raw.features)
+
+
 def _scaled(spark: SparkSession, data_dir: str, output_dir: str | None, method: str) -> DataFrame:
     train, raw = _training_features(spark, data_dir)
     return _apply_to_both(train, data_dir, raw.with_scaling(raw.points(train), method), output_dir)

@@ -9,13 +9,14 @@ from scoreloom.operators.binning.scorecard import INTERCEPT, Scorecard, cutoff_t
 from scoreloom.operators.binning.selection import selected_bins
 from scoreloom.operators.binning.woe import bin_all_variables
 from scoreloom.operators.core.frames import localised, small_frame, together
-from scoreloom.operators.evaluation.bands import credit_score_bands
+from scoreloom.operators.evaluation.bands import credit_score_bands, score_distribution
 from scoreloom.operators.models import logistic
 from scoreloom.operators.models.families import PLAIN_LOGISTIC
 from scoreloom.operators.models.training_set import TrainingSet
 from scoreloom.plans.settings import points_in_use, read_settings
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import declared_schema, read_table
+from scoreloom.sources.workspace import checkpoint
 
 
 def scorecard_points_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,6 +51,12 @@ def scorecard_performance(spark: SparkSession, data_dir: str, output_dir: str |
     return _test_bands(points_in_use(spark, data_dir), data_dir, Store.for_job(spark, output_dir, "scorecard"))
 
 
+def credit_score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of the credit scores of ``model_test``, overall and for good and bad borrowers."""
+    scored = Scorecard(points_in_use(spark, data_dir)).score(read_table(spark, data_dir, "model_test"))
+    return score_distribution(checkpoint(scored.selectExpr("double(credit_score) AS score", "target")), [])
+
+
 def approval_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every score cut-off, how the approval rate trades against defaults and unpaid amounts."""
     scorecard = Scorecard(points_in_use(spark, data_dir))

@@ -60,6 +60,23 @@ WITH {POINTS}, {scored("scored", REVISIONS)}
 SELECT application_id, revision, customer_id, credit_score, unmatched FROM scored
 """
 
+CREDIT_SCORE_HISTOGRAMS = f"""
+WITH {POINTS}, {scored("scored", "model_test")},
+members AS (SELECT unnest(['all', if(target = 1, 'bad', 'good')]) AS population, credit_score::DOUBLE AS v FROM scored),
+ranges AS (
+    SELECT population, min(v) - (min(v) = max(v))::INT / 2 AS lo, max(v) + (min(v) = max(v))::INT / 2 AS hi
+    FROM members GROUP BY population
+),
+bins AS (
+    SELECT population, k::INT AS bin_no, lo + (k - 1) * ((hi - lo) / 30) AS lower_edge,
+           if(k = 30, hi, lo + k * ((hi - lo) / 30)) AS upper_edge
+    FROM (SELECT *, unnest(range(1, 31)) AS k FROM ranges)
+)
+SELECT bins.*, count(*) FILTER (v >= lower_edge AND (v < upper_edge OR bin_no = 30)) AS n_rows,
+       n_rows / count(*) / (upper_edge - lower_edge) AS density
+FROM bins JOIN members USING (population) GROUP BY population, bin_no, lower_edge, upper_edge
+"""
+
 SCORECARD_PERFORMANCE = f"""
 WITH {POINTS}, {scored("scored", "model_test")},
 placed AS (

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scoreloom.sources.csv_tables import write_csv_table
 from scoreloom.sources.folder import Folder
 from scoreloom.sources.workspace import new_folder
 
@@ -114,6 +115,12 @@ class Store:
         """Publish an output that consists of notes alone, such as fitted parameters."""
         self._publish(name, self._next_version(name), _Manifest(notes=notes))
 
+    def export_csv(self, name: str) -> str:
+        """Copy a table's current rows to a new folder of CSV files, and return its path."""
+        with self.publishing(f"csv/{name}", {"version": self.version(name)}) as folder:
+            write_csv_table(self.read(name), folder)
+        return folder
+
     @contextmanager
     def publishing(self, name: str, notes: dict) -> Iterator[str]:
         """Give the path of a new version to another writer, and publish it once that succeeds."""

@@ -1,7 +1,8 @@
-"""The input tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder."""
+"""The input tables: one file or folder ``<name>.parquet`` or ``<name>.csv`` each, in a common folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreloom.sources.csv_tables import read_csv_table
 from scoreloom.sources.folder import Folder
 from scoreloom.sources.store import MissingInputError
 
@@ -111,6 +112,10 @@ def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table from Parquet or, failing that, from CSV."""
+    folder = Folder(spark, data_dir)
+    if not (folder / f"{name}.parquet").exists() and (as_csv := folder / f"{name}.csv").exists():
+        return read_csv_table(spark, as_csv.path, SCHEMAS.get(name))
     reader = spark.read.schema(declared_schema(name)) if name in SCHEMAS else spark.read
     return reader.parquet(_existing_path(spark, data_dir, name))
 

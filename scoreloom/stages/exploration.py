@@ -1,8 +1,12 @@
 """Stage 2: derive the feature table, and describe it for the analyst who sets the binning rules."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from scoreloom.functions.sql import quoted
 from scoreloom.operators.core.frames import together
+from scoreloom.operators.core.long_form import ID_COLUMNS, TARGET
 from scoreloom.operators.features.table import feature_table
 from scoreloom.operators.profiling.cleaning import prune_columns
 from scoreloom.operators.profiling.distributions import boxplots, density_curves, histograms
@@ -19,14 +23,17 @@ def derive_features(transactions: DataFrame, store: Store) -> DataFrame:
     return store.write(FEATURES, feature_table(require_rows(transactions, "the transactions")))
 
 
-def explore_features(transactions: DataFrame, store: Store) -> DataFrame:
+def explore_features(transactions: DataFrame, store: Store, columns: Sequence[str] | None = None) -> DataFrame:
     """``derive_features``, then publish and return the ``feature_report``: profile, verdict and t-test per column.
 
     The columns worth keeping go to ``pruned_features``, and their distributions by class to
-    ``boxplots``, ``histograms`` and ``density_curves``.
+    ``boxplots``, ``histograms`` and ``density_curves``. Given ``columns``, exactly those features are
+    kept, and it is an error if one of them is missing or was pruned.
     """
     features = derive_features(transactions, store)
     verdicts, pruned = prune_columns(features)
+    if columns is not None:
+        pruned = pruned.select(*ID_COLUMNS, *map(quoted, columns), TARGET)
 
     def report() -> DataFrame:
         tests = t_tests(pruned).selectExpr("var_name AS column_name", "t_stat", "p_value", "significance")

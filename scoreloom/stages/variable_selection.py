@@ -15,7 +15,6 @@ from scoreloom.operators.preparation.splits import TEST_SHARE, with_split
 from scoreloom.operators.profiling.cleaning import finite_only, quality_screen
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import require_rows
-from scoreloom.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +48,7 @@ def select_variables(
     numeric, categorical = double_columns(features), category_columns(features)
     require_rows(features, "the feature table")
     used = features.select("row_id", "customer_id", *map(quoted, numeric + categorical), "target")
-    assigned = checkpoint(with_split(used, test_share).drop("fold"))
+    assigned = with_split(used, test_share, folds=1).drop("fold")
     train, test = (assigned.where(F.col("data_split") == split).drop("data_split") for split in (TRAIN, TEST))
     quality, binning = together(
         spark, lambda: quality_screen(train, test), lambda: fit_binning(train, numeric, categorical, settings)

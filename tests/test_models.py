@@ -34,6 +34,7 @@ SMALL_MODELS = [
     ("decision_tree", {"max_depth": 3}),
     ("decision_tree", {"max_depth": 3, "criterion": "entropy", "class_weight": "none"}),
     ("linear_svm", {"c": 0.01}),
+    ("kernel_svm", {"waves": 16}),
     ("naive_bayes", {}),
     ("knn", {"neighbours": 3, "weights": "distance", "metric": "manhattan"}),
 ]
@@ -58,6 +59,39 @@ def test_the_logistic_baseline_is_at_its_optimum(spark, data_dir):
     assert (found.predicted_label == (found.predicted_probability > 0.5)).all()
 
 
+def test_no_small_move_improves_the_linear_machine(folded):
+    model, rows = FAMILIES["linear_svm"].fit(folded[1]), fetch(folded[1].rows)
+    signed = np.column_stack([np.ones(len(rows)), np.stack(rows.features)]) * (2 * rows[["target"]].to_numpy() - 1)
+
+    def objective(point: np.ndarray) -> float:
+        return balanced(rows.target) @ np.maximum(1 - signed @ point, 0) + point[1:] @ point[1:] / 2
+
+    found = np.array([model.intercept, *model.coefficients])
+    directions = [*np.eye(len(found)), found, *np.random.default_rng(0).normal(size=(50, len(found)))]
+    moved = [objective(found + step * each) for each in directions for step in (-0.1, -0.01, -0.001, 0.001, 0.01, 0.1)]
+    assert objective(found) <= min(moved) * (1 + 2e-4)
+
+
+def test_the_kernel_machine_learns_a_ring_and_gives_calibrated_probabilities(spark):
+    rows = spark.range(3000).selectExpr("id AS row_id", "randn(1) AS x", "randn(99) AS y")
+    rows = rows.selectExpr("*", "int(x * x + y * y > 2 + rand(555)) AS target")
+    preparation, training = prepare_training(rows.where("row_id < 2000"), ["x", "y"])
+    predictor = Predictor(preparation, FAMILIES["kernel_svm"].fit(training, {"waves": 32}))
+    found = fetch(predictor.predict(rows.where("row_id >= 2000"), ["target"]))
+    assert auc(found.target, found.score) > 0.98 and found.score.mean() == pytest.approx(found.target.mean(), abs=0.02)
+
+
+@pytest.mark.parametrize("metric", ["accuracy", "f1_score"])
+def test_settings_can_be_judged_by_their_decisions(folded, metric):
+    training, family, expected = folded[1], FAMILIES["naive_bayes"], []
+    for fold in training.folds:
+        rows = fetch(family.fit(training.without(fold)).score(training.fold(fold)))
+        flagged, bad = rows.score > 0.5, rows.target == 1
+        f1_score = 2 * (flagged & bad).sum() / (flagged.sum() + bad.sum())
+        expected.append({"accuracy": (flagged == bad).mean(), "f1_score": f1_score}[metric])
+    assert cross_validate(training, family, [{}], metric)[0].scores == pytest.approx(expected)
+
+
 def test_the_neighbour_vote_is_exact(spark, data_dir):
     train, test = prepared(data_dir, scaled=True), prepared(data_dir, "model_test", scaled=True)
     positions, distances = nearest(train[FEATURES].to_numpy(), 5, test[FEATURES].to_numpy())
@@ -73,6 +107,7 @@ def test_the_neighbour_vote_is_exact(spark, data_dir):
         (modelling.gradient_boosting_model, "predicted_probability", 0.70),
         (modelling.decision_tree_model, "predicted_probability", 0.60),
         (modelling.linear_svm_model, "margin", 0.70),
+        (modelling.kernel_svm_model, "predicted_probability", 0.70),
     ],
 )
 def test_held_out_accuracy(spark, data_root, job, score, least_auc):
@@ -119,6 +154,7 @@ def test_a_forest_does_not_depend_on_how_its_rows_are_stored(spark, odd_dir):
         ("logistic_regression", {"c": (0.001, 10), "penalty": ("l1", "l2")}),
         ("decision_tree", {"max_depth": (2, 5), "min_split_rows": (2, 60), "class_weight": ("none",)}),
         ("gradient_boosting", {"trees": (2, 4), "max_depth": (2,)}),
+        ("linear_svm", {"c": (0.001, 0.01)}),
         ("naive_bayes", {"var_smoothing": (1e-9, 1.0)}),
         ("knn", {"neighbours": (1, 7), "weights": ("distance",)}),
     ],
@@ -131,7 +167,7 @@ def test_shared_fits_score_like_one_fit_per_setting_and_fold(folded, name, grid)
             for fold in training.folds
         ]
         aucs = [auc(rows.target, rows.score) for rows in scored]
-        assert (trial.mean_auc, trial.std_auc) == pytest.approx((np.mean(aucs), np.std(aucs)), abs=1e-9)
+        assert (trial.mean_score, trial.std_score) == pytest.approx((np.mean(aucs), np.std(aucs)), abs=1e-9)
 
 
 def test_the_nodes_of_a_forest_score_like_the_forest(folded):

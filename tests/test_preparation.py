@@ -41,6 +41,13 @@ def test_the_split_is_stratified_random_and_independent_of_storage(spark, data_d
     assert_same_rows(with_split(split.select("row_id", "target").repartition(7)), split)
 
 
+def test_an_unstratified_split_has_the_right_sizes_and_shuffles_no_rows(spark, capsys):
+    split = with_split(spark.range(1003).selectExpr("id AS row_id"), test_share=0.3, folds=4, stratify=False)
+    assert dict(split.groupBy("fold").count().collect()) == {None: 301, 1: 176, 2: 176, 3: 175, 4: 175}
+    split.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_undersampling_keeps_the_minority_and_changes_no_value(spark, data_dir):
     source = load(data_dir, "model_train").set_index("row_id")
     kept = fetch(preparation.random_undersample(spark, data_dir), "row_id")
@@ -58,6 +65,18 @@ def test_a_saved_preparation_gives_the_same_values(spark, odd_dir, tmp_path):
     np.testing.assert_array_equal(np.stack(fetch(again, "row_id").features), scaled[FEATURES])
 
 
+def test_variance_inflation_is_that_of_a_regression_on_the_other_features(spark, data_dir):
+    found = fetch(preparation.variance_inflation_factors(spark, data_dir), "var_name")
+    train = prepared(data_dir, scaled=True)[FEATURES]
+    varying = train.loc[:, train.nunique() > 1]
+    assert set(found.index) == set(FEATURES) and set(found.vif.dropna().index) == set(varying)
+    for name, values in varying.items():
+        others = varying.drop(columns=name)
+        unexplained = ((values - others @ np.linalg.lstsq(others, values, 1e-9)[0]) ** 2).mean()
+        assert (1 - found.r_squared[name], 1 / found.vif[name]) == pytest.approx((unexplained,) * 2, abs=1e-7)
+        assert found.is_collinear[name] == (unexplained < 0.1)
+
+
 def test_a_lacking_feature_is_reported_and_left_out(spark, odd_dir, tmp_path, caplog):
     train = load(odd_dir, "model_train").drop(columns="txn_count_7d")
     source = save(tmp_path, model_train=train, model_test=load(odd_dir, "model_test"))

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from scoreloom.functions.probability import student_p_value
+from scoreloom.operators.core import tallies
 from scoreloom.operators.profiling.cleaning import fill_missing, prune_columns
 from scoreloom.plans import profiling
 from scoreloom.sources.store import Store
@@ -34,7 +35,9 @@ def test_t_tests(spark, data_dir):
         assert (row.significance == "Significant") == (row.p_value < 0.05)
 
 
-def test_each_logit_is_at_its_maximum_likelihood(spark, data_dir):
+@pytest.mark.parametrize("unpooled_rows", [0, tallies.MAX_UNPOOLED_ROWS])
+def test_each_logit_is_at_its_maximum_likelihood(spark, data_dir, monkeypatch, unpooled_rows):
+    monkeypatch.setattr(tallies, "MAX_UNPOOLED_ROWS", unpooled_rows)
     found = fetch(profiling.univariate_logit_screen(spark, data_dir), "var_name")
     for name, values, target in variables(data_dir):
         good, bad, row = values[target == 0], values[target == 1], found.loc[name]

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from scoreloom import cli
 from scoreloom.operators.labels import OUTCOME_COLUMNS
@@ -35,14 +36,20 @@ def test_exploration_reports_on_the_table_that_it_stores(spark, sample_dir, tmp_
     assert set(report.p_value.dropna().index) == set(fetch(store.read("density_curves")).var_name) == tested
 
 
+def test_exploration_fails_when_a_demanded_feature_is_missing(spark, odd_dir, tmp_path):
+    with pytest.raises(AnalysisException, match="shoe_size"):
+        development.explore_transaction_features(spark, odd_dir, str(tmp_path), ["txn_count_7d", "shoe_size"])
+    assert not Store(spark, str(tmp_path)).has("pruned_features")
+
+
 def test_resampling_within_folds_does_not_flatter_a_model_of_noise(spark, tmp_path):
     noise = spark.range(600).selectExpr("id AS row_id", "int(id % 6 = 0) AS target", "rand(1) AS x", "rand(77) AS y")
-    scores = {}
+    grids, scores = {"decision_tree": {}, "logistic_regression": {}}, {}
     for within in (False, True):
-        settings = TrainingSettings(["x", "y"], {"decision_tree": {}}, folds=3, sample_within_folds=within)
-        fitted = training.fit_models(noise, Store(spark, str(tmp_path)), settings)["decision_tree"]
-        assert (len(fitted.chosen.aucs), fitted.rows) == (3, 1000)
-        scores[within] = fitted.cv_score
+        settings = TrainingSettings(["x", "y"], grids, folds=3, sample_within_folds=within)
+        fitted = training.fit_models(noise, Store(spark, str(tmp_path)), settings)
+        assert [(len(each.chosen.scores), each.rows) for each in fitted.values()] == [(3, 1000)] * 2
+        scores[within] = fitted["decision_tree"].cv_score
     assert scores[True] < 0.58 < 0.68 < scores[False]
 
 
@@ -112,6 +119,7 @@ def test_one_failing_model_does_not_stop_the_others(spark, odd_dir, tmp_path, mo
         {"grids": {"knn": {"neighbours": ()}}},
         {"grids": {"decision_tree": {"max_depth": (31,)}}},
         {"grids": {"decision_tree": {"colour": ("red",)}}},
+        {"metric": "luck"},
         {"folds": 1},
         {"folds": 0},
     ],
