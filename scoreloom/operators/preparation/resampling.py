@@ -4,15 +4,14 @@ import logging
 import threading
 from collections import defaultdict
 from collections.abc import Callable
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scoreloom.functions.draws import DEFAULT_SEED, random_choice, random_fraction
-from scoreloom.functions.sql import array, named
+from scoreloom.functions.sql import named
 from scoreloom.operators.core.frames import together
 from scoreloom.operators.core.ordered import shuffled_rank
+from scoreloom.operators.labels import class_sizes
 from scoreloom.operators.neighbours.search import nearest_neighbours
 from scoreloom.operators.preparation.splits import undersample
 from scoreloom.sources.workspace import checkpoint
@@ -24,9 +23,13 @@ PARTNERS = 5
 BORDER_NEIGHBOURS = 10
 EDITING_NEIGHBOURS = 3
 
-# The five partners of this many seeds are small enough to broadcast; more seeds spread a join evenly.
-_MAX_BROADCAST_SEEDS = 4096
-_DRAWS_PER_TASK = 500_000
+_ROWS_PER_BURST = 4096
+_NO_ORIGIN = {
+    "seed_row_id": "bigint(NULL)",
+    "partner_row_id": "bigint(NULL)",
+    "gap": "double(NULL)",
+    "copy_no": "bigint(NULL)",
+}
 
 
 def mutual_opposites(nearest: DataFrame) -> DataFrame:
@@ -45,37 +48,39 @@ class Resampler:
 
     Oversampling returns the input rows plus synthetic rows of the rarer class. A synthetic row has
     no ``row_id`` and lies the share ``gap`` of the way from ``seed_row_id`` to ``partner_row_id``,
-    one of the seed's five nearest rows of that class. ``draw_no`` tells synthetic rows apart.
+    one of the seed's five nearest rows of that class. ``copy_no`` counts a seed's synthetic rows.
     """
 
     def __init__(self, points: DataFrame, seed: int = DEFAULT_SEED):
         self.points = checkpoint(points)
         self.seed = seed
-        *sizes, self._highest_id = self.points.selectExpr(
-            "count_if(target = 0)", "count_if(target = 1)", "coalesce(max(row_id), 0)"
-        ).first()
+        sizes = class_sizes(self.points)
         self._rarer = 1 if sizes[1] <= sizes[0] else 0
         self._minority = self.points.where(f"target = {self._rarer}")
-        self._minority_size = sizes[self._rarer]
+        self._minority_size, self._balanced_size = sizes[self._rarer], 2 * max(sizes.values())
         self._shortfall = abs(sizes[0] - sizes[1]) if self._minority_size > PARTNERS else 0
         self._results: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
     def smote(self) -> DataFrame:
         """Add rows from uniformly drawn seeds until the classes are equally large."""
-        return self._oversampled(self._from_uniform_seeds(self._minority, self._minority_size))
+        return self._oversample(self._uniform_quotas(self._minority, self._minority_size))
 
     def adasyn(self) -> DataFrame:
         """Let each minority row seed in proportion to its ``hardness``: the majority rows among its five nearest."""
         hardness = self._surroundings().selectExpr("row_id", "near_majority AS hardness")
-        return self._oversampled(self._from_hard_seeds(hardness.where("hardness > 0")), hardness)
+        total = hardness.selectExpr("sum(hardness)").first()[0]
+        quotas = None
+        if total and self._shortfall:
+            quotas = hardness.selectExpr("row_id", f"bigint(rint({self._shortfall}D * hardness / {total})) AS quota")
+        return self._oversample(quotas, hardness)
 
     def borderline(self) -> DataFrame:
         """Seed only from rows ``in_danger``: at least half, but not all, of their ten nearest are majority rows."""
         in_danger = f"wider_majority >= {BORDER_NEIGHBOURS // 2} AND wider_majority < {BORDER_NEIGHBOURS}"
         danger = self._surroundings().select("row_id", *named(in_danger=in_danger))
         seeds = danger.where("in_danger")
-        return self._oversampled(self._from_uniform_seeds(self._minority.join(seeds, "row_id"), seeds.count()), danger)
+        return self._oversample(self._uniform_quotas(seeds, seeds.count()), danger)
 
     def tomek(self) -> DataFrame:
         """Each row's nearest other row; the majority end of a Tomek link is not ``kept``."""
@@ -133,8 +138,14 @@ class Resampler:
         return self._results[name]
 
     def _partners(self) -> DataFrame:
-        """Per minority row, its nearest minority rows with their features."""
-        return self._once("partners", lambda: nearest_neighbours(self._minority, PARTNERS, with_features=True))
+        """Per minority row, the ids and features of its nearest minority rows."""
+
+        def gather() -> DataFrame:
+            nearest = nearest_neighbours(self._minority, PARTNERS, with_features=True)
+            partners = "sort_array(collect_list(struct(neighbour_id, neighbour_features AS features)))"
+            return nearest.groupBy("row_id").agg(*named(partners=partners))
+
+        return self._once("partners", gather)
 
     def _surroundings(self) -> DataFrame:
         """Per minority row, how many of its five and of its ten nearest other rows are majority rows.
@@ -162,54 +173,41 @@ class Resampler:
         return self._once("sample neighbours", lambda: nearest_neighbours(points, EDITING_NEIGHBOURS))
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
-        """Add a unique ``sample_id``. Synthetic rows follow the highest ``row_id``, if that leaves room."""
-        if self._highest_id < 2**62:
-            return rows.select("*", *named(sample_id=f"coalesce(row_id, {self._highest_id + 1}L + draw_no)"))
-        ranked = shuffled_rank(checkpoint(rows), [], ["row_id", "draw_no"], "sample", self.seed)
+        ids = ["coalesce(row_id, seed_row_id)", "coalesce(copy_no, 0)"]
+        ranked = shuffled_rank(checkpoint(rows), [], ids, "sample", self.seed, self._balanced_size)
         return ranked.withColumnRenamed("place", "sample_id")
 
-    def _from_uniform_seeds(self, seeds: DataFrame, size: int) -> DataFrame | None:
-        """The rows that the rarer class lacks, each from any one of the ``size`` seeds."""
+    def _uniform_quotas(self, seeds: DataFrame, size: int) -> DataFrame | None:
+        """How many of the missing rows fall to each of the ``size`` seeds, when each row draws one."""
         if not (size and self._shortfall):
             return None
-        return self._synthesise(seeds, size, self._shortfall, random_choice("draw_no", "seed", self.seed, size))
-
-    def _from_hard_seeds(self, hardness: DataFrame) -> DataFrame | None:
-        """Every seed is dealt as many draws as the hardest one owes, and uses its own quota of them."""
-        size, total, hardest = hardness.selectExpr("count(*)", "sum(hardness)", "max(hardness)").first()
-        quotas = [round(Fraction(self._shortfall * each, total)) for each in range(hardest + 1)] if size else [0]
-        if not (most := quotas[-1]):
-            return None
-        dealt = self._synthesise(self._minority.join(hardness, "row_id"), size, size * most, f"draw_no DIV {most} + 1")
-        return dealt.where(f"draw_no % {most} < {array(map(str, quotas))}[hardness]")
-
-    def _synthesise(self, seeds: DataFrame, size: int, draws: int, place: str) -> DataFrame:
-        """One row per draw: the seed at ``place``, from 1, with one of its partners and a ``gap``."""
-        spark = seeds.sparkSession
-        placed = shuffled_rank(seeds, [], ["row_id"], "seeds", self.seed, size)
-        pairs = placed.join(self._partners().drop("target"), "row_id")
-        tasks = max(spark.sparkContext.defaultParallelism, draws // _DRAWS_PER_TASK)
-        drawn = spark.range(draws, numPartitions=tasks).toDF("draw_no")
-        choices = named(
-            place=place,
-            neighbour_rank=f"int({random_choice('draw_no', 'partner', self.seed, PARTNERS)})",
-            gap=random_fraction("draw_no", "gap", self.seed),
-        )
-        pairs = F.broadcast(pairs) if size <= _MAX_BROADCAST_SEEDS else pairs
-        return drawn.select("*", *choices).join(pairs, ["place", "neighbour_rank"])
+        draws = self.points.sparkSession.range(self._shortfall)
+        quotas = draws.groupBy(*named(place=random_choice("id", "seed", self.seed, size))).agg(*named(quota="count(*)"))
+        numbered = shuffled_rank(seeds.select("row_id"), [], ["row_id"], "seeds", self.seed, size)
+        return numbered.join(quotas, "place").drop("place")
 
-    def _oversampled(self, drawn: DataFrame | None, annotations: DataFrame | None = None) -> DataFrame:
+    def _oversample(self, quotas: DataFrame | None, annotations: DataFrame | None = None) -> DataFrame:
         originals = self.points if annotations is None else self.points.join(annotations, "row_id", "left")
-        no_origin = dict.fromkeys(("seed_row_id", "partner_row_id", "draw_no"), "bigint(NULL)")
-        originals = originals.select("*", *named(no_origin, gap="double(NULL)"))
-        if drawn is None:
+        originals = originals.select("*", *named(_NO_ORIGIN))
+        if quotas is None:
             return originals
-        synthetic = drawn.selectExpr(
-            "target",
-            "zip_with(features, neighbour_features, (own, other) -> own + gap * (other - own)) AS features",
-            "row_id AS seed_row_id",
-            "neighbour_id AS partner_row_id",
-            "gap",
-            "draw_no",
+        partner = f"element_at(partners, int({random_choice('row_id, copy_no', 'partner', self.seed, PARTNERS)}))"
+        # A few seeds may owe a great many rows, so their quotas are spread over tasks in bursts.
+        synthetic = (
+            quotas.where("quota > 0")
+            .join(self._minority, "row_id")
+            .join(self._partners(), "row_id")
+            .selectExpr("*", f"explode(sequence(1L, quota, {_ROWS_PER_BURST}L)) AS burst")
+            .repartition("row_id", "burst")
+            .selectExpr("*", f"explode(sequence(burst, least(burst + {_ROWS_PER_BURST - 1}, quota))) AS copy_no")
+            .select("*", *named(partner=partner, gap=random_fraction("row_id, copy_no", "gap", self.seed)))
+            .selectExpr(
+                "target",
+                "zip_with(features, partner.features, (own, other) -> own + gap * (other - own)) AS features",
+                "row_id AS seed_row_id",
+                "partner.neighbour_id AS partner_row_id",
+                "gap",
+                "copy_no",
+            )
         )
         return originals.unionByName(synthetic, allowMissingColumns=True)

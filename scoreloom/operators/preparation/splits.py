@@ -1,8 +1,4 @@
-"""Stratified draws of exact size. They depend on ``row_id`` and the seed, never on how rows are stored.
-
-Each class is put in a pseudo-random order and cut into parts. Only the draws at the cuts are looked
-up, after which a row's part follows from its own draw, so the rows themselves are not shuffled.
-"""
+"""Stratified draws of exact size. They depend on ``row_id`` and the seed, never on how rows are stored."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -13,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions.draws import DEFAULT_SEED, random_bits
 from scoreloom.functions.sql import case, named
-from scoreloom.operators.core.ordered import draws_at
+from scoreloom.operators.core.ordered import draws_at, shuffled_rank
 from scoreloom.operators.labels import class_sizes, report_classes
 
 TEST_SHARE = 0.2
@@ -23,7 +19,11 @@ FOLDS = 5
 def _with_part(
     frame: DataFrame, parts: Mapping[int, Sequence[int]], purpose: str, seed: int, stratum: str = "target"
 ) -> DataFrame:
-    """Add ``_part``, from 0, given the sizes of the ``parts`` of each ``stratum``."""
+    """Add ``_part``, from 0, given the sizes of the ``parts`` of each ``stratum``.
+
+    Each stratum is put in a pseudo-random order and cut into parts. Only the draws at the cuts are looked
+    up, after which a row's part follows from its own draw, so the rows themselves are not shuffled.
+    """
     drawn = frame.select("*", *named(_draw=random_bits("row_id", purpose, seed)))
     cuts = [(key, part, end) for key, sizes in parts.items() for part, end in enumerate(accumulate(sizes)) if end]
     last_draws = draws_at(
@@ -68,9 +68,9 @@ def with_split(
 
 
 def with_folds(frame: DataFrame, sizes: Mapping[int, int], folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``fold``, from 1. The folds of a class differ by at most one row."""
-    parts = {target: _even_parts(size, folds) for target, size in sizes.items()}
-    return _with_part(frame, parts, "folds", seed).select("*", *named(fold="_part + 1")).drop("_part")
+    """Add ``fold``, from 1. Each class is dealt out in turn, so its folds differ by at most one row."""
+    ranked = shuffled_rank(frame, ["target"], ["row_id"], "folds", seed, sum(sizes.values()))
+    return ranked.select("*", *named(fold=f"int((place - 1) % {folds}) + 1")).drop("place")
 
 
 def fold_sizes(sizes: Mapping[int, int], folds: int) -> dict[int, dict[int, int]]:

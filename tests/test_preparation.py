@@ -184,7 +184,7 @@ def test_resampling_does_not_depend_on_partitioning(spark):
     assert_same_rows(first, second, tolerance=0)
 
 
-def test_samples_get_distinct_ids_when_row_ids_leave_no_room(spark):
+def test_samples_get_distinct_ids_however_large_the_row_ids(spark):
     points = points_on_a_line(spark, list(range(40)), list(range(8)))
     crowded = points.selectExpr(f"{2**63 - 1} - row_id AS row_id", "target", "features")
     assert fetch(Resampler(crowded).training_points("smote")).row_id.nunique() == 80
