@@ -48,7 +48,9 @@ def running_totals(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     ranged = frame.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
         *keys, *map(F.expr, order), "_origin"
     )
-    sliced = checkpoint(ranged.drop("_origin").withColumn("_slice", F.spark_partition_id()))
+    # Sorting by numbers alone is quick, and leaves the window little to do with its slower comparisons of keys.
+    presorted = ranged.drop("_origin").sortWithinPartitions(*map(F.expr, order))
+    sliced = checkpoint(presorted.withColumn("_slice", F.spark_partition_id()))
     return _accumulate(sliced, keys, order, counts)
 
 
