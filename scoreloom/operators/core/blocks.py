@@ -54,16 +54,37 @@ def in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(block)
 
 
+def packed(frame: DataFrame) -> DataFrame:
+    """Numbers and equally long arrays of them, side by side, as one row of raw bytes per block of rows.
+
+    Handing those to Python costs next to nothing, which pays when the same rows are scanned many times.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [as_matrix(each) if pa.types.is_list(each.type) else each.to_numpy() for each in batch.columns]
+            matrix = np.column_stack(columns).astype(float)
+            yield pa.record_batch({"rows": np.int32([len(matrix)]), "cells": [matrix.tobytes()]})
+
+    return frame.mapInArrow(pack, "rows int, cells binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for rows, cells in zip(batch["rows"], batch["cells"]):
+            yield np.frombuffer(cells.as_buffer()).reshape(rows.as_py(), -1)
+
+
 def sum_over_blocks(
-    frame: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple, partitions: int
+    blocks: DataFrame, summand: Callable[[np.ndarray], np.ndarray], shape: tuple, partitions: int
 ) -> np.ndarray:
-    """The sum of ``summand`` over all batches of a frame with about that many ``partitions``.
+    """The sum of ``summand`` over the matrices of ``packed`` blocks that have about that many ``partitions``.
 
     The tasks' sums are merged in a tree and always in the same order, so a rerun gives the same bits.
     """
 
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((summand(batch) for batch in batches if batch.num_rows), np.zeros(shape))
+        total = sum(map(summand, _unpacked(batches)), np.zeros(shape))
         yield pa.record_batch({"task": np.int32([TaskContext.get().partitionId()]), "total": [total.tobytes()]})
 
     def added(sums: pa.Table) -> np.ndarray:
@@ -73,7 +94,7 @@ def sum_over_blocks(
     def merge(key: tuple, sums: pa.Table) -> pa.Table:
         return pa.table({"task": np.int32([key[0].as_py()]), "total": [added(sums).tobytes()]})
 
-    sums = frame.mapInArrow(partition_sum, _SUM)
+    sums = blocks.mapInArrow(partition_sum, _SUM)
     while partitions > _SUMS_PER_MERGE:
         partitions = math.ceil(partitions / _SUMS_PER_MERGE)
         sums = sums.selectExpr("*", f"task % {partitions} AS parent").groupBy("parent").applyInArrow(merge, _SUM)

@@ -60,9 +60,11 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if is_modest and 0 < 2 * len(frame.inputFiles()) < cores else frame
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """``work`` applied to every item, with the Spark jobs of several items running side by side."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in futures]

@@ -9,7 +9,7 @@ from scoreloom.functions.numeric import equal_width_bin
 from scoreloom.functions.sql import named
 from scoreloom.operators.core.histograms import equal_width_histogram, value_range
 from scoreloom.operators.core.skew import join_group_summary
-from scoreloom.operators.evaluation.discrimination import ranking_metrics
+from scoreloom.operators.evaluation.discrimination import RANKING_METRICS, score_counts, short_score_curve
 
 BANDS = 10
 HISTOGRAM_BINS = 30
@@ -70,14 +70,32 @@ def rounded_report(report: DataFrame, decimals: int = 4) -> DataFrame:
 
 
 def credit_score_bands(scored: DataFrame) -> DataFrame:
-    """Ten equally wide bands of ``credit_score``, and as band 0 all rows together with AUC and Gini."""
-    outcomes = scored.selectExpr("credit_score AS score", "true_label AS target")
-    low, high = outcomes.selectExpr("min(score)", "max(score)").first()
-    band = _MIDDLE_BAND if low == high else f"int(greatest(ceil({BANDS} * (score - {low}) / {high - low}), 1))"
-    bands = _every_band(outcomes.selectExpr("*", f"{band} AS band"), []).drop("overall_bad_rate")
-    ranking = ranking_metrics(outcomes.selectExpr("*", "0 AS band"), ["band"]).select("band", "roc_auc", "gini")
-    overall = outcomes.agg(*named(_BAND_STATISTICS, band="0")).join(ranking, "band", "left")
-    return overall.unionByName(bands, allowMissingColumns=True)
+    """Ten equally wide bands of ``credit_score``, and as band 0 all rows together with AUC and Gini.
+
+    Scores are whole numbers within the card's range, so one scan leaves a few hundred rows.
+    """
+    counts = score_counts(scored.selectExpr("credit_score AS score", "true_label AS target"), [])
+    band = f"if(low = high, {_MIDDLE_BAND}, int(greatest(ceil({BANDS} * (score - low) / (high - low)), 1)))"
+    filled = (
+        short_score_curve(counts, [])
+        .select("*", *named(low="min(score) OVER ()", high="max(score) OVER ()"))
+        .selectExpr("*", f"explode(array(0, {band})) AS band")
+        .groupBy("band")
+        .agg(
+            *named(
+                n_rows="sum(good + bad)",
+                good_count="sum(good)",
+                bad_count="sum(bad)",
+                bad_rate="sum(bad) / sum(good + bad)",
+                avg_score="sum(score * (good + bad)) / sum(good + bad)",
+                min_score="min(score)",
+                max_score="max(score)",
+            ),
+            *named({name: f"if(band = 0, {RANKING_METRICS[name]}, NULL)" for name in ("roc_auc", "gini")}),
+        )
+    )
+    bands = scored.sparkSession.range(BANDS + 1, numPartitions=1).selectExpr("int(id) AS band")
+    return bands.join(filled, "band", "left").fillna(0, ["n_rows", "good_count", "bad_count"])
 
 
 def score_distribution(outcomes: DataFrame, keys: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -44,6 +44,16 @@ def score_curve(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return running_totals(counts, keys, ["-score"], ["good", "bad"])
 
 
+def short_score_curve(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``score_curve`` by plain windows, for groups that are known to have few distinct scores."""
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return counts.select(
+        "*",
+        *named({f"running_{side}": f"sum({side}) OVER ({group} ORDER BY score DESC)" for side in ("good", "bad")}),
+        *named({f"total_{side}": f"sum({side}) OVER ({group})" for side in ("good", "bad")}),
+    )
+
+
 def curve_metrics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``RANKING_METRICS`` of each group of ``score_counts``; tied scores count half."""
     return score_curve(counts, keys).groupBy(*keys).agg(*named(RANKING_METRICS))
@@ -114,8 +124,7 @@ def sketched_ranking_metrics(outcomes: DataFrame, keys: Sequence[str]) -> DataFr
     rank, so it does not grow when scores crowd together or tie.
     """
     shares = ", ".join(f"{(point + 0.5) / SKETCH_POINTS}D" for point in range(SKETCH_POINTS))
-    group = f"PARTITION BY {', '.join(keys)}"
-    return (
+    counts = (
         outcomes.groupBy(*keys, "target")
         .agg(*named(class_rows="count(*)", points=f"percentile_approx(score, array({shares}), {SKETCH_ACCURACY})"))
         .selectExpr(*keys, "target", "class_rows", "explode(points) AS score")
@@ -125,14 +134,7 @@ def sketched_ranking_metrics(outcomes: DataFrame, keys: Sequence[str]) -> DataFr
             *named(good="sum(1 - target)", bad="sum(target)"),
             *named(good_rows="max((1 - target) * class_rows)", bad_rows="max(target * class_rows)"),
         )
-        .select(
-            "*",
-            *named({f"running_{side}": f"sum({side}) OVER ({group} ORDER BY score DESC)" for side in ("good", "bad")}),
-            *named({f"total_{side}": f"sum({side}) OVER ({group})" for side in ("good", "bad")}),
-        )
-        .groupBy(*keys)
-        .agg(
-            *named(n_rows="max(good_rows) + max(bad_rows)", bad_rows="max(bad_rows)"),
-            *named({name: RANKING_METRICS[name] for name in ("roc_auc", "gini", "ks_statistic")}),
-        )
     )
+    sizes = named(n_rows="max(good_rows) + max(bad_rows)", bad_rows="max(bad_rows)")
+    metrics = named({name: RANKING_METRICS[name] for name in ("roc_auc", "gini", "ks_statistic")})
+    return short_score_curve(counts, keys).groupBy(*keys).agg(*sizes, *metrics)

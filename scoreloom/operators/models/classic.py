@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions.numeric import spread_or_zero
 from scoreloom.functions.sql import array, named
-from scoreloom.operators.core.frames import concurrently, union_all
+from scoreloom.operators.core.frames import union_all
 from scoreloom.operators.models.formulas import PARAMETERS, GaussianBayesModel, Model
 from scoreloom.operators.models.training_set import TrainingSet
 from scoreloom.operators.neighbours.search import nearest_neighbours
@@ -81,5 +81,5 @@ def held_out_votes(training: TrainingSet, settings: Sequence[Mapping]) -> DataFr
         votes = nearest.groupBy("row_id", "target").agg(*named(fold=str(fold), scores=array(map(_vote, settings))))
         return checkpoint(votes)
 
-    votes = union_all(concurrently(training.rows.sparkSession, of_fold, training.folds))
+    votes = union_all(training.side_by_side(of_fold, training.folds))
     return votes.selectExpr("*", "posexplode(scores) AS (setting_no, score)").drop("scores")

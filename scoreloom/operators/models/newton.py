@@ -11,12 +11,12 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scoreloom.operators.core.blocks import as_matrix, sum_over_blocks
+from scoreloom.operators.core.blocks import packed, sum_over_blocks
 from scoreloom.operators.models.fold_scores import scores_by_fold
 from scoreloom.operators.models.training_set import TrainingSet, class_weights
+from scoreloom.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +50,10 @@ class _Probe(NamedTuple):
     held_out: int
 
 
-def _loss_terms(batch: pa.RecordBatch, probes: Sequence[_Probe], basis: Basis) -> np.ndarray:
+def _loss_terms(block: np.ndarray, probes: Sequence[_Probe], basis: Basis) -> np.ndarray:
     """Per probe, a matrix of the curvature with the gradient and the loss as two further rows."""
-    design = np.column_stack([np.ones(batch.num_rows), basis(as_matrix(batch["features"]))])
-    target, fold = batch["target"].to_numpy(), batch["fold"].to_numpy()
+    target, fold = block[:, :2].T.astype(int)
+    design = np.column_stack([np.ones(len(block)), basis(block[:, 2:])])
     side, size = 2.0 * target - 1, design.shape[1]
     terms = np.zeros((len(probes), size + 2, size))
     for probe, term in zip(probes, terms):
@@ -122,11 +122,11 @@ class _Descent:
 
 
 def _descend(training: TrainingSet, descents: Sequence[_Descent], basis: Basis = np.asarray) -> None:
-    rows = training.rows.select("features", "target", "fold")
+    blocks = checkpoint(packed(training.rows.select("target", "fold", "features")))
 
     def scan(probes: list[_Probe]) -> np.ndarray:
         shape = len(probes), len(probes[0].point) + 2, len(probes[0].point)
-        return sum_over_blocks(rows, lambda batch: _loss_terms(batch, probes, basis), shape, training.partitions)
+        return sum_over_blocks(blocks, lambda block: _loss_terms(block, probes, basis), shape, training.partitions)
 
     for _ in range(MAX_SCANS):
         unsettled = [descent for descent in descents if not descent.settled]

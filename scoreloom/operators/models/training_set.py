@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.draws import DEFAULT_SEED
 from scoreloom.functions.sql import named, number
+from scoreloom.operators.core.frames import CONCURRENT_JOBS, Item, Result, concurrently
 from scoreloom.operators.labels import class_sizes
 from scoreloom.operators.preparation.resampling import Resampler
 from scoreloom.operators.preparation.splits import fold_sizes, with_folds
@@ -71,6 +73,12 @@ class TrainingSet:
     def bad_share(self) -> float:
         return self.sizes[1] / max(sum(self.sizes.values()), 1)
 
+    def side_by_side(self, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+        """Run several fits. Each keeps its own copy of the rows, so they take turns once one fills the cluster."""
+        spark = self.rows.sparkSession
+        copies = spark.sparkContext.defaultParallelism * _MAX_ROWS_PER_PARTITION // max(sum(self.sizes.values()), 1)
+        return concurrently(spark, fit, items, min(max(copies, 1), CONCURRENT_JOBS))
+
     def fold(self, fold: int) -> DataFrame:
         return self.rows.where(f"fold = {fold}")
 

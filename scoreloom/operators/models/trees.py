@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.core.blocks import Shared, as_matrix
-from scoreloom.operators.core.frames import concurrently
 from scoreloom.operators.models.fold_scores import scores_by_fold
 from scoreloom.operators.models.formulas import PARAMETERS, Model
 from scoreloom.operators.models.nodes import Extent, Nodes, read_nodes
@@ -156,5 +155,5 @@ def held_out_scores(grower: Grower, training: TrainingSet, settings: Sequence[Ma
     def grow(fold: int) -> Shared[Nodes]:
         return Shared(spark, fit(grower, training.without(fold), largest).nodes)
 
-    by_fold = dict(zip(training.folds, concurrently(spark, grow, training.folds)))
+    by_fold = dict(zip(training.folds, training.side_by_side(grow, training.folds)))
     return scores_by_fold(training.rows, lambda fold, features: by_fold[fold].value.scores(features, extents))

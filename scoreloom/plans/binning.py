@@ -41,7 +41,7 @@ def numeric_woe_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The weight-of-evidence table of every numeric variable, stored by variable as ``woe_tables``."""
     borrowers, columns, settings = _inputs(spark, data_dir)
     tables = fit_binning(borrowers, columns, [], settings).bins.drop("category")
-    Store.for_job(spark, output_dir, "binning").write("woe_tables", tables, partition_by="var_name")
+    Store.for_job(spark, output_dir, "binning").write("woe_tables", tables, partition_by="var_name", small=True)
     return tables.drop("label")
 
 

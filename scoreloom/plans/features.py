@@ -97,10 +97,10 @@ def monthly_feature_snapshots(
 
     Given the first day of a ``month``, only that month of ``snapshots`` is replaced.
     """
-    store = Store.for_job(spark, output_dir, "snapshots")
-    snapshots = month_end_snapshots(_sales(spark, data_dir))
+    store, sales = Store.for_job(spark, output_dir, "snapshots"), _sales(spark, data_dir)
     if month is None:
-        return store.write("snapshots", snapshots, partition_by="snapshot_month")
+        return store.write("snapshots", month_end_snapshots(sales), partition_by="snapshot_month")
+    snapshots = month_end_snapshots(sales.where(F.col("transaction_date") < F.add_months(F.lit(month), 1)))
     store.replace_partitions("snapshots", snapshots.where(F.col("snapshot_month") == month), "snapshot_month")
     return store.read("snapshots")
 

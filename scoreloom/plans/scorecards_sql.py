@@ -31,9 +31,10 @@ def scored(name: str, table: str) -> str:
     FROM {name}_cells JOIN scorecard_bins USING (var_name) GROUP BY line, var_name, v
 ),
 {name} AS (
-    FROM {name}_rows JOIN (
-        SELECT line, count(*) FILTER (bin_id IS NULL)::INT AS unmatched,
-               ((SELECT points FROM points WHERE bin_id = 0) + coalesce(sum(points), 0))::INT AS credit_score
+    SELECT * EXCLUDE (misses, earned), coalesce(misses, 0)::INT AS unmatched,
+           ((SELECT points FROM points WHERE var_name = 'Base Score') + coalesce(earned, 0))::INT AS credit_score
+    FROM {name}_rows LEFT JOIN (
+        SELECT line, count(*) FILTER (bin_id IS NULL) AS misses, sum(points) AS earned
         FROM {name}_matches JOIN scorecard_weights USING (var_name) LEFT JOIN points USING (var_name, bin_id)
         GROUP BY line
     ) USING (line)

@@ -25,7 +25,9 @@ from scoreloom.sources.workspace import new_folder
 
 MAX_UNMERGED_UPSERTS = 16
 
+_SMALL_WRITERS = 8
 _MANIFEST = "_manifest.json"
+_VERSION_NAME = "v{:09d}"
 _VERSION = re.compile(r"v[0-9]{9}")
 
 
@@ -48,6 +50,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
+        self._last_seen: dict[str, int] = {}
 
     @classmethod
     def for_job(cls, spark: SparkSession, output_dir: str | None, job: str) -> Store:
@@ -62,7 +65,7 @@ class Store:
 
     def version(self, name: str) -> str | None:
         """The newest published version of an output, if there is one."""
-        newest_first = reversed(self._started_versions(name))
+        newest_first = map(_VERSION_NAME.format, range(self._last_started(name), 0, -1))
         return next((each for each in newest_first if (self.root / f"{name}/{each}/{_MANIFEST}").exists()), None)
 
     def has(self, name: str) -> bool:
@@ -79,9 +82,13 @@ class Store:
             raise MissingInputError(f"No table is published at {self.path(name)}")
         return self._rows(name, manifest)
 
-    def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a table, and return it as stored."""
-        version = self._write_files(name, frame, partition_by)
+    def write(self, name: str, frame: DataFrame, partition_by: str | None = None, small: bool = False) -> DataFrame:
+        """Replace a table, and return it as stored.
+
+        Partitions are dealt to tasks by their size. Those of a ``small`` table are dealt to several all
+        the same, because creating the files is then what takes the time.
+        """
+        version = self._write_files(name, frame, partition_by, small)
         manifest = _Manifest(frame.schema.jsonValue(), [version])
         if partition_by:
             manifest.partitions = self._partitions(name, version)
@@ -132,12 +139,18 @@ class Store:
         version = self._write_files(name, frame)
         self._publish(name, version, _Manifest(frame.schema.jsonValue(), [*earlier, version], keys=keys, notes=notes))
 
-    def _started_versions(self, name: str) -> list[str]:
-        return [each for each in (self.root / name).names() if _VERSION.fullmatch(each)]
+    def _last_started(self, name: str) -> int:
+        """The highest version number in use. The folder is listed only once, as a stream adds one per batch."""
+        last = self._last_seen.get(name)
+        if last is None:
+            last = max((int(each[1:]) for each in (self.root / name).names() if _VERSION.fullmatch(each)), default=0)
+        while (self.root / f"{name}/{_VERSION_NAME.format(last + 1)}").exists():
+            last += 1
+        self._last_seen[name] = last
+        return last
 
     def _next_version(self, name: str) -> str:
-        started = self._started_versions(name)
-        return f"v{int(started[-1][1:]) + 1 if started else 1:09d}"
+        return _VERSION_NAME.format(self._last_started(name) + 1)
 
     def _current(self, name: str) -> _Manifest:
         version = self.version(name)
@@ -148,10 +161,10 @@ class Store:
     def _publish(self, name: str, version: str, manifest: _Manifest) -> None:
         self.root.write_text(f"{name}/{version}/{_MANIFEST}", json.dumps(asdict(manifest)))
 
-    def _write_files(self, name: str, frame: DataFrame, partition_by: str | None = None) -> str:
+    def _write_files(self, name: str, frame: DataFrame, partition_by: str | None = None, small: bool = False) -> str:
         version = self._next_version(name)
         if partition_by:
-            frame = frame.hint("rebalance", partition_by)
+            frame = frame.repartition(_SMALL_WRITERS, partition_by) if small else frame.hint("rebalance", partition_by)
         frame.write.parquet(self.path(f"{name}/{version}"), partitionBy=partition_by)
         return version
 

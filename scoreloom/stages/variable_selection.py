@@ -61,7 +61,7 @@ def select_variables(
         spark,
         lambda: store.write(TRAIN, finite_only(train.drop(*rejected))).count(),
         lambda: store.write(TEST, finite_only(test.drop(*rejected))).count(),
-        lambda: store.write("binning_tables", binning.bins, partition_by="var_name"),
+        lambda: store.write("binning_tables", binning.bins, partition_by="var_name", small=True),
         lambda: store.write("quality_report", quality),
         lambda: store.write("iv_table", rated),
     )

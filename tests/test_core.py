@@ -11,7 +11,7 @@ from scoreloom.functions.dates import whole_days
 from scoreloom.functions.probability import normal_p_value, student_p_value
 from scoreloom.functions.sql import named, number, text
 from scoreloom.operators.core import frames, tallies
-from scoreloom.operators.core.blocks import sum_over_blocks
+from scoreloom.operators.core.blocks import packed, sum_over_blocks
 from scoreloom.operators.core.ordered import running_totals, shuffled_rank
 from scoreloom.operators.core.quantiles import class_quantiles, column_quantiles, equal_steps, group_quantiles
 from scoreloom.operators.core.skew import join_group_summary, salted_join
@@ -101,9 +101,8 @@ def test_group_quantiles_equal_column_quantiles(values, series_table, as_on_a_cl
 
 
 def test_the_sums_of_many_tasks_are_merged_in_a_tree(spark):
-    rows = spark.range(1000, numPartitions=70)
-    found = sum_over_blocks(rows, lambda batch: np.array([batch.num_rows, batch["id"].to_numpy().sum()]), (2,), 5000)
-    assert list(found) == [1000, 499_500]
+    blocks = packed(spark.range(1000, numPartitions=70).selectExpr("1 AS one", "array(id, -id) AS pair"))
+    assert list(sum_over_blocks(blocks, lambda block: block.sum(axis=0), (3,), 5000)) == [1000, 499_500, -499_500]
 
 
 def test_running_totals_equal_a_plain_window(spark, as_on_a_cluster):

@@ -93,6 +93,16 @@ def test_tuned_models_are_saved_and_evaluated_without_refitting(spark, data_root
     assert list(fetch(store.read("risk_bands")).model_name) == [results.cv_score.idxmax()] * 10
 
 
+def test_the_full_search_reports_every_setting_and_keeps_each_winner(spark, odd_dir, tmp_path, monkeypatch):
+    complete = TrainingSettings(grids=training.FULL_GRIDS)
+    assert [len(complete.candidates(name)) for name in STANDARD_MODELS] == [24, 360, 81, 384]
+    grids = {"logistic_regression": {"c": (0.01, 1.0)}, "decision_tree": {"max_depth": (2, 3, 4)}}
+    monkeypatch.setattr(training, "FULL_GRIDS", grids)
+    trials = fetch(development.full_grid_model_search(spark, odd_dir, str(tmp_path)), "model_name")
+    assert trials.mean_score.count() == 5 and training.load_models(Store(spark, str(tmp_path))).keys() == grids.keys()
+    assert trials.mean_score[trials.is_best].equals(trials.mean_score.groupby("model_name").max())
+
+
 def test_one_failing_model_does_not_stop_the_others(spark, odd_dir, tmp_path, monkeypatch, caplog):
     def failing(*_):
         raise ArithmeticError("made to fail")

@@ -41,6 +41,13 @@ def test_a_half_written_version_is_ignored(spark, store):
     assert (contents(store), store.notes("table")) == ([("a", 1), ("b", 2)], {"mark": 1})
 
 
+def test_a_store_sees_what_another_has_published_since(spark, store, tmp_path):
+    assert not store.has("table")
+    for value in (1, 2):
+        Store(spark, str(tmp_path)).write("table", pairs(spark, ("a", value)))
+    assert contents(store) == [("a", 2)]
+
+
 def test_a_missing_table_is_an_error(store):
     assert not store.has("table")
     with pytest.raises(MissingInputError):
