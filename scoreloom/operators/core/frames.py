@@ -48,7 +48,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, min_bytes: int = _WORTH_SPREADING_BYTES) -> DataFrame:
     """Deal the rows of a few modest files out to all cores, before work that is heavy per row.
 
     Such a file is often one Parquet row group, which only one task can read. An input that fills
@@ -56,7 +56,7 @@ def spread(frame: DataFrame) -> DataFrame:
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    is_modest = _WORTH_SPREADING_BYTES < size < cores * _FULL_TASK_BYTES
+    is_modest = min_bytes < size < cores * _FULL_TASK_BYTES
     return frame.repartition(cores) if is_modest and 0 < 2 * len(frame.inputFiles()) < cores else frame
 
 

@@ -9,23 +9,27 @@ from scoreloom.functions.sql import named
 
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 8192
-MAX_SALTED_KEYS = 50_000
+MAX_FREQUENT_KEYS = 50_000
 MAX_BROADCAST_GROUPS = 50_000
 
 
+def frequent_keys(per_key: DataFrame, key: str, min_rows: int = ROWS_PER_SALT) -> DataFrame:
+    """The keys with over ``min_rows`` ``key_rows``, ready to be broadcast.
+
+    Only the ``MAX_FREQUENT_KEYS`` largest are returned, which bounds the broadcast. Any other key then
+    holds too small a share of the rows to need special treatment.
+    """
+    large = per_key.select(key, "key_rows").where(f"key_rows > {min_rows}")
+    return F.broadcast(large.orderBy(F.desc("key_rows"), key).limit(MAX_FREQUENT_KEYS))
+
+
 def salted_join(rows: DataFrame, per_key: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Inner join of ``rows`` with ``per_key``, which has one row for each ``key`` and counts its ``key_rows``.
 
-    The rows of a frequent key are dealt over several salts and its one partner is repeated for
-    each. Only the most frequent keys are salted, which bounds the broadcast; any other key holds
-    less than one row in ``MAX_SALTED_KEYS`` and is joined as it is.
+    The rows of ``frequent_keys`` are dealt over several salts, and their one partner is repeated for each.
     """
-    frequent = F.broadcast(
-        per_key.where(f"key_rows > {rows_per_salt}")
-        .orderBy(F.desc("key_rows"), key)
-        .limit(MAX_SALTED_KEYS)
-        .select(key, *named(_salts=f"int(least(ceil(key_rows / {rows_per_salt}), {MAX_SALTS}))"))
-    )
+    salts = f"int(least(ceil(key_rows / {rows_per_salt}), {MAX_SALTS}))"
+    frequent = frequent_keys(per_key, key, rows_per_salt).select(key, *named(_salts=salts))
     dealt = (
         rows.withColumn("_draw", F.hash(F.spark_partition_id(), *rows.columns))
         .join(frequent, key, "left")

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from scoreloom.functions.numeric import money_sum, ratio, spread_or_zero
 from scoreloom.functions.sql import array, named, text
 from scoreloom.operators.core.quantiles import group_quantiles
-from scoreloom.operators.core.skew import ROWS_PER_SALT, salted_join
-from scoreloom.operators.features.lookbacks import LOOKBACKS, per_lookback, within
+from scoreloom.operators.core.skew import ROWS_PER_SALT, frequent_keys, salted_join
+from scoreloom.operators.features.lookbacks import LOOKBACKS, per_lookback, row_per_lookback, within
 
 AMOUNT_MEASURES = (
     "txn_count",
@@ -82,20 +82,32 @@ def zscore_profile(sales: DataFrame, profile: DataFrame | None = None, rows_per_
     return paired.groupBy("customer_id").agg(*per_lookback(scores))
 
 
-def amount_quartiles(sales: DataFrame) -> DataFrame:
+def amount_quartiles(sales: DataFrame, large_account_rows: int = ROWS_PER_SALT) -> DataFrame:
     """The exact quartiles of the amounts per customer and lookback that has any; one freak sale cannot move them.
 
-    Spark's ``percentile`` would hold all of an account's amounts in one task. These are sorted across the cluster.
+    Spark's ``percentile`` holds all of an account's amounts in one task, so large accounts are sorted
+    across the cluster instead.
     """
+    amounts = sales.select("customer_id", "days", "amount").where("amount IS NOT NULL")
+    sizes = sales.groupBy("customer_id").agg(*named(key_rows="count(*)"))
+    large = frequent_keys(sizes, "customer_id", large_account_rows)
+
+    def in_one_task(lookback: str) -> dict[str, str]:
+        return {"quantiles": f"percentile({within(lookback, 'amount')}, array(0, 0.25, 0.5, 0.75, 1))"}
+
+    of_small = amounts.join(large, "customer_id", "anti").groupBy("customer_id").agg(*per_lookback(in_one_task))
     lookbacks = array(within(lookback, text(lookback)) for lookback in LOOKBACKS)
     counts = (
-        sales.selectExpr("customer_id", "amount AS value", f"explode({lookbacks}) AS lookback")
-        .dropna()
+        amounts.join(large, "customer_id", "semi")
+        .selectExpr("customer_id", "amount AS value", f"explode({lookbacks}) AS lookback")
+        .where("lookback IS NOT NULL")
         .groupBy("customer_id", "lookback", "value")
         .agg(*named(rows="count(*)"))
     )
-    return group_quantiles(counts, ["customer_id", "lookback"], 4).select(
-        "customer_id",
-        "lookback",
-        *named(q1_amount="quantiles[1]", median_amount="quantiles[2]", q3_amount="quantiles[3]"),
+    quartiles = named(q1_amount="quantiles[1]", median_amount="quantiles[2]", q3_amount="quantiles[3]")
+    return (
+        row_per_lookback(of_small, ["quantiles"])
+        .where("quantiles IS NOT NULL")
+        .unionByName(group_quantiles(counts, ["customer_id", "lookback"], 4))
+        .select("customer_id", "lookback", *quartiles)
     )

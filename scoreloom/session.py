@@ -19,7 +19,7 @@ _SETTINGS = {
 # On one machine tasks are small and many, so what each costs to start matters more than anything else.
 _LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
     "spark.driver.memory": "4g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

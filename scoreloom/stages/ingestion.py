@@ -20,7 +20,7 @@ def _publish(rows: DataFrame, store: Store) -> DataFrame:
 
 def ingest_exports(lines: DataFrame, store: Store) -> DataFrame:
     """Parse export lines into ``labelled``; malformed ones go to ``quarantine`` with file and line number."""
-    lines = spread(require_rows(lines, "the exports"))
+    lines = spread(require_rows(lines, "the exports"), min_bytes=2**20)
     return together(
         store.spark,
         lambda: _publish(labelled_records(lines), store),

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from scoreloom.operators.features.amounts import ZSCORE_MEASURES, zscore_profile
+from scoreloom.operators.features.amounts import ZSCORE_MEASURES, amount_quartiles, zscore_profile
 from scoreloom.operators.features.incremental import FeatureLedger
 from scoreloom.operators.features.lookbacks import customer_sales, row_per_lookback
 from scoreloom.operators.features.table import customer_behaviour
@@ -64,6 +64,11 @@ def test_salting_a_large_account_leaves_its_z_scores_unchanged(spark, odd_dir, a
     assert_same_rows(row_per_lookback(salted, ZSCORE_MEASURES), run_sql(features_sql.WINDOW_ZSCORE_FEATURES, odd_dir))
 
 
+def test_sorting_large_accounts_apart_leaves_their_quartiles_unchanged(spark, odd_dir, as_on_a_cluster):
+    found = amount_quartiles(customer_sales(read_table(spark, odd_dir, "merchant_txns")), large_account_rows=10)
+    assert_same_rows(found, run_sql(features_sql.WINDOW_MEDIAN_FEATURES, odd_dir))
+
+
 def test_estimated_active_days_are_close(spark, data_dir):
     sql = f"""WITH {features_sql.SALES} SELECT customer_id, lookback, count(transaction_date) AS dated,
               count(DISTINCT transaction_date) AS exact FROM windowed GROUP BY ALL"""
