@@ -26,7 +26,9 @@ NEW_CELLS_PER_SCAN = 2**16
 _FEWEST_PARTS = 4
 _MOST_PARTS = 1024
 _VALUES_PER_BLOCK = 2**22
-_BOUND_BYTES_PER_SCAN = 2**27
+
+# Columns take turns once their cell bounds, which are broadcast and come back finer, would exceed this.
+_BOUND_BYTES_PER_SCAN = 2**28
 
 # Without its last 46 bits a double tells its size to a 64th of a power of two, in one of 2^18 ways.
 _FINE_BITS = 46
@@ -153,7 +155,7 @@ def examine_columns(frame: DataFrame, columns: Sequence[str], examine: Examiner,
         return _pooled_tallies(points, ends, judge) if pooled else _distinct_tallies(points, len(names), judge)
 
     while pending:
-        bytes_before = accumulate((ends.nbytes for ends in pending.values()), initial=0)
+        bytes_before = accumulate((ends.nbytes + 8 * NEW_CELLS_PER_SCAN for ends in pending.values()), initial=0)
         names = [name for name, size in zip(pending, bytes_before) if size <= _BOUND_BYTES_PER_SCAN]
         for var_no, answer, finer in scan(names, [pending.pop(name) for name in names]).collect():
             if finer:

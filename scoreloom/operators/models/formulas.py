@@ -1,4 +1,4 @@
-"""Fitted models that are a formula of the features. They score inside generated code, on streams too."""
+"""What every fitted model can do, and the models that are a formula and so score inside generated code."""
 
 from __future__ import annotations
 
