@@ -28,6 +28,11 @@ def _partitions(rows: int) -> int:
     return max(math.ceil(math.sqrt(rows / 2500)), math.ceil(rows / _MAX_ROWS_PER_PARTITION), 1)
 
 
+def _arranged(rows: DataFrame, partitions: int) -> DataFrame:
+    """Spark ML draws its samples by partition and position, so both are made to depend on the rows alone."""
+    return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+
+
 def class_weights(sizes: dict[int, int], class_weight: str) -> tuple[float, float]:
     """The weight of a good and of a bad row. ``"balanced"`` gives both classes half of the total."""
     if class_weight == "none":
@@ -51,14 +56,10 @@ class TrainingSet:
 
     @classmethod
     def of(cls, points: DataFrame, width: int, folds: int = 0, seed: int = DEFAULT_SEED) -> TrainingSet:
-        """Checkpoint ``points``, divided into stratified folds if any are asked for.
-
-        Spark ML draws its samples by partition and position. Both are made to depend on the rows
-        alone, so the same rows give the same model on any cluster.
-        """
+        """Checkpoint ``points``, divided into stratified folds if any are asked for."""
         sizes = class_sizes(points)
         rows = with_folds(points, sizes, folds, seed) if folds else points.selectExpr("*", "0 AS fold")
-        arranged = rows.repartition(_partitions(sum(sizes.values())), "row_id").sortWithinPartitions("row_id")
+        arranged = _arranged(rows, _partitions(sum(sizes.values())))
         return cls(checkpoint(arranged), width, sizes, fold_sizes(sizes, folds), seed)
 
     @property
@@ -88,6 +89,14 @@ class TrainingSet:
     def without(self, fold: int) -> TrainingSet:
         return replace(self, rows=self.rows.where(f"fold <> {fold}"), sizes=self.sizes_without(fold), folds={})
 
+    def for_one_of(self, fits: int) -> TrainingSet:
+        """These rows in their share of the partitions, when that many fits run ``side_by_side``.
+
+        Every task of a tree fit builds a histogram per node, so needless partitions multiply its work.
+        """
+        fewer = max(math.ceil(self.partitions / fits), math.ceil(sum(self.sizes.values()) / _MAX_ROWS_PER_PARTITION))
+        return replace(self, rows=_arranged(self.rows, fewer)) if fewer < self.partitions else self
+
     def resampled(self, strategy: str) -> TrainingSet:
         """These rows, rebalanced and without folds."""
         points = Resampler(self.rows.drop("fold"), self.seed).training_points(strategy)

@@ -153,7 +153,7 @@ def held_out_scores(grower: Grower, training: TrainingSet, settings: Sequence[Ma
     }
 
     def grow(fold: int) -> Shared[Nodes]:
-        return Shared(spark, fit(grower, training.without(fold), largest).nodes)
+        return Shared(spark, fit(grower, training.without(fold).for_one_of(len(training.folds)), largest).nodes)
 
     by_fold = dict(zip(training.folds, training.side_by_side(grow, training.folds)))
     return scores_by_fold(training.rows, lambda fold, features: by_fold[fold].value.scores(features, extents))

@@ -9,6 +9,7 @@ import pytest
 from scoreloom.operators.models.families import FAMILIES, expand
 from scoreloom.operators.models.nodes import Extent
 from scoreloom.operators.models.predictor import Predictor, prepare_training
+from scoreloom.operators.models.training_set import TrainingSet
 from scoreloom.operators.models.tuning import best_trial, cross_validate, draw_settings
 from scoreloom.plans import modelling
 from scoreloom.sources.store import Store
@@ -170,6 +171,13 @@ def test_shared_fits_score_like_one_fit_per_setting_and_fold(folded, name, grid)
         assert (trial.mean_score, trial.std_score) == pytest.approx((np.mean(aucs), np.std(aucs)), abs=1e-9)
 
 
+def test_fits_that_run_side_by_side_get_all_rows_in_fewer_partitions(spark):
+    points = spark.range(90_000).selectExpr("id AS row_id", "int(id % 2) AS target", "array(double(id)) AS features")
+    training = TrainingSet.of(points, width=1)
+    sizes = dict(training.for_one_of(3).rows.selectExpr("spark_partition_id() AS no").groupBy("no").count().collect())
+    assert (training.partitions, len(sizes), sum(sizes.values())) == (6, 2, 90_000)
+
+
 def test_the_nodes_of_a_forest_score_like_the_forest(folded):
     forest = FAMILIES["random_forest"].fit(folded[1], {"trees": 6, "max_depth": 6})
     scored = fetch(forest.score(folded[1].rows))
