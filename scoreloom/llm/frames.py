@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +49,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, even where a lambda inside refers to it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def document_key() -> Column:
     """Identifies a row by ``doc_id`` and, where ids repeat or are null, by its text. It sorts by id."""
     return F.struct("doc_id", F.hash("text").alias("text_hash"))

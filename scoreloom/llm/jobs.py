@@ -3,10 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.llm.frames import lookup_side
+from scoreloom.llm.line_dedup import dedup_lines
 from scoreloom.llm.mixing import plan_mix
+from scoreloom.llm.near_dedup import near_duplicate_classes
 from scoreloom.llm.packing import pack_pieces
+from scoreloom.llm.quality import fit_log_ratios, judge_quality
 from scoreloom.llm.secret_scan import BASE_RULES, scan_secrets
 from scoreloom.llm.tokenizing import token_pieces
+from scoreloom.llm.top_k import quantized, top_inner_products
+from scoreloom.llm.toxicity import fit_toxicity, score_toxicity
 from scoreloom.llm.warc import read_warc, write_warc
 from scoreloom.operators.core.frames import spread
 from scoreloom.sources.tables import read_table
@@ -19,6 +25,31 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier line equals or comes within two edits of, and their counts."""
+    return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def judge_against_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The quality verdicts on ``docs``, with those that are labelled good as the trusted target."""
+    good = lookup_side(labels.where("quality = 1").select("doc_id"))
+    return judge_quality(docs, fit_log_ratios(docs.select("doc_id", "text").join(good, "doc_id", "left_semi"), docs))
+
+
+def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, base rules and likelihood ratio of every document, and whether it is kept."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return judge_against_labels(docs, read_table(spark, data_dir, "labels")).drop("text")
+
+
+def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document. A fifth of the ids is ``held_out``: their labels are never read."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).drop("text")
+
+
 def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Write all pages to WARC archives, repeated payloads as revisits, and list what reading them back finds."""
     archive_dir = archive_dir or new_folder(spark, "warc")
@@ -45,6 +76,18 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | Non
     return packing_layout(read_documents(spark, data_dir), tokenizer_file)
 
 
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document, linking texts whose five-word shingles align with a similarity of 0.8 or more."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest inner product in steps of 1/256."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 256).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def _findings_of(*kinds: str) -> Column:
     return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 

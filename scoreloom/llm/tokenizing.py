@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
 from scoreloom.llm.frames import text_or_empty
-from scoreloom.llm.words import ranges, text_blocks, utf8_bytes
+from scoreloom.llm.words import ranges, running_sums, strings_of, text_blocks, utf8_bytes
 
 _REMEMBERED_WORDS = 1_000_000
 _TEXTS_PER_CALL = 4096
@@ -82,12 +82,11 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces[after_visible]] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = pieces.dictionary_encode()
+        words = strings_of(data, cuts).dictionary_encode()
         places = self._remember(words.dictionary)[words.indices.to_numpy()]
         counts = self._counts[places]
-        ids = self._ids[ranges((np.cumsum(self._counts) - self._counts)[places], counts)]
-        return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(cuts, bounds)])
+        ids = self._ids[ranges(running_sums(self._counts)[places], counts)]
+        return ids, np.diff(running_sums(counts)[np.searchsorted(cuts, bounds)])
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -96,15 +95,13 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int)
     piece = ranges(np.zeros_like(pieces), pieces)
     end = counts[owner] - (pieces[owner] - 1 - piece) * capacity
     start = np.maximum(end - capacity, 0)
-    offsets = np.concatenate([[0], np.cumsum(end - start)]) * ids.itemsize
-    packed = pa.Array.from_buffers(pa.large_binary(), len(piece), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owner),
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "ids": packed.cast(pa.binary()),
+            "ids": strings_of(ids, running_sums(end - start), pa.large_binary()).cast(pa.binary()),
         }
     )
 

@@ -1,11 +1,13 @@
 """The words of a batch of texts as NumPy arrays, for operators that work inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2**21
 
@@ -21,6 +23,25 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         yield slice(start, end), texts[start:end].cast(pa.large_string())
 
 
+def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, texts: Column) -> Column:
+    """A column of what ``function`` makes of each block of texts, so that its working memory stays small."""
+
+    def in_blocks(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(block) for _, block in text_blocks(batch)])
+
+    # Otherwise the optimizer would call it once more for each filter on the result.
+    return F.arrow_udf(in_blocks, result_type).asNondeterministic()(texts.cast("string"))
+
+
+def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    return pa.record_batch(fields).to_struct_array()
+
+
+def dense_ids(keys: np.ndarray) -> np.ndarray:
+    """Numbers from 0 that are equal exactly where the keys are."""
+    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts among them, followed by their end."""
     texts = texts.cast(pa.large_string())
@@ -29,6 +50,17 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def strings_of(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.large_string()) -> pa.Array:
+    """The inverse of ``utf8_bytes``, for data of any item size."""
+    offsets = bounds.astype(np.int64) * data.itemsize
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """The sums of the first 0, 1, 2, ... values."""
+    return np.insert(np.cumsum(values), 0, 0)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All numbers of the ranges with these starts and lengths, in a row."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
@@ -51,7 +83,7 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     data, bounds = utf8_bytes(strings)
     places = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
     terms = scramble((places * 256 + data + 1).astype(np.uint64) * _ODD_MULTIPLIER)
-    return np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])[bounds])
+    return np.diff(running_sums(terms)[bounds])
 
 
 class Words(NamedTuple):
@@ -66,9 +98,6 @@ class Words(NamedTuple):
         """The sums of one value per word."""
         return np.bincount(self.owner, values, len(self.counts))
 
-    def hashes(self) -> np.ndarray:
-        return string_hashes(self.vocabulary)[self.ids]
-
 
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters other than ASCII white space."""
@@ -76,5 +105,5 @@ def split_words(texts: pa.Array) -> Words:
     pieces = split.flatten()
     is_word = pc.binary_length(pieces).to_numpy() > 0
     encoded = pieces.dictionary_encode()
-    owner = pc.list_parent_indices(split).to_numpy()[is_word]
+    owner = pc.list_parent_indices(split).to_numpy().astype(np.int64)[is_word]
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], owner, np.bincount(owner, None, len(texts)))
