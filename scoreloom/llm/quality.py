@@ -10,6 +10,7 @@ Shapes are few and frequent, so they tell symbols, shouting and lists from prose
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -116,12 +117,16 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _repeated_words(words: Words) -> np.ndarray:
-    window = words.owner
-    for step in range(3):
-        following = words.ids[step:]
-        window = dense_ids(window[: len(following)] * len(words.vocabulary) + following)
+    """Windows with a hash of their own cannot repeat, and only the few others are compared word by word."""
     starts = np.flatnonzero(words.owner[2:] == words.owner[:-2])
-    starts = starts[np.bincount(window[starts])[window[starts]] > 1]
+    windows = [words.owner[starts], words.ids[starts], words.ids[starts + 1], words.ids[starts + 2]]
+    hashes = reduce(chained, (part.astype(np.uint64) for part in windows))
+    slot = (hashes % np.uint64(8 * len(starts) + 1)).view(np.int64)
+    crowded = np.flatnonzero(np.bincount(slot)[slot] > 1)
+    window = windows[0][crowded]
+    for word in windows[1:]:
+        window = dense_ids(window * len(words.vocabulary) + word[crowded])
+    starts = starts[crowded[np.bincount(window)[window] > 1]]
     covered = np.zeros(len(words.ids), bool)
     covered[starts] = covered[starts + 1] = covered[starts + 2] = True
     return words.per_text(covered)
