@@ -88,15 +88,25 @@ class DualTreeSearch:
         self.floor[group] = np.maximum(self.floor[group], best[:, 0])
         return best
 
+    def _bounds(self, centres: np.ndarray, radius: float, frontier: np.ndarray) -> np.ndarray:
+        """The most that a query within ``radius`` of each centre can score against a point of each data node."""
+        data, others, norms = self.data, self.data.centre[frontier], self.queries.norms[centres, None]
+        widest = (norms + radius) * (data.norms[others] + data.radius[frontier])
+        by_radii = self.queries.points[centres] @ data.points[others].T + widest - norms * data.norms[others]
+        return np.minimum(by_radii, (norms + radius) * data.longest[frontier]) + _ROUNDING_SLACK * widest
+
     def _survivors(self, node: int, group: np.ndarray, frontier: np.ndarray) -> np.ndarray:
-        """The data nodes that are not pruned against a query node, the most promising first."""
-        queries, data = self.queries, self.data
-        centre, centres = queries.centre[node], data.centre[frontier]
-        widest = (queries.norms[centre] + queries.radius[node]) * (data.norms[centres] + data.radius[frontier])
-        by_radii = data.points[centres] @ queries.points[centre] + widest - queries.norms[centre] * data.norms[centres]
-        bounds = np.minimum(by_radii, queries.longest[node] * data.longest[frontier]) + _ROUNDING_SLACK * widest
-        order = np.argsort(-bounds)
-        return frontier[order[bounds[order] >= self.floor[group].min()]]
+        """The data nodes that are not pruned against a query node, the most promising first.
+
+        The queries of a leaf are the last level of the tree: nodes of radius 0, each with its own floor.
+        """
+        if self.queries.children[node]:
+            bounds = self._bounds(self.queries.centre[[node]], self.queries.radius[node], frontier)
+            promise = bounds[0] - self.floor[group].min()
+        else:
+            promise = (self._bounds(group, 0, frontier) - self.floor[group, None]).max(axis=0)
+        order = np.argsort(-promise)
+        return frontier[order[promise[order] >= 0]]
 
     def _descend_data(self, node: int, group: np.ndarray, frontier: np.ndarray) -> np.ndarray:
         """Open data nodes until none is wider than the query node; for a leaf, until all are leaves."""

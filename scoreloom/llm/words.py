@@ -44,7 +44,7 @@ def dense_ids(keys: np.ndarray) -> np.ndarray:
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts among them, followed by their end."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
