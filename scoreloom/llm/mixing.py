@@ -3,11 +3,12 @@
 1. Weights become word targets. No source is read more than ``max_repeats`` times; what it cannot
    supply is shared among the others by weight.
 2. The blocks of the mix go to the sources by highest quotients ``target / (2 * blocks so far + 1)``.
-3. Every source is hashed into shards of bounded size, and its blocks go to its shards by the same rule.
+3. Every source is hashed into shards, and its blocks go to its shards by the same rule.
 4. A shard lays out its documents in a seeded order, over and over, and supplies its quota of blocks
    from that stream. So documents repeat evenly, and at most one per shard is cut short.
 
-Only sizes are shuffled, and a source that dwarfs the others just has more shards.
+Only sizes are shuffled. Both the size and the number of a large source's shards grow as its square root,
+so neither a shard nor the apportionment among shards outgrows a task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -34,13 +35,14 @@ class Mixture:
 
     ``weights`` maps sources to weights, with 0 for those left out, or is a pattern that repeats over
     the sources in order of code points, null last. The mix has ``share`` times the words of the corpus.
+    Shards hold about ``shard_words``, and more only in sources of over ``shard_words ** 2 / 64``.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (1, 2, 3)
     share: float = 1.0
     max_repeats: int = 3
     block_words: int = 32
-    shard_words: int = 4_000_000
+    shard_words: int = 50_000
     seed: int = 42
 
     def __post_init__(self):
@@ -127,7 +129,8 @@ def _selection(docs: DataFrame, mixture: Mixture) -> DataFrame:
     sizes = stored(docs.select(document_key().alias("document"), source, size.alias("size")), "sizes")
     sources = lookup_side(stored(_source_quotas(sizes, mixture), "source-quotas"))
 
-    shards = F.greatest(F.ceil(F.col("source_size") / mixture.shard_words), F.lit(1))
+    shard_words = F.greatest(8 * F.sqrt("source_size"), F.lit(mixture.shard_words))
+    shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
     sharded = (
         sizes.select("document", "size", F.struct("source").alias("origin"))
         .join(sources, "origin")
