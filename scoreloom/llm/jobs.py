@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.llm.frames import lookup_side
 from scoreloom.llm.line_dedup import dedup_lines
 from scoreloom.llm.mixing import plan_mix
 from scoreloom.llm.near_dedup import near_duplicate_classes
-from scoreloom.llm.packing import pack_pieces
-from scoreloom.llm.quality import fit_log_ratios, judge_quality
+from scoreloom.llm.packing import packing_layout
+from scoreloom.llm.quality import judge_against_labels
 from scoreloom.llm.secret_scan import BASE_RULES, scan_secrets
-from scoreloom.llm.tokenizing import token_pieces
 from scoreloom.llm.top_k import quantized, top_inner_products
 from scoreloom.llm.toxicity import fit_toxicity, score_toxicity
 from scoreloom.llm.warc import read_warc, write_warc
@@ -18,34 +16,26 @@ from scoreloom.operators.core.frames import spread
 from scoreloom.sources.tables import read_table
 from scoreloom.sources.workspace import new_folder
 
-CONTEXT_TOKENS = 2048
 
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier line equals or comes within two edits of, and their counts."""
-    return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
-
-
-def judge_against_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The quality verdicts on ``docs``, with those that are labelled good as the trusted target."""
-    good = lookup_side(labels.where("quality = 1").select("doc_id"))
-    return judge_quality(docs, fit_log_ratios(docs.select("doc_id", "text").join(good, "doc_id", "left_semi"), docs))
+    return dedup_lines(_documents(spark, data_dir).select("doc_id", "text"))
 
 
 def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, base rules and likelihood ratio of every document, and whether it is kept."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
     return judge_against_labels(docs, read_table(spark, data_dir, "labels")).drop("text")
 
 
 def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document. A fifth of the ids is ``held_out``: their labels are never read."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    docs = read_documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
+    docs = _documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).drop("text")
 
@@ -65,20 +55,14 @@ def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     )
 
 
-def packing_layout(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes among sequences of 2048 tokens, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, CONTEXT_TOKENS, tokenizer_file)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
-
-
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Tokenize all documents and pack them into as few training sequences as best fit finds."""
-    return packing_layout(read_documents(spark, data_dir), tokenizer_file)
+    return packing_layout(_documents(spark, data_dir), tokenizer_file)
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every document, linking texts whose five-word shingles align with a similarity of 0.8 or more."""
-    return near_duplicate_classes(read_documents(spark, data_dir))
+    return near_duplicate_classes(_documents(spark, data_dir))
 
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +82,7 @@ def _listed(findings: Column) -> Column:
 
 
 def find_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """The spans of credentials in every document. With the ``ledger_dir`` of an earlier run, only new texts are scanned.
+    """The spans of credentials in every document. Given an earlier run's ``ledger_dir``, only new texts are scanned.
 
     The counts and ``base_sha256`` cover the three base rules, and ``spans`` lists the findings of all rules.
     """
@@ -114,4 +98,4 @@ def find_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = No
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words to take of each document so that sources weigh 1, 2, 3, 1, ... and none repeats over three times."""
-    return plan_mix(read_documents(spark, data_dir))
+    return plan_mix(_documents(spark, data_dir))

@@ -16,9 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.frames import stored, whole_row, with_results
+from scoreloom.llm.tokenizing import token_pieces
 from scoreloom.operators.core.frames import small_frame
 from scoreloom.operators.core.ordered import shuffled_rank
 
+CONTEXT_TOKENS = 2048
+
+_SLOTS = "length long, first long, last long, each long, first_sequence long, first_offset long, dominant boolean"
+
 
 class Pattern(NamedTuple):
     """So many ``sequences`` that each hold these ``runs`` of (length, pieces) and have ``free`` tokens left."""
@@ -113,9 +118,6 @@ def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> list[Patter
     return patterns
 
 
-_SLOTS = "length long, first long, last long, each long, first_sequence long, first_offset long, dominant boolean"
-
-
 def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple]:
     """For each run of each pattern, which pieces of its length it takes, by their places from 1."""
     fixed, remainder = fix_dominant_sets(counts, capacity)
@@ -159,7 +161,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 42) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed token pieces: its ``ids`` in a row, and ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence of packed token pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")
@@ -171,3 +173,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.col("pieces.offset").alias("offsets"),
         )
     )
+
+
+def packing_layout(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CONTEXT_TOKENS) -> DataFrame:
+    """The packed ``token_pieces`` of ``docs`` with ``ids_crc32`` in place of the ids, for a loader that tokenizes."""
+    pieces = token_pieces(docs, capacity, tokenizer_file)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.frames import text_or_empty, whole_row, with_results
+from scoreloom.llm.frames import lookup_side, text_or_empty, whole_row, with_results
 from scoreloom.llm.words import (
     Words,
     as_struct,
@@ -171,3 +171,10 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, rules: QualityRules =
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= rules.min_log_ratio))
     )
     return with_results(judged, *_COUNTS, "base_failed", "kept", "log_ratio")
+
+
+def judge_against_labels(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """``judge_quality`` with those ``docs`` as the trusted target whose ``doc_id`` has ``quality`` 1 in ``labels``."""
+    good = lookup_side(labels.where("quality = 1").select("doc_id"))
+    target = docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
+    return judge_quality(docs, fit_log_ratios(target, docs), rules)

@@ -48,10 +48,10 @@ def _search_blocks(rows: pa.Table, k: int) -> pa.Table:
     return pa.table(dict(zip(_MATCHES, np.concatenate(found).T)))
 
 
-def _dealt(vectors: DataFrame, side: str, block_rows: int) -> tuple[DataFrame, Column]:
-    """The rows with their block in column ``side``, and a column that lists all blocks. Copies do not stay together."""
+def _dealt(vectors: DataFrame, side: str, block_rows: int, fewest: int = 1) -> tuple[DataFrame, Column]:
+    """The rows with their block in column ``side``, and a column that lists all blocks. Copies are spread."""
     numbered = stored(vectors.withColumn("serial", F.monotonically_increasing_id()), "vectors")
-    blocks = max(math.ceil(numbered.count() / block_rows), 1)
+    blocks = max(math.ceil(numbered.count() / block_rows), fewest)
     dealt = numbered.select("vec_id", "vector", F.pmod(F.hash("serial"), F.lit(blocks)).alias(side))
     return dealt, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(side)
 
@@ -68,7 +68,8 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows:
         raise ValueError("k and block_rows must be positive")
     distinct = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     asking, every_query_block = _dealt(distinct, "query_block", block_rows)
-    answering, every_data_block = _dealt(_usable(data), "data_block", block_rows)
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    answering, every_data_block = _dealt(_usable(data), "data_block", block_rows, fewest=cores)
     paired = asking.select("*", every_data_block, F.lit(True).alias("is_query")).unionByName(
         answering.select("*", every_query_block, F.lit(False).alias("is_query"))
     )

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from scoreloom.llm import jobs, jobs_sql
-from scoreloom.llm.quality import fit_log_ratios, judge_quality, word_shapes
+from scoreloom.llm.quality import fit_log_ratios, judge_against_labels, judge_quality, word_shapes
 from scoreloom.sources.tables import read_table
 from tests.llm.support import frame, passage, with_clashing_columns
 from tests.support import assert_same_rows, fetch, load, run_sql
@@ -41,7 +41,7 @@ def test_the_score_is_the_mean_log_ratio_of_the_ngrams(spark):
 
 def test_unseen_good_documents_stay_and_junk_goes(spark, sample_dir):
     docs, labels = read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels")
-    judged = fetch(jobs.judge_against_labels(docs, labels.where("doc_id % 2 = 0")))
+    judged = fetch(judge_against_labels(docs, labels.where("doc_id % 2 = 0")))
     unseen = judged.merge(load(sample_dir, "labels")).query("doc_id % 2 == 1 and not base_failed")
     assert (unseen.quality == 0).sum() >= 10 and (unseen.kept == unseen.quality).mean() >= 0.99
 
