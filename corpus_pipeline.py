@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm.frames import stored
-from scoreloom.llm.jobs import judge_against_labels, packing_layout, read_documents
 from scoreloom.llm.line_dedup import dedup_lines
 from scoreloom.llm.mixing import mix_documents
 from scoreloom.llm.near_dedup import drop_near_duplicates
+from scoreloom.llm.packing import packing_layout
+from scoreloom.llm.quality import judge_against_labels
+from scoreloom.operators.core.frames import spread
 from scoreloom.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -58,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, handing over through Parquet tables in the shared folder."""
-    docs = read_documents(spark, sf_dir)
+    docs = spread(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
