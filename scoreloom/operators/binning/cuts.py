@@ -86,7 +86,7 @@ def _roots(var_no: int, values: int, rows: int, bad: int, min_share: Fraction) -
 def _edges(lowest: float, highest: float, neighbours: list[tuple[float, float]]) -> list[float]:
     """The extremes and the cuts, each midway between two values but never rounded up to the higher."""
     midpoints = [(below + above) / 2 if (below + above) / 2 < above else below for below, above in neighbours]
-    return sorted({lowest, highest, *midpoints})
+    return sorted(map(float, {lowest, highest, *midpoints}))
 
 
 def _highest_gains(tally: Tally, each: _Bin) -> np.ndarray:

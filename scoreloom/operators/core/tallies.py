@@ -1,40 +1,37 @@
 """Exact answers that depend on the order of a column's values, without sorting the table.
 
-A scan reduces every column to a tally: ascending cells of values, and the rows in each. A task per
-column examines its tally and names the cells that are too coarse to be sure of the answer. The next
-scan reads only the columns that have such cells, and divides them. So only counts are shuffled,
-and a few scans settle a quantile or a bin edge among billions of values.
-
-A table of at most ``MAX_UNPOOLED_ROWS`` takes one scan, since each distinct value can have a cell.
+A first scan reduces every column to a tally: ascending cells of values of about the same size, and the rows in
+each. Examining a tally gives an answer and names the cells that are too coarse to be sure of it. The next scan
+counts only the values inside those cells, more finely, and all other counts are kept. So only counts are
+shuffled, and a few scans settle a quantile or a bin edge, among a thousand values as among billions.
 """
 
-import json
-from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scoreloom.functions.sql import named, quoted, vector
-from scoreloom.operators.core.blocks import Shared, as_matrix, in_blocks
+from scoreloom.functions.sql import named, number, quoted, unfused, vector
+from scoreloom.operators.core.blocks import as_matrix, in_blocks
 
-MAX_UNPOOLED_ROWS = 500_000
-NEW_CELLS_PER_SCAN = 2**16
+NEW_CELLS_PER_SCAN = 2**13
 
-_FEWEST_PARTS = 4
-_MOST_PARTS = 1024
+_FEWEST_PARTS = 8
+_MOST_DIVIDED_CELLS = 2**14
 _VALUES_PER_BLOCK = 2**22
 
-# Columns take turns once their cell bounds, which are broadcast and come back finer, would exceed this.
-_BOUND_BYTES_PER_SCAN = 2**28
+# Columns take turns once their tallies would together exceed this.
+_CELLS_PER_SCAN = 2**22
 
 # Without its last 46 bits a double tells its size to a 64th of a power of two, in one of 2^18 ways.
 _FINE_BITS = 46
 
+# So many parts give each distinct value of such a cell its own.
+_EVERY_VALUE = 2 ** (_FINE_BITS + 1)
+
 _CELLS = "var_no int, cell bigint, low double, high double, rows bigint, bad bigint"
-_VERDICT = "var_no int, answer string, bounds binary"
 
 
 class Tally(NamedTuple):
@@ -47,7 +44,7 @@ class Tally(NamedTuple):
 
 
 class Finding(NamedTuple):
-    """An answer made of plain lists and numbers. It stands once no ``doubtful`` cell holds different values."""
+    """An answer that stands once no ``doubtful`` cell holds different values."""
 
     answer: Any
     doubtful: np.ndarray | bool = False
@@ -56,85 +53,76 @@ class Finding(NamedTuple):
 Examiner = Callable[[str, Tally], Finding]
 
 
-class _Bounds(NamedTuple):
-    """The upper ends of the cells of several columns, one column after another."""
+class _Division(NamedTuple):
+    """Ascending cells that are to be counted again, each in so many equally wide ``parts``."""
 
-    ends: np.ndarray
-    starts: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    parts: np.ndarray
 
-    def cell_of(self, var_no: int, values: np.ndarray) -> np.ndarray:
-        ends = self.ends[self.starts[var_no] : self.starts[var_no + 1]]
-        return np.searchsorted(ends, values) if len(ends) else values.view(np.int64) >> _FINE_BITS
+    def cells_of(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values inside these cells, and a number for the part that each is in."""
+        cell = np.minimum(np.searchsorted(self.high, values), len(self.high) - 1)
+        inside = (values >= self.low[cell]) & (values <= self.high[cell])
+        values, cell = values[inside], cell[inside]
+        part = (values - self.low[cell]) / (self.high - self.low)[cell] * self.parts[cell]
+        return values, cell * 2 * _EVERY_VALUE + part.astype(np.int64)
 
 
-def _block_tallies(
-    batches: Iterator[pa.RecordBatch], width: int, cell_of: Callable[[int, np.ndarray], np.ndarray]
-) -> Iterator[tuple[int, np.ndarray, Tally]]:
-    """Per block of rows and column with finite values: its position, the cells that occur, and their tally."""
-    for block in in_blocks(batches, _VALUES_PER_BLOCK // width):
+def _count_cells(batches: Iterator[pa.RecordBatch], divisions: Sequence[_Division | None]) -> Iterator[pa.RecordBatch]:
+    for block in in_blocks(batches, _VALUES_PER_BLOCK // len(divisions)):
         is_bad = block["target"].to_numpy() == 1
-        for var_no, column in enumerate(as_matrix(block["features"]).T):
+        for var_no, (column, division) in enumerate(zip(as_matrix(block["features"]).T, divisions)):
             column = column + 0.0  # Turns -0.0 into 0.0.
-            present = np.isfinite(column)
-            if present.any():
-                values = np.sort(column[present])
-                cells = cell_of(var_no, values)
+            values = np.sort(column[np.isfinite(column)])
+            values, cells = division.cells_of(values) if division else (values, values.view(np.int64) >> _FINE_BITS)
+            if len(values):
                 last = np.append(np.flatnonzero(cells[1:] != cells[:-1]), len(values) - 1)
-                rows = np.diff(last, prepend=-1)
-                bad = np.diff(np.searchsorted(np.sort(column[present & is_bad]), values[last], "right"), prepend=0)
-                yield var_no, cells[last], Tally(values[last - rows + 1], values[last], rows, bad)
-
-
-def _distinct_tallies(points: DataFrame, width: int, judge: Callable[[int, Tally], pa.Table]) -> DataFrame:
-    """Judge each column by a tally of its distinct values. The blocks' tallies are shuffled in packed form."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for var_no, values, tally in _block_tallies(batches, width, lambda _, values: values):
-            packed = np.stack([values, tally.rows, tally.bad]).tobytes()
-            yield pa.record_batch({"var_no": np.int32([var_no]), "packed": [packed]})
-
-    def merge(parts: pa.Table) -> pa.Table:
-        values, *counts = np.hstack([np.frombuffer(part.as_py()).reshape(3, -1) for part in parts["packed"]])
-        distinct, cell = np.unique(values, return_inverse=True)
-        rows, bad = (np.bincount(cell, count).astype(np.int64) for count in counts)
-        return judge(parts["var_no"][0].as_py(), Tally(distinct, distinct, rows, bad))
-
-    return points.mapInArrow(pack, "var_no int, packed binary").groupBy("var_no").applyInArrow(merge, _VERDICT)
-
-
-def _pooled_tallies(
-    points: DataFrame, ends: Sequence[np.ndarray], judge: Callable[[int, Tally], pa.Table]
-) -> DataFrame:
-    """Judge each column by its tally up to the given ``ends``, or by magnitude if it has none yet."""
-    width = len(ends)
-    bounds = Shared(points.sparkSession, _Bounds(np.concatenate(ends), np.cumsum([0, *map(len, ends)])))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for var_no, cells, tally in _block_tallies(batches, width, bounds.value.cell_of):
-            yield pa.record_batch({"var_no": np.full(len(cells), var_no, np.int32), "cell": cells, **tally._asdict()})
-
-    def order(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by("low")
-        return judge(cells["var_no"][0].as_py(), Tally(*(cells[name].to_numpy() for name in Tally._fields)))
-
-    return (
-        points.mapInArrow(count, _CELLS)
+                rows, of_bad = np.diff(last, prepend=-1), np.sort(column[is_bad])
+                low, high = values[last - rows + 1], values[last]
+                tally = Tally(low, high, rows, np.searchsorted(of_bad, high, "right") - np.searchsorted(of_bad, low))
+                keys = {"var_no": np.full(len(last), var_no, np.int32), "cell": cells[last]}
+                yield pa.record_batch(keys | tally._asdict())
+
+
+def _scan(frame: DataFrame, divisions: Mapping[str, _Division | None], target: str) -> dict[str, Tally]:
+    """The tallies of the columns' divisions or, for columns without one, of all their finite values by size."""
+    names, wanted = list(divisions), list(divisions.values())
+    if all(wanted):
+        spans = [(quoted(name), number(each.low[0]), number(each.high[-1])) for name, each in divisions.items()]
+        frame = frame.where(unfused(" OR ".join("{0} >= {1} AND {0} <= {2}".format(*span) for span in spans)))
+    cells = (
+        frame.select(*named(features=vector(map(quoted, names)), target=target))
+        .mapInArrow(lambda batches: _count_cells(batches, wanted), _CELLS)
         .groupBy("var_no", "cell")
         .agg(*named(low="min(low)", high="max(high)", rows="sum(rows)", bad="sum(bad)"))
-        .groupBy("var_no")
-        .applyInArrow(order, _VERDICT)
+        .drop("cell")
+        .toArrow()
     )
+    var_no, *fields = (column.to_numpy() for column in cells.columns)
+    order = np.lexsort((fields[0], var_no))
+    by_column = np.split(order, np.searchsorted(var_no[order], range(1, len(names))))
+    return {name: Tally(*(field[own] for field in fields)) for name, own in zip(names, by_column) if len(own)}
+
+
+def _division(tally: Tally, coarse: np.ndarray) -> tuple[_Division, int]:
+    """Share ``NEW_CELLS_PER_SCAN`` among the fullest ``coarse`` cells; also how many cells that can make.
+
+    A cell with fewer rows than its share is divided into its distinct values, and leaves the rest to the others.
+    """
+    coarse = np.sort(coarse[np.argsort(-tally.rows[coarse], kind="stable")][:_MOST_DIVIDED_CELLS])
+    rows = tally.rows[coarse]
+    ascending = np.sort(rows)
+    shares = (NEW_CELLS_PER_SCAN - ascending.cumsum() + ascending) // np.arange(len(rows), 0, -1)
+    share = max(shares.max(), _FEWEST_PARTS)
+    parts = np.where(rows <= share, _EVERY_VALUE, share)
+    return _Division(tally.low[coarse], tally.high[coarse], parts), int(np.minimum(rows, share + 1).sum())
 
 
-def _finer_ends(tally: Tally, doubtful: np.ndarray | bool) -> np.ndarray:
-    """Upper ends that divide the doubtful cells evenly, the fullest first; none if no such cell can be divided."""
-    coarse = np.flatnonzero(doubtful & (tally.low < tally.high))
-    if not len(coarse):
-        return np.empty(0)
-    coarse = coarse[np.argsort(-tally.rows[coarse], kind="stable")][: NEW_CELLS_PER_SCAN // _FEWEST_PARTS]
-    parts = min(NEW_CELLS_PER_SCAN // len(coarse), _MOST_PARTS)
-    low, high = tally.low[coarse, None], tally.high[coarse, None]
-    return np.union1d(tally.high, low + (high - low) * (np.arange(parts) / parts))
+def _refined(tally: Tally, division: _Division, parts: Tally) -> Tally:
+    kept = ~np.isin(tally.low, division.low)
+    places = np.searchsorted(tally.low[kept], parts.low)
+    return Tally(*(np.insert(old[kept], places, new) for old, new in zip(tally, parts)))
 
 
 def examine_columns(frame: DataFrame, columns: Sequence[str], examine: Examiner, target: str = "0") -> dict[str, Any]:
@@ -142,24 +130,17 @@ def examine_columns(frame: DataFrame, columns: Sequence[str], examine: Examiner,
 
     ``examine`` is given a column's name and tally, in which rows count as bad where ``target`` is 1.
     """
-    pooled = bool(columns) and frame.count() > MAX_UNPOOLED_ROWS
-    answers, pending = {}, dict.fromkeys(columns, np.empty(0))
-
-    def scan(names: list[str], ends: list[np.ndarray]) -> DataFrame:
-        def judge(var_no: int, tally: Tally) -> pa.Table:
-            answer, doubtful = examine(names[var_no], tally)
-            finer = _finer_ends(tally, doubtful).tobytes()
-            return pa.table({"var_no": np.int32([var_no]), "answer": [json.dumps(answer)], "bounds": [finer]})
-
-        points = frame.select(*named(features=vector(map(quoted, names)), target=target))
-        return _pooled_tallies(points, ends, judge) if pooled else _distinct_tallies(points, len(names), judge)
-
-    while pending:
-        bytes_before = accumulate((ends.nbytes + 8 * NEW_CELLS_PER_SCAN for ends in pending.values()), initial=0)
-        names = [name for name, size in zip(pending, bytes_before) if size <= _BOUND_BYTES_PER_SCAN]
-        for var_no, answer, finer in scan(names, [pending.pop(name) for name in names]).collect():
-            if finer:
-                pending[names[var_no]] = np.frombuffer(finer)
-            else:
-                answers[names[var_no]] = json.loads(answer)
+    answers, tallies = {}, _scan(frame, dict.fromkeys(columns), target) if columns else {}
+    while tallies:
+        divisions, cells = {}, 0
+        for name, tally in list(tallies.items()):
+            answers[name], doubtful = examine(name, tally)
+            if not len(coarse := np.flatnonzero(doubtful & (tally.low < tally.high))):
+                del tallies[name]
+                continue
+            divisions[name], new_cells = _division(tally, coarse)
+            if (cells := cells + len(tally.rows) + new_cells) > _CELLS_PER_SCAN:
+                break
+        finer = _scan(frame, divisions, target) if divisions else {}
+        tallies |= {name: _refined(tallies[name], division, finer[name]) for name, division in divisions.items()}
     return {name: answers[name] for name in columns if name in answers}

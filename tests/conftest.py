@@ -53,14 +53,14 @@ def configure(spark):
 
 
 @pytest.fixture
-def pooled(monkeypatch):
-    """Examines the columns of small tables the way it is done for large ones."""
-    monkeypatch.setattr(tallies, "MAX_UNPOOLED_ROWS", 0)
+def many_scans(monkeypatch):
+    """Lets a scan add so few cells that the tallies of small tables narrow as slowly as those of large ones."""
+    monkeypatch.setattr(tallies, "NEW_CELLS_PER_SCAN", 1)
 
 
 @pytest.fixture
-def as_on_a_cluster(configure, pooled):
-    """Keeps small inputs in many partitions and Arrow batches, pools their values, and joins them by shuffling."""
+def as_on_a_cluster(configure, many_scans):
+    """Keeps small inputs in many partitions and Arrow batches, tallies them slowly, and joins them by shuffling."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)

@@ -73,10 +73,7 @@ def test_normal_p_value():
     assert normal_p_value(-1.959963984540054) == pytest.approx(0.05)
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{}, {"MAX_UNPOOLED_ROWS": 0}, {"MAX_UNPOOLED_ROWS": 0, "NEW_CELLS_PER_SCAN": 64, "_BOUND_BYTES_PER_SCAN": 8000}],
-)
+@pytest.mark.parametrize("limits", [{}, {"NEW_CELLS_PER_SCAN": 64, "_CELLS_PER_SCAN": 1000}])
 def test_column_quantiles_are_exact_however_many_scans_they_take(series_table, monkeypatch, limits):
     for name, limit in limits.items():
         monkeypatch.setattr(tallies, name, limit)
@@ -85,7 +82,7 @@ def test_column_quantiles_are_exact_however_many_scans_they_take(series_table, m
         np.testing.assert_allclose(quantiles, np.quantile(series, np.linspace(0, 1, 9)), rtol=4e-16)
 
 
-def test_class_quantiles_are_those_of_each_class_alone(series_table, pooled):
+def test_class_quantiles_are_those_of_each_class_alone(series_table, many_scans):
     columns, wanted = series_table.columns[:-1], [Fraction(0), Fraction(1, 3), Fraction(9, 10)]
     assert class_quantiles(series_table, columns, wanted) == {
         (name, target): quantiles
