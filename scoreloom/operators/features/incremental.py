@@ -78,13 +78,7 @@ class FeatureLedger:
         applied = self.deliveries()
         if delivery in applied:
             return False
-        sales = customer_sales(transactions)
-        moments = checkpoint(trading_moments(sales).select("customer_id", "transaction_date", "days"))
-        totals = (
-            sales.groupBy("customer_id")
-            .agg(*named(last_received_at="max(received_at)"), *per_lookback(_delivery_totals))
-            .join(self._newly_active(moments, applied), "customer_id")
-        )
+        moments, totals = self._summarise(customer_sales(transactions), applied)
         if applied:
             totals = (
                 totals.alias("new")
@@ -92,6 +86,7 @@ class FeatureLedger:
                 .select(
                     "customer_id",
                     *named(last_received_at="greatest(new.last_received_at, old.last_received_at)"),
+                    *named(sale_rows="new.sale_rows + coalesce(old.sale_rows, 0)"),
                     *per_lookback(_merged_totals),
                 )
             )
@@ -102,11 +97,34 @@ class FeatureLedger:
         self.store.upsert(_TOTALS, totals, ["customer_id"], {"deliveries": [*applied, delivery]})
         return True
 
+    def reconcile(self, history: DataFrame) -> bool:
+        """Redo the customers who have more or fewer rows in ``history`` than were applied. Returns whether any did.
+
+        ``history`` is all that the applied deliveries should have held. Unless a count differs, only its
+        customer ids are read.
+        """
+        applied, sales = self.deliveries(), customer_sales(history)
+        counts = sales.groupBy("customer_id").agg(*named(sale_rows="count(*)"))
+        changed = checkpoint(counts.join(self.store.read(_TOTALS), counts.columns, "anti").select("customer_id"))
+        if changed.isEmpty():
+            return False
+        moments, totals = self._summarise(sales.join(changed, "customer_id", "semi"), [])
+        self.store.append(_MOMENTS, moments.withColumn("delivery", F.lit(applied[-1])), self.store.notes(_MOMENTS))
+        self.store.upsert(_TOTALS, totals, ["customer_id"], {"deliveries": applied})
+        return True
+
     def features(self) -> DataFrame:
         """The current features, one row per customer and lookback."""
         wide = self.store.read(_TOTALS).select("*", *per_lookback(_features))
         return row_per_lookback(wide, _MEASURES, keep=["last_received_at"])
 
+    def _summarise(self, sales: DataFrame, applied: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The timestamps of ``sales``, and per customer the totals that they add to the ``applied`` deliveries."""
+        moments = checkpoint(trading_moments(sales).select("customer_id", "transaction_date", "days"))
+        overall = named(last_received_at="max(received_at)", sale_rows="count(*)")
+        totals = sales.groupBy("customer_id").agg(*overall, *per_lookback(_delivery_totals))
+        return moments, totals.join(self._newly_active(moments, applied), "customer_id")
+
     def _newly_active(self, moments: DataFrame, applied: list[str]) -> DataFrame:
         """Per customer and lookback, how many of a delivery's timestamps are new to that lookback."""
         keys = ["customer_id", "transaction_date"]

@@ -111,10 +111,13 @@ def incremental_feature_refresh(
     """Bring the stored look-back features up to date with what was received since the last run.
 
     The backlog is applied as ``deliveries`` consecutive ranges of ``received_at``. Each is named
-    after its end and committed on its own, so a stopped run goes on where it was.
+    after its end and committed on its own, so a stopped run goes on where it was. Rows that land only
+    after their range was applied are noticed by their customers' row counts, and those customers are redone.
     """
     ledger = FeatureLedger(Store.for_job(spark, output_dir, "feature-ledger"))
     transactions = _transactions(spark, data_dir)
+    if earlier := ledger.deliveries():
+        ledger.reconcile(transactions.where(f"received_at <= TIMESTAMP_NTZ '{earlier[-1]}'"))
 
     def backlog() -> DataFrame:
         applied = ledger.deliveries()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from scoreloom.operators.core.frames import spread, together
-from scoreloom.operators.ingest import labelled_records, malformed_lines
+from scoreloom.operators.ingest import data_lines, labelled_records, malformed_lines
 from scoreloom.operators.labels import class_sizes, report_classes, with_target
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import require_rows
@@ -19,8 +19,12 @@ def _publish(rows: DataFrame, store: Store) -> DataFrame:
 
 
 def ingest_exports(lines: DataFrame, store: Store) -> DataFrame:
-    """Parse export lines into ``labelled``; malformed ones go to ``quarantine`` with file and line number."""
-    lines = spread(require_rows(lines, "the exports"), min_bytes=2**20)
+    """Parse export lines into ``labelled``; malformed ones go to ``quarantine`` with file and line number.
+
+    Exports of nothing but headers and empty lines stop the job before it replaces anything.
+    """
+    require_rows(data_lines(lines), "the exports")
+    lines = spread(lines, min_bytes=2**20)
     return together(
         store.spark,
         lambda: _publish(labelled_records(lines), store),

@@ -113,3 +113,12 @@ def test_a_later_refresh_takes_only_what_was_received_since(spark, odd_dir, tmp_
         result = features.incremental_feature_refresh(spark, source, output, deliveries=1)
     assert len(FeatureLedger(Store(spark, output)).deliveries()) == 2
     assert_same_rows(result, run_sql(features_sql.INCREMENTAL_FEATURE_REFRESH, odd_dir))
+
+
+def test_a_delivery_that_lands_on_both_sides_of_a_run_counts_in_full(spark, odd_dir, tmp_path):
+    transactions, output = read_table(spark, odd_dir, "merchant_txns"), str(tmp_path / "out")
+    landed_first = F.expr("received_at < '2024-03-01' AND pmod(hash(face_amount), 4) > 0")
+    for part in (landed_first, ~landed_first):
+        transactions.where(part).write.mode("append").parquet(f"{tmp_path}/merchant_txns.parquet")
+        result = features.incremental_feature_refresh(spark, str(tmp_path), output, deliveries=1)
+    assert_same_rows(result, run_sql(features_sql.INCREMENTAL_FEATURE_REFRESH, odd_dir))

@@ -109,3 +109,12 @@ def test_a_missing_or_empty_input_stops_the_job_without_output(spark, odd_dir, t
         with pytest.raises(MissingInputError):
             job(spark, source, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_an_export_of_headers_alone_leaves_the_stored_table_as_it_was(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "out")
+    rows = ingest_label_transactions(spark, odd_dir, output).count()
+    headers = save(tmp_path / "in", export_lines=load(odd_dir, "export_lines").query("line_no == 1"))
+    with pytest.raises(MissingInputError):
+        ingest_label_transactions(spark, headers, output)
+    assert Store(spark, output).read("labelled").count() == rows > 0
