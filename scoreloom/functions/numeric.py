@@ -20,13 +20,15 @@ def ratio(dividend: str, divisor: str) -> str:
     return f"coalesce(try_divide({dividend}, {divisor}), 0D)"
 
 
-def money_sum(amount: str) -> str:
+def money_sum(amount: str, gross: str | None = None) -> str:
     """Aggregate: the sum of amounts, 0 without any.
 
     Sales and refunds that cancel leave a residue that depends on the order of addition. It is
-    set to exactly 0, because ratios would otherwise divide by it.
+    set to exactly 0, because ratios would otherwise divide by it. Amounts that are sums
+    themselves come with the ``gross`` size of what they add up.
     """
-    return f"if(abs(sum({amount})) > {_CANCELLATION_NOISE} * sum(abs({amount})), sum({amount}), 0D)"
+    gross = gross or f"abs({amount})"
+    return f"if(abs(sum({amount})) > {_CANCELLATION_NOISE} * sum({gross}), sum({amount}), 0D)"
 
 
 def spread_or_zero(function: str, value: str) -> str:

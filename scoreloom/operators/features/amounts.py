@@ -60,6 +60,54 @@ def amount_profile(sales: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
     return totals.select("*", *per_lookback(_amount_ratios))
 
 
+def amount_parts() -> list[Column]:
+    """Aggregates over a part of a customer's sales, from which ``merged_amount_profile`` builds the whole."""
+
+    def of_part(lookback: str) -> dict[str, str]:
+        amount = within(lookback, "amount")
+        return {
+            "txn_count": f"count({within(lookback, 'transaction_id')})",
+            "amounts": f"count({amount})",
+            "total": f"sum({amount})",
+            "gross": f"sum(abs({amount}))",
+            "variance": f"var_pop({amount})",
+            "lowest": f"min({amount})",
+            "highest": f"max({amount})",
+        }
+
+    return [*per_lookback(of_part), *named(sale_rows="count(*)", fewest_days="min(days)", most_days="max(days)")]
+
+
+def merged_amount_profile(parts: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """The ``amount_profile`` from rows of ``amount_parts``, with the sums of the columns ``summed``."""
+
+    def scatter(lookback: str) -> dict[str, str]:
+        total, size = f"total_{lookback}", f"amounts_{lookback}"
+        mean = "try_divide({}, {})".format(*(f"sum({each}) OVER (PARTITION BY customer_id)" for each in (total, size)))
+        return {"scatter": f"{size} * (variance_{lookback} + pow(try_divide({total}, {size}) - {mean}, 2))"}
+
+    def of_customer(lookback: str) -> dict[str, str]:
+        total, size = money_sum(f"total_{lookback}", f"gross_{lookback}"), f"sum(amounts_{lookback})"
+        lowest, highest = f"min(lowest_{lookback})", f"max(highest_{lookback})"
+        return {
+            "txn_count": f"sum(txn_count_{lookback})",
+            "amounts": size,
+            "sum_amount": total,
+            "avg_amount": ratio(total, size),
+            "max_amount": f"coalesce({highest}, 0D)",
+            "min_amount": f"coalesce({lowest}, 0D)",
+            "std_amount": f"if({highest} > {lowest}, sqrt(sum(scatter_{lookback}) / ({size} - 1)), 0D)",
+        }
+
+    sums = {column: f"sum({column})" for column in ("sale_rows", *summed)}
+    return (
+        parts.select("*", *per_lookback(scatter))
+        .groupBy("customer_id")
+        .agg(*per_lookback(of_customer), *named(sums, span_days_all="coalesce(max(most_days), 0)"))
+        .select("*", *per_lookback(_amount_ratios))
+    )
+
+
 def zscore_profile(sales: DataFrame, profile: DataFrame | None = None, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Per customer, the mean and the largest absolute z-score of the amounts in every lookback.
 

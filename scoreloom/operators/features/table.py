@@ -1,25 +1,43 @@
-"""All behavioural features side by side: the table that profiling and binning start from."""
+"""All behavioural features side by side: the table that profiling and binning start from.
 
-from pyspark.sql import DataFrame
+The sales are read three times: for totals per customer, merchant and loan, for z-scores, and for active days.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.draws import DEFAULT_SEED
+from scoreloom.functions.numeric import finite
 from scoreloom.functions.sql import named
 from scoreloom.operators.core.frames import together
 from scoreloom.operators.core.ordered import shuffled_rank
 from scoreloom.operators.features.activity import activity_profile, recency
-from scoreloom.operators.features.amounts import amount_profile, zscore_profile
+from scoreloom.operators.features.amounts import amount_parts, merged_amount_profile, zscore_profile
 from scoreloom.operators.features.lookbacks import LOOKBACKS, WINDOW_DAYS, customer_sales
-from scoreloom.operators.features.trends import growth_rates, interactions, monthly_slopes, monthly_totals
+from scoreloom.operators.features.trends import MONTHLY, growth_rates, interactions, monthly_slopes, monthly_totals
 from scoreloom.operators.labels import LOAN_NUMBERS, distinct_loans
 from scoreloom.sources.workspace import checkpoint
 
 _RECENCY_COLUMNS = ("days_since_last_txn", "days_since_first_txn", "txn_days_range")
 _AMOUNT_STATISTICS = ("txn_count", "sum_amount", "avg_amount", "max_amount", "min_amount", "std_amount")
-_LOAN_KEY = ("customer_id", "merchant_id", "loan_type", *LOAN_NUMBERS)
+_ACCOUNT_KEY = ("customer_id", "merchant_id", "loan_type")
+_LOAN_KEY = (*_ACCOUNT_KEY, *LOAN_NUMBERS)
+
+
+def _loan_totals(sales: DataFrame) -> DataFrame:
+    loan = named({column: finite(column) for column in LOAN_NUMBERS})
+    return checkpoint(sales.groupBy(*_ACCOUNT_KEY, *loan).agg(*amount_parts(), *monthly_totals()))
+
+
+def _recency(totals: DataFrame) -> DataFrame:
+    return recency(totals.selectExpr("customer_id", "merchant_id", "explode(array(fewest_days, most_days)) AS days"))
+
 
+def _features(behaviour: DataFrame) -> list[Column]:
+    return named({column: f"double({column})" for column in (*_RECENCY_COLUMNS, *behaviour.columns[1:])})
 
-def customer_behaviour(sales: DataFrame, calendar_days: bool = False) -> DataFrame:
+
+def customer_behaviour(sales: DataFrame, calendar_days: bool = False, totals: DataFrame | None = None) -> DataFrame:
     """One row per customer with all features that do not depend on the merchant or the loan.
 
     With ``calendar_days``, active days are distinct dates instead of distinct timestamps.
@@ -38,7 +56,7 @@ def customer_behaviour(sales: DataFrame, calendar_days: bool = False) -> DataFra
     columns += [f"{active}_overall AS active_days_all", "cv_amount_overall", "span_days_all", "avg_txn_per_day_overall"]
     columns += ["mean_abs_z_overall", "max_abs_z_overall", "avg_days_between_txn"]
     columns += [f"dependency_ratio_{lookback}" for lookback in LOOKBACKS]
-    amounts = checkpoint(amount_profile(sales, also=monthly_totals()))
+    amounts = checkpoint(merged_amount_profile(_loan_totals(sales) if totals is None else totals, MONTHLY))
     return (
         amounts.join(zscore_profile(sales, amounts), "customer_id")
         .join(activity_profile(sales), "customer_id")
@@ -53,18 +71,31 @@ def feature_table(transactions: DataFrame, calendar_days: bool = False) -> DataF
     numbers the rows and depends only on their contents.
     """
     sales = customer_sales(transactions)
+    totals = _loan_totals(sales)
 
     def number_loans() -> DataFrame:
-        loans = checkpoint(recency(sales).join(distinct_loans(transactions), "customer_id"))
+        loans = checkpoint(_recency(totals).join(distinct_loans(totals), "customer_id"))
         return shuffled_rank(loans, [], _LOAN_KEY, "row_id", DEFAULT_SEED)
 
-    numbered, behaviour = together(sales.sparkSession, number_loans, lambda: customer_behaviour(sales, calendar_days))
+    numbered, behaviour = together(
+        sales.sparkSession, number_loans, lambda: customer_behaviour(sales, calendar_days, totals)
+    )
     return numbered.join(behaviour, "customer_id").select(
         *named(row_id="place"),
         "customer_id",
         "merchant_id",
-        *named({column: f"double({column})" for column in (*_RECENCY_COLUMNS, *behaviour.columns[1:])}),
+        *_features(behaviour),
         *named(loan_type="coalesce(loan_type, '0')"),
         *named({column: f"coalesce({column}, 0D)" for column in LOAN_NUMBERS}),
         "target",
     )
+
+
+def account_features(transactions: DataFrame) -> DataFrame:
+    """The features of ``feature_table`` for scoring: one row per customer, merchant and loan type, without outcomes."""
+    sales = customer_sales(transactions)
+    totals = _loan_totals(sales)
+    kinds = totals.select("customer_id", *named(loan_type="coalesce(loan_type, '0')")).distinct()
+    behaviour = customer_behaviour(sales, totals=totals)
+    accounts = _recency(totals).join(kinds, "customer_id").join(behaviour, "customer_id")
+    return accounts.select(*_ACCOUNT_KEY, *_features(behaviour))

@@ -11,6 +11,9 @@ TREND_MONTHS = 6
 DAYS_PER_MONTH = 30
 GROWTH_SMOOTHING = 1e-9
 
+# The columns of the monthly totals.
+MONTHLY = tuple(f"{series}_m{month}" for series in ("amount", "count") for month in range(TREND_MONTHS))
+
 
 def monthly_totals() -> list[Column]:
     """Aggregates ``amount_m<k>`` and ``count_m<k>`` of the 30-day months before funding; 0 is the oldest."""
