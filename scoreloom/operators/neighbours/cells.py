@@ -48,8 +48,11 @@ class Cells(NamedTuple):
             region = 2 * region + (coordinates[rows, self.cut_axis[region]] > self.cut_at[region])
         return region
 
-    def within(self, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a vector's index and a cell that comes within its radius, ordered by index."""
+    def within(self, vectors: np.ndarray, radii: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a vector's index and a cell that comes within its radius, ordered by index.
+
+        With ``most``, each vector follows only so many of the nearest regions from one level to the next.
+        """
         coordinates = vectors @ self.axes
         rounding = 1e-12 * np.abs(vectors).sum(axis=1)
         budget = (radii * (1 + 1e-9) + rounding) ** self.power
@@ -64,6 +67,10 @@ class Cells(NamedTuple):
             crosses = np.isfinite(offset) & (far_gaps.sum(axis=1) <= budget[row])
             row, region = np.concatenate([row, row[crosses]]), np.concatenate([near, near[crosses] ^ 1])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
+            if most:
+                order = np.lexsort((gaps.sum(axis=1), row))
+                kept = order[np.arange(len(row)) - np.searchsorted(row[order], row[order]) < most]
+                row, region, gaps = row[kept], region[kept], gaps[kept]
         order = np.argsort(row, kind="stable")
         return row[order], region[order]
 

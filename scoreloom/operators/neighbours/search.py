@@ -2,7 +2,8 @@
 
 The first join meets each query with the points of its own cell, which bounds how far its neighbours
 can be. The second sends it only to the other cells that come within that bound. Nothing is left to
-chance, so the result is exact.
+chance, so the result is exact. But ever more cells come within the bound as the points grow in number,
+so the approximate search visits only a fixed number of the nearest, which keeps the work per row level.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from scoreloom.operators.neighbours.cells import ROWS_PER_CELL, Cells, learn_cel
 from scoreloom.sources.workspace import checkpoint
 
 METRIC_POWERS = {"euclidean": 2, "manhattan": 1}
+PROBES = 12
 
 _PAIRS_PER_STEP = 2**18
 _MATCH = "distance double, neighbour_id bigint, neighbour_target int"
@@ -111,11 +113,11 @@ def _search_tile(queries: pa.Table, points: pa.Table, search: _Search) -> pa.Tab
     return pa.table({"row_id": queries["row_id"], "target": queries["target"], "matches": lists, "radius": radius})
 
 
-def _cells_to_visit(vectors: np.ndarray, radii: np.ndarray, home: int, cells: Cells) -> pa.Array:
+def _cells_to_visit(vectors: np.ndarray, radii: np.ndarray, home: int, cells: Cells, probes: int | None) -> pa.Array:
     visits, step = [], 256
     for start in range(0, len(vectors), step):
         part = slice(start, start + step)
-        query, cell = cells.within(vectors[part], radii[part])
+        query, cell = cells.within(vectors[part], radii[part], probes)
         visits.append(_lists(query[cell != home], pa.array(cell[cell != home]), len(vectors[part])))
     return pa.concat_arrays(visits)
 
@@ -161,6 +163,7 @@ def nearest_neighbours(
     metric: str = "euclidean",
     with_features: bool = False,
     rows_per_cell: int = ROWS_PER_CELL,
+    probes: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest points of each query, or, without queries, of each point among the others.
 
@@ -169,7 +172,8 @@ def nearest_neighbours(
     and, if asked for, ``neighbour_features``. Ties go to the lower id.
 
     With ``slack``, cells are skipped that could bring a neighbour closer by at most a factor of
-    ``1 + slack``. Distances stay true, most neighbours too, and much less is shuffled.
+    ``1 + slack``. With ``probes``, a query is searched in at most so many cells, its own included.
+    Either way distances stay true, most neighbours too, and much less is shuffled.
     """
     spark, search = points.sparkSession, _Search(k, METRIC_POWERS[metric], queries is None, with_features)
     match = f"{_MATCH}, neighbour_features array<double>" if with_features else _MATCH
@@ -196,7 +200,7 @@ def nearest_neighbours(
         visits = pa.nulls(queries.num_rows, pa.list_(pa.int32()))
         if point_part == 0 and queries.num_rows:
             reach = found["radius"].to_numpy() / (1 + slack)
-            visits = _cells_to_visit(as_matrix(queries["features"]), reach, home, cells.value)
+            visits = _cells_to_visit(as_matrix(queries["features"]), reach, home, cells.value, probes)
         return found.append_column("features", queries["features"]).append_column("visits", visits)
 
     def search_away(queries: pa.Table, points: pa.Table) -> pa.Table:

@@ -7,12 +7,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from scoreloom.functions.draws import DEFAULT_SEED, random_choice, random_fraction
+from scoreloom.functions.draws import DEFAULT_SEED, random_bits, random_choice, random_fraction
 from scoreloom.functions.sql import named
 from scoreloom.operators.core.frames import together
 from scoreloom.operators.core.ordered import shuffled_rank
 from scoreloom.operators.labels import class_sizes
-from scoreloom.operators.neighbours.search import nearest_neighbours
+from scoreloom.operators.neighbours.search import PROBES, nearest_neighbours
 from scoreloom.operators.preparation.splits import undersample
 from scoreloom.sources.workspace import checkpoint
 
@@ -49,10 +49,13 @@ class Resampler:
     Oversampling returns the input rows plus synthetic rows of the rarer class. A synthetic row has
     no ``row_id`` and lies the share ``gap`` of the way from ``seed_row_id`` to ``partner_row_id``,
     one of the seed's five nearest rows of that class. ``copy_no`` counts a seed's synthetic rows.
+
+    Neighbours are searched in a fixed number of cells per row; only ``tomek`` insists on exact ones.
+    The points are read several times, so they should be a stored table or a projection of one.
     """
 
     def __init__(self, points: DataFrame, seed: int = DEFAULT_SEED):
-        self.points = checkpoint(points)
+        self.points = points
         self.seed = seed
         sizes = class_sizes(self.points)
         self._rarer = 1 if sizes[1] <= sizes[0] else 0
@@ -109,12 +112,12 @@ class Resampler:
         return self._samples().join(linked, "sample_id", "left").fillna(True, ["kept"])
 
     def training_points(self, strategy: str) -> DataFrame:
-        """The points to train on after one of the ``STRATEGIES``; unchanged if it is unknown or fails."""
+        """The points to train on after one of the ``STRATEGIES``; unchanged if it is unknown."""
         recipes = {
             "none": lambda: self.points,
-            "smote": self._samples,
-            "adasyn": lambda: checkpoint(self._numbered(self.adasyn())),
-            "borderline": lambda: checkpoint(self._numbered(self.borderline())),
+            "smote": lambda: self._identified(self.smote()),
+            "adasyn": lambda: self._identified(self.adasyn()),
+            "borderline": lambda: self._identified(self.borderline()),
             "tomek": lambda: checkpoint(self.tomek().where("kept")),
             "smoteenn": lambda: checkpoint(self.smote_enn().where("kept")),
             "smotetomek": lambda: checkpoint(self.smote_tomek().where("kept")),
@@ -123,14 +126,15 @@ class Resampler:
         if strategy not in recipes:
             log.warning("Unknown sampling strategy %r; the rows stay as they are", strategy)
             return self.points
-        try:
-            rows = recipes[strategy]()
-        except Exception:
-            log.warning("Sampling strategy %r failed; the rows stay as they are", strategy, exc_info=True)
-            return self.points
+        rows = recipes[strategy]()
         key = "sample_id" if "sample_id" in rows.columns else "row_id"
         return rows.selectExpr(f"{key} AS row_id", "target", "features")
 
+    def _identified(self, oversampled: DataFrame) -> DataFrame:
+        """Computed once, with a 64-bit hash of its origin as the id of each synthetic row."""
+        row_id = f"coalesce(row_id, {random_bits('seed_row_id, copy_no', 'sample', self.seed)})"
+        return checkpoint(oversampled.select(*named(row_id=row_id), "target", "features"))
+
     def _once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         with self._locks[name]:
             if name not in self._results:
@@ -141,7 +145,7 @@ class Resampler:
         """Per minority row, the ids and features of its nearest minority rows."""
 
         def gather() -> DataFrame:
-            nearest = nearest_neighbours(self._minority, PARTNERS, with_features=True)
+            nearest = nearest_neighbours(self._minority, PARTNERS, with_features=True, probes=PROBES)
             partners = "sort_array(collect_list(struct(neighbour_id, neighbour_features AS features)))"
             return nearest.groupBy("row_id").agg(*named(partners=partners))
 
@@ -155,7 +159,7 @@ class Resampler:
 
         def count() -> DataFrame:
             # A row finds itself, unless more copies with lower ids exist than neighbours are asked for.
-            nearest = nearest_neighbours(self.points, BORDER_NEIGHBOURS + 1, self._minority)
+            nearest = nearest_neighbours(self.points, BORDER_NEIGHBOURS + 1, self._minority, probes=PROBES)
             place = "count_if(neighbour_id <> row_id) OVER (PARTITION BY row_id ORDER BY neighbour_rank) AS place"
             counts = {
                 name: f"int(count_if(neighbour_target <> target AND place <= {size}))"
@@ -170,7 +174,7 @@ class Resampler:
 
     def _sample_neighbours(self) -> DataFrame:
         points = self._samples().selectExpr("sample_id AS row_id", "target", "features")
-        return self._once("sample neighbours", lambda: nearest_neighbours(points, EDITING_NEIGHBOURS))
+        return self._once("sample neighbours", lambda: nearest_neighbours(points, EDITING_NEIGHBOURS, probes=PROBES))
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         ids = ["coalesce(row_id, seed_row_id)", "coalesce(copy_no, 0)"]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions.draws import DEFAULT_SEED, random_bits
 from scoreloom.functions.sql import case, named
-from scoreloom.operators.core.ordered import draws_at, shuffled_rank
+from scoreloom.operators.core.ordered import draws_at
 from scoreloom.operators.labels import class_sizes, report_classes
 
 TEST_SHARE = 0.2
@@ -68,9 +68,9 @@ def with_split(
 
 
 def with_folds(frame: DataFrame, sizes: Mapping[int, int], folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``fold``, from 1. Each class is dealt out in turn, so its folds differ by at most one row."""
-    ranked = shuffled_rank(frame, ["target"], ["row_id"], "folds", seed, sum(sizes.values()))
-    return ranked.select("*", *named(fold=f"int((place - 1) % {folds}) + 1")).drop("place")
+    """Add ``fold``, from 1, without a shuffle. The folds of each class differ by at most one row."""
+    parts = {target: _even_parts(size, folds) for target, size in sizes.items()}
+    return _with_part(frame, parts, "folds", seed).select("*", *named(fold="_part + 1")).drop("_part")
 
 
 def fold_sizes(sizes: Mapping[int, int], folds: int) -> dict[int, dict[int, int]]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions.sql import named, text
 from scoreloom.operators.core.frames import localised, together, union_all
-from scoreloom.operators.neighbours.search import nearest_neighbours
+from scoreloom.operators.neighbours.search import PROBES, nearest_neighbours
 from scoreloom.operators.preparation import splits
 from scoreloom.operators.preparation.resampling import Resampler
 from scoreloom.operators.preparation.transforms import Preparation, available_features, feature_columns
@@ -95,7 +95,7 @@ def robust_scaling(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _resampler(spark: SparkSession, data_dir: str) -> tuple[Resampler, list[str]]:
     train, raw = _training_features(spark, data_dir)
-    return Resampler(raw.with_medians(train).points(train)), raw.features
+    return Resampler(checkpoint(raw.with_medians(train).points(train))), raw.features
 
 
 def _as_columns(points: DataFrame, features: Sequence[str], before: Sequence[str], *after: str) -> DataFrame:
@@ -162,5 +162,5 @@ def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     train, raw = _training_features(spark, data_dir)
     imputed = raw.with_medians(train)
     points = imputed.with_scaling(imputed.points(train)).points(train)
-    nearest = nearest_neighbours(points, 5, slack=NEIGHBOUR_SLACK)
+    nearest = nearest_neighbours(points, 5, slack=NEIGHBOUR_SLACK, probes=PROBES)
     return nearest.selectExpr("row_id", "neighbour_rank", "neighbour_id AS neighbour_row_id", "distance")

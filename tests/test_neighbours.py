@@ -2,11 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from scoreloom.operators.neighbours.cells import learn_cells
-from scoreloom.operators.neighbours.search import METRIC_POWERS, nearest_neighbours
+from scoreloom.operators.neighbours.search import METRIC_POWERS, PROBES, nearest_neighbours
 from scoreloom.plans.preparation import approx_nearest_neighbours
+from scoreloom.sources.workspace import checkpoint
 from tests.support import FEATURES, fetch, nearest, prepared
 
 rng = np.random.default_rng(5)
@@ -71,6 +73,19 @@ def test_slack_bounds_how_much_farther_a_neighbour_may_be(spark):
     assert (distances <= 1.5 * true).all() and np.isclose(distances, true).mean() > 0.9
 
 
+def test_a_fixed_number_of_probes_finds_nearly_all_neighbours_among_many_rows(spark):
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(100_000, 31)) * 0.85 ** np.arange(31)
+    points = spark.createDataFrame(pa.table({"row_id": range(len(vectors)), "features": list(vectors)}))
+    points = checkpoint(points.selectExpr("*", "0 AS target"))
+    true, asked = nearest(vectors, 6, vectors[:200])[1], points.where("row_id < 200")
+    found = fetch(nearest_neighbours(points, 6, asked, probes=PROBES), "row_id", "neighbour_rank")
+    assert (found.distance.to_numpy().reshape(true.shape)[:, 1:] <= true[:, -1:] + 1e-9).mean() >= 0.95
+    cells = learn_cells(points, 2)
+    exact, probed = (np.bincount(cells.within(vectors[:200], true[:, -1], most)[0]) for most in (None, PROBES))
+    assert probed.max() == PROBES < exact.mean()
+
+
 def test_similar_borrowers_are_nearly_all_true_neighbours(spark, data_dir):
     train = prepared(data_dir, scaled=True).set_index("row_id")[FEATURES]
     found = fetch(approx_nearest_neighbours(spark, data_dir)).sort_values(["row_id", "neighbour_rank"])

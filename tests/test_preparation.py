@@ -100,7 +100,7 @@ def test_the_quality_check_stores_both_sets_without_constants_or_infinities(spar
         assert not np.isinf(stored.select_dtypes(float)).any(axis=None)
 
 
-def test_the_quality_screen_reaches_the_verdicts_of_the_full_report(spark, data_dir, pooled):
+def test_the_quality_screen_reaches_the_verdicts_of_the_full_report(spark, data_dir, many_scans):
     sets = [read_table(spark, data_dir, name) for name in ("model_train", "model_test")]
     screen = quality_screen(*sets)
     assert_same_rows(screen, quality_report(*sets).select(screen.columns))
@@ -208,10 +208,11 @@ def test_well_separated_classes_have_no_hard_or_endangered_rows(spark):
     assert resampler.adasyn().count() == resampler.borderline().count() == 42
 
 
-def test_an_unknown_or_failing_strategy_leaves_the_rows_unchanged(spark, caplog, monkeypatch):
+def test_an_unknown_strategy_leaves_the_rows_unchanged_and_a_failing_one_is_an_error(spark, caplog, monkeypatch):
     resampler = Resampler(points_on_a_line(spark, [1, 2, 3], [4]))
     monkeypatch.setattr(resampler, "tomek", lambda: 1 / 0)
     with caplog.at_level(logging.WARNING):
         assert "guesswork" not in STRATEGIES and resampler.training_points("guesswork") is resampler.points
-        assert resampler.training_points("tomek") is resampler.points
-    assert "guesswork" in caplog.text and "failed" in caplog.text
+    assert "guesswork" in caplog.text
+    with pytest.raises(ZeroDivisionError):
+        resampler.training_points("tomek")
