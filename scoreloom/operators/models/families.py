@@ -7,7 +7,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from scoreloom.operators.models import classic, logistic, svm, trees
+from scoreloom.operators.models import classic, logistic, single_tree, svm, trees
 from scoreloom.operators.models.formulas import ConstantModel, MarginModel, Model
 from scoreloom.operators.models.training_set import CLASS_WEIGHTS, TrainingSet
 from scoreloom.operators.models.trees import DEEPEST
@@ -44,7 +44,7 @@ class Family:
     """How to fit one kind of model.
 
     Settings that differ only in the ``shared`` parameters are cross-validated together by
-    ``held_out_scores``, at about the cost of one of them.
+    ``held_out_scores``, at about the cost of one of them. One that ``may_share`` refuses is fitted by itself.
     """
 
     learn: Callable[[TrainingSet, Mapping], Model]
@@ -54,6 +54,10 @@ class Family:
     held_out_scores: Callable[[TrainingSet, Sequence[Mapping]], DataFrame] | None = None
     learn_one_class: Callable[[TrainingSet, Mapping], Model] = _certain_probability
     cut_off: float = Model.cut_off
+    may_share: Callable[[Mapping], bool] = lambda _: True
+
+    def shares(self, params: Mapping) -> bool:
+        return self.held_out_scores is not None and self.may_share(params)
 
     def complete(self, params: Mapping) -> dict:
         """``params`` with defaults for what they leave out. Raises ValueError if one is not valid."""
@@ -94,6 +98,7 @@ FAMILIES = {
         },
         shared=("trees", "max_depth", "min_split_rows"),
         held_out_scores=partial(trees.held_out_scores, trees.forest),
+        may_share=trees.is_small,
     ),
     "gradient_boosting": Family(
         partial(trees.fit, trees.boosted_trees),
@@ -106,9 +111,10 @@ FAMILIES = {
         },
         shared=("trees",),
         held_out_scores=partial(trees.held_out_scores, trees.boosted_trees),
+        may_share=trees.is_small,
     ),
     "decision_tree": Family(
-        partial(trees.fit, trees.single_tree),
+        single_tree.fit,
         defaults={
             "max_depth": 10,
             "min_split_rows": 2,
@@ -123,8 +129,8 @@ FAMILIES = {
             "criterion": ("gini", "entropy"),
             "class_weight": CLASS_WEIGHTS,
         },
-        shared=("max_depth", "min_split_rows"),
-        held_out_scores=partial(trees.held_out_scores, trees.single_tree),
+        shared=("max_depth", "min_split_rows", "min_leaf_rows", "criterion", "class_weight"),
+        held_out_scores=single_tree.held_out_scores,
     ),
     "linear_svm": Family(
         svm.fit_linear,
@@ -138,7 +144,10 @@ FAMILIES = {
     "kernel_svm": Family(
         svm.fit_kernel,
         defaults={"c": 1.0, "gamma": 1.0, "waves": 128, "class_weight": "balanced"},
-        grid={"c": (0.1, 1.0, 10.0, 100.0), "class_weight": CLASS_WEIGHTS},
+        grid={"c": (0.1, 1.0, 10.0, 100.0), "gamma": (0.03, 0.3, 1.0), "class_weight": CLASS_WEIGHTS},
+        shared=("c", "class_weight"),
+        held_out_scores=svm.held_out_kernel_margins,
+        cut_off=MarginModel.cut_off,
     ),
     "naive_bayes": Family(
         classic.fit_naive_bayes, defaults={"var_smoothing": 1e-9}, grid={"var_smoothing": (1e-9, 1e-8, 1e-7, 1e-6)}

@@ -5,9 +5,8 @@ scans reach the optimum even when features nearly repeat each other, where a fir
 as Spark ML's needs hundreds, and needs them for every single model.
 """
 
-import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +17,6 @@ from scoreloom.operators.models.fold_scores import scores_by_fold
 from scoreloom.operators.models.training_set import TrainingSet, class_weights
 from scoreloom.sources.workspace import checkpoint
 
-log = logging.getLogger(__name__)
-
 MAX_SCANS = 200
 
 _NO_FOLD = -1
@@ -60,7 +57,10 @@ def _loss_terms(block: np.ndarray, probes: Sequence[_Probe], basis: Basis) -> np
         weight = np.take(probe.weights, target) * (fold != probe.held_out)
         margin = (side * (design @ probe.point) - probe.corner) / probe.width
         tail = np.exp(-np.minimum(np.abs(margin), 200))
-        scaled = design * (np.sqrt(weight * tail / probe.width) / (1 + tail))[:, None]
+        bend = np.sqrt(weight * tail / probe.width) / (1 + tail)
+        # Rows far from the corner add less to the curvature than rounding does.
+        bent = np.flatnonzero(bend > 1e-8 * bend.max())
+        scaled = design[bent] * bend[bent, None]
         term[:size] = scaled.T @ scaled
         term[size] = -(weight * side * np.where(margin > 0, tail, 1.0) / (1 + tail)) @ design
         term[size + 1, 0] = probe.width * weight @ (np.log1p(tail) - np.minimum(margin, 0))
@@ -134,30 +134,41 @@ def _descend(training: TrainingSet, descents: Sequence[_Descent], basis: Basis =
             return
         for descent, terms in zip(unsettled, scan([descent.probe for descent in unsettled])):
             descent.advance(terms)
-    log.warning("Some linear models had not converged after %d scans", MAX_SCANS)
+
+
+def _require_one_settled(by_objective: Iterable[Sequence[_Descent]]) -> None:
+    settled = [all(descent.settled for descent in descents) for descents in by_objective]
+    if settled and not any(settled):
+        raise ArithmeticError(f"The linear model had not converged after {MAX_SCANS} scans")
 
 
 def fit(training: TrainingSet, objective: Objective, basis: Basis = np.asarray) -> list[float]:
     """The intercept and the coefficients, of the features or of what ``basis`` turns a matrix of them into."""
     descent = _Descent(objective, training.sizes, _NO_FOLD, basis(np.zeros((1, training.width))).shape[1])
     _descend(training, [descent], basis)
+    _require_one_settled([[descent]])
     return descent.accepted.tolist()
 
 
-def held_out_margins(training: TrainingSet, objectives: Sequence[Objective]) -> DataFrame:
-    """Every row's linear ``score`` under each objective fitted without its fold; NaN if that lacks a class."""
+def held_out_margins(training: TrainingSet, objectives: Sequence[Objective], basis: Basis = np.asarray) -> DataFrame:
+    """Every row's linear ``score`` under each objective fitted without its fold.
+
+    It is NaN where those rows lack a class or the fit did not converge. If no objective converged, that is an error.
+    """
+    inputs = basis(np.zeros((1, training.width))).shape[1]
     descents = {
-        fold: [_Descent(objective, training.sizes_without(fold), fold, training.width) for objective in objectives]
+        fold: [_Descent(objective, training.sizes_without(fold), fold, inputs) for objective in objectives]
         for fold in training.folds
         if min(training.sizes_without(fold).values()) > 0
     }
-    _descend(training, [descent for of_fold in descents.values() for descent in of_fold])
-    weights = np.full((max(training.folds) + 1, training.width + 1, len(objectives)), np.nan)
+    _descend(training, [descent for of_fold in descents.values() for descent in of_fold], basis)
+    _require_one_settled(zip(*descents.values()))
+    weights = np.full((max(training.folds) + 1, inputs + 1, len(objectives)), np.nan)
     for fold, of_fold in descents.items():
-        weights[fold] = np.column_stack([descent.accepted for descent in of_fold])
+        weights[fold] = np.column_stack([np.where(each.settled, each.accepted, np.nan) for each in of_fold])
 
     def margins(fold: int, features: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, einsum adds in one fixed order, so equal rows tie exactly.
-        return weights[fold, 0] + np.einsum("rf,fs->rs", features, weights[fold, 1:])
+        return weights[fold, 0] + np.einsum("rf,fs->rs", basis(features), weights[fold, 1:])
 
     return scores_by_fold(training.rows, margins)

@@ -1,4 +1,4 @@
-"""The nodes of trees that Spark ML grew, read back so that one fit can serve many settings.
+"""The nodes of grown trees as arrays, so that one fit can serve many settings.
 
 A deep tree contains every shallower one, and a large ensemble every smaller one. Cutting a tree
 back also gives a setting that Spark ML lacks: the fewest rows that a node needs to be split.
@@ -6,13 +6,15 @@ back also gives a setting that Spark ML lacks: the fewest rows that a node needs
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions.sql import named
+from scoreloom.operators.core.blocks import Shared, as_matrix
 
 _VISITS_PER_STEP = 2**18
 
@@ -44,7 +46,7 @@ class Nodes(NamedTuple):
         weights = 1.0 if self.boosting is None else self.boosting
         parts = []
         for start in range(0, len(features), step):
-            leaves = self._leaves(features[start : start + step])
+            leaves = self.leaves(features[start : start + step])
             sums = {cut: np.cumsum(value[leaves] * weights, axis=1) for cut, value in values.items()}
             parts.append(np.column_stack([sums[extent[1:]][:, extent.trees - 1] for extent in extents]))
         totals = np.concatenate(parts)
@@ -59,7 +61,8 @@ class Nodes(NamedTuple):
         totals = np.bincount(self.feature[splits], self.decrease[splits], width)
         return (totals / (totals.sum() or 1)).tolist()
 
-    def _leaves(self, features: np.ndarray) -> np.ndarray:
+    def leaves(self, features: np.ndarray) -> np.ndarray:
+        """The node at which each row ends in each tree."""
         cells, row_starts = features.ravel(), np.arange(len(features))[:, None] * features.shape[1]
         nodes = np.tile(self.roots, (len(features), 1))
         while True:
@@ -79,13 +82,21 @@ class Nodes(NamedTuple):
         return stops
 
 
+def with_node_scores(points: DataFrame, nodes: Nodes, extent: Extent) -> DataFrame:
+    """Add the ``score`` that the trees, cut back to ``extent``, give each row's ``features``."""
+    shared = Shared(points.sparkSession, nodes)
+
+    def add_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = shared.value.scores(as_matrix(batch["features"]), [extent])
+            yield batch.append_column("score", pa.array(scores[:, 0]))
+
+    return points.mapInArrow(add_score, f"{points.schema.toDDL()}, score double")
+
+
 def read_nodes(spark: SparkSession, model_path: str, boosting: Sequence[float] | None = None) -> Nodes:
-    """The nodes of a saved Spark ML tree or ensemble. They take less memory than the model itself."""
-    saved = spark.read.parquet(f"{model_path}/data")
-    saved = saved.select("treeID", "nodeData.*") if "treeID" in saved.columns else saved.selectExpr("0 AS treeID", "*")
-    # A classifier's statistics are the weights of the two classes; a regressor's start with the total weight.
-    is_classifier = "array_size(impurityStats) = 2"
-    weight = f"(impurityStats[0] + if({is_classifier}, impurityStats[1], 0))"
+    """The nodes of a saved Spark ML ensemble. They take less memory than the model itself."""
+    saved = spark.read.parquet(f"{model_path}/data").select("treeID", "nodeData.*")
     table = saved.select(
         "treeID",
         "id",
@@ -94,9 +105,9 @@ def read_nodes(spark: SparkSession, model_path: str, boosting: Sequence[float] |
             right="if(rightChild < 0, id, rightChild)",
             feature="greatest(split.featureIndex, 0)",
             threshold="coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)",
-            value=f"if({is_classifier}, impurityStats[1] / {weight}, prediction)",
+            value="prediction",
             rows="rawCount",
-            decrease=f"greatest(gain, 0D) * {weight}",
+            decrease="greatest(gain, 0D) * impurityStats[0]",
         ),
     )
     ordered = table.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])

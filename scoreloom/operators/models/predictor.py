@@ -14,6 +14,7 @@ from scoreloom.operators.core.frames import small_frame, union_all
 from scoreloom.operators.evaluation.governance import leaderboard
 from scoreloom.operators.models.classic import NeighbourModel
 from scoreloom.operators.models.formulas import ConstantModel, GaussianBayesModel, LogisticModel, MarginModel, Model
+from scoreloom.operators.models.single_tree import SingleTree
 from scoreloom.operators.models.svm import KernelModel
 from scoreloom.operators.models.training_set import TrainingSet
 from scoreloom.operators.models.trees import TreeModel
@@ -22,10 +23,8 @@ from scoreloom.operators.preparation.transforms import Preparation, available_fe
 from scoreloom.sources.store import MissingInputError, Store
 from scoreloom.sources.workspace import checkpoint
 
-_KINDS = {
-    kind.__name__: kind
-    for kind in (ConstantModel, GaussianBayesModel, KernelModel, LogisticModel, MarginModel, NeighbourModel, TreeModel)
-}
+_FORMULAS = (ConstantModel, GaussianBayesModel, LogisticModel, MarginModel)
+_KINDS = {kind.__name__: kind for kind in (*_FORMULAS, KernelModel, NeighbourModel, SingleTree, TreeModel)}
 
 
 @dataclass(frozen=True)
@@ -38,6 +37,14 @@ class Predictor:
         scored = self.model.score_values(frame, list(self.preparation.columns(frame).values()), keep)
         return scored.select("*", *named(predicted_label=f"int(score > {number(self.model.cut_off)})"))
 
+    def predict_probability(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` with ``predicted_label`` and ``predicted_probability``.
+
+        A margin is put through the logistic function, which keeps its order and its decisions.
+        """
+        probability = sigmoid("score") if type(self.model) is MarginModel else "score"
+        return self.predict(frame, keep).select("*", *named(predicted_probability=probability)).drop("score")
+
     def save(self, store: Store, name: str) -> None:
         """Publish model and preparation as one version, so that they can never be mixed up with older ones."""
         with store.publishing(name, {"kind": type(self.model).__name__}) as folder:
@@ -83,23 +90,14 @@ def scale_training(
 
 
 def prediction_log(predictors: Mapping[str, Predictor], labelled: DataFrame) -> DataFrame:
-    """``model_name, row_id, true_label, predicted_label, predicted_probability`` for every model and row.
-
-    A margin is put through the logistic function, which keeps its order and its decisions.
-    """
-    logs = []
-    for name, predictor in predictors.items():
-        probability = sigmoid("score") if type(predictor.model) is MarginModel else "score"
-        logs.append(
-            predictor.predict(labelled, ["row_id", "target AS true_label"]).select(
-                *named(model_name=text(name)),
-                "row_id",
-                "true_label",
-                "predicted_label",
-                *named(predicted_probability=probability),
-            )
-        )
-    return union_all(logs)
+    """``model_name, row_id, true_label, predicted_label, predicted_probability`` for every model and row."""
+    keep = ["row_id", "target AS true_label"]
+    return union_all(
+        [
+            predictor.predict_probability(labelled, keep).select(*named(model_name=text(name)), "*")
+            for name, predictor in predictors.items()
+        ]
+    )
 
 
 def held_out_metrics(predictors: Mapping[str, Predictor], test: DataFrame) -> DataFrame:

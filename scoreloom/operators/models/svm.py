@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,14 +66,24 @@ class KernelModel(ParametricModel):
         return self.with_margin(points).selectExpr("* EXCEPT (margin)", f"{sigmoid('margin')} AS score")
 
 
+def _frequencies(training: TrainingSet, params: Mapping) -> np.ndarray:
+    spread = np.sqrt(2 * params["gamma"] / training.width)
+    return np.random.default_rng(training.seed).normal(0, spread, (training.width, params["waves"]))
+
+
+def held_out_kernel_margins(training: TrainingSet, settings: Sequence[Mapping]) -> DataFrame:
+    """Every row's margin under each machine fitted without its fold, for settings with the same kernel."""
+    basis = partial(_waves, frequencies=_frequencies(training, settings[0]))
+    return newton.held_out_margins(training, [_objective(params) for params in settings], basis)
+
+
 def fit_kernel(training: TrainingSet, params: Mapping) -> KernelModel:
     """A machine with the kernel ``exp(-gamma * mean squared difference)``, for standardised features.
 
     A logistic fit of the target on the margins (Platt scaling) then turns them into log-odds.
     """
-    spread = np.sqrt(2 * params["gamma"] / training.width)
-    frequencies = np.random.default_rng(training.seed).normal(0, spread, (training.width, params["waves"]))
-    intercept, *coefficients = newton.fit(training, _objective(params), lambda features: _waves(features, frequencies))
+    frequencies = _frequencies(training, params)
+    intercept, *coefficients = newton.fit(training, _objective(params), partial(_waves, frequencies=frequencies))
     machine = KernelModel(frequencies.tolist(), intercept, coefficients)
     margins = machine.with_margin(training.rows).selectExpr("row_id", "target", "array(margin) AS features")
     shift, slope = newton.fit(TrainingSet.of(margins, width=1), _PLATT_SCALING)

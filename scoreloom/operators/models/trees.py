@@ -1,66 +1,39 @@
-"""Decision trees, random forests and boosted trees, grown by Spark ML.
+"""Random forests and boosted trees, grown by Spark ML.
 
 Spark ML's classifiers merge sibling leaves that vote for the same class, which flattens the ranking
 of borrowers when bad loans are rare. Its regressors do not, and on a 0/1 target their variance is
-half the Gini impurity and a leaf's mean is its bad share. So Gini trees are grown as regressions.
-Entropy has no such twin; those trees are grown deeper than asked and cut back.
+half the Gini impurity and a leaf's mean is its bad share. So forests are grown as regressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.ml import Estimator, PredictionModel
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    GBTClassificationModel,
-    GBTClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.operators.core.blocks import Shared, as_matrix
+from scoreloom.operators.core.blocks import Shared
 from scoreloom.operators.models.fold_scores import scores_by_fold
 from scoreloom.operators.models.formulas import PARAMETERS, Model
-from scoreloom.operators.models.nodes import Extent, Nodes, read_nodes
+from scoreloom.operators.models.nodes import Extent, Nodes, read_nodes, with_node_scores
 from scoreloom.operators.models.training_set import TrainingSet
 from scoreloom.sources.store import Store
 from scoreloom.sources.workspace import new_folder
 
 DEEPEST = 30
+MAX_SHARED_DEPTH = 10
 
-_SPARE_LEVELS = 10
-_SPARK_MODELS = {
-    kind.__name__: kind
-    for kind in (
-        DecisionTreeClassificationModel,
-        DecisionTreeRegressionModel,
-        GBTClassificationModel,
-        RandomForestRegressionModel,
-    )
-}
+_SPARK_MODELS = {kind.__name__: kind for kind in (GBTClassificationModel, RandomForestRegressionModel)}
 
 Grower = Callable[[Mapping], Estimator]
 
 
-def single_tree(params: Mapping) -> Estimator:
-    if params["criterion"] == "gini":
-        return DecisionTreeRegressor(maxDepth=params["max_depth"], minInstancesPerNode=params["min_leaf_rows"])
-    depth = min(params["max_depth"] + _SPARE_LEVELS, DEEPEST)
-    return DecisionTreeClassifier(impurity="entropy", maxDepth=depth, minInstancesPerNode=params["min_leaf_rows"])
-
-
 def forest(params: Mapping) -> Estimator:
     return RandomForestRegressor(
         numTrees=params["trees"],
@@ -81,7 +54,12 @@ def boosted_trees(params: Mapping) -> Estimator:
 
 
 def _extent(params: Mapping) -> Extent:
-    return Extent(params.get("trees", 1), params["max_depth"], params.get("min_split_rows", 2))
+    return Extent(params["trees"], params["max_depth"], params.get("min_split_rows", 2))
+
+
+def is_small(params: Mapping) -> bool:
+    """Whether the trees have few nodes however many rows there are. Others are fitted alone and scored in the JVM."""
+    return params["max_depth"] <= MAX_SHARED_DEPTH
 
 
 @dataclass
@@ -104,21 +82,11 @@ class TreeModel(Model):
 
     def score(self, points: DataFrame) -> DataFrame:
         if self.cut_to:
-            return self._score_cut_back(points)
+            return with_node_scores(points, self.nodes, self.cut_to)
         scored = self.grown.transform(points.withColumn("features", array_to_vector("features")))
         score = vector_to_array("probability")[1] if self._is_boosted else F.expr("least(greatest(prediction, 0D), 1D)")
         return scored.select(*points.columns, score.alias("score")).withColumn("features", vector_to_array("features"))
 
-    def _score_cut_back(self, points: DataFrame) -> DataFrame:
-        nodes, extents = Shared(self.spark, self.nodes), [self.cut_to]
-
-        def add_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                scores = nodes.value.scores(as_matrix(batch["features"]), extents)
-                yield batch.append_column("score", pa.array(scores[:, 0]))
-
-        return points.mapInArrow(add_score, f"{points.schema.toDDL()}, score double")
-
     def importances(self) -> list[float]:
         if self.cut_to:
             return self.nodes.importances(self.grown.numFeatures, self.cut_to)
@@ -139,7 +107,7 @@ def fit(grower: Grower, training: TrainingSet, params: Mapping) -> TreeModel:
     rows = training.labelled_vectors(params.get("class_weight", "none"))
     grown = grower(params).setSeed(training.seed).setWeightCol("weight").fit(rows)
     extent = _extent(params)
-    as_grown = params.get("criterion") != "entropy" and extent.min_split_rows <= 2 * params.get("min_leaf_rows", 1)
+    as_grown = extent.min_split_rows <= 2 * params.get("min_leaf_rows", 1)
     return TreeModel(rows.sparkSession, grown, None if as_grown else extent)
 
 

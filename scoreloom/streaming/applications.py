@@ -24,6 +24,7 @@ from scoreloom.sources.workspace import checkpoint
 from scoreloom.streaming.sinks import CATCH_UP, first_arrivals, once_per_batch, published, run_streams, upserting
 
 _BASELINE = "drift_baseline"
+_DEFAULT_MODEL = "application_model"
 _DRIFT_REPORT = "week_start date, n_rows bigint, avg_score double, psi double, verdict string"
 
 
@@ -49,20 +50,22 @@ def stream_model_predictions(
     data_dir: str,
     output_dir: str | None = None,
     trigger: Mapping = CATCH_UP,
-    model: str = "application_model",
+    model: str | None = None,
 ) -> DataFrame:
     """Append the saved ``model``'s prediction for each new revision to ``application_predictions``.
 
-    If no model of that name is saved in ``output_dir``, a plain logistic one is fitted on ``model_train``.
+    ``model`` is the name under which a training job saved it in ``output_dir``; it is an error if none did.
+    Without a name, a plain logistic model is fitted on ``model_train`` once and kept as ``application_model``.
     """
     store, name = Store.for_job(spark, output_dir, "stream-predictions"), "application_predictions"
-    if not store.has(model):
+    if model is None and not store.has(_DEFAULT_MODEL):
         preparation, training = prepare_training(read_table(spark, data_dir, "model_train"), MODEL_FEATURES)
-        Predictor(preparation, FAMILIES["logistic_regression"].fit(training, PLAIN_LOGISTIC)).save(store, model)
-    predicted = Predictor.load(store, model).predict(stream_table(spark, data_dir, "loan_applications"), REVISION_KEY)
-    fresh = first_arrivals(
-        predicted.selectExpr(*REVISION_KEY, "predicted_label", "score AS predicted_probability"), REVISION_KEY
-    )
+        fitted = FAMILIES["logistic_regression"].fit(training, PLAIN_LOGISTIC)
+        Predictor(preparation, fitted).save(store, _DEFAULT_MODEL)
+    model = model or _DEFAULT_MODEL
+    predictor = Predictor.load(store, f"models/{model}" if store.has(f"models/{model}") else model)
+    predicted = predictor.predict_probability(stream_table(spark, data_dir, "loan_applications"), REVISION_KEY)
+    fresh = first_arrivals(predicted, REVISION_KEY)
     writer = once_per_batch(fresh, store, name, lambda batch, notes: store.append(name, batch, notes))
     run_streams(store, {name: writer}, trigger)
     return published(store, name, fresh.schema.toDDL())

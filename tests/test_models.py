@@ -6,11 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from scoreloom.operators.core import blocks
+from scoreloom.operators.models import newton
 from scoreloom.operators.models.families import FAMILIES, expand
 from scoreloom.operators.models.nodes import Extent
 from scoreloom.operators.models.predictor import Predictor, prepare_training
 from scoreloom.operators.models.training_set import TrainingSet
 from scoreloom.operators.models.tuning import best_trial, cross_validate, draw_settings
+from scoreloom.operators.preparation.resampling import Resampler
 from scoreloom.plans import modelling
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import read_table
@@ -154,6 +157,7 @@ def test_a_forest_does_not_depend_on_how_its_rows_are_stored(spark, odd_dir):
     [
         ("logistic_regression", {"c": (0.001, 10), "penalty": ("l1", "l2")}),
         ("decision_tree", {"max_depth": (2, 5), "min_split_rows": (2, 60), "class_weight": ("none",)}),
+        ("decision_tree", {"max_depth": (30,), "criterion": ("gini", "entropy")}),
         ("gradient_boosting", {"trees": (2, 4), "max_depth": (2,)}),
         ("linear_svm", {"c": (0.001, 0.01)}),
         ("naive_bayes", {"var_smoothing": (1e-9, 1.0)}),
@@ -185,6 +189,75 @@ def test_the_nodes_of_a_forest_score_like_the_forest(folded):
     np.testing.assert_allclose(from_nodes[:, 0], scored.score, atol=1e-12)
 
 
+def leaf_shares(features, target, weights, thresholds, params: dict, depth: int = 0) -> np.ndarray:
+    """Each row's weighted bad share in a tree grown by trying every threshold at every node."""
+
+    def impurity(rows: np.ndarray) -> float:
+        shares = np.trim_zeros(np.bincount(target[rows], weights[rows]) / weights[rows].sum())
+        return weights[rows].sum() * shares @ (1 - shares if params["criterion"] == "gini" else -np.log2(shares))
+
+    best, least = None, impurity(np.ones(len(target), bool)) - 1e-9
+    if depth < params["max_depth"]:
+        for left in (features[:, :, None] <= thresholds).reshape(len(target), -1).T:
+            is_allowed = min(left.sum(), (~left).sum()) >= params["min_leaf_rows"]
+            if is_allowed and (after := impurity(left) + impurity(~left)) < least:
+                best, least = left, after - 1e-9
+    shares = np.full(len(target), np.average(target, weights=weights))
+    for side in () if best is None else (best, ~best):
+        shares[side] = leaf_shares(features[side], target[side], weights[side], thresholds, params, depth + 1)
+    return shares
+
+
+@pytest.mark.parametrize(("criterion", "class_weight"), [("entropy", "none"), ("gini", "balanced")])
+def test_a_tree_keeps_every_split_that_exhaustive_search_makes(spark, as_on_a_cluster, criterion, class_weight):
+    rng = np.random.default_rng(0)
+    features = np.column_stack([rng.normal(size=(3000, 2)), rng.integers(0, 3, 3000)])
+    rows = pd.DataFrame({"row_id": range(3000), "target": np.int32(rng.random(3000) < logistic(features.sum(1) - 3))})
+    training = TrainingSet.of(spark.createDataFrame(rows.assign(features=features.tolist())), width=3)
+    params = {"criterion": criterion, "class_weight": class_weight, "max_depth": 6, "min_leaf_rows": 10}
+    tree = FAMILIES["decision_tree"].fit(training, params)
+    weights = balanced(rows.target) if class_weight == "balanced" else np.ones(3000)
+    expected = leaf_shares(features, rows.target.to_numpy(), weights, tree.thresholds, params)
+    np.testing.assert_allclose(fetch(tree.score(training.rows), "row_id").score, expected)
+    assert tree.depth == 6 and len(set(expected)) > 25
+
+
+@pytest.mark.parametrize(("name", "fixed"), [("decision_tree", {}), ("random_forest", {"trees": 2})])
+def test_no_trial_depends_on_a_deep_model_being_small_enough_to_share(folded, monkeypatch, name, fixed):
+    shallow, deep = ({**fixed, "max_depth": depth} for depth in (2, 30))
+    monkeypatch.setattr(blocks, "MAX_SHARED_BYTES", 1000)
+    both = cross_validate(folded[1], FAMILIES[name], [shallow, deep])
+    (alone,) = cross_validate(folded[1], FAMILIES[name], [shallow])
+    assert both[1].scores and alone.scores and both[0].scores == pytest.approx(alone.scores)
+
+
+def test_a_linear_fit_that_does_not_converge_is_reported(folded, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_SCANS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        FAMILIES["logistic_regression"].fit(folded[1])
+    all_zero, stuck = cross_validate(folded[1], FAMILIES["logistic_regression"], [{"c": 1e-6}, {"c": 1.0}])
+    assert (all_zero.mean_score, stuck.mean_score) == (0.5, None) and "converge" in stuck.error
+
+
+def test_the_kernel_search_scores_its_whole_grid_and_saves_the_best(spark, odd_dir, tmp_path):
+    trials = fetch(modelling.svm_kernel_search(spark, odd_dir, str(tmp_path)))
+    assert len(trials.groupby(["kernel", "gamma", "c", "class_weight"])) == trials.mean_auc.count() == 40
+    variance = prepared(odd_dir, scaled=True)[FEATURES].to_numpy().var()
+    widths = {"scale": 1 / (31 * variance), "auto": 1 / 31, "0.001": 0.001, "0.01": 0.01}
+    assert trials.groupby("gamma").gamma_value.max().dropna().to_dict() == pytest.approx(widths)
+    assert list(trials.mean_auc[trials.is_best]) == [trials.mean_auc.max()] and trials.mean_auc.max() > 0.7
+    test = read_table(spark, odd_dir, "model_test")
+    predicted = fetch(Predictor.load(Store(spark, str(tmp_path)), "svm").predict(test, ["target"]))
+    assert auc(predicted.target, predicted.score) > 0.6
+
+
+def test_only_the_comparison_goes_on_without_a_strategy_that_fails(spark, odd_dir, monkeypatch, caplog):
+    monkeypatch.setattr(modelling, "STRATEGIES", ("none", "smote"))
+    monkeypatch.setattr(Resampler, "smote", lambda _: 1 / 0)
+    found = fetch(modelling.sampling_strategy_comparison(spark, odd_dir), "strategy")
+    assert found.bad_rows["smote"] == found.bad_rows["none"] and "'smote' failed" in caplog.text
+
+
 def test_a_failing_setting_is_recorded_and_the_search_goes_on(folded):
     def fragile(training, params):
         if params["var_smoothing"] == 2:

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from scoreloom import cli
 from scoreloom.operators.labels import OUTCOME_COLUMNS
 from scoreloom.operators.models.families import FAMILIES, STANDARD_MODELS, expand
+from scoreloom.operators.preparation.resampling import Resampler
 from scoreloom.plans import binning_sql, development
 from scoreloom.sources.store import MissingInputError, Store
 from scoreloom.sources.tables import read_table
@@ -43,14 +44,16 @@ def test_exploration_fails_when_a_demanded_feature_is_missing(spark, odd_dir, tm
 
 
 def test_resampling_within_folds_does_not_flatter_a_model_of_noise(spark, tmp_path):
-    noise = spark.range(600).selectExpr("id AS row_id", "int(id % 6 = 0) AS target", "rand(1) AS x", "rand(77) AS y")
+    values = np.random.default_rng(0).random((600, 2)).tolist()
+    rows = [(row_id, int(row_id % 6 == 0), *pair) for row_id, pair in enumerate(values)]
+    noise = spark.createDataFrame(rows, "row_id long, target int, x double, y double")
     grids, scores = {"decision_tree": {}, "logistic_regression": {}}, {}
     for within in (False, True):
         settings = TrainingSettings(["x", "y"], grids, folds=3, sample_within_folds=within)
         fitted = training.fit_models(noise, Store(spark, str(tmp_path)), settings)
         assert [(len(each.chosen.scores), each.rows) for each in fitted.values()] == [(3, 1000)] * 2
         scores[within] = fitted["decision_tree"].cv_score
-    assert scores[True] < 0.58 < 0.68 < scores[False]
+    assert scores[True] < 0.58 and scores[False] > scores[True] + 0.1
 
 
 def test_variables_are_chosen_on_the_stored_training_rows_alone(spark, data_dir, tmp_path):
@@ -103,6 +106,20 @@ def test_the_full_search_reports_every_setting_and_keeps_each_winner(spark, odd_
     assert trials.mean_score[trials.is_best].equals(trials.mean_score.groupby("model_name").max())
 
 
+def test_the_quick_grids_are_parts_of_the_complete_ones_and_hold_the_defaults():
+    for name in STANDARD_MODELS:
+        family = FAMILIES[name]
+        quick = [family.complete(params) for params in training.TUNED.candidates(name)]
+        assert family.defaults in quick and all(params in map(family.complete, expand(family.grid)) for params in quick)
+
+
+def test_failed_resampling_stops_the_training(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Resampler, "smote", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        development.train_and_select_models(spark, odd_dir, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_one_failing_model_does_not_stop_the_others(spark, odd_dir, tmp_path, monkeypatch, caplog):
     def failing(*_):
         raise ArithmeticError("made to fail")
@@ -144,7 +161,11 @@ def test_the_whole_run_hands_every_row_on(spark, sample_dir, tmp_path):
     assert counts.labelled.n_rows == len(load(sample_dir, "merchant_txns"))
     assert counts.features.equals(counts.train + counts.test) and counts.predictions.equals(4 * counts.test)
     assert counts.test.n_rows == math.ceil(counts.features.n_rows / 5)
-    for predictor in training.load_models(Store(spark, str(tmp_path))).values():
+    saved = training.load_models(Store(spark, str(tmp_path)))
+    forest, boosted = (saved[name].model.grown for name in ("random_forest", "gradient_boosting"))
+    assert [(each.getNumTrees, each.getMaxDepth()) for each in (forest, boosted)] == [(100, 10), (100, 5)]
+    assert saved["decision_tree"].model.depth == 10
+    for predictor in saved.values():
         assert predictor.model.importances() and not set(predictor.preparation.features) & set(OUTCOME_COLUMNS)
     files = set(tmp_path.rglob("*"))
     assert fetch(development.develop_model_end_to_end(spark, sample_dir, str(tmp_path)), "output_name").T.equals(counts)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from scoreloom.operators.models.families import FAMILIES
 from scoreloom.operators.models.predictor import Predictor, prepare_training
-from scoreloom.sources.store import Store
+from scoreloom.sources.store import MissingInputError, Store
 from scoreloom.sources.tables import read_table
 from scoreloom.streaming import applications, transactions
 from tests.support import FEATURES, assert_same_rows, fetch, logistic, logistic_optimum, prepared
@@ -75,3 +75,15 @@ def test_any_saved_model_can_score_the_stream(spark, odd_dir, tmp_path):
     expected = predictor.predict(read_table(spark, odd_dir, "loan_applications"), keys).distinct()
     found = applications.stream_model_predictions(spark, odd_dir, str(tmp_path), model="boosted")
     assert_same_rows(found, expected.selectExpr(*keys, "predicted_label", "score AS predicted_probability"))
+
+
+def test_a_named_model_must_exist_and_its_margins_become_probabilities(spark, odd_dir, tmp_path):
+    with pytest.raises(MissingInputError):
+        applications.stream_model_predictions(spark, odd_dir, str(tmp_path), model="linear_svm")
+    preparation, training = prepare_training(read_table(spark, odd_dir, "model_train"), FEATURES)
+    machine = Predictor(preparation, FAMILIES["linear_svm"].fit(training, {"c": 0.01}))
+    machine.save(Store(spark, str(tmp_path)), "models/linear_svm")
+    key = ["application_id", "revision"]
+    found = fetch(applications.stream_model_predictions(spark, odd_dir, str(tmp_path), model="linear_svm"), *key)
+    margins = fetch(machine.predict(read_table(spark, odd_dir, "loan_applications"), key).distinct(), *key).score
+    np.testing.assert_allclose(found.predicted_probability, logistic(margins), atol=1e-12)
