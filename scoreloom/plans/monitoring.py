@@ -6,6 +6,8 @@ from scoreloom.functions.dates import month_start
 from scoreloom.operators.applications import current_revisions
 from scoreloom.operators.core.long_form import double_columns
 from scoreloom.operators.evaluation import bands, decisions, discrimination, governance, stability
+from scoreloom.operators.evaluation.calibration import isotonic_steps, with_calibrated
+from scoreloom.operators.evaluation.comparison import paired_auc_tests
 from scoreloom.operators.evaluation.governance import MODEL_AND_SPLIT
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import read_table
@@ -109,3 +111,22 @@ def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", f"{month_start('submitted_at')} AS month_start")
     )
     return stability.feature_stability(train, submitted, double_columns(train), periods=["month_start"])
+
+
+def calibrate_default_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each test prediction with the default rate that its model's out-of-fold predictions showed at that score.
+
+    Rebalancing and class weights distort a model's probabilities; an isotonic fit, stored as ``calibration``,
+    undoes that and keeps their order. Rows that were logged twice count once.
+    """
+    predictions = _predictions(spark, data_dir).where("predicted_probability BETWEEN 0 AND 1")
+    columns = ["model_name", "row_index", "true_label", "predicted_probability"]
+    known, new = (predictions.where(f"data_split = '{split}'").select(columns).distinct() for split in ("cv", "test"))
+    store = Store.for_job(spark, output_dir, "monitoring")
+    steps = store.write("calibration", isotonic_steps(discrimination.logged_outcomes(known)))
+    return with_calibrated(new.selectExpr("*", "predicted_probability AS score"), steps).drop("score")
+
+
+def compare_models_paired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two models, whether their AUCs on the borrowers that both scored differ by more than chance."""
+    return paired_auc_tests(_outcomes(spark, data_dir))

@@ -131,21 +131,23 @@ FROM curve
 DECISION_THRESHOLDS = f"""
 WITH {_OUTCOMES},
 judged AS (
-    SELECT *, CASE goal WHEN 'best_f1' THEN 2 * tp / (tp + fp + bads) WHEN 'fewest_errors' THEN -(fp + bads - tp)
+    SELECT *, CASE goal WHEN 'best_f1' THEN 2 * tp / greatest(tp + fp + bads, 1)
+                   WHEN 'fewest_errors' THEN -(fp + bads - tp)
                    WHEN 'limit_false_positives' THEN CASE WHEN fp <= 0.2::DOUBLE * goods THEN tp END
                    ELSE CASE WHEN bads - tp <= 0.3::DOUBLE * bads THEN -fp END END AS merit
     FROM (
         SELECT *, unnest(['best_f1', 'fewest_errors', 'limit_false_positives', 'limit_false_negatives']) AS goal
-        FROM curve
+        FROM (
+            SELECT model_name, data_split, goods, bads, p, tp, fp FROM curve
+            UNION SELECT model_name, data_split, goods, bads, 'inf'::DOUBLE, 0, 0 FROM curve
+        )
     )
 )
-FROM (SELECT DISTINCT model_name, data_split, goal FROM judged) LEFT JOIN (
-    SELECT model_name, data_split, goal, p AS threshold, tp AS true_positives, fp AS false_positives,
-           tp / (tp + fp) AS precision_score, coalesce(tp / nullif(bads, 0), 0) AS recall_score,
-           2 * tp / (tp + fp + bads) AS f1_score, fp / nullif(goods, 0) AS fpr
-    FROM judged WHERE merit IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY model_name, data_split, goal ORDER BY merit DESC, p DESC) = 1
-) USING (model_name, data_split, goal)
+SELECT model_name, data_split, goal, p AS threshold, tp AS true_positives, fp AS false_positives,
+       coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score, coalesce(tp / nullif(bads, 0), 0) AS recall_score,
+       coalesce(2 * tp / nullif(tp + fp + bads, 0), 0) AS f1_score, fp / nullif(goods, 0) AS fpr
+FROM judged WHERE merit IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY model_name, data_split, goal ORDER BY merit DESC, p DESC) = 1
 """
 
 CUMULATIVE_BAD_RATE = f"""

@@ -1,14 +1,20 @@
 """Metrics on rows small enough to work out by hand, and the bounds of their estimates."""
 
+import math
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from scoreloom.operators.evaluation.bands import credit_score_bands, probability_bands
-from scoreloom.operators.evaluation.discrimination import ranking_metrics, sketched_ranking_metrics
+from scoreloom.operators.evaluation.decisions import best_thresholds, class_report
+from scoreloom.operators.evaluation.discrimination import best_separation, ranking_metrics, sketched_ranking_metrics
+from scoreloom.operators.evaluation.governance import deployment_checklist, grades
 from scoreloom.operators.evaluation.stability import feature_stability
 from scoreloom.plans import monitoring, monitoring_sql
 from scoreloom.sources.store import Store
-from tests.support import fetch, run_sql
+from scoreloom.sources.tables import declared_schema
+from tests.support import fetch, load, run_sql
 
 
 def outcomes(spark, scores, targets):
@@ -20,6 +26,90 @@ def test_tied_scores_count_half(spark):
     assert (row.roc_auc, row.gini, row.ks_statistic, row.pr_auc) == (0.75, 0.5, 0.5, 0.75)
 
 
+def test_refusing_nobody_is_a_threshold_too(spark):
+    found = best_thresholds(outcomes(spark, [0.9, 0.8, 0.5, 0.1], [0, 0, 1, 0]), ["key"])
+    assert {row.goal: (row.threshold, row.true_positives, row.false_positives) for row in found.collect()} == {
+        "best_f1": (0.5, 1, 2),
+        "fewest_errors": (math.inf, 0, 0),
+        "limit_false_positives": (math.inf, 0, 0),
+        "limit_false_negatives": (0.5, 1, 2),
+    }
+
+
+def test_the_grid_misses_a_gap_that_lies_between_two_of_its_points(spark):
+    row = best_separation(outcomes(spark, [0.1, 0.496, 0.504, 0.9], [0, 0, 1, 1]), ["key"]).first()
+    assert (row.ks_exact, row.ks_threshold, row.ks_grid) == (1, 0.496, 0.5)
+
+
+def test_the_class_report_of_five_decisions(spark):
+    rows = [(1, 0, 0), (1, 0, 0), (1, 0, 0), (1, 0, 1), (1, 1, 1)]
+    report = class_report(spark.createDataFrame(rows, "key int, true_label int, predicted_label int"), ["key"])
+    expected = [[1, 3 / 4, 6 / 7, 4], [1 / 2, 1, 2 / 3, 1], [3 / 4, 7 / 8, 16 / 21, 5], [9 / 10, 4 / 5, 86 / 105, 5]]
+    np.testing.assert_allclose(fetch(report, "report_line").drop(columns="key"), expected)
+
+
+def test_a_grade_needs_all_three_metrics(spark):
+    rows = [("a", 0.9, 0.8, 0.6, 1), ("b", 0.9, 0.8, 0.1, 2), ("c", None, None, None, 3)]
+    board = spark.createDataFrame(rows, ["model_name", "roc_auc", "gini", "ks_statistic", "auc_rank"])
+    assert grades(board).select("grade", "auc_grade", "low_risk").collect() == [
+        ("EXCELLENT", "EXCELLENT", True),
+        ("NEEDS IMPROVEMENT", "EXCELLENT", False),
+        ("NEEDS IMPROVEMENT", "NEEDS IMPROVEMENT", False),
+    ]
+
+
+def test_one_bad_fold_closes_the_deployment_gate(spark):
+    rows = [
+        (model, split, target, fold, target, target, abs(target - 0.2 - 0.6 * (model == "erratic" and fold == 2)))
+        for model in ("steady", "erratic")
+        for split, fold in (("train", None), ("test", None), ("cv", 1), ("cv", 2))
+        for target in (0, 1)
+    ]
+    found = deployment_checklist(spark.createDataFrame(rows, declared_schema("model_scores")))
+    assert sorted(found.collect()) == [("erratic", 1, 1, 1, 0, 0, 0.5, 1, False), ("steady", 1, 1, 1, 0, 0, 0, 0, True)]
+
+
+def valid_predictions(data_dir: str):
+    return load(data_dir, "model_scores").drop_duplicates().query("0 <= predicted_probability <= 1")
+
+
+def test_calibration_equals_pooling_one_violator_at_a_time(spark, data_dir, as_on_a_cluster):
+    logged, found = valid_predictions(data_dir), fetch(monitoring.calibrate_default_probabilities(spark, data_dir))
+    assert len(found) == (logged.data_split == "test").sum() and found.calibrated_probability.notna().any()
+    for name, rows in found.groupby("model_name"):
+        known = logged[logged.model_name == name].query("data_split == 'cv' and true_label in (0, 1)")
+        counts, pools = known.groupby("predicted_probability").true_label.agg(["sum", "count"]), []
+        for bad, size in counts.to_numpy():
+            pools.append(np.array([bad, size, 1]))
+            while len(pools) > 1 and pools[-2][0] * pools[-1][1] > pools[-1][0] * pools[-2][1]:
+                pools.append(pools.pop() + pools.pop())
+        fitted = [bad / size for bad, size, scores in pools for _ in range(int(scores))]
+        expected = np.interp(rows.predicted_probability, counts.index, fitted) if fitted else np.nan
+        np.testing.assert_allclose(rows.calibrated_probability, expected, atol=1e-12)
+
+
+def test_paired_tests_equal_comparing_every_good_with_every_bad_row(spark, data_dir, as_on_a_cluster):
+    expected = {}
+    for split, rows in valid_predictions(data_dir).query("true_label in (0, 1)").groupby("data_split"):
+        for (a, first), (b, second) in combinations(rows.groupby("model_name"), 2):
+            shared = first.merge(second, on=["row_index", "true_label"])
+            good, bad = (shared[shared.true_label == label].filter(like="probability").to_numpy() for label in (0, 1))
+            wins, result = np.sign(bad[:, None] - good) / 2 + 0.5, np.full(5, np.nan)
+            if wins.size:
+                result[:2] = wins.mean(axis=(0, 1))
+            if min(wins.shape) > 1:
+                gaps = wins[..., 0] - wins[..., 1]
+                result[2] = math.sqrt(gaps.mean(1).var(ddof=1) / len(bad) + gaps.mean(0).var(ddof=1) / len(good))
+            if result[2] > 1e-12:
+                result[3] = (result[0] - result[1]) / result[2]
+                result[4] = math.erfc(abs(result[3]) / math.sqrt(2))
+            if len(shared):
+                expected[split, a, b] = [len(good), len(bad), *result]
+    found = fetch(monitoring.compare_models_paired(spark, data_dir), "data_split", "model_a", "model_b")
+    assert list(found.index) == list(expected)
+    np.testing.assert_allclose(found, list(expected.values()), atol=1e-9)
+
+
 def test_a_band_includes_its_upper_edge_and_empty_bands_stay(spark):
     bands = fetch(probability_bands(outcomes(spark, [0.0, 0.1, 0.2, 1.0], [0, 0, 0, 1]), ["key"]), "band")
     assert list(bands.n_rows) == [2, 1, 0, 0, 0, 0, 0, 0, 0, 1] and bands.lift[10] == 4
