@@ -14,7 +14,7 @@ from scoreloom.functions.numeric import is_finite
 from scoreloom.functions.sql import named, number, quoted
 from scoreloom.operators.core.frames import localised, small_frame
 from scoreloom.operators.core.histograms import equal_width_histogram, value_range
-from scoreloom.operators.core.long_form import TARGET, double_columns, finite_values, var_name
+from scoreloom.operators.core.long_form import TARGET, double_columns, finite_values, numeric_columns, var_name
 from scoreloom.operators.core.quantiles import QUARTILES, class_quantiles, column_quantiles
 from scoreloom.operators.profiling.cleaning import Cleaned
 
@@ -39,7 +39,7 @@ def _with_fences(values: DataFrame, quartiles: Mapping[int, Sequence[float]], di
 
 def outliers(frame: DataFrame, distance: float = FENCE_DISTANCE) -> DataFrame:
     """Every value that lies more than ``distance`` interquartile ranges outside its column's quartiles."""
-    columns = double_columns(frame)
+    columns = numeric_columns(frame)
     quartiles = {columns.index(name): found for name, found in column_quantiles(frame, columns, QUARTILES).items()}
     return (
         _with_fences(finite_values(frame, columns, ["row_id"]), quartiles, distance)
@@ -92,7 +92,7 @@ def winsorize(frame: DataFrame, lowest: float = 0.01, highest: float = 0.01) ->
 
 def boxplots(frame: DataFrame, distance: float = FENCE_DISTANCE) -> DataFrame:
     """Quartiles, whiskers and outlier counts per feature and class."""
-    columns = double_columns(frame)
+    columns = numeric_columns(frame)
     per_class = finite_values(frame, columns, [TARGET]).selectExpr("2 * var_no + target AS var_no", "value")
     found = class_quantiles(frame, columns, QUARTILES)
     quartiles = {2 * columns.index(name) + target: each for (name, target), each in found.items()}
@@ -120,7 +120,7 @@ def boxplots(frame: DataFrame, distance: float = FENCE_DISTANCE) -> DataFrame:
 
 def histograms(frame: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """A histogram per feature and class, over bins that both classes share."""
-    columns = double_columns(frame)
+    columns = numeric_columns(frame)
     values = finite_values(frame, columns, [TARGET])
     ranged = values.join(F.broadcast(value_range(values, ["var_no"])), "var_no")
     return equal_width_histogram(ranged, ["var_no", TARGET], bins).select(
@@ -135,7 +135,7 @@ def density_curves(frame: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
     under half a percent. Each cell then adds to the few grid points that its kernel reaches, so the
     work after the scan does not grow with the rows.
     """
-    columns, keys = double_columns(frame), ["var_no", TARGET]
+    columns, keys = numeric_columns(frame), ["var_no", TARGET]
     values = finite_values(frame, columns, [TARGET])
     grids = localised(
         values.groupBy(*keys)

@@ -12,7 +12,7 @@ from scoreloom.functions.numeric import spread_or_zero
 from scoreloom.functions.probability import normal_p_value, student_p_value
 from scoreloom.functions.sql import named
 from scoreloom.operators.core.frames import small_frame
-from scoreloom.operators.core.long_form import TARGET, double_columns, every_variable, finite_values
+from scoreloom.operators.core.long_form import TARGET, every_variable, finite_values, numeric_columns
 from scoreloom.operators.core.tallies import Finding, Tally, examine_columns
 
 ALPHA = 0.05
@@ -26,7 +26,7 @@ def _verdict(p_value: float | None, alpha: float) -> str:
 
 def t_tests(frame: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Student's two-sample test, with pooled variance, of each feature's mean among good and bad rows."""
-    columns = double_columns(frame)
+    columns = numeric_columns(frame)
     moments = {}
     for name, target in (("good", 0), ("bad", 1)):
         value = f"if(target = {target}, value, NULL)"
@@ -163,13 +163,15 @@ def logit_screen(frame: DataFrame, alpha: float = ALPHA) -> DataFrame:
 
     Each feature is fitted to its tally. Where that pooled values, a few Newton steps over the rows
     finish the fit, each of them one aggregation for all features. A feature whose classes do not
-    overlap has no finite fit and is reported as not ``fitted``.
+    overlap has no finite fit and is reported as not ``fitted``. A fit that does not converge is an error.
     """
-    columns = double_columns(frame)
+    columns = numeric_columns(frame)
     tallied = examine_columns(frame, columns, _fit_tally, TARGET)
     fits = {name: (_Line(*line), error) for name, (_, line, error) in tallied.items() if error}
     unfinished = {name: _Line(*line) for name, (_, line, error) in tallied.items() if line and not error}
     fits |= _newton(unfinished, lambda lines: _likelihood_of_rows(frame, lines))
+    if stuck := unfinished.keys() - fits.keys():
+        raise ArithmeticError(f"The fit of {', '.join(sorted(stuck))} had not converged after {_MAX_STEPS} steps")
     results = []
     for name in columns:
         fit = None, None, None, None

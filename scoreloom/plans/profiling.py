@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.operators.core.long_form import double_columns
+from scoreloom.operators.core.long_form import numeric_columns
 from scoreloom.operators.profiling import cleaning, distributions, significance, summary
 from scoreloom.operators.profiling.correlation import pairwise_correlations
 from scoreloom.sources.store import Store
@@ -66,7 +66,7 @@ def winsorize_features(spark: SparkSession, data_dir: str, output_dir: str | Non
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of all feature pairs, flagged from 0.7 as high and from 0.95 as redundant."""
     borrowers = _borrowers(spark, data_dir)
-    return pairwise_correlations(borrowers, double_columns(borrowers))
+    return pairwise_correlations(borrowers, numeric_columns(borrowers))
 
 
 def class_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ import pytest
 
 from scoreloom.functions.probability import student_p_value
 from scoreloom.operators.core import tallies
+from scoreloom.operators.profiling import significance
 from scoreloom.operators.profiling.cleaning import fill_missing, prune_columns
 from scoreloom.plans import profiling
 from scoreloom.sources.store import Store
-from tests.support import fetch, load, logistic
+from tests.support import assert_same_rows, fetch, load, logistic, save
 
 
 def variables(data_dir: str):
@@ -35,9 +36,9 @@ def test_t_tests(spark, data_dir):
         assert (row.significance == "Significant") == (row.p_value < 0.05)
 
 
-@pytest.mark.parametrize("unpooled_rows", [0, tallies.MAX_UNPOOLED_ROWS])
-def test_each_logit_is_at_its_maximum_likelihood(spark, data_dir, monkeypatch, unpooled_rows):
-    monkeypatch.setattr(tallies, "MAX_UNPOOLED_ROWS", unpooled_rows)
+@pytest.mark.parametrize("new_cells", [1, tallies.NEW_CELLS_PER_SCAN])
+def test_each_logit_is_at_its_maximum_likelihood(spark, data_dir, monkeypatch, new_cells):
+    monkeypatch.setattr(tallies, "NEW_CELLS_PER_SCAN", new_cells)
     found = fetch(profiling.univariate_logit_screen(spark, data_dir), "var_name")
     for name, values, target in variables(data_dir):
         good, bad, row = values[target == 0], values[target == 1], found.loc[name]
@@ -131,3 +132,17 @@ def test_the_stored_tables_follow_the_reports(spark, odd_dir, tmp_path):
     raw = source[caps.index.tolist()]
     expected = raw.clip(caps.lower_cap, caps.upper_cap, axis=1).where(np.isfinite(raw), raw)
     np.testing.assert_array_equal(fetch(store.read("winsorized_features"), "row_id")[raw.columns], expected)
+
+
+def test_a_logit_that_does_not_converge_is_an_error(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(significance, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        profiling.univariate_logit_screen(spark, odd_dir)
+
+
+@pytest.mark.parametrize("job", [profiling.feature_t_tests, profiling.class_boxplot_stats, profiling.iqr_outliers])
+def test_integer_features_are_profiled_like_their_double_twins(spark, tmp_path, job):
+    rows = pd.DataFrame({"row_id": range(40), "sales": [*range(39), 500], "target": np.int32([0, 0, 0, 1] * 10)})
+    whole, real = (save(tmp_path / kind, borrower_features=rows.astype({"sales": kind})) for kind in ("int64", "float"))
+    assert not job(spark, whole).isEmpty()
+    assert_same_rows(job(spark, whole), job(spark, real))
