@@ -4,7 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from scoreloom.streaming import applications, transactions
 log = logging.getLogger(__name__)
 
 _BATCH_MODULES = (development, features, profiling, preparation, binning, scorecards, modelling, monitoring)
+JOB_MODULES = (*_BATCH_MODULES, transactions, applications)
 
 
 def _training_settings(text: str) -> TrainingSettings:
@@ -29,32 +31,35 @@ def _training_settings(text: str) -> TrainingSettings:
 
 # The option for each parameter that a job may have.
 _OPTIONS = {
+    "categorical": {"nargs": "*", "help": "bin these columns by category, even if they hold numbers"},
     "columns": {"nargs": "+", "help": "keep exactly these features, and fail if one is missing or was pruned"},
     "csv_dir": {"help": "take the transactions from this folder of CSV exports"},
+    "cut_off": {"help": "develop on the quarters that start before this date"},
     "deliveries": {"type": int, "help": "the number of parts in which the backlog is applied"},
     "method": {"choices": ("drop", "median"), "help": "what to do with mostly empty columns"},
     "model": {"help": "the name under which the model is saved in the output folder"},
     "month": {"help": "replace only this month, given by its first day"},
+    "refit": {"action": argparse.BooleanOptionalAction, "help": "develop the card anew, or use the stored one"},
     "settings": {"type": _training_settings, "help": 'training settings as JSON, such as {"sampling": "adasyn"}'},
     "stage": {"choices": STAGES, "help": "run only this stage"},
     "trigger": {"type": lambda every: {"processingTime": every}, "help": "keep running, such as every '1 minute'"},
 }
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """All jobs by name: the public functions of the job modules."""
     return {
         name: job
-        for module in (*_BATCH_MODULES, transactions, applications)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="scoreloom", description="Credit scoring jobs on Spark.")
+def _parser(offered: Mapping[str, Callable], options: Mapping[str, dict]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="scoreloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -62,8 +67,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output-dir", help="store the result, under the job's name, and other outputs here")
         command.add_argument("--export-csv", nargs="*", metavar="OUTPUT", help="copy the result and these to CSV")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
-        for parameter in sorted(inspect.signature(job).parameters.keys() & _OPTIONS.keys()):
-            command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+        for parameter in sorted(inspect.signature(job).parameters.keys() & options.keys()):
+            command.add_argument(f"--{parameter.replace('_', '-')}", **options[parameter])
     return parser
 
 
@@ -75,15 +80,17 @@ def _publish(result: DataFrame, store: Store, job: str, exported: Sequence[str]
     return stored
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES, options: Mapping = _OPTIONS
+) -> int:
     """Run a job and show the first rows of its result. Returns 1 if an input is missing or empty."""
-    parser = _parser()
+    parser = _parser(jobs(modules), options)
     arguments = parser.parse_args(argv)
     if arguments.export_csv is not None and not arguments.output_dir:
         parser.error("--export-csv needs --output-dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scoreloom").setLevel(logging.INFO)
-    spark, job = build_session(arguments.master), jobs()[arguments.job]
+    spark, job = build_session(arguments.master), jobs(modules)[arguments.job]
     accepted = inspect.signature(job).parameters
     given = {name: value for name, value in vars(arguments).items() if name in accepted and value is not None}
     try:

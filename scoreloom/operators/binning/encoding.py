@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from scoreloom.functions.numeric import is_finite
 from scoreloom.functions.sql import case, named, number, quoted, text, unfused
-from scoreloom.operators.binning.woe import weigh
+from scoreloom.operators.binning.woe import as_category, weigh
 from scoreloom.operators.core.frames import settings_rows
 from scoreloom.operators.core.long_form import unpivot, var_name
 
@@ -20,25 +20,24 @@ class BinLookup:
     """Bins with ``var_name, bin_id, lower_edge, upper_edge, category, woe``.
 
     A value belongs to its variable's lowest ``bin_id`` that encloses it, both edges included, or
-    that has exactly its category.
+    that has exactly its category. A number within ``tolerance`` of an edge counts as on it.
     """
 
-    def __init__(self, bins: DataFrame):
+    def __init__(self, bins: DataFrame, tolerance: float = 0.0):
+        self._tolerance = tolerance
         self.bins: dict[str, list[Row]] = defaultdict(list)
         for row in sorted(settings_rows(bins), key=lambda row: (row.bin_id, row.var_name)):
             self.bins[row.var_name].append(row)
 
     def choose(self, frame: DataFrame, variable: str, result: Callable[[Row], str], otherwise: str) -> str:
         """The expression ``result`` of the bin to which a row's value belongs."""
-        value, bins = quoted(variable), self.bins[variable]
-        if _is_text(frame, variable):
-            categories = [each for each in bins if each.category is not None]
+        bins = self.bins[variable]
+        if self._is_categorical(frame, variable):
+            value, categories = as_category(frame, variable), [each for each in bins if each.category is not None]
             branches = [(f"{value} = {text(each.category)}", result(each)) for each in categories]
         else:
-            branches = [
-                (f"{value} <= {number(each.upper_edge)} AND {value} >= {number(each.lower_edge)}", result(each))
-                for each in bins
-            ]
+            ranges = [each for each in bins if None not in (each.lower_edge, each.upper_edge)]
+            branches = [(self._encloses(each), result(each)) for each in ranges]
         return case(branches, otherwise)
 
     def bin_id(self, frame: DataFrame, variable: str) -> str:
@@ -48,7 +47,8 @@ class BinLookup:
     def woe(self, frame: DataFrame, variable: str) -> str:
         """The matching bin's weight. A number outside all bins takes the first bin's, anything else 0."""
         first_woe = number(self.bins[variable][0].woe)
-        otherwise = "0D" if _is_text(frame, variable) else f"if({is_finite(quoted(variable))}, {first_woe}, 0D)"
+        outside = f"if({is_finite(quoted(variable))}, {first_woe}, 0D)"
+        otherwise = "0D" if self._is_categorical(frame, variable) else outside
         return self.choose(frame, variable, lambda each: number(each.woe), otherwise)
 
     def with_woe_columns(self, frame: DataFrame) -> DataFrame:
@@ -62,9 +62,13 @@ class BinLookup:
         rows = unpivot(frame, matches, "struct<bin_id: bigint, woe: double>", keep)
         return rows.select(*keep, var_name(list(self.bins)), "value.*")
 
+    def _is_categorical(self, frame: DataFrame, variable: str) -> bool:
+        is_code = all(each.category is not None and each.lower_edge is None for each in self.bins[variable])
+        return is_code or frame.schema[variable].dataType.typeName() == "string"
 
-def _is_text(frame: DataFrame, variable: str) -> bool:
-    return frame.schema[variable].dataType.typeName() == "string"
+    def _encloses(self, each: Row) -> str:
+        lowest, highest = number(each.lower_edge - self._tolerance), number(each.upper_edge + self._tolerance)
+        return f"{quoted(each.var_name)} <= {highest} AND {quoted(each.var_name)} >= {lowest}"
 
 
 def backtest(labelled: DataFrame, bins: DataFrame) -> DataFrame:

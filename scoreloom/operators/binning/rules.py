@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -15,14 +15,19 @@ from scoreloom.operators.core.frames import settings_rows
 log = logging.getLogger(__name__)
 
 TRENDS = ("ascending", "descending")
+NUMERICAL, CATEGORICAL = "numerical", "categorical"
 
 
 class Rule(NamedTuple):
-    """How to bin one variable. ``user_splits`` are hand-set edges, the outer ones included."""
+    """How to bin one variable. ``user_splits`` are hand-set edges, the outer ones included.
+
+    Without a ``dtype``, numbers are numerical and text is categorical.
+    """
 
     max_bins: int = 8
     monotonic_trend: str | None = None
     user_splits: tuple[float, ...] = ()
+    dtype: str | None = None
 
 
 @dataclass(frozen=True)
@@ -41,6 +46,8 @@ class BinningSettings:
     def __post_init__(self) -> None:
         object.__setattr__(self, "min_bin_share", Fraction(str(self.min_bin_share)))
         problems = [f"{name} needs at least 2 bins" for name, rule in self.rules.items() if rule.max_bins < 2]
+        if not {rule.dtype for rule in self.rules.values()} <= {None, NUMERICAL, CATEGORICAL}:
+            problems.append(f"dtype must be {NUMERICAL} or {CATEGORICAL}")
         if not 0 < self.min_bin_share < 1:
             problems.append("min_bin_share must lie between 0 and 1")
         if self.min_iv >= self.max_iv:
@@ -56,7 +63,7 @@ class BinningSettings:
         """Settings from a table with the columns of ``binning_rules``."""
         return cls(
             {
-                row.var_name: Rule(row.max_bins, row.monotonic_trend, tuple(row.user_splits or ()))
+                row.var_name: Rule(row.max_bins, row.monotonic_trend, tuple(row.user_splits or ()), row.dtype)
                 for row in settings_rows(rules)
             },
             **thresholds,
@@ -64,3 +71,7 @@ class BinningSettings:
 
     def rule(self, variable: str) -> Rule:
         return self.rules.get(variable, Rule())
+
+    def with_categorical(self, variables: Iterable[str]) -> BinningSettings:
+        """These settings, with the named variables binned by category whatever their type."""
+        return replace(self, rules={**self.rules, **{name: Rule(dtype=CATEGORICAL) for name in variables}})

@@ -4,17 +4,23 @@ The model predicts the log-odds of going bad, so more points mean more risk.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import finite
-from scoreloom.functions.sql import named, number, text, unfused
+from scoreloom.functions.sql import array, named, number, text, unfused
 from scoreloom.operators.binning.encoding import BinLookup
+from scoreloom.operators.core.long_form import elements, var_name
 
 BASE_ROW = "Base Score"
 INTERCEPT = "intercept"
 
+# The name of a row of a points table.
+BIN_LABEL = "if(woe IS NULL, 'N/A', coalesce(category, string(bin_id)))"
+
 
 @dataclass(frozen=True)
 class PointScale:
@@ -66,10 +72,10 @@ def point_ranges(points: DataFrame) -> DataFrame:
 
 
 class Scorecard:
-    """Scores rows by a ``points_table``, whether fresh or read back from storage."""
+    """Scores rows by a ``points_table``, fresh or read back from storage. ``BinLookup`` explains ``tolerance``."""
 
-    def __init__(self, points: DataFrame):
-        self._lookup = BinLookup(points)
+    def __init__(self, points: DataFrame, tolerance: float = 0.0):
+        self._points, self._lookup = points, BinLookup(points, tolerance)
         if BASE_ROW not in self._lookup.bins:
             raise ValueError("The scorecard has no base score")
         self._base_points = self._lookup.bins.pop(BASE_ROW)[0].points
@@ -82,6 +88,25 @@ class Scorecard:
         sums = {"credit_score": [str(self._base_points), *points], "unmatched": ["0", *misses]}
         return frame.select("*", *named({name: unfused(" + ".join(terms)) for name, terms in sums.items()}))
 
+    def explain(self, frame: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Why each distinct ``key`` has its score: a row per variable, and one for the base score.
+
+        Bins are matched before copies are merged, so only their ids are shuffled. Without a match, points are 0.
+        """
+        variables = [BASE_ROW, *self._lookup.bins]
+        matches = unfused(array(["0L", *(self._lookup.bin_id(frame, variable) for variable in variables[1:])]))
+        matched = self.score(frame).select(*key, "credit_score", *named(matches=matches)).distinct()
+        weights = self._points.select("var_name", "coefficient").distinct()
+        bins = self._points.drop("coefficient").select("*", *named(value="bin_id", bin_label=BIN_LABEL))
+        return (
+            elements(matched, "matches", [*key, "credit_score"])
+            .select("*", var_name(variables))
+            .join(F.broadcast(weights), "var_name")
+            .join(F.broadcast(bins), ["var_name", "value"], "left")
+            .fillna(0, ["points"])
+            .select(*key, "var_name", "bin_label", "woe", "coefficient", "points", "standalone_points", "credit_score")
+        )
+
 
 def cutoff_table(scored: DataFrame) -> DataFrame:
     """Approval rate, defaults and unpaid amounts when everyone up to each score is approved.

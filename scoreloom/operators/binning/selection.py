@@ -24,12 +24,13 @@ _IV_RANK = "row_number() OVER (ORDER BY round(iv, 9) DESC, var_name)"
 def rate_variables(binning: Binning) -> DataFrame:
     """Each variable's information value, binning quality and whether it is selected, or why it failed.
 
-    Quality starts at 0.5 and suffers from very few or very many bins and from each bin under 5%.
+    Quality starts at 0.5 and suffers from very few or very many bins and from each bin under ``min_bin_share``.
     """
     settings = binning.settings
     count_factor = "CASE WHEN count(*) < 3 THEN 0.5D WHEN count(*) > 10 THEN 0.7D ELSE 1D END"
+    parts, whole = settings.min_bin_share.as_integer_ratio()
     rated = (
-        binning.bins.selectExpr("*", "20 * total < sum(total) OVER (PARTITION BY var_name) AS thin")
+        binning.bins.selectExpr("*", f"{whole}BD * total < {parts}BD * sum(total) OVER (PARTITION BY var_name) AS thin")
         .groupBy("var_name")
         .agg(
             *named(

@@ -14,11 +14,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.functions.numeric import finite
 from scoreloom.functions.sql import named, number, quoted
 from scoreloom.operators.binning.edges import RANK_TOLERANCE, NumericBins, chosen_bins, quantile_bins
-from scoreloom.operators.binning.rules import BinningSettings
+from scoreloom.operators.binning.rules import CATEGORICAL, NUMERICAL, BinningSettings
 from scoreloom.operators.core.frames import localised, small_frame, together
-from scoreloom.operators.core.long_form import TARGET, category_columns, double_columns, unpivot
+from scoreloom.operators.core.long_form import TARGET, category_columns, numeric_columns, unpivot
 
 # Keeps the logarithm finite for a bin that lacks one of the classes.
 SMOOTHING = number(1e-6)
@@ -93,11 +94,21 @@ def _numeric_rows(bins: Mapping[str, NumericBins], min_share: Fraction | None =
     ]
 
 
+def as_category(frame: DataFrame, column: str) -> str:
+    """A column's values as text. Whole numbers have no decimals, and numbers that are not finite are missing."""
+    value = quoted(column)
+    if frame.schema[column].dataType.typeName() not in ("double", "float", "decimal"):
+        return f"string({value})"
+    whole = f"try_cast({value} AS bigint)"
+    return f"if({whole} = {value}, string({whole}), string({finite(f'double({value})')}))"
+
+
 def _category_rows(frame: DataFrame, columns: Sequence[str], min_share: Fraction) -> list[tuple]:
-    """Each text is a bin. There may be any number of them, but only a few can hold ``min_share`` of the rows."""
+    """Each value is a bin. There may be any number of them, but only a few can hold ``min_share`` of the rows."""
     if not columns:
         return []
-    values = unpivot(frame, list(map(quoted, columns)), "string", [TARGET]).where("value IS NOT NULL")
+    categories = [as_category(frame, column) for column in columns]
+    values = unpivot(frame, categories, "string", [TARGET]).where("value IS NOT NULL")
     sizes = values.groupBy("var_no").agg(*named(variable_rows="count(*)"))
     large = (
         values.groupBy("var_no", "value")
@@ -127,8 +138,8 @@ def fit_binning(
     found, categories = together(
         spark, lambda: chosen_bins(frame, numeric, settings), lambda: _category_rows(frame, categorical, min_share)
     )
-    kinds = [(name, "numerical", _obstacle(name, found)) for name in numeric]
-    kinds += [(name, "categorical", None) for name in categorical]
+    kinds = [(name, NUMERICAL, _obstacle(name, found)) for name in numeric]
+    kinds += [(name, CATEGORICAL, None) for name in categorical]
     variables = small_frame(
         spark,
         [
@@ -145,9 +156,17 @@ def fit_binning(
     return Binning(localised(bins), variables, settings)
 
 
-def bin_all_variables(frame: DataFrame, settings: BinningSettings) -> Binning:
-    """``fit_binning`` for every double and text column other than the ids."""
-    return fit_binning(frame, double_columns(frame), category_columns(frame), settings)
+def bin_all_variables(frame: DataFrame, settings: BinningSettings, variables: Sequence[str] | None = None) -> Binning:
+    """``fit_binning`` of each variable as its rule's ``dtype`` says; by default, of all numbers and texts but the ids.
+
+    A text that is declared numerical is left unbinned.
+    """
+    texts = category_columns(frame)
+    variables = numeric_columns(frame) + texts if variables is None else variables
+    categorical = [name for name in variables if name in texts or settings.rule(name).dtype == CATEGORICAL]
+    binning = fit_binning(frame, [name for name in variables if name not in categorical], categorical, settings)
+    misdeclared = [name for name in categorical if settings.rule(name).dtype == NUMERICAL]
+    return binning.without(misdeclared, "it holds text but is declared numerical") if misdeclared else binning
 
 
 def quantile_screen(frame: DataFrame, columns: Sequence[str], settings: BinningSettings) -> DataFrame:

@@ -1,23 +1,26 @@
 """Binning the variables of ``borrower_features`` under the analyst's ``binning_rules``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions.sql import named, quoted, text
 from scoreloom.operators.binning import edges, selection
 from scoreloom.operators.binning.encoding import BinLookup
+from scoreloom.operators.binning.holdout import validate_bins
 from scoreloom.operators.binning.rules import TRENDS, BinningSettings
 from scoreloom.operators.binning.woe import bin_all_variables, fit_binning, quantile_screen
 from scoreloom.operators.core.frames import small_frame, together, union_all
-from scoreloom.operators.core.long_form import double_columns, unpivot, var_name
+from scoreloom.operators.core.long_form import numeric_columns, unpivot, var_name
 from scoreloom.operators.labels import OUTCOME_COLUMNS
-from scoreloom.plans.settings import read_settings
+from scoreloom.plans.settings import card_variables, read_settings
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], BinningSettings]:
     borrowers = read_table(spark, data_dir, "borrower_features")
-    return borrowers, double_columns(borrowers), read_settings(spark, data_dir)
+    return borrowers, numeric_columns(borrowers), read_settings(spark, data_dir)
 
 
 def tree_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +95,8 @@ def woe_encode_train_test(spark: SparkSession, data_dir: str, output_dir: str |
     """
     store = Store.for_job(spark, output_dir, "encoding")
     sets = {split: read_table(spark, data_dir, f"model_{split}") for split in ("train", "test")}
-    bins = selection.selected_bins(bin_all_variables(sets["train"], read_settings(spark, data_dir)))
+    binning = bin_all_variables(sets["train"], read_settings(spark, data_dir), card_variables(sets["train"]))
+    bins = selection.selected_bins(binning)
     lookup = BinLookup(bins)
 
     def encode(split: str) -> DataFrame:
@@ -106,3 +110,16 @@ def woe_encode_train_test(spark: SparkSession, data_dir: str, output_dir: str |
     return unpivot(union_all(encoded), weights, "double", ["data_split", "row_id", "target"]).select(
         "data_split", "row_id", var_name(list(lookup.bins)), *named(woe="value"), "target"
     )
+
+
+def validate_bins_on_holdout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, categorical: Sequence[str] = ("currency_code",)
+) -> DataFrame:
+    """Bin every variable of ``model_train`` by its declared kind, and see how its information holds on ``model_test``.
+
+    The ``categorical`` columns are codes, whatever their type. ``holdout_validation`` also says why a variable failed.
+    """
+    settings = read_settings(spark, data_dir).with_categorical(categorical)
+    binning = bin_all_variables(read_table(spark, data_dir, "model_train"), settings)
+    validated = validate_bins(binning, read_table(spark, data_dir, "model_test"))
+    return Store.for_job(spark, output_dir, "binning").write("holdout_validation", validated).drop("failure_reason")

@@ -1,22 +1,27 @@
 """Developing a points scorecard, and applying and checking the one in use."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scoreloom.functions.sql import vector
 from scoreloom.operators.applications import REVISION_KEY, distinct_revisions
 from scoreloom.operators.binning.encoding import BinLookup, backtest
-from scoreloom.operators.binning.scorecard import INTERCEPT, Scorecard, cutoff_table, point_ranges, points_table
-from scoreloom.operators.binning.selection import selected_bins
-from scoreloom.operators.binning.woe import bin_all_variables
-from scoreloom.operators.core.frames import localised, small_frame, together
+from scoreloom.operators.binning.scorecard import BASE_ROW, BIN_LABEL, Scorecard, cutoff_table, point_ranges
+from scoreloom.operators.core.frames import small_frame
 from scoreloom.operators.evaluation.bands import credit_score_bands, score_distribution
-from scoreloom.operators.models import logistic
-from scoreloom.operators.models.families import PLAIN_LOGISTIC
-from scoreloom.operators.models.training_set import TrainingSet
-from scoreloom.plans.settings import points_in_use, read_settings
+from scoreloom.operators.features.table import account_features
+from scoreloom.plans.settings import card_variables, points_in_use, read_settings
 from scoreloom.sources.store import Store
-from scoreloom.sources.tables import declared_schema, read_table
+from scoreloom.sources.tables import read_table
 from scoreloom.sources.workspace import checkpoint
+from scoreloom.stages.scorecard import SCORECARD, develop_scorecard, validate_out_of_time
+
+# Sums of amounts depend on their order in the last digits, which must not decide a bin.
+EDGE_TOLERANCE = 1e-9
+
+_EXPLAINED_SCORES = (
+    "application_id bigint, revision int, var_name string, bin_label string, woe double, coefficient double, "
+    "points int, standalone_points int, credit_score int"
+)
 
 
 def scorecard_points_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,15 +73,9 @@ def scorecard_bin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(read_table(spark, data_dir, "borrower_features"), read_table(spark, data_dir, "scorecard_bins"))
 
 
-def _fit_weights(train: DataFrame, lookup: BinLookup) -> DataFrame:
-    """Logistic weights of the encoded variables; none if ``train`` has a single class."""
-    encoded = vector(lookup.woe(train, variable) for variable in lookup.bins)
-    points = train.selectExpr("row_id", "target", f"{encoded} AS features")
-    training, weights = TrainingSet.of(points, len(lookup.bins)), []
-    if training.has_both_classes:
-        model = logistic.fit(training, PLAIN_LOGISTIC)
-        weights = [(INTERCEPT, model.intercept), *zip(lookup.bins, model.coefficients)]
-    return small_frame(train.sparkSession, weights, declared_schema("scorecard_weights"))
+def _develop(data_dir: str, store: Store) -> DataFrame:
+    train = read_table(store.spark, data_dir, "model_train")
+    return develop_scorecard(train, card_variables(train), read_settings(store.spark, data_dir), store)
 
 
 def build_woe_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,15 +85,48 @@ def build_woe_scorecard(spark: SparkSession, data_dir: str, output_dir: str | No
     ``test_scores`` and ``score_bands`` that it gives on ``model_test``.
     """
     store = Store.for_job(spark, output_dir, "scorecard")
-    train = read_table(spark, data_dir, "model_train")
-    bins = selected_bins(bin_all_variables(train, read_settings(spark, data_dir)))
-    points = localised(points_table(bins, _fit_weights(train, BinLookup(bins))))
+    points = _develop(data_dir, store)
     if not points.isEmpty():
-        together(
-            spark,
-            lambda: store.write("scorecard", points),
-            lambda: store.write("point_ranges", point_ranges(points)),
-            lambda: store.write("score_bands", _test_bands(points, data_dir, store)),
-        )
-    label = "if(woe IS NULL, 'N/A', coalesce(category, string(bin_id))) AS bin_label"
+        store.write("score_bands", _test_bands(points, data_dir, store))
+    label = f"{BIN_LABEL} AS bin_label"
     return points.selectExpr("var_name", label, "lower_edge", "upper_edge", "woe", "coefficient", "points")
+
+
+def score_with_built_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refit: bool = True
+) -> DataFrame:
+    """Develop a card on ``model_train``, and give every application revision its points per variable.
+
+    Stores them as ``application_points`` and their sums as ``card_scores``. Without ``refit``, the card
+    that is already stored in ``output_dir`` is used and no training set is read.
+    """
+    store = Store.for_job(spark, output_dir, "scorecard")
+    if refit:
+        _develop(data_dir, store)
+    points, applications = store.read(SCORECARD), read_table(spark, data_dir, "loan_applications")
+    if points.isEmpty():
+        explained = small_frame(spark, [], _EXPLAINED_SCORES)
+    else:
+        explained = Scorecard(points).explain(applications, REVISION_KEY)
+    stored = store.write("application_points", explained)
+    store.write("card_scores", stored.where(F.col("var_name") == BASE_ROW).select(*REVISION_KEY, "credit_score"))
+    return stored
+
+
+def score_portfolio_from_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The card in use applied to every customer, merchant and loan type, straight from ``merchant_txns``.
+
+    Stores the result as ``portfolio_scores``.
+    """
+    scorecard = Scorecard(points_in_use(spark, data_dir), EDGE_TOLERANCE)
+    scored = scorecard.score(account_features(read_table(spark, data_dir, "merchant_txns")))
+    scores = scored.select("customer_id", "merchant_id", "loan_type", "credit_score", "unmatched")
+    return Store.for_job(spark, output_dir, "scorecard").write("portfolio_scores", scores)
+
+
+def develop_scorecard_out_of_time(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_off: str = "2024-07-01"
+) -> DataFrame:
+    """From ``merchant_txns`` to a card built on the quarters before ``cut_off`` and validated on all quarters."""
+    store, settings = Store.for_job(spark, output_dir, "scorecard"), read_settings(spark, data_dir)
+    return validate_out_of_time(read_table(spark, data_dir, "merchant_txns"), cut_off, settings, store)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.binning.rules import BinningSettings
 from scoreloom.operators.binning.scorecard import points_table
-from scoreloom.sources.tables import read_table
+from scoreloom.operators.core.long_form import category_columns, double_columns
+from scoreloom.sources.tables import MODEL_FEATURES, read_table
 
 
 def read_settings(spark: SparkSession, data_dir: str) -> BinningSettings:
@@ -15,3 +16,9 @@ def read_settings(spark: SparkSession, data_dir: str) -> BinningSettings:
 def points_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points per bin that follow from ``scorecard_bins`` and ``scorecard_weights``."""
     return points_table(read_table(spark, data_dir, "scorecard_bins"), read_table(spark, data_dir, "scorecard_weights"))
+
+
+def card_variables(train: DataFrame) -> list[str]:
+    """What a scorecard may use of a training set: its features and texts, but no integer codes or flags."""
+    usable = {*MODEL_FEATURES, *double_columns(train), *category_columns(train)}
+    return [column for column in train.columns if column in usable]

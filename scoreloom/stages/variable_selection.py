@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from scoreloom.functions.sql import named, quoted
 from scoreloom.operators.binning.rules import BinningSettings
 from scoreloom.operators.binning.selection import rate_variables
-from scoreloom.operators.binning.woe import fit_binning
+from scoreloom.operators.binning.woe import bin_all_variables
 from scoreloom.operators.core.frames import localised, together
-from scoreloom.operators.core.long_form import category_columns, double_columns
+from scoreloom.operators.core.long_form import category_columns, numeric_columns
 from scoreloom.operators.preparation.splits import TEST_SHARE, with_split
 from scoreloom.operators.profiling.cleaning import finite_only, quality_screen
 from scoreloom.sources.store import Store
@@ -45,14 +45,12 @@ def select_variables(
     Test rows influence none of the choices.
     """
     spark = store.spark
-    numeric, categorical = double_columns(features), category_columns(features)
+    variables = numeric_columns(features) + category_columns(features)
     require_rows(features, "the feature table")
-    used = features.select("row_id", "customer_id", *map(quoted, numeric + categorical), "target")
+    used = features.select("row_id", "customer_id", *map(quoted, variables), "target")
     assigned = with_split(used, test_share, folds=1).drop("fold")
     train, test = (assigned.where(F.col("data_split") == split).drop("data_split") for split in (TRAIN, TEST))
-    quality, binning = together(
-        spark, lambda: quality_screen(train, test), lambda: fit_binning(train, numeric, categorical, settings)
-    )
+    quality, binning = together(spark, lambda: quality_screen(train, test), lambda: bin_all_variables(train, settings))
     dropped = _report_quality(quality)
     binning = binning.without(dropped, "it is constant in the training set")
     rated = localised(rate_variables(binning).withColumn("dropped", F.col("var_name").isin(dropped)))

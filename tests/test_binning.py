@@ -2,6 +2,7 @@
 
 import logging
 import math
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -11,8 +12,8 @@ from scoreloom.operators.binning import cuts, edges
 from scoreloom.operators.binning.encoding import BinLookup
 from scoreloom.operators.binning.rules import BinningSettings, Rule
 from scoreloom.operators.binning.scorecard import PointScale, Scorecard, points_table
-from scoreloom.operators.binning.selection import rate_variables
-from scoreloom.operators.binning.woe import fit_binning
+from scoreloom.operators.binning.selection import rate_variables, selected_bins
+from scoreloom.operators.binning.woe import bin_all_variables, fit_binning
 from scoreloom.operators.core import tallies
 from scoreloom.operators.core.long_form import double_columns
 from scoreloom.plans import binning, binning_sql, scorecards
@@ -52,13 +53,44 @@ def test_known_information_values(spark, counts, trend, iv, quality):
     assert rated.selected == (iv > 0.02)
 
 
+def test_ninety_known_binnings(spark):
+    known = pd.read_csv(Path(__file__).with_name("known_binnings.csv"), index_col="variable").replace({np.nan: None})
+    columns, rules = {}, {}
+    for name, row in known.iterrows():
+        good, bad = (np.array(counts.split(), int) for counts in (row.good_per_bin, row.bad_per_bin))
+        columns[name] = np.repeat(np.tile(np.arange(len(good)) + 0.5, 2), np.append(good, bad))
+        rules[name] = Rule(monotonic_trend=row.trend, user_splits=tuple(range(len(good) + 1)))
+    rows = pd.DataFrame(columns | {"target": np.repeat([0, 1], [good.sum(), bad.sum()])})
+    rated = fetch(rate_variables(bin_all_variables(spark.createDataFrame(rows), BinningSettings(rules))), "var_name")
+    np.testing.assert_allclose(rated.loc[known.index, ["iv", "quality_score"]], known[["iv", "quality"]], atol=1e-9)
+    assert len(known) == 90 and list(rated.selected[known.index]) == list(known.selected)
+
+
+def test_bins_are_thin_by_the_share_that_the_settings_name(spark):
+    rows = spark.range(100).selectExpr("double(id) AS x", "int(id % 3 = 0) AS target")
+    settings = BinningSettings({"x": Rule(user_splits=(0, 2.5, 50, 99))}, min_bin_share=0.02)
+    assert rate_variables(bin_all_variables(rows, settings)).select("bins", "quality_score").first() == (3, 0.5)
+
+
+def test_variables_are_binned_by_their_declared_kind_whatever_their_type(spark):
+    rows = spark.range(200).selectExpr("id % 4 AS whole", "int(id % 4 = 1 AND id < 60 OR id % 5 = 0) AS target")
+    rows = rows.selectExpr("*", "double(whole) AS real", "whole AS code", "real AS real_code", "string(whole) AS word")
+    settings = BinningSettings({"word": Rule(dtype="numerical")}).with_categorical(["code", "real_code"])
+    fitted = bin_all_variables(rows, settings)
+    rated, bins = fetch(rate_variables(fitted), "var_name"), fetch(fitted.bins, "var_name", "bin_no")
+    assert rated.iv["whole"] == rated.iv["real"] > 0.02 and "declared numerical" in rated.failure_reason["word"]
+    assert list(bins.category["code"]) == list(bins.category["real_code"]) == ["0", "1", "2", "3"]
+    encoded = fetch(BinLookup(selected_bins(fitted)).with_woe_columns(rows))
+    assert list(encoded.code_woe) == list(encoded.real_code_woe) == list(bins.woe["code"][encoded.whole + 1])
+
+
 @pytest.mark.parametrize("searched_cells", [0, 10**6])
-def test_narrowing_and_sorting_find_the_bins_of_a_full_tally(spark, odd_dir, monkeypatch, searched_cells):
+def test_narrowing_and_sorting_find_the_same_bins(spark, odd_dir, monkeypatch, searched_cells):
     borrowers = read_table(spark, odd_dir, "borrower_features")
     columns = double_columns(borrowers)
     settings = BinningSettings({name: Rule(max_bins=2 + var_no % 7) for var_no, name in enumerate(columns)})
     expected = edges.chosen_bins(borrowers, columns, settings)
-    monkeypatch.setattr(tallies, "MAX_UNPOOLED_ROWS", 0)
+    monkeypatch.setattr(tallies, "NEW_CELLS_PER_SCAN", 1)
     monkeypatch.setattr(cuts, "MAX_SEARCHED_CELLS", searched_cells)
     assert edges.chosen_bins(borrowers, columns, settings) == expected
 
@@ -76,7 +108,7 @@ def test_equal_gains_go_to_the_lowest_cut(spark):
     assert found["x"].edges == [0.0, 0.5, 2.0]
 
 
-def test_pooled_edges_are_exact_while_values_are_few(spark, data_dir, pooled):
+def test_pooled_edges_are_exact_while_values_are_few(spark, data_dir, many_scans):
     found, table = fetch(binning.approx_tree_bin_edges(spark, data_dir)), load(data_dir, "borrower_features")
     exact = run_sql(binning_sql.TREE_BIN_EDGES, data_dir).to_pandas().sort_values("edge_no").groupby("var_name").edge
     assert set(found.var_name) == set(exact.groups)
@@ -94,8 +126,10 @@ def test_pooling_is_exact_and_a_tolerance_keeps_nearly_all_of_the_separation(spa
     shapes = {"tails": np.exp(6 * signal), "crowded": 1e9 + signal, "zeros": signal.clip(0), "noise": rng.random(size)}
     rows, columns = spark.createDataFrame(pd.DataFrame(shapes).assign(target=target)), list(shapes)
     exact = edges.supervised_bins(rows, columns, BinningSettings())
-    monkeypatch.setattr(tallies, "MAX_UNPOOLED_ROWS", 0)
-    assert edges.supervised_bins(rows, columns, BinningSettings()) == exact
+    for name, values in shapes.items():
+        distinct, cell = np.unique(values, return_inverse=True)
+        every_value = tallies.Tally(distinct, distinct, np.bincount(cell), np.bincount(cell, target).astype(int))
+        assert exact[name].edges == cuts.best_edges(every_value, 8, BinningSettings().min_bin_share).answer
     for name, row in edges.supervised_bins(rows, columns, BinningSettings(), edges.GAIN_TOLERANCE).items():
         values = shapes[name]
         assert row.gini_decrease >= 0.95 * exact[name].gini_decrease
@@ -103,7 +137,7 @@ def test_pooling_is_exact_and_a_tolerance_keeps_nearly_all_of_the_separation(spa
         assert np.bincount(bin_of(values, row.edges))[1:].min() >= size // 20
 
 
-def test_the_quantile_screen_counts_exactly_between_nearly_equal_frequency_edges(spark, data_dir, pooled):
+def test_the_quantile_screen_counts_exactly_between_nearly_equal_frequency_edges(spark, data_dir, many_scans):
     table, rules = load(data_dir, "borrower_features"), load(data_dir, "binning_rules").set_index("var_name")
     screen = fetch(binning.approx_quantile_woe(spark, data_dir)).sort_values("bin_no").groupby("var_name")
     doubles = table.select_dtypes(float)
@@ -192,3 +226,25 @@ def test_one_class_gives_no_scorecard(spark, odd_dir, tmp_path):
     tables = {name: load(odd_dir, name) for name in ("model_test", "binning_rules")}
     source = save(tmp_path, model_train=load(odd_dir, "model_train").query("target == 0"), **tables)
     assert scorecards.build_woe_scorecard(spark, source).isEmpty()
+
+
+def test_held_out_rows_are_counted_in_the_training_bins(spark, data_dir):
+    found, test = fetch(binning.validate_bins_on_holdout(spark, data_dir)), load(data_dir, "model_test")
+    train = load(data_dir, "model_train")
+    assert set(found.var_name) == set(train.columns) - {"row_id", "customer_id", "target"}
+    assert set(found.var_name[found.dtype == "categorical"]) == {"currency_code", "loan_type"}
+    unbinned = found[found.woe.isna()]
+    assert set(unbinned.bin_label) <= {"N/A"} and unbinned.iloc[:, 3:].isna().all(axis=None)
+    stated = binning_sql.NUMERIC_WOE_TABLES.replace("borrower_features", "model_train")
+    limits = run_sql(stated, data_dir).to_pandas().set_index(["var_name", "bin_no"])
+    for name, bins in found[found.woe.notna() & (found.var_name != "review_flag")].groupby("var_name"):
+        for row in bins.itertuples():
+            inside = test[name].astype(str) == row.bin_label
+            if row.dtype == "numerical":
+                own = limits.loc[name, int(row.bin_label)]
+                inside = test[name].between(own.lower_edge, own.upper_edge, "both" if row.bin_label == "1" else "right")
+                assert (row.train_rows, row.woe) == pytest.approx((own.total, own.woe))
+            assert (row.test_rows, row.test_bad) == (inside.sum(), test.target[inside].sum())
+        good, bad = (counts / (counts.sum() + 1e-6) for counts in (bins.test_rows - bins.test_bad, bins.test_bad))
+        np.testing.assert_allclose(bins.test_iv, (good - bad) @ bins.woe, atol=1e-12)
+        assert set(bins.test_unmatched) == {len(test) - bins.test_rows.sum()}
