@@ -143,7 +143,7 @@ FAMILIES = {
     ),
     "kernel_svm": Family(
         svm.fit_kernel,
-        defaults={"c": 1.0, "gamma": 1.0, "waves": 128, "class_weight": "balanced"},
+        defaults={"c": 1.0, "gamma": 1.0, "waves": 256, "class_weight": "balanced"},
         grid={"c": (0.1, 1.0, 10.0, 100.0), "gamma": (0.03, 0.3, 1.0), "class_weight": CLASS_WEIGHTS},
         shared=("c", "class_weight"),
         held_out_scores=svm.held_out_kernel_margins,

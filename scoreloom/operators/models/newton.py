@@ -6,7 +6,7 @@ as Spark ML's needs hundreds, and needs them for every single model.
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +25,6 @@ _SETTLED = 1e-6
 # The hinge has no curvature, so its corner is rounded off, and then sharpened step by step to this width.
 _SHARPEST_CORNER = 1 / 256
 
-Basis = Callable[[np.ndarray], np.ndarray]
-
 
 class Objective(NamedTuple):
     """The summed, class-weighted ``loss``, "log" or "hinge", plus ``l1 * |w| + l2 / 2 * w^2``."""
@@ -47,10 +45,10 @@ class _Probe(NamedTuple):
     held_out: int
 
 
-def _loss_terms(block: np.ndarray, probes: Sequence[_Probe], basis: Basis) -> np.ndarray:
+def _loss_terms(block: np.ndarray, probes: Sequence[_Probe]) -> np.ndarray:
     """Per probe, a matrix of the curvature with the gradient and the loss as two further rows."""
     target, fold = block[:, :2].T.astype(int)
-    design = np.column_stack([np.ones(len(block)), basis(block[:, 2:])])
+    design = np.column_stack([np.ones(len(block)), block[:, 2:]])
     side, size = 2.0 * target - 1, design.shape[1]
     terms = np.zeros((len(probes), size + 2, size))
     for probe, term in zip(probes, terms):
@@ -121,12 +119,12 @@ class _Descent:
             self.accepted, self.settled = self.probe.point, True
 
 
-def _descend(training: TrainingSet, descents: Sequence[_Descent], basis: Basis = np.asarray) -> None:
+def _descend(training: TrainingSet, descents: Sequence[_Descent]) -> None:
     blocks = checkpoint(packed(training.rows.select("target", "fold", "features")))
 
     def scan(probes: list[_Probe]) -> np.ndarray:
         shape = len(probes), len(probes[0].point) + 2, len(probes[0].point)
-        return sum_over_blocks(blocks, lambda block: _loss_terms(block, probes, basis), shape, training.partitions)
+        return sum_over_blocks(blocks, lambda block: _loss_terms(block, probes), shape, training.partitions)
 
     for _ in range(MAX_SCANS):
         unsettled = [descent for descent in descents if not descent.settled]
@@ -142,33 +140,32 @@ def _require_one_settled(by_objective: Iterable[Sequence[_Descent]]) -> None:
         raise ArithmeticError(f"The linear model had not converged after {MAX_SCANS} scans")
 
 
-def fit(training: TrainingSet, objective: Objective, basis: Basis = np.asarray) -> list[float]:
-    """The intercept and the coefficients, of the features or of what ``basis`` turns a matrix of them into."""
-    descent = _Descent(objective, training.sizes, _NO_FOLD, basis(np.zeros((1, training.width))).shape[1])
-    _descend(training, [descent], basis)
+def fit(training: TrainingSet, objective: Objective) -> list[float]:
+    """The intercept and the coefficients."""
+    descent = _Descent(objective, training.sizes, _NO_FOLD, training.width)
+    _descend(training, [descent])
     _require_one_settled([[descent]])
     return descent.accepted.tolist()
 
 
-def held_out_margins(training: TrainingSet, objectives: Sequence[Objective], basis: Basis = np.asarray) -> DataFrame:
+def held_out_margins(training: TrainingSet, objectives: Sequence[Objective]) -> DataFrame:
     """Every row's linear ``score`` under each objective fitted without its fold.
 
     It is NaN where those rows lack a class or the fit did not converge. If no objective converged, that is an error.
     """
-    inputs = basis(np.zeros((1, training.width))).shape[1]
     descents = {
-        fold: [_Descent(objective, training.sizes_without(fold), fold, inputs) for objective in objectives]
+        fold: [_Descent(objective, training.sizes_without(fold), fold, training.width) for objective in objectives]
         for fold in training.folds
         if min(training.sizes_without(fold).values()) > 0
     }
-    _descend(training, [descent for of_fold in descents.values() for descent in of_fold], basis)
+    _descend(training, [descent for of_fold in descents.values() for descent in of_fold])
     _require_one_settled(zip(*descents.values()))
-    weights = np.full((max(training.folds) + 1, inputs + 1, len(objectives)), np.nan)
+    weights = np.full((max(training.folds) + 1, training.width + 1, len(objectives)), np.nan)
     for fold, of_fold in descents.items():
         weights[fold] = np.column_stack([np.where(each.settled, each.accepted, np.nan) for each in of_fold])
 
     def margins(fold: int, features: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, einsum adds in one fixed order, so equal rows tie exactly.
-        return weights[fold, 0] + np.einsum("rf,fs->rs", basis(features), weights[fold, 1:])
+        return weights[fold, 0] + np.einsum("rf,fs->rs", features, weights[fold, 1:])
 
     return scores_by_fold(training.rows, margins)

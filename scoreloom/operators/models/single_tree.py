@@ -19,9 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scoreloom.functions.draws import random_bits
 from scoreloom.operators.core.blocks import as_matrix, packed, sum_over_blocks
 from scoreloom.operators.core.frames import union_all
 from scoreloom.operators.models.formulas import PARAMETERS, Model
@@ -63,9 +61,7 @@ class _Plan(NamedTuple):
 
 
 def _thresholds(training: TrainingSet) -> np.ndarray:
-    draw = F.expr(random_bits("row_id", "split candidates", training.seed))
-    sample = training.rows.orderBy(draw).limit(CANDIDATE_SAMPLE_ROWS).select("features").toArrow()
-    return split_candidates(as_matrix(sample["features"]))
+    return split_candidates(training.sample(CANDIDATE_SAMPLE_ROWS))
 
 
 def _located(features: np.ndarray, plans: Sequence[_Plan], tops: Mapping[int, np.ndarray]) -> Iterator[tuple]:

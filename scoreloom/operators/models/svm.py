@@ -2,14 +2,14 @@
 
 An exact kernel machine compares all pairs of rows. Here each row is instead mapped to random waves
 whose inner products approximate the kernel (Rahimi and Recht, 2007), and a linear machine is fitted
-to those, so the work grows only in proportion to the rows.
+to their leading principal components, so the work grows only in proportion to the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,10 @@ from scoreloom.operators.core.blocks import as_matrix
 from scoreloom.operators.models import newton
 from scoreloom.operators.models.formulas import MarginModel, ParametricModel
 from scoreloom.operators.models.training_set import TrainingSet
+from scoreloom.sources.workspace import checkpoint
+
+COMPONENTS = 64
+COMPONENT_SAMPLE_ROWS = 4000
 
 _PLATT_SCALING = newton.Objective("log", l1=0.0, l2=1e-3, class_weight="none")
 
@@ -66,15 +70,35 @@ class KernelModel(ParametricModel):
         return self.with_margin(points).selectExpr("* EXCEPT (margin)", f"{sigmoid('margin')} AS score")
 
 
-def _frequencies(training: TrainingSet, params: Mapping) -> np.ndarray:
-    spread = np.sqrt(2 * params["gamma"] / training.width)
-    return np.random.default_rng(training.seed).normal(0, spread, (training.width, params["waves"]))
+class KernelMap(NamedTuple):
+    """Coordinates whose inner products approximate a Gaussian kernel: random waves, along their principal ``axes``."""
+
+    frequencies: np.ndarray
+    axes: np.ndarray
+
+    @classmethod
+    def of(cls, training: TrainingSet, params: Mapping) -> KernelMap:
+        spread = np.sqrt(2 * params["gamma"] / training.width)
+        frequencies = np.random.default_rng(training.seed).normal(0, spread, (training.width, params["waves"]))
+        waves = _waves(training.sample(COMPONENT_SAMPLE_ROWS), frequencies)
+        return cls(frequencies, np.linalg.eigh(waves.T @ waves).eigenvectors[:, -COMPONENTS:])
+
+    def coordinates(self, features: np.ndarray) -> np.ndarray:
+        return np.einsum("rw,wc->rc", _waves(features, self.frequencies), self.axes)
+
+    def applied_to(self, training: TrainingSet) -> TrainingSet:
+        def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                coordinates = pa.array(list(self.coordinates(as_matrix(batch["features"]))))
+                yield batch.select(["row_id", "target", "fold"]).append_column("features", coordinates)
+
+        rows = training.rows.mapInArrow(mapped, "row_id bigint, target int, fold int, features array<double>")
+        return replace(training, rows=checkpoint(rows), width=self.axes.shape[1])
 
 
 def held_out_kernel_margins(training: TrainingSet, settings: Sequence[Mapping]) -> DataFrame:
     """Every row's margin under each machine fitted without its fold, for settings with the same kernel."""
-    basis = partial(_waves, frequencies=_frequencies(training, settings[0]))
-    return newton.held_out_margins(training, [_objective(params) for params in settings], basis)
+    return held_out_margins(KernelMap.of(training, settings[0]).applied_to(training), settings)
 
 
 def fit_kernel(training: TrainingSet, params: Mapping) -> KernelModel:
@@ -82,9 +106,9 @@ def fit_kernel(training: TrainingSet, params: Mapping) -> KernelModel:
 
     A logistic fit of the target on the margins (Platt scaling) then turns them into log-odds.
     """
-    frequencies = _frequencies(training, params)
-    intercept, *coefficients = newton.fit(training, _objective(params), partial(_waves, frequencies=frequencies))
-    machine = KernelModel(frequencies.tolist(), intercept, coefficients)
+    kernel = KernelMap.of(training, params)
+    intercept, *coefficients = newton.fit(kernel.applied_to(training), _objective(params))
+    machine = KernelModel(kernel.frequencies.tolist(), intercept, (kernel.axes @ coefficients).tolist())
     margins = machine.with_margin(training.rows).selectExpr("row_id", "target", "array(margin) AS features")
     shift, slope = newton.fit(TrainingSet.of(margins, width=1), _PLATT_SCALING)
     return replace(machine, intercept=shift + slope * intercept, coefficients=[slope * each for each in coefficients])

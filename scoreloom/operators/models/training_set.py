@@ -6,12 +6,14 @@ import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.draws import DEFAULT_SEED
+from scoreloom.functions.draws import DEFAULT_SEED, random_bits
 from scoreloom.functions.sql import named, number
+from scoreloom.operators.core.blocks import as_matrix
 from scoreloom.operators.core.frames import CONCURRENT_JOBS, Item, Result, concurrently
 from scoreloom.operators.labels import class_sizes
 from scoreloom.operators.preparation.resampling import Resampler
@@ -80,6 +82,11 @@ class TrainingSet:
         copies = spark.sparkContext.defaultParallelism * _MAX_ROWS_PER_PARTITION // max(sum(self.sizes.values()), 1)
         return concurrently(spark, fit, items, min(max(copies, 1), CONCURRENT_JOBS))
 
+    def sample(self, rows: int) -> np.ndarray:
+        """The features of at most so many rows, drawn by their ids."""
+        draw = F.expr(random_bits("row_id", "sample of features", self.seed))
+        return as_matrix(self.rows.orderBy(draw).limit(rows).select("features").toArrow()["features"])
+
     def fold(self, fold: int) -> DataFrame:
         return self.rows.where(f"fold = {fold}")
 
