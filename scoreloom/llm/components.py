@@ -9,7 +9,7 @@ from scoreloom.llm.frames import stored
 
 
 def relabelled(frame: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
-    """``frame`` with the nodes in ``columns`` replaced by their label, where ``labels`` (``node``, ``label``) has one."""
+    """``frame`` with the nodes in ``columns`` replaced by their label, if ``labels`` (``node``, ``label``) has one."""
     for column in columns:
         joined = frame.join(labels.withColumnRenamed("node", column), column, "left")
         frame = joined.withColumn(column, F.coalesce("label", column)).drop("label")

@@ -14,18 +14,25 @@ NOT_SPACE = r"[^\x20\x09-\x0D]"
 
 MAX_BROADCAST_ROWS = 500_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Drop a step's shuffle files when it ends, instead of at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is copied several times on its way to Python, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of a write when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the actions inside with settings that spare disk and memory."""
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
     try:
+        for key, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -35,7 +42,7 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
-    with releasing_shuffles(spark):
+    with frugally(spark):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

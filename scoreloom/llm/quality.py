@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.frames import lookup_side, text_or_empty, whole_row, with_results
+from scoreloom.llm.frames import frugally, lookup_side, text_or_empty, whole_row, with_results
 from scoreloom.llm.words import (
     Words,
     as_struct,
@@ -89,7 +89,8 @@ def ngram_counts(docs: DataFrame, buckets: int) -> np.ndarray:
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "ngrams": totals[totals > 0]})
 
     by_task = docs.select(text_or_empty().alias("text")).mapInArrow(count, "bucket long, ngrams long")
-    summed = by_task.groupBy("bucket").agg(F.sum("ngrams").alias("ngrams")).toArrow()
+    with frugally(docs.sparkSession):
+        summed = by_task.groupBy("bucket").agg(F.sum("ngrams").alias("ngrams")).toArrow()
     return np.bincount(summed["bucket"].to_numpy(), summed["ngrams"].to_numpy(), buckets)
 
 

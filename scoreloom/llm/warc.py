@@ -73,10 +73,9 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, original:
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with the ``original`` that it repeats, if any. Finding those shuffles digests only."""
-    rows = pages.select(
-        F.struct(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url")).alias("page"),
-        text_or_empty("html").cast("binary").alias("payload"),
-    ).withColumn("content", F.unhex(F.sha2("payload", 256)))
+    page = F.struct("page_id", "url").cast("struct<page_id: long, url: string>")
+    rows = pages.select(page.alias("page"), text_or_empty("html").cast("binary").alias("payload"))
+    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     repeated = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")

@@ -9,18 +9,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2**21
+BLOCK_BYTES = 2**20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of whole texts of about ``block_bytes``, nulls made empty, with the rows that they stand for."""
-    texts = texts.fill_null("")
-    block = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1) // block_bytes
+    block = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1) // block_bytes
     starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(texts)]):
-        yield slice(start, end), texts[start:end].cast(pa.large_string())
+        yield slice(start, end), texts[start:end].fill_null("").cast(pa.large_string())
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, texts: Column) -> Column:

@@ -29,8 +29,9 @@ def test_hostile_and_odd_turns_are_read_back_and_judged(spark, turns_per_chunk):
     draw = random.Random(0)
     parts = [*INSTRUCT.markers, "&", "&0;", "&6;", ";", "<", "/s>", "[", "INST]", "\n", "é😀", "ok"]
     roles = ["user", "assistant"] * 4 + ["system", "tool", None, "[SAYS]<s>", START]
+    numbers = [None, *range(-2, 9)]
     rows = [
-        (conv_id, draw.choice([None, *range(-2, 9)]), draw.choice(roles), "".join(draw.choices(parts, k=length)) or None)
+        (conv_id, draw.choice(numbers), draw.choice(roles), "".join(draw.choices(parts, k=length)) or None)
         for conv_id in [None, *range(1, 80)]
         for length in range(draw.randrange(1, 8))
     ]
@@ -51,10 +52,10 @@ def test_hostile_and_odd_turns_are_read_back_and_judged(spark, turns_per_chunk):
     assert sorted(found.collect(), key=lambda row: row.conv_id or 0) == expected
 
 
-@pytest.mark.parametrize("frame_of_user", [Frame("<s>", "]"), Frame("[U1]", "[/U]"), Frame("##", "[/U]"), Frame("", "|")])
-def test_templates_that_could_not_be_read_back_are_refused(frame_of_user):
+@pytest.mark.parametrize("of_user", [Frame("<s>", "]"), Frame("[U1]", "[/U]"), Frame("##", "[/U]"), Frame("", "|")])
+def test_templates_that_could_not_be_read_back_are_refused(of_user):
     with pytest.raises(ValueError):
-        replace(INSTRUCT, frames={**INSTRUCT.frames, "user": frame_of_user})
+        replace(INSTRUCT, frames={**INSTRUCT.frames, "user": of_user})
 
 
 def test_no_rows(spark):

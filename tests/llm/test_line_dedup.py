@@ -27,7 +27,8 @@ def all_links(docs: list[tuple[int, str]], join: EditJoin) -> tuple[dict, set]:
             firsts.setdefault(line, (doc_id, number))
     long_enough = [line for line in firsts if len(line) >= join.min_chars]
     close = [(a, b) for a, b in combinations(long_enough, 2) if abs(len(a) - len(b)) <= join.max_edits]
-    return firsts, {(*firsts[a], *firsts[b], edits) for a, b in close if (edits := edit_distance(a, b)) <= join.max_edits}
+    aligned = [(*firsts[a], *firsts[b], edit_distance(a, b)) for a, b in close]
+    return firsts, {link for link in aligned if link[-1] <= join.max_edits}
 
 
 @pytest.mark.parametrize("max_edits", [0, 2, 5])

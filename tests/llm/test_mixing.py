@@ -35,7 +35,8 @@ def test_seats_go_to_the_highest_quotients(spark):
             seats[max(range(len(votes)), key=lambda party: Fraction(votes[party], 2 * seats[party] + 1))] += 1
         parties += [(election, party, count, house) for party, count in enumerate(votes)]
         expected += [seats[party] for party in range(len(votes))]
-    found = sainte_lague(frame(spark, parties, "election int, party int, votes long, house long"), ["election"], "party")
+    rows = frame(spark, parties, "election int, party int, votes long, house long")
+    found = sainte_lague(rows, ["election"], "party")
     assert [row.seats for row in sorted(found.collect())] == expected
 
 

@@ -30,7 +30,8 @@ def base_spans(text: str | None) -> str:
 
 def test_spans_are_exact_in_code_points(spark, tmp_path):
     draw = random.Random(0)
-    parts = ["Token=", "API_KEY' : \"", "secret:", "AKIA", "ZZZZ9999", "0123456789ab", "x", " ", "\n", "😀é", "toKen="]
+    parts = ["Token=", "API_KEY' : \"", "secret:", "AKIA", "ZZZZ9999", "0123456789ab"]
+    parts += ["x", " ", "\n", "😀é", "to\N{KELVIN SIGN}en="]
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(600)]
     texts += [None, "", texts[0], "token=" + "ab" * 12, passage(1, 50_000) + " passwd=hunter22" * 5000]
     frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")

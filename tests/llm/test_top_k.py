@@ -36,14 +36,14 @@ def test_the_tree_is_nested_covering_and_separated():
             assert min(math.dist(*pair) for pair in combinations(centres, 2)) > reach * (1 - 1e-12)
 
 
-@pytest.mark.parametrize(("width", "extent", "scored_share"), [(3, 1000, 0.3), (2, 3, 1), (40, 100, 4), (2, 10**9, 0.3)])
-def test_the_search_is_exact_and_prunes_where_the_geometry_allows(width, extent, scored_share):
+@pytest.mark.parametrize(("width", "extent", "share"), [(3, 1000, 0.3), (2, 3, 1), (40, 100, 4), (2, 10**9, 0.3)])
+def test_the_search_is_exact_and_prunes_where_the_geometry_allows(width, extent, share):
     points, ids = np.random.default_rng(0).integers(-extent, extent, (3000, width)), np.arange(3000)[::-1]
     search = DualTreeSearch(ids[:60], CoverTree(points[:60], 4), ids, CoverTree(points, 16), k=5)
     found = sorted(map(tuple, np.concatenate(list(search.matches())).tolist()))
     rows = list(zip(ids.tolist(), points.tolist()))
     assert found == sorted((query, vec_id, score) for query, _, vec_id, score in best_of_all(rows[:60], rows, 5))
-    assert search.scored_pairs < scored_share * 60 * 3000
+    assert search.scored_pairs < share * 60 * 3000
 
 
 def test_the_sample_agrees_with_sql(spark, sample_dir):

@@ -26,7 +26,8 @@ def discounted(ngram: bytes, counts: Counter, lower: float, strength: float = 0)
     siblings = [count for other, count in counts.items() if other[:-1] == ngram[:-1]]
     if not siblings:
         return lower
-    return (max(counts[ngram] - DISCOUNT, 0) + (DISCOUNT * len(siblings) + strength) * lower) / (sum(siblings) + strength)
+    spared = DISCOUNT * len(siblings) + strength
+    return (max(counts[ngram] - DISCOUNT, 0) + spared * lower) / (sum(siblings) + strength)
 
 
 def kneser_ney(ngram: bytes, counts: Counter) -> float:
@@ -81,7 +82,8 @@ def test_odd_rows(spark):
     # "zorgle" and "blargh" are insults made up for the test.
     rows = [(number, passage(number, 60) + " Zorgle, blargh!" * (number % 3 == 0)) for number in range(120)]
     labels = [(number, int(number % 3 == 0)) for number in range(120)] + [(0, 0), (1, None), (None, 1), (200, 1)]
-    model = fit_toxicity(with_clashing_columns(frame(spark, [*rows, rows[0], (200, None)])), frame(spark, labels, LABELS))
+    docs = with_clashing_columns(frame(spark, [*rows, rows[0], (200, None)]))
+    model = fit_toxicity(docs, frame(spark, labels, LABELS))
     insult = passage(500, 40) + " ZORGLES blargh"
     asked = [(1, None), (2, ""), (3, passage(501, 200_000)), (None, insult), (None, insult)]
     found = fetch(score_toxicity(with_clashing_columns(frame(spark, asked)), model))
