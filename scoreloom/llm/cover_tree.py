@@ -26,7 +26,7 @@ class CoverTree:
     """
 
     def __init__(self, points: np.ndarray, leaf_points: int = LEAF_POINTS):
-        self.points = points.astype(float)
+        self.points, self.leaf_points = points.astype(float), leaf_points
         self.norms = np.linalg.norm(self.points, axis=1)
         self.order = np.arange(len(points))
         nodes, shapes = [(0, 0, len(points))], []
@@ -59,6 +59,13 @@ class CoverTree:
     def children_of(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.first_child[nodes], self.children[nodes])
 
+    def batches_of_children(self, node: int) -> list[np.ndarray]:
+        """Each inner child alone, and the leaves in batches of about ``leaf_points``, as many hold one point."""
+        children = self.children_of(np.array([node]))
+        inner, leaves = children[self.children[children] > 0], children[self.children[children] == 0]
+        batch = (np.cumsum(self.size[leaves]) - 1) // self.leaf_points
+        return [*inner[:, None], *(leaves[batch == each] for each in np.unique(batch))]
+
 
 class DualTreeSearch:
     """Walks down the query tree, each node taking along the data nodes that could still matter to its queries.
@@ -135,12 +142,13 @@ class DualTreeSearch:
 
     def matches(self) -> Iterator[np.ndarray]:
         """Each query's k best points with another id than its own, ties to the smaller id, leaf by leaf."""
-        pending = [(0, np.zeros(1, int))]
+        root = np.zeros(1, int)
+        pending = [(root, root)]
         while pending:
-            node, frontier = pending.pop()
-            group = self.queries.members(np.array([node]))
+            nodes, frontier = pending.pop()
+            node, group = nodes[0], self.queries.members(nodes)
             frontier = self._descend_data(node, group, frontier)
             if self.queries.children[node]:
-                pending.extend((child, frontier) for child in self.queries.children_of(np.array([node])))
+                pending.extend((batch, frontier) for batch in self.queries.batches_of_children(node))
             else:
                 yield self._score_leaves(node, group, frontier)
