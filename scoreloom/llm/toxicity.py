@@ -6,6 +6,7 @@ only at some small rate, higher if the text is toxic. That keeps slight differen
 adding up, and bounds what any one word can prove. A logistic curve turns the comparison into a probability.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from scoreloom.operators.core.blocks import Shared
 _FOLDS = 4
 _GROUPS = ("ordinary", "toxic", "ordinary_spare", "toxic_spare")
 _NEWTON_STEPS = 100
+_TYPICAL_EVIDENCE = 3.0
 
 
 @dataclass(frozen=True)
@@ -107,6 +109,11 @@ def _log_ratio_per_word(spark: SparkSession, log_ratios: LogRatios, settings: To
     return map_texts(compare, "double", F.col("text"))
 
 
+def _evidence(log_ratio: Column, settings: ToxicitySettings) -> Column:
+    """The ratio on a scale that is logarithmic beyond what stray words give, so extreme texts cannot bend the curve."""
+    return F.asinh(log_ratio / (settings.stray_rate * math.log(settings.toxic_rate / settings.stray_rate)))
+
+
 def platt_curve(evidence: np.ndarray, toxic: np.ndarray, typical: float) -> tuple[float, float]:
     """Intercept and positive slope of a logistic curve, by Newton steps that are halved until the loss falls.
 
@@ -153,10 +160,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     ngrams, counts = _ngram_counts(examples.selectExpr("text", "int(toxic) + 2 * int(spare) AS group"))
 
     partial = class_log_ratios(ngrams, counts["toxic"], counts["ordinary"], settings.backoff_strength)
-    evidence = _log_ratio_per_word(docs.sparkSession, partial, settings).alias("evidence")
+    evidence = _evidence(_log_ratio_per_word(docs.sparkSession, partial, settings), settings).alias("evidence")
     spare = examples.where("spare").select(evidence, "toxic").toArrow().sort_by("evidence")
-    typical = settings.toxic_rate * np.log(settings.toxic_rate / settings.stray_rate)
-    intercept, slope = platt_curve(spare["evidence"].to_numpy(), spare["toxic"].to_numpy(), typical)
+    intercept, slope = platt_curve(spare["evidence"].to_numpy(), spare["toxic"].to_numpy(), _TYPICAL_EVIDENCE)
 
     toxic, ordinary = (counts[name] + counts[f"{name}_spare"] for name in ("toxic", "ordinary"))
     log_ratios = class_log_ratios(ngrams, toxic, ordinary, settings.backoff_strength)
@@ -170,7 +176,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     any text that gives no evidence. Repeated rows score alike, no rows give no rows, and input columns pass
     through unless they have the name of a result.
     """
-    log_odds = model.intercept + model.slope * F.col("log_ratio")
+    log_odds = model.intercept + model.slope * _evidence(F.col("log_ratio"), model.settings)
     log_ratio = _log_ratio_per_word(docs.sparkSession, model.log_ratios, model.settings)
     scored = (
         docs.select(whole_row(docs), log_ratio.alias("log_ratio"))
