@@ -76,29 +76,30 @@ class KernelMap(NamedTuple):
     frequencies: np.ndarray
     axes: np.ndarray
 
-    @classmethod
-    def of(cls, training: TrainingSet, params: Mapping) -> KernelMap:
-        spread = np.sqrt(2 * params["gamma"] / training.width)
-        frequencies = np.random.default_rng(training.seed).normal(0, spread, (training.width, params["waves"]))
-        waves = _waves(training.sample(COMPONENT_SAMPLE_ROWS), frequencies)
-        return cls(frequencies, np.linalg.eigh(waves.T @ waves).eigenvectors[:, -COMPONENTS:])
-
     def coordinates(self, features: np.ndarray) -> np.ndarray:
         return np.einsum("rw,wc->rc", _waves(features, self.frequencies), self.axes)
 
-    def applied_to(self, training: TrainingSet) -> TrainingSet:
-        def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                coordinates = pa.array(list(self.coordinates(as_matrix(batch["features"]))))
-                yield batch.select(["row_id", "target", "fold"]).append_column("features", coordinates)
 
-        rows = training.rows.mapInArrow(mapped, "row_id bigint, target int, fold int, features array<double>")
-        return replace(training, rows=checkpoint(rows), width=self.axes.shape[1])
+def kernel_map(training: TrainingSet, params: Mapping) -> KernelMap:
+    spread = np.sqrt(2 * params["gamma"] / training.width)
+    frequencies = np.random.default_rng(training.seed).normal(0, spread, (training.width, params["waves"]))
+    waves = _waves(training.sample(COMPONENT_SAMPLE_ROWS), frequencies)
+    return KernelMap(frequencies, np.linalg.eigh(waves.T @ waves).eigenvectors[:, -COMPONENTS:])
+
+
+def _mapped(training: TrainingSet, kernel: KernelMap) -> TrainingSet:
+    def to_coordinates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coordinates = pa.array(list(kernel.coordinates(as_matrix(batch["features"]))))
+            yield batch.select(["row_id", "target", "fold"]).append_column("features", coordinates)
+
+    rows = training.rows.mapInArrow(to_coordinates, "row_id bigint, target int, fold int, features array<double>")
+    return replace(training, rows=checkpoint(rows), width=kernel.axes.shape[1])
 
 
 def held_out_kernel_margins(training: TrainingSet, settings: Sequence[Mapping]) -> DataFrame:
     """Every row's margin under each machine fitted without its fold, for settings with the same kernel."""
-    return held_out_margins(KernelMap.of(training, settings[0]).applied_to(training), settings)
+    return held_out_margins(_mapped(training, kernel_map(training, settings[0])), settings)
 
 
 def fit_kernel(training: TrainingSet, params: Mapping) -> KernelModel:
@@ -106,9 +107,10 @@ def fit_kernel(training: TrainingSet, params: Mapping) -> KernelModel:
 
     A logistic fit of the target on the margins (Platt scaling) then turns them into log-odds.
     """
-    kernel = KernelMap.of(training, params)
-    intercept, *coefficients = newton.fit(kernel.applied_to(training), _objective(params))
+    kernel = kernel_map(training, params)
+    intercept, *coefficients = newton.fit(_mapped(training, kernel), _objective(params))
     machine = KernelModel(kernel.frequencies.tolist(), intercept, (kernel.axes @ coefficients).tolist())
     margins = machine.with_margin(training.rows).selectExpr("row_id", "target", "array(margin) AS features")
     shift, slope = newton.fit(TrainingSet.of(margins, width=1), _PLATT_SCALING)
-    return replace(machine, intercept=shift + slope * intercept, coefficients=[slope * each for each in coefficients])
+    scaled = [slope * each for each in machine.coefficients]
+    return replace(machine, intercept=shift + slope * intercept, coefficients=scaled)

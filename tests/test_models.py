@@ -11,7 +11,7 @@ from scoreloom.operators.models import newton
 from scoreloom.operators.models.families import FAMILIES, expand
 from scoreloom.operators.models.nodes import Extent
 from scoreloom.operators.models.predictor import Predictor, prepare_training
-from scoreloom.operators.models.svm import KernelMap
+from scoreloom.operators.models.svm import kernel_map
 from scoreloom.operators.models.training_set import TrainingSet
 from scoreloom.operators.models.tuning import best_trial, cross_validate, draw_settings
 from scoreloom.operators.preparation.resampling import Resampler
@@ -244,7 +244,7 @@ def test_a_linear_fit_that_does_not_converge_is_reported(folded, monkeypatch):
 def test_the_kernel_is_approximated_closely(folded, gamma):
     training = folded[1]
     rows = training.sample(300)
-    coordinates = KernelMap.of(training, FAMILIES["kernel_svm"].complete({"gamma": gamma})).coordinates(rows)
+    coordinates = kernel_map(training, FAMILIES["kernel_svm"].complete({"gamma": gamma})).coordinates(rows)
     exact = np.exp(-gamma * ((rows[:, None] - rows) ** 2).mean(axis=2))
     assert np.abs(coordinates @ coordinates.T - exact).mean() < 0.05
 
