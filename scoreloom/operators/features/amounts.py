@@ -45,17 +45,15 @@ def _amount_ratios(lookback: str) -> dict[str, str]:
     }
 
 
-def amount_profile(sales: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
+def amount_profile(sales: DataFrame) -> DataFrame:
     """Per customer, ``AMOUNT_MEASURES`` of every lookback and the length of the history.
 
-    It is one aggregation, combined on the map side, so a large account costs no more than its
-    rows. ``also`` adds further aggregates to the same scan.
+    It is one aggregation, combined on the map side, so a large account costs no more than its rows.
     """
     totals = sales.groupBy("customer_id").agg(
         *per_lookback(amount_aggregates),
         *per_lookback(lambda lookback: {"amounts": f"count({within(lookback, 'amount')})"}),
         *named(sale_rows="count(*)", span_days_all="coalesce(max(days), 0)"),
-        *also,
     )
     return totals.select("*", *per_lookback(_amount_ratios))
 
