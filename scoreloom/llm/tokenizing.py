@@ -1,92 +1,69 @@
 """Turning documents into pieces of token ids that fit a model's context."""
 
+import json
 import os
 from collections.abc import Iterator
-from itertools import chain
+from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, pre_tokenizers
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from scoreloom.llm.frames import text_or_empty
-from scoreloom.llm.words import ranges, running_sums, strings_of, text_blocks, utf8_bytes
+from scoreloom.llm.words import ranges, running_sums, strings_of, text_blocks
 
-_REMEMBERED_WORDS = 1_000_000
-_TEXTS_PER_CALL = 4096
+# How byte-level BPE splits a text before it merges bytes.
+_BYTE_LEVEL_SPLIT = r"""(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 
 def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a space after a visible character always starts a new token, whatever surrounds them."""
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
-    )
-
-
-class Encoder:
-    """Gives a tokenizer's ids. Where its tokens never span a space, each distinct word is encoded only once."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_words = _splits_at_spaces(self._tokenizer)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._counts = np.zeros(0, "<u4"), np.zeros(0, np.int64)
-
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            encoded += [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(encoded), "<u4"), np.fromiter(map(len, encoded), np.int64)
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct ``words`` among the remembered ones, after encoding those that are new."""
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        met = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids, counts = self._encode_each(new)
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids, self._counts = np.concatenate([self._ids, ids]), np.concatenate([self._counts, counts])
-        return places
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each text has."""
-        if not self._by_words:
-            return self._encode_each(texts)
-        data, bounds = utf8_bytes(texts)
-        spaces = np.flatnonzero(data[2:] == 0x20) + 2
-        last, lead = data[spaces - 1], data[spaces - 2]
-        # Printable ASCII and the two-byte characters from U+00C0 on are never white space.
-        after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[after_visible]] = is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = strings_of(data, cuts).dictionary_encode()
-        places = self._remember(words.dictionary)[words.indices.to_numpy()]
-        counts = self._counts[places]
-        ids = self._ids[ranges(running_sums(self._counts)[places], counts)]
-        return ids, np.diff(running_sums(counts)[np.searchsorted(cuts, bounds)])
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether the tokenizer does nothing but split in the usual way and merge bytes in the order of its ids."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    if splitter.get("type") != "ByteLevel" or "merges" not in model:
+        return False
+    extras = [
+        definition.get("normalizer"),
+        splitter.get("add_prefix_space"),
+        not splitter.get("use_regex", True),
+        *(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(token[option] for token in definition["added_tokens"] for option in ("lstrip", "rstrip", "single_word")),
+    ]
+    if any(extras):
+        return False
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return merged == sorted(merged)
+
+
+def fast_encoding(definition: dict) -> Encoding | None:
+    """The same tokenizer for tiktoken, which is several times faster, if it is a plain byte-level BPE."""
+    if not _is_plain_byte_bpe(definition):
+        return None
+    # The vocabulary writes a visible byte as itself, and the n-th of the others as the character 256 + n.
+    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    as_bytes = dict(enumerate(hidden, 256))
+    added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    vocabulary = definition["model"]["vocab"].items()
+    ranks = {token.translate(as_bytes).encode("latin-1"): rank for token, rank in vocabulary if token not in added}
+    return Encoding("byte_bpe", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+
+def token_ids(texts: list[str], definition: str, fast: Encoding | None) -> list[np.ndarray]:
+    """The ids of each text by the tokenizer with this JSON definition, without added special tokens."""
+    if fast:
+        # Its pattern matcher gives up on a million blanks in a row.
+        with suppress(ValueError):
+            return [fast.encode_to_numpy(text, allowed_special="all") for text in texts]
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return [np.uint32(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -115,17 +92,15 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_file: str | None = No
     or lacks an id, other columns are ignored, and no rows give no rows. Executors need no tokenizer file.
     """
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast((definition, fast_encoding(json.loads(definition))))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(shared.value)
             for rows, texts in text_blocks(batch["text"]):
-                ids, counts = encoder.encode(texts)
-                yield _cut(batch["doc_id"][rows], np.insert(ids, np.cumsum(counts), end_id), counts + 1, capacity)
+                encoded = token_ids(texts.to_pylist(), *shared.value)
+                counts = np.int64([*map(len, encoded)])
+                ids = np.insert(np.concatenate(encoded), np.cumsum(counts), end_id).astype("<u4", copy=False)
+                yield _cut(batch["doc_id"][rows], ids, counts + 1, capacity)
 
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_or_empty().alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
