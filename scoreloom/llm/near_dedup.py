@@ -3,7 +3,7 @@
 1. Documents with the same words become one node, however many they are. A node is a 64-bit fingerprint.
 2. Nodes that agree on a sketch entry share a bucket. Each is aligned with its bucket's leader, the member that
    agrees most with others, so a family of n variants costs about n alignments.
-3. A bucket is settled if that ties all its members to one leader. The other buckets, such as those of unrelated
+3. A bucket is settled if those links tie all its members together. The others, such as those of unrelated
    documents with a passage in common, are finished exactly and without listing their pairs: near duplicates must
    share one of their rarest few k-mers, and only such pairs that are not yet tied together are aligned.
 4. The classes are the connected components of the confirmed links.
@@ -68,7 +68,10 @@ def _confirmed(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> Data
 
 
 def _rarest_kmers(words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Of each node's rarest ``allowed edits + 1`` labelled k-mers, those that another node has too."""
+    """Of each node's rarest ``allowed edits + 1`` labelled k-mers, those that another node has too.
+
+    A node must share ``needed`` k-mers with a near duplicate, and ``place`` of its k-mers are no rarer than this one.
+    """
 
     def label(texts: pa.Array) -> pa.Array:
         kmers = [occurrence_labelled(method.kmers(_codes(text))).view(np.int64) for text in texts]
@@ -80,23 +83,25 @@ def _rarest_kmers(words: DataFrame, method: OrderMinHash) -> DataFrame:
     shared = stored(kmers.groupBy("kmer").count().where("count > 1"), "shared-kmers")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "kmer")
     ranked = kmers.join(shared.hint("shuffle_hash"), "kmer").withColumn("place", F.row_number().over(commonest_first))
-    return ranked.where("place >= needed").select("node", "kmer")
+    return ranked.where("place >= needed").select("node", "kmer", "place", "needed")
 
 
-def _remaining_pairs(members: DataFrame, anchors: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs from unsettled buckets that could be near duplicates and do not have the same anchor already."""
+def _remaining_pairs(members: DataFrame, components: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The pairs from unsettled buckets that could be near duplicates, with their ``component`` and ``rival`` one."""
+    crowds = stored(members.where("members > 2").select("bucket", "node").join(components, "node"), "crowds")
+    unsettled = crowds.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("open")).where("open")
+    suspects = crowds.join(stored(unsettled, "unsettled-buckets"), "bucket").select("node").distinct()
+    rare = stored(_rarest_kmers(words.join(suspects, "node"), method).join(components, "node"), "rare-kmers")
+    # Going by way of the components never lists the pairs within one of them, which are most of a family's.
+    rivals = rare.join(rare.selectExpr("kmer", "component AS rival").distinct(), "kmer").where("component < rival")
+    others = rare.selectExpr("kmer", "component AS rival", "node AS other", "place AS reach", "needed AS wanted")
+    possible = rivals.join(others, ["kmer", "rival"]).where("place >= wanted AND reach >= needed")
+    return possible.select("node", "other", "component", "rival").distinct()
 
-    def anchored(frame: DataFrame) -> DataFrame:
-        return stored(relabelled(frame.withColumn("anchor", F.col("node")), anchors, "anchor"), "anchored")
 
-    crowds = anchored(members.where("members > 2").select("bucket", "node"))
-    unsettled = crowds.groupBy("bucket").agg((F.min("anchor") < F.max("anchor")).alias("open")).where("open")
-    suspects = crowds.join(stored(unsettled, "unsettled-buckets"), "bucket").select("node").distinct()
-    rare = anchored(_rarest_kmers(words.join(suspects, "node"), method))
-    # Going by way of the anchors never lists the pairs within one of them, which are most of a family's.
-    rivals = rare.join(rare.selectExpr("kmer", "anchor AS rival").distinct(), "kmer").where("anchor < rival")
-    others = rare.selectExpr("kmer", "anchor AS rival", "node AS other")
-    return rivals.join(others, ["kmer", "rival"]).select("node", "other").distinct()
+def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with one name for each set of their components that ``links`` tie together."""
+    return stored(relabelled(nodes, connected_components(links), "component"), "components")
 
 
 def _node_classes(docs: DataFrame, sketches: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -112,12 +117,11 @@ def _node_classes(docs: DataFrame, sketches: DataFrame, method: OrderMinHash) ->
     led = members.join(leaders, "bucket").select("node", F.col("leader.node").alias("other"), "leader")
     to_leaders = _confirmed(led.where("node <> other").distinct(), words, method)
     anchors = stored(to_leaders.groupBy("node").agg(F.max("leader")["node"].alias("label")), "anchors")
-    to_others = _confirmed(_remaining_pairs(members, anchors, words, method), words, method)
+    anchored = relabelled(nodes.selectExpr("node", "document", "copies", "node AS component"), anchors, "component")
+    families = _merged(anchored, relabelled(to_leaders, anchors, "node", "other"))
 
-    links = to_leaders.select("node", "other").unionByName(to_others.select("node", "other"))
-    components = connected_components(relabelled(links, anchors, "node", "other"))
-    alone = nodes.select("node", "document", "copies", F.col("node").alias("component"))
-    grouped = stored(relabelled(relabelled(alone, anchors, "component"), components, "component"), "components")
+    remaining = _remaining_pairs(members, families.select("node", "component"), words, method)
+    grouped = _merged(families, _confirmed(remaining, words, method).selectExpr("component AS node", "rival AS other"))
     classes = grouped.groupBy("component").agg(F.min("document").alias("first"), F.sum("copies").alias("class_size"))
     return grouped.join(stored(classes, "classes"), "component").select("node", "first", "class_size")
 
