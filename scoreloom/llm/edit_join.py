@@ -3,6 +3,10 @@
 Cut a line into ``max_edits + 1`` segments, and any line that close to it holds one of them untouched.
 Lines index their segments under their class of length, and probe their own class and the one below with
 the few substrings where an untouched segment could lie. Only lines that meet in a bucket are looked at again.
+
+Lines made from one template crowd into the bucket of their common segment. Such a bucket is divided by a second
+pigeonhole: sort the pairs of adjacent characters into more classes than the edits can touch, and similar lines
+agree on one class entirely. What is crowded even then, variants a few edits apart, is compared in tiles.
 """
 
 from dataclasses import dataclass
@@ -12,7 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.frames import let
+from scoreloom.llm.frames import let, stored
 
 _MOST_EDITS = 30
 
@@ -21,8 +25,8 @@ _MOST_EDITS = 30
 class EditJoin:
     """Lines of ``min_chars`` or more are similar within ``max_edits`` edits of code points.
 
-    In shorter lines so many edits make another statement, not a variant. A bucket is cut into tiles of
-    ``tile_lines`` indexed lines, which bounds the work of one join key and does not change the result.
+    In shorter lines so many edits make another statement, not a variant. A bucket of over ``tile_lines``
+    indexed lines is crowded. That bounds the work of one join key and does not change the result.
     """
 
     max_edits: int = 2
@@ -65,15 +69,29 @@ class EditJoin:
         return F.when(length >= self.min_chars, reachable)
 
 
+def _bigram_hashes(line: Column) -> Column:
+    """A hash of each character with the next. An edit removes or adds at most four of them in all."""
+    return let(F.split(line, ""), lambda chars: F.zip_with(chars, F.slice(chars, 2, F.size(chars)), _pair_hash))
+
+
+def _pair_hash(first: Column, second: Column) -> Column:
+    return F.hash(first, second)
+
+
 def bigram_parity(line: Column) -> Column:
-    """64 bits, of which each pair of adjacent characters flips one. An edit changes at most four."""
+    """64 bits, of which each bigram flips one."""
+    one = F.expr("1L")
+    return F.aggregate(
+        _bigram_hashes(line), F.expr("0L"), lambda bits, each: bits.bitwiseXOR(F.call_function("shiftleft", one, each))
+    )
 
-    def parity(chars: Column) -> Column:
-        following = F.slice(chars, 2, F.size(chars))
-        bits = F.zip_with(chars, following, lambda a, b: F.call_function("shiftleft", F.expr("1L"), F.hash(a, b)))
-        return F.aggregate(bits, F.expr("0L"), lambda flipped, bit: flipped.bitwiseXOR(bit))
 
-    return let(F.split(line, ""), parity)
+def _class_sums(line: Column, classes: int) -> Column:
+    def sum_of(hashes: Column, number: int) -> Column:
+        own = F.filter(hashes, lambda each: F.pmod(each, F.lit(classes)) == number)
+        return F.aggregate(own, F.lit(number).cast("long"), lambda total, each: total + each)
+
+    return let(_bigram_hashes(line), lambda hashes: F.array(*[sum_of(hashes, number) for number in range(classes)]))
 
 
 def banded_edit_distance(first: Column, second: Column, max_edits: int) -> Column:
@@ -128,13 +146,30 @@ def shared_buckets(entries: DataFrame, join: EditJoin) -> DataFrame:
     return counted.where("indexed > 0 AND entries > 1").select("key", tiles.alias("tiles"))
 
 
+def _divided_entries(lines: DataFrame, join: EditJoin) -> DataFrame:
+    """The lines' entries with ``length`` and ``parity``. In a crowded bucket, a line has one per class of bigrams."""
+    line, is_crowded = F.col("line"), F.array_max("buckets.tiles") > 1
+    described = lines.select(
+        "place",
+        "buckets",
+        F.length(line).alias("length"),
+        bigram_parity(line).alias("parity"),
+        F.when(is_crowded, _class_sums(line, 4 * join.max_edits + 1)).alias("sums"),
+    )
+    finer = F.when(F.col("tiles") > 1, F.transform("sums", lambda total: F.xxhash64("key", total)))
+    return described.select("place", "length", "parity", "sums", F.inline("buckets")).select(
+        "place", "length", "parity", "indexed", F.explode(F.coalesce(finer, F.array("key"))).alias("key")
+    )
+
+
 def aligned_candidates(lines: DataFrame, join: EditJoin) -> DataFrame:
     """The ``edits`` between the ``earlier`` and ``later`` place of each candidate pair, once.
 
-    ``lines`` has ``place``, ``line``, ``length``, ``parity`` and the shared ``buckets`` that each line is in.
-    The join of probes with the index carries no text, and yields only pairs that length and parity allow.
+    ``lines`` has ``place``, ``line`` and the shared ``buckets`` that each line is in. The join of probes with
+    the index carries no text, and yields only pairs that length and parity allow.
     """
-    entries = lines.select("place", "length", "parity", F.inline("buckets"))
+    divided = stored(_divided_entries(lines, join), "line-entries")
+    entries = divided.join(stored(shared_buckets(divided, join), "line-buckets"), "key")
     index = entries.where("indexed").withColumn("tile", F.pmod(F.hash("place"), "tiles")).alias("index")
     probes = entries.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("probe")
     candidates = (

@@ -8,7 +8,7 @@ of all documents costs no more than any other. The distinct lines then go throug
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.edit_join import EditJoin, aligned_candidates, bigram_parity, bucket_entries, shared_buckets
+from scoreloom.llm.edit_join import EditJoin, aligned_candidates, bucket_entries, shared_buckets
 from scoreloom.llm.frames import NOT_SPACE, document_key, let, stored, text_or_empty, whole_row, with_results
 
 
@@ -17,7 +17,7 @@ def _lines(column: str = "text") -> Column:
 
 
 def _first_places(docs: DataFrame, join: EditJoin) -> DataFrame:
-    """For each distinct line that is not blank, its first ``place`` and its ``keys``. Lines are told apart by 96 bits."""
+    """For each distinct non-blank line, its first ``place`` and its ``keys``. Lines are told apart by 96 bits."""
     lines = (
         docs.select(document_key().alias("document"), "text")
         .select("document", F.posexplode_outer(_lines()).alias("number", "line"))
@@ -53,7 +53,7 @@ def _lines_with_candidates(docs: DataFrame, firsts: DataFrame, join: EditJoin) -
         .dropDuplicates(["document"])
         .select(F.inline_outer("lines"))
     )
-    return stored(fetched.withColumns({"length": F.length("line"), "parity": bigram_parity(F.col("line"))}), "lines")
+    return stored(fetched, "lines")
 
 
 def _links(docs: DataFrame, firsts: DataFrame, join: EditJoin) -> DataFrame:
@@ -76,7 +76,7 @@ def similar_lines(docs: DataFrame, join: EditJoin = EditJoin()) -> DataFrame:
 
 
 def _verdicts(firsts: DataFrame, links: DataFrame) -> DataFrame:
-    """Per document, the numbers of its ``first`` lines, of those that are ``similar`` to earlier ones, and its links."""
+    """Per document, the numbers of its ``first`` lines, of those ``similar`` to earlier ones, and its links."""
     linked = links.groupBy(F.col("later").alias("place")).agg(F.count("*").alias("links"))
     marks = firsts.select("place", F.lit(0).alias("links")).unionByName(linked).select("place.*", "links")
     return marks.groupBy("document").agg(
