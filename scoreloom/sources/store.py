@@ -24,6 +24,7 @@ from scoreloom.sources.folder import Folder
 from scoreloom.sources.workspace import new_folder
 
 MAX_UNMERGED_UPSERTS = 16
+APPENDS_PER_MERGE = 16
 
 _SMALL_WRITERS = 8
 _MANIFEST = "_manifest.json"
@@ -42,6 +43,15 @@ class _Manifest:
     partitions: dict[str, str] = field(default_factory=dict)
     keys: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    appends: int = 0
+
+
+def _folders_to_merge(appends: int) -> int:
+    """How many of the newest folders become one after so many appends. Tiers carry over like a counter's digits."""
+    folders = 1
+    while appends and appends % APPENDS_PER_MERGE == 0:
+        folders, appends = folders + APPENDS_PER_MERGE - 1, appends // APPENDS_PER_MERGE
+    return folders
 
 
 class Store:
@@ -103,8 +113,17 @@ class Store:
         self._publish(name, version, _Manifest(frame.schema.jsonValue(), versions, partitions))
 
     def append(self, name: str, frame: DataFrame, notes: dict) -> None:
-        """Add rows to a table. The rows and the notes become visible together."""
-        self._extend(name, frame, self._current(name).versions, [], notes)
+        """Add rows to a table. The rows and the notes become visible together.
+
+        Folders that hold equally many appends are merged in tiers. Both the folders that a reader opens
+        and the times that a row is rewritten then grow only with the logarithm of the number of appends.
+        """
+        current = self._current(name)
+        earlier, due = current.versions, _folders_to_merge(current.appends)
+        if due > 1:
+            newest = self._rows(name, _Manifest(current.schema, earlier[-due:]))
+            earlier = [*earlier[:-due], self._write_files(name, newest)]
+        self._extend(name, frame, earlier, notes=notes, appends=current.appends + 1)
 
     def upsert(self, name: str, frame: DataFrame, keys: Sequence[str], notes: dict) -> None:
         """Add rows that supersede earlier ones with the same keys.
@@ -116,7 +135,7 @@ class Store:
         earlier = current.versions
         if len(earlier) >= MAX_UNMERGED_UPSERTS:
             earlier = [self._write_files(name, self._rows(name, current))]
-        self._extend(name, frame, earlier, list(keys), notes)
+        self._extend(name, frame, earlier, keys=list(keys), notes=notes)
 
     def write_notes(self, name: str, notes: dict) -> None:
         """Publish an output that consists of notes alone, such as fitted parameters."""
@@ -135,9 +154,9 @@ class Store:
         yield self.path(f"{name}/{version}")
         self._publish(name, version, _Manifest(notes=notes))
 
-    def _extend(self, name: str, frame: DataFrame, earlier: list[str], keys: list[str], notes: dict) -> None:
+    def _extend(self, name: str, frame: DataFrame, earlier: list[str], **details) -> None:
         version = self._write_files(name, frame)
-        self._publish(name, version, _Manifest(frame.schema.jsonValue(), [*earlier, version], keys=keys, notes=notes))
+        self._publish(name, version, _Manifest(frame.schema.jsonValue(), [*earlier, version], **details))
 
     def _last_started(self, name: str) -> int:
         """The highest version number in use. The folder is listed only once, as a stream adds one per batch."""

@@ -41,6 +41,27 @@ def test_a_half_written_version_is_ignored(spark, store):
     assert (contents(store), store.notes("table")) == ([("a", 1), ("b", 2)], {"mark": 1})
 
 
+def test_appends_are_merged_in_tiers_and_keep_every_row(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 3)
+    rows, folders = [("a", number % 4) for number in range(11)], []
+    for number, row in enumerate(rows):
+        store.append("table", pairs(spark, row).coalesce(1), {"batch": number})
+        folders.append(len({Path(file).parent for file in store.read("table").inputFiles()}))
+    assert folders == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert (contents(store), store.notes("table")) == (sorted(rows), {"batch": 10})
+
+
+def test_an_append_that_fails_after_merging_changes_nothing(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 2)
+    for value in (1, 2):
+        store.append("table", pairs(spark, ("a", value)), {})
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Store, "_publish", lambda *_: 1 / 0)
+        store.append("table", pairs(spark, ("lost", 0)), {})
+    store.append("table", pairs(spark, ("a", 3)), {})
+    assert contents(store) == [("a", 1), ("a", 2), ("a", 3)]
+
+
 def test_a_store_sees_what_another_has_published_since(spark, store, tmp_path):
     assert not store.has("table")
     for value in (1, 2):
