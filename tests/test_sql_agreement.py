@@ -14,8 +14,9 @@ def _stated_jobs():
         if module.name.endswith("_sql"):
             jobs = import_module(module.name.removesuffix("_sql"))
             for name, sql in vars(import_module(module.name)).items():
-                if name.isupper() and not name.startswith("_") and callable(getattr(jobs, name.lower(), None)):
-                    yield pytest.param(getattr(jobs, name.lower()), sql, id=name.lower())
+                job = getattr(jobs, name.lower(), None)
+                if name.isupper() and not name.startswith("_") and callable(job) and job.__module__ == jobs.__name__:
+                    yield pytest.param(job, sql, id=name.lower())
 
 
 STATED_JOBS = list(_stated_jobs())
