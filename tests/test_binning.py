@@ -235,11 +235,12 @@ def test_held_out_rows_are_counted_in_the_training_bins(spark, data_dir):
     assert set(found.var_name[found.dtype == "categorical"]) == {"currency_code", "loan_type"}
     unbinned = found[found.woe.isna()]
     assert set(unbinned.bin_label) <= {"N/A"} and unbinned.iloc[:, 3:].isna().all(axis=None)
-    stated = binning_sql.NUMERIC_WOE_TABLES.replace("borrower_features", "model_train")
+    with_merchant = "(SELECT *, NULL AS merchant_id FROM model_train)"
+    stated = binning_sql.NUMERIC_WOE_TABLES.replace("borrower_features", with_merchant)
     limits = run_sql(stated, data_dir).to_pandas().set_index(["var_name", "bin_no"])
     for name, bins in found[found.woe.notna() & (found.var_name != "review_flag")].groupby("var_name"):
         for row in bins.itertuples():
-            inside = test[name].astype(str) == row.bin_label
+            inside = test[name].convert_dtypes().astype(str) == row.bin_label
             if row.dtype == "numerical":
                 own = limits.loc[name, int(row.bin_label)]
                 inside = test[name].between(own.lower_edge, own.upper_edge, "both" if row.bin_label == "1" else "right")
