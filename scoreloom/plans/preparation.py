@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions.sql import named, text
 from scoreloom.operators.core.frames import localised, together, union_all
-from scoreloom.operators.neighbours.search import PROBES, nearest_neighbours
+from scoreloom.operators.neighbours.search import nearest_neighbours
 from scoreloom.operators.preparation import splits
 from scoreloom.operators.preparation.resampling import Resampler
 from scoreloom.operators.preparation.transforms import Preparation, available_features, feature_columns
@@ -158,9 +158,13 @@ def random_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the five most similar borrowers of every training borrower, on standardised features."""
+    """About the five most similar borrowers of every training borrower, on standardised features.
+
+    Every cell within reach is searched, so at any size no neighbour is over ``1 + NEIGHBOUR_SLACK`` times as far
+    as the true one of its rank.
+    """
     train, raw = _training_features(spark, data_dir)
     imputed = raw.with_medians(train)
     points = imputed.with_scaling(imputed.points(train)).points(train)
-    nearest = nearest_neighbours(points, 5, slack=NEIGHBOUR_SLACK, probes=PROBES)
+    nearest = nearest_neighbours(points, 5, slack=NEIGHBOUR_SLACK)
     return nearest.selectExpr("row_id", "neighbour_rank", "neighbour_id AS neighbour_row_id", "distance")

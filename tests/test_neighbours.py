@@ -1,5 +1,7 @@
 """The neighbour join against trying all pairs."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,7 +11,7 @@ from scoreloom.operators.neighbours.cells import learn_cells
 from scoreloom.operators.neighbours.search import METRIC_POWERS, PROBES, nearest_neighbours
 from scoreloom.plans.preparation import approx_nearest_neighbours
 from scoreloom.sources.workspace import checkpoint
-from tests.support import FEATURES, fetch, nearest, prepared
+from tests.support import FEATURES, fetch, load, nearest, prepared, save
 
 rng = np.random.default_rng(5)
 CLOUDS = {
@@ -94,3 +96,13 @@ def test_similar_borrowers_are_nearly_all_true_neighbours(spark, data_dir):
     offsets = train.loc[found.row_id].to_numpy() - train.loc[found.neighbour_row_id].to_numpy()
     np.testing.assert_allclose(found.distance, np.linalg.norm(offsets, axis=1), atol=1e-9)
     assert (found.distance <= nearest(train.to_numpy(), 5)[1][:, -1].repeat(5) + 1e-9).mean() >= 0.95
+
+
+def test_similar_borrowers_are_found_however_many_cells_are_within_reach(spark, sample_dir, tmp_path, monkeypatch):
+    train = load(sample_dir, "model_train")
+    train[FEATURES] = np.random.default_rng(0).normal(size=(len(train), len(FEATURES)))
+    folder = save(tmp_path, model_train=train)
+    monkeypatch.setattr("scoreloom.plans.preparation.nearest_neighbours", partial(nearest_neighbours, rows_per_cell=20))
+    found = fetch(approx_nearest_neighbours(spark, folder), "row_id", "neighbour_rank")
+    true = nearest(prepared(folder, scaled=True)[FEATURES].to_numpy(), 5)[1]
+    assert (found.distance.to_numpy().reshape(true.shape) <= true[:, -1:] + 1e-9).mean() >= 0.95
