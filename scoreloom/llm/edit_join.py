@@ -27,15 +27,20 @@ class EditJoin:
 
     In shorter lines so many edits make another statement, not a variant. A bucket of over ``tile_lines``
     indexed lines is crowded. That bounds the work of one join key and does not change the result.
+
+    Lines of ``min_words`` or more are also similar if one word is replaced; ``word_variants`` links those.
     """
 
     max_edits: int = 2
     min_chars: int = 24
     tile_lines: int = 256
+    min_words: int = 12
 
     def __post_init__(self):
         if not 0 <= self.max_edits <= _MOST_EDITS or self.min_chars < self.class_width or self.tile_lines < 1:
             raise ValueError(f"Need up to {_MOST_EDITS} edits, a positive tile and min_chars of {self.class_width}+")
+        if self.min_words < 2:
+            raise ValueError("min_words must be at least 2")
 
     @property
     def class_width(self) -> int:

@@ -22,7 +22,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier line equals or comes within two edits of, and their counts."""
+    """Every document without the lines that an earlier line equals but for a few edits or a word, with counts."""
     return dedup_lines(_documents(spark, data_dir).select("doc_id", "text"))
 
 

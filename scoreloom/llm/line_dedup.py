@@ -2,14 +2,25 @@
 
 Equal lines are merged first, by an aggregate that keeps only their first place, so a line that is in a third
 of all documents costs no more than any other. The distinct lines then go through the segment join of
-``edit_join``. Text is shuffled twice: to fetch the lines that have candidates, and to rewrite the documents.
+``edit_join``, and long ones through ``word_variants`` too. Text is shuffled twice: to fetch the lines that have
+candidates, and to rewrite the documents.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.edit_join import EditJoin, aligned_candidates, bucket_entries, shared_buckets
-from scoreloom.llm.frames import NOT_SPACE, document_key, let, stored, text_or_empty, whole_row, with_results
+from scoreloom.llm.frames import (
+    NOT_SPACE,
+    document_key,
+    let,
+    lookup_side,
+    stored,
+    text_or_empty,
+    whole_row,
+    with_results,
+)
+from scoreloom.llm.word_variants import end_keys, word_links
 
 
 def _lines(column: str = "text") -> Column:
@@ -17,7 +28,7 @@ def _lines(column: str = "text") -> Column:
 
 
 def _first_places(docs: DataFrame, join: EditJoin) -> DataFrame:
-    """For each distinct non-blank line, its first ``place`` and its ``keys``. Lines are told apart by 96 bits."""
+    """For each distinct non-blank line, its first ``place``, ``keys`` and ``ends``. 96 bits tell lines apart."""
     lines = (
         docs.select(document_key().alias("document"), "text")
         .select("document", F.posexplode_outer(_lines()).alias("number", "line"))
@@ -29,19 +40,30 @@ def _first_places(docs: DataFrame, join: EditJoin) -> DataFrame:
         F.hash("line").alias("check"),
         F.struct("document", "number").alias("place"),
         join.keys(F.col("line"), F.col("length")).alias("keys"),
+        end_keys(F.col("line"), join.min_words).alias("ends"),
     )
-    firsts = keyed.groupBy("hash", "check").agg(F.min("place").alias("place"), F.first("keys").alias("keys"))
-    return stored(firsts.select("place", "keys"), "distinct-lines")
+    keys = [F.first(name).alias(name) for name in ("keys", "ends")]
+    firsts = keyed.groupBy("hash", "check").agg(F.min("place").alias("place"), *keys)
+    return stored(firsts.drop("hash", "check"), "distinct-lines")
+
+
+def _sharing_an_end(firsts: DataFrame) -> DataFrame:
+    ends = firsts.select("place", F.explode("ends").alias("key"))
+    shared = stored(ends.groupBy("key").count().where("count > 1").select("key"), "line-ends")
+    return ends.join(lookup_side(shared), "key").select("place")
 
 
 def _lines_with_candidates(docs: DataFrame, firsts: DataFrame, join: EditJoin) -> DataFrame:
-    entries = bucket_entries(firsts, join)
+    """Each ``place`` and ``line`` that is in shared ``buckets`` of the edit join, or ``shares_end`` with another."""
+    entries, key = bucket_entries(firsts, join), F.col("key")
+    bucket = F.when(key.isNotNull(), F.struct("key", "indexed", "tiles"))
     wanted = (
         entries.join(stored(shared_buckets(entries, join), "line-buckets").hint("shuffle_hash"), "key")
+        .unionByName(_sharing_an_end(firsts), allowMissingColumns=True)
         .groupBy("place")
-        .agg(F.collect_list(F.struct("key", "indexed", "tiles")).alias("buckets"))
+        .agg(F.collect_list(bucket).alias("buckets"), F.bool_or(key.isNull()).alias("shares_end"))
         .groupBy(F.col("place.document").alias("document"))
-        .agg(F.collect_list(F.struct("place", "buckets")).alias("wanted"))
+        .agg(F.collect_list(F.struct("place", "buckets", "shares_end")).alias("wanted"))
     )
     with_text = let(
         _lines(), lambda lines: F.transform("wanted", lambda each: each.withField("line", lines[each.place.number]))
@@ -56,17 +78,22 @@ def _lines_with_candidates(docs: DataFrame, firsts: DataFrame, join: EditJoin) -
     return stored(fetched, "lines")
 
 
+def _edit_links(lines: DataFrame, join: EditJoin) -> DataFrame:
+    return stored(aligned_candidates(lines, join), "line-pairs").where(F.col("edits") <= join.max_edits)
+
+
 def _links(docs: DataFrame, firsts: DataFrame, join: EditJoin) -> DataFrame:
-    aligned = aligned_candidates(_lines_with_candidates(docs, firsts, join), join)
-    return stored(aligned, "line-pairs").where(F.col("edits") <= join.max_edits)
+    lines = _lines_with_candidates(docs, firsts, join)
+    by_word = stored(word_links(lines.where("shares_end")), "word-links")
+    return _edit_links(lines, join).select("earlier", "later").unionByName(by_word).distinct()
 
 
 def similar_lines(docs: DataFrame, join: EditJoin = EditJoin()) -> DataFrame:
-    """Every pair of different but similar lines of ``docs`` (``doc_id``, ``text``), each line at its first place.
+    """Every pair of different lines of ``docs`` (``doc_id``, ``text``) a few edits apart, each at its first place.
 
     Returns ``earlier_doc_id``, ``earlier_line``, ``doc_id``, ``line`` and ``edits``. Lines are numbered from 0.
     """
-    return _links(docs, _first_places(docs, join), join).selectExpr(
+    return _edit_links(_lines_with_candidates(docs, _first_places(docs, join), join), join).selectExpr(
         "earlier.document.doc_id AS earlier_doc_id",
         "earlier.number AS earlier_line",
         "later.document.doc_id AS doc_id",
@@ -91,6 +118,7 @@ def dedup_lines(docs: DataFrame, join: EditJoin = EditJoin()) -> DataFrame:
 
     Earlier means in a document of smaller ``doc_id`` or further up in the same one. Adds ``n_lines``, the
     removed ``n_equal_lines`` and ``n_similar_lines``, and ``n_links`` from those to different earlier lines.
+    Lines that vary in the same word are linked to the first of them, and to each other only if few edits apart.
     Input columns of these names are replaced, and others pass through.
 
     Blank lines stay and are not counted, and a null text stays null. Null ids come first. Rows equal in id and

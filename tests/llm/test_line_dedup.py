@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.edit_join import EditJoin, banded_edit_distance, bigram_parity
 from scoreloom.llm.line_dedup import dedup_lines, similar_lines
+from scoreloom.llm.word_variants import word_links
 from tests.llm.support import CLASHING, edit_distance, edited, frame, passage, runs_python, with_clashing_columns
 
 
@@ -64,6 +65,33 @@ def test_only_the_first_of_equal_or_similar_lines_stays(spark):
         assert row.n_links == sum(link[2] == doc_id for link in links)
 
 
+def test_a_long_line_goes_if_one_word_of_any_length_is_replaced(spark):
+    """Made-up lines around the least number of words, each word replaced in turn, alone and with the one before."""
+    lines, kept = [], []
+    for length in (11, 12, 13, 40):
+        words = passage(length, length).split()
+        lines.append(" ".join(words))
+        kept.append(lines[-1])
+        for place in range(length):
+            for changed in ([place], [place - 1, place]):
+                variant = list(words)
+                for each in changed:
+                    variant[each] = chr(0x4E00 + len(lines)) * (3 + place)
+                lines.append(" ".join(variant))
+                if length < 12 or len(changed) > 1:
+                    kept.append(lines[-1])
+    found = sorted(dedup_lines(frame(spark, enumerate(lines))).collect())
+    assert [row.text for row in found if row.text] == kept
+
+
+def test_a_large_family_of_word_variants_takes_one_link_per_line(spark):
+    lines = [f"{passage(1, 8)}\t{chr(0x4E00 + number) * 9} {passage(2, 8)}" for number in range(500)]
+    links = word_links(frame(spark, enumerate(lines), "place long, line string"))
+    assert sorted(links.collect()) == [(0, number) for number in range(1, 500)]
+    found = dedup_lines(frame(spark, [(1, "\n".join(lines[:20]))])).first()
+    assert (found.text, found.n_similar_lines, found.n_links) == (lines[0], 19, 19)
+
+
 def test_odd_rows(spark):
     long, many = passage(1, 30_000), "\n".join(map(str, range(20_000)))
     rows_and_results = [
