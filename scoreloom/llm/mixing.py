@@ -5,7 +5,8 @@
 2. The blocks of the mix go to the sources by highest quotients ``target / (2 * blocks so far + 1)``.
 3. Every source is hashed into shards, and its blocks go to its shards by the same rule.
 4. A shard lays out its documents in a seeded order, over and over, and supplies its quota of blocks
-   from that stream. So documents repeat evenly, and at most one per shard is cut short.
+   from that stream. So documents repeat evenly, and the quota ends inside at most one per shard.
+5. The plan counts that document's words up to the quota. The mix itself takes or leaves it whole.
 
 Only sizes are shuffled. Both the size and the number of a large source's shards grow as its square root,
 so neither a shard nor the apportionment among shards outgrows a task.
@@ -174,28 +175,45 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     )
 
 
+def _whole_copies(selection: DataFrame) -> DataFrame:
+    """Add how many whole ``copies`` of each row bring its shard near its quota.
+
+    The document in which the quota ends is either taken, or left so that those after it move up, whichever comes
+    nearer. Without the latter, one very long document would upset the weight of its source.
+    """
+    shard, size, before = Window.partitionBy("origin", "shard"), F.col("size"), F.col("before")
+    rest, part = F.try_mod("wanted", "shard_size"), F.try_mod("taken", "size")
+    boundary = selection.withColumns(
+        {"gap": F.max(part).over(shard), "boundary_size": F.max(F.when(part > 0, size)).over(shard)}
+    )
+    moves_up = (before >= rest) & (2 * (before - F.col("boundary_size")) + size < 2 * rest)
+    filled = boundary.withColumn("filled", F.sum(F.when(moves_up, size).otherwise(0)).over(shard))
+    last_copy = F.when(F.expr("boundary_size - gap <= abs(gap - filled)"), part > 0).otherwise(moves_up)
+    copies = F.expr("taken DIV size") + F.when(last_copy, 1).otherwise(0)
+    return filled.withColumn("copies", F.when(size > 0, copies).otherwise(0))
+
+
 def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The mix that ``plan_mix`` describes: every row of ``docs`` as often as it is taken, numbered by ``epoch``.
 
-    Where a shard's last block ends inside a document, that copy's ``text`` ends there too. Rows equal in id,
-    source and text share their taken words evenly. Other columns pass through, except one named ``epoch``.
+    Texts stay whole, so a shard misses its quota by at most half the document in which that ends. Rows equal in
+    id, source and text share their copies evenly. Other columns pass through, except one named ``epoch``.
     """
     keys = ["document", "origin"]
     taken = (
-        _selection(docs, mixture)
+        _whole_copies(_selection(docs, mixture))
         .groupBy(*keys)
-        .agg(F.max("size").alias("size"), F.round(F.avg("taken")).cast("long").alias("taken"))
-        .where("taken > 0")
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("listings"))
+        .where("copies > 0")
+        .selectExpr(*keys, "int(copies DIV listings) AS copies", "copies % listings AS spare")
     )
     origin = F.struct(F.col("source").cast("string").alias("source"))
-    copies = (
-        docs.select(whole_row(docs), document_key().alias("document"), origin.alias("origin"))
-        .join(taken.hint("shuffle_hash"), keys)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("int((taken - 1) DIV size)"))))
-    )
-    words = (F.col("taken") - F.col("epoch") * F.col("size")).cast("int")
-    text = text_or_empty("row.text")
-    shortened = F.array_join(F.slice(F.split(text, f"(?<={NOT_SPACE})(?={SPACE})"), 1, words), "")
-    return with_results(
-        copies.withColumn("text", F.when(words < F.col("size"), shortened).otherwise(text)), "text", "epoch"
+    rows = docs.select(whole_row(docs), document_key().alias("document"), origin.alias("origin")).join(
+        stored(taken, "copies").hint("shuffle_hash"), keys
     )
+    # Numbering rows sorts their texts, so it is kept to equal rows that have copies left over.
+    listing = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("row").cast("string")))
+    with_spare = F.col("copies") + (listing <= F.col("spare")).cast("int")
+    dealt = rows.where("spare = 0").unionByName(rows.where("spare > 0").withColumn("copies", with_spare))
+    copies = dealt.where("copies > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return with_results(copies.withColumn("text", text_or_empty("row.text")), "text", "epoch")

@@ -5,8 +5,10 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoreloom.llm import jobs
+from scoreloom.llm.frames import document_key
 from scoreloom.llm.mixing import Mixture, mix_documents, plan_mix, sainte_lague
 from tests.llm.support import frame, passage, runs_python, with_clashing_columns, words_of
 from tests.support import fetch, load
@@ -69,9 +71,25 @@ def test_the_mix_holds_what_the_plan_takes(spark):
     docs, mixture = with_clashing_columns(frame(spark, rows, DOCS)), Mixture({"a": 7, "b": 2}, block_words=5)
     taken = Counter()
     for row in mix_documents(docs, mixture).collect():
-        assert rows[row.doc_id][2].startswith(row.text) and row.source != "c" and row.size == "extra"
+        assert row.text == rows[row.doc_id][2] and row.source != "c" and row.size == "extra"
         taken[row.doc_id] += len(words_of(row.text))
-    assert taken == Counter({row.doc_id: row.taken for row in plan_mix(docs, mixture).collect()})
+    plan = plan_mix(docs, mixture).collect()
+    draws = dict(docs.select("doc_id", F.xxhash64(F.lit(mixture.seed), document_key())).collect())
+    expected = Counter({row.doc_id: row.taken - row.taken % row.size for row in plan})
+    boundaries = [row for row in plan if row.taken % row.size]
+    for boundary in boundaries:
+        later = [row for row in plan if row.source == boundary.source and draws[row.doc_id] > draws[boundary.doc_id]]
+        later.sort(key=lambda row: draws[row.doc_id])
+        choices = [[boundary], *(later[:count] for count in range(len(later) + 1))]
+        best = min(choices, key=lambda choice: abs(sum(row.size for row in choice) - boundary.taken % boundary.size))
+        expected.update({row.doc_id: row.size for row in best})
+    assert boundaries and taken == expected
+
+
+def test_equal_rows_share_whole_copies(spark):
+    text = passage(1, 100)
+    mixed = mix_documents(frame(spark, [(1, "a", text)] * 10, DOCS), Mixture(share=0.43, block_words=1))
+    assert [row.text for row in mixed.collect()] == [text] * 4
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a", None)]])
