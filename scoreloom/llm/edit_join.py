@@ -9,7 +9,7 @@ pigeonhole: sort the pairs of adjacent characters into more classes than the edi
 agree on one class entirely. What is crowded even then, variants a few edits apart, is compared in tiles.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
@@ -25,8 +25,9 @@ _MOST_EDITS = 30
 class EditJoin:
     """Lines of ``min_chars`` or more are similar within ``max_edits`` edits of code points.
 
-    In shorter lines so many edits make another statement, not a variant. A bucket of over ``tile_lines``
-    indexed lines is crowded. That bounds the work of one join key and does not change the result.
+    In shorter lines so many edits make another statement, not a variant. So a pair gets one edit if its shorter
+    line has only ``one_edit_chars`` or more, and none below that. A bucket of over ``tile_lines`` indexed lines
+    is crowded. That bounds the work of one join key and does not change the result.
 
     Lines of ``min_words`` or more are also similar if one word is replaced; ``word_variants`` links those.
     """
@@ -35,12 +36,22 @@ class EditJoin:
     min_chars: int = 24
     tile_lines: int = 256
     min_words: int = 12
+    one_edit_chars: int = 12
 
     def __post_init__(self):
         if not 0 <= self.max_edits <= _MOST_EDITS or self.min_chars < self.class_width or self.tile_lines < 1:
             raise ValueError(f"Need up to {_MOST_EDITS} edits, a positive tile and min_chars of {self.class_width}+")
-        if self.min_words < 2:
-            raise ValueError("min_words must be at least 2")
+        if self.min_words < 2 or self.one_edit_chars < 4:
+            raise ValueError("min_words must be at least 2, and one_edit_chars at least 4")
+
+    @property
+    def short(self) -> "EditJoin":
+        """The join for pairs whose shorter line has under ``min_chars``."""
+        return replace(self, max_edits=min(self.max_edits, 1), min_chars=self.one_edit_chars)
+
+    def allowed_edits(self, shorter_length: Column) -> Column:
+        edits = F.when(shorter_length >= self.min_chars, self.max_edits)
+        return edits.when(shorter_length >= self.one_edit_chars, self.short.max_edits).otherwise(0)
 
     @property
     def class_width(self) -> int:
@@ -63,7 +74,8 @@ class EditJoin:
         keys = []
         for segment, shift in self.probes:
             start = segment * width if 2 * segment < segments else length - (segments - segment) * width
-            keys.append(F.xxhash64(length_class, F.lit(segment), F.substring(line, start + shift + 1, width)))
+            piece = F.substring(line, start + shift + 1, width)
+            keys.append(F.xxhash64(F.lit(segments), length_class, F.lit(segment), piece))
         return keys
 
     def keys(self, line: Column, length: Column) -> Column:
@@ -73,6 +85,10 @@ class EditJoin:
         reachable = F.when(own == lowest, F.array(*in_own)).otherwise(F.array(*in_own, *in_lowest))
         return F.when(length >= self.min_chars, reachable)
 
+    def short_keys(self, line: Column, length: Column) -> Column:
+        """The buckets in the ``short`` join. A line of just ``min_chars`` has them too, to meet shorter ones."""
+        return F.when(length <= self.min_chars, self.short.keys(line, length))
+
 
 def _bigram_hashes(line: Column) -> Column:
     """A hash of each character with the next. An edit removes or adds at most four of them in all."""
@@ -139,9 +155,13 @@ def banded_edit_distance(first: Column, second: Column, max_edits: int) -> Colum
 
 
 def bucket_entries(keyed: DataFrame, join: EditJoin) -> DataFrame:
-    """One row for each of the ``keys`` of each ``place``: the ``key``, and whether the line is ``indexed`` there."""
-    entries = keyed.select("place", F.posexplode("keys").alias("probe", "key"))
-    return entries.select("place", "key", (F.col("probe") <= join.max_edits).alias("indexed"))
+    """Each ``key`` of each ``place``, whether the line is ``indexed`` there, and whether in the ``short`` join."""
+
+    def entries(keys: str, max_edits: int, short: bool) -> DataFrame:
+        probes = keyed.select("place", F.posexplode(keys).alias("probe", "key"), F.lit(short).alias("short"))
+        return probes.select("place", "key", (F.col("probe") <= max_edits).alias("indexed"), "short")
+
+    return entries("keys", join.max_edits, False).union(entries("short_keys", join.short.max_edits, True))
 
 
 def shared_buckets(entries: DataFrame, join: EditJoin) -> DataFrame:
@@ -153,22 +173,29 @@ def shared_buckets(entries: DataFrame, join: EditJoin) -> DataFrame:
 
 def _divided_entries(lines: DataFrame, join: EditJoin) -> DataFrame:
     """The lines' entries with ``length`` and ``parity``. In a crowded bucket, a line has one per class of bigrams."""
-    line, is_crowded = F.col("line"), F.array_max("buckets.tiles") > 1
+    line = F.col("line")
+
+    def sums(max_edits: int, short: bool) -> Column:
+        is_crowded = F.exists("buckets", lambda bucket: (bucket["tiles"] > 1) & (bucket["short"] == short))
+        return F.when(is_crowded, _class_sums(line, 4 * max_edits + 1))
+
     described = lines.select(
         "place",
         "buckets",
         F.length(line).alias("length"),
         bigram_parity(line).alias("parity"),
-        F.when(is_crowded, _class_sums(line, 4 * join.max_edits + 1)).alias("sums"),
+        sums(join.max_edits, False).alias("sums"),
+        sums(join.short.max_edits, True).alias("short_sums"),
     )
-    finer = F.when(F.col("tiles") > 1, F.transform("sums", lambda total: F.xxhash64("key", total)))
-    return described.select("place", "length", "parity", "sums", F.inline("buckets")).select(
+    own_sums = F.when(F.col("short"), F.col("short_sums")).otherwise(F.col("sums"))
+    finer = F.when(F.col("tiles") > 1, F.transform(own_sums, lambda total: F.xxhash64("key", total)))
+    return described.select("place", "length", "parity", "sums", "short_sums", F.inline("buckets")).select(
         "place", "length", "parity", "indexed", F.explode(F.coalesce(finer, F.array("key"))).alias("key")
     )
 
 
 def aligned_candidates(lines: DataFrame, join: EditJoin) -> DataFrame:
-    """The ``edits`` between the ``earlier`` and ``later`` place of each candidate pair, once.
+    """The ``edits`` between the ``earlier`` and ``later`` place of each candidate pair, once, and those ``allowed``.
 
     ``lines`` has ``place``, ``line`` and the shared ``buckets`` that each line is in. The join of probes with
     the index carries no text, and yields only pairs that length and parity allow.
@@ -177,10 +204,11 @@ def aligned_candidates(lines: DataFrame, join: EditJoin) -> DataFrame:
     entries = divided.join(stored(shared_buckets(divided, join), "line-buckets"), "key")
     index = entries.where("indexed").withColumn("tile", F.pmod(F.hash("place"), "tiles")).alias("index")
     probes = entries.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("probe")
+    allowed = join.allowed_edits(F.col("index.length"))
     candidates = (
         probes.join(index, ["key", "tile"])
-        .where(f"probe.length - index.length BETWEEN 0 AND {join.max_edits}")
-        .where(f"bit_count(probe.parity ^ index.parity) <= {4 * join.max_edits}")
+        .where(F.expr("probe.length - index.length").between(0, allowed))
+        .where(F.expr("bit_count(probe.parity ^ index.parity)") <= 4 * allowed)
         .where("probe.length > index.length OR probe.place > index.place")
         .selectExpr("least(probe.place, index.place) AS earlier", "greatest(probe.place, index.place) AS later")
         .distinct()
@@ -188,4 +216,5 @@ def aligned_candidates(lines: DataFrame, join: EditJoin) -> DataFrame:
     for side in ("earlier", "later"):
         candidates = candidates.join(lines.selectExpr(f"place AS {side}", f"line AS {side}_line"), side)
     edits = banded_edit_distance(F.col("earlier_line"), F.col("later_line"), join.max_edits)
-    return candidates.select("earlier", "later", edits.alias("edits"))
+    shorter = F.least(F.length("earlier_line"), F.length("later_line"))
+    return candidates.select("earlier", "later", edits.alias("edits"), join.allowed_edits(shorter).alias("allowed"))

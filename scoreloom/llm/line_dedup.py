@@ -28,7 +28,7 @@ def _lines(column: str = "text") -> Column:
 
 
 def _first_places(docs: DataFrame, join: EditJoin) -> DataFrame:
-    """For each distinct non-blank line, its first ``place``, ``keys`` and ``ends``. 96 bits tell lines apart."""
+    """For each distinct non-blank line, its first ``place`` and all its keys. Lines are told apart by 96 bits."""
     lines = (
         docs.select(document_key().alias("document"), "text")
         .select("document", F.posexplode_outer(_lines()).alias("number", "line"))
@@ -40,9 +40,10 @@ def _first_places(docs: DataFrame, join: EditJoin) -> DataFrame:
         F.hash("line").alias("check"),
         F.struct("document", "number").alias("place"),
         join.keys(F.col("line"), F.col("length")).alias("keys"),
+        join.short_keys(F.col("line"), F.col("length")).alias("short_keys"),
         end_keys(F.col("line"), join.min_words).alias("ends"),
     )
-    keys = [F.first(name).alias(name) for name in ("keys", "ends")]
+    keys = [F.first(name).alias(name) for name in ("keys", "short_keys", "ends")]
     firsts = keyed.groupBy("hash", "check").agg(F.min("place").alias("place"), *keys)
     return stored(firsts.drop("hash", "check"), "distinct-lines")
 
@@ -56,7 +57,7 @@ def _sharing_an_end(firsts: DataFrame) -> DataFrame:
 def _lines_with_candidates(docs: DataFrame, firsts: DataFrame, join: EditJoin) -> DataFrame:
     """Each ``place`` and ``line`` that is in shared ``buckets`` of the edit join, or ``shares_end`` with another."""
     entries, key = bucket_entries(firsts, join), F.col("key")
-    bucket = F.when(key.isNotNull(), F.struct("key", "indexed", "tiles"))
+    bucket = F.when(key.isNotNull(), F.struct("key", "indexed", "short", "tiles"))
     wanted = (
         entries.join(stored(shared_buckets(entries, join), "line-buckets").hint("shuffle_hash"), "key")
         .unionByName(_sharing_an_end(firsts), allowMissingColumns=True)
@@ -79,7 +80,7 @@ def _lines_with_candidates(docs: DataFrame, firsts: DataFrame, join: EditJoin) -
 
 
 def _edit_links(lines: DataFrame, join: EditJoin) -> DataFrame:
-    return stored(aligned_candidates(lines, join), "line-pairs").where(F.col("edits") <= join.max_edits)
+    return stored(aligned_candidates(lines, join), "line-pairs").where("edits <= allowed")
 
 
 def _links(docs: DataFrame, firsts: DataFrame, join: EditJoin) -> DataFrame:

@@ -15,7 +15,7 @@ from tests.llm.support import CLASHING, edit_distance, edited, frame, passage, r
 def varied_documents() -> list[tuple[int, str]]:
     """Made-up lines of all lengths around the class borders, each with variants up to four edits away."""
     draw = random.Random(1)
-    bases = [passage(length, 30)[:length] for length in range(21, 51, 2)] + ["ab" * 16]
+    bases = [passage(length, 30)[:length] for length in range(11, 51, 2)] + ["ab" * 16]
     lines = ["".join(edited(base, draw.randrange(5), "ab é😀", draw)) for base in bases for _ in range(12)]
     draw.shuffle(lines)
     return [(number, "\n".join(lines[number::32])) for number in range(32)]
@@ -26,10 +26,11 @@ def all_links(docs: list[tuple[int, str]], join: EditJoin) -> tuple[dict, set]:
     for doc_id, text in docs:
         for number, line in enumerate(text.split("\n")):
             firsts.setdefault(line, (doc_id, number))
-    long_enough = [line for line in firsts if len(line) >= join.min_chars]
+    long_enough = [line for line in firsts if len(line) >= 12]
+    allowed = {line: join.max_edits if len(line) >= join.min_chars else 1 for line in long_enough}
     close = [(a, b) for a, b in combinations(long_enough, 2) if abs(len(a) - len(b)) <= join.max_edits]
-    aligned = [(*firsts[a], *firsts[b], edit_distance(a, b)) for a, b in close]
-    return firsts, {link for link in aligned if link[-1] <= join.max_edits}
+    aligned = [(a, b, edit_distance(a, b)) for a, b in close]
+    return firsts, {(*firsts[a], *firsts[b], edits) for a, b, edits in aligned if edits <= min(allowed[a], allowed[b])}
 
 
 @pytest.mark.parametrize("max_edits", [0, 2, 5])
@@ -65,6 +66,13 @@ def test_only_the_first_of_equal_or_similar_lines_stays(spark):
         assert row.n_links == sum(link[2] == doc_id for link in links)
 
 
+def test_the_shorter_line_decides_how_many_edits_a_pair_gets(spark):
+    similar = [("a" * 12, "a" * 11 + "."), ("b" * 23, "b" * 24), ("c" * 24, "c" * 26), ("d" * 16, "d" * 15)]
+    different = [("e" * 11, "e" * 12), ("f" * 23, "f" * 25), ("g" * 20, "g" * 18 + "..")]
+    docs = frame(spark, enumerate(map("\n".join, similar + different)))
+    assert sorted(row.doc_id for row in similar_lines(docs).collect()) == list(range(len(similar)))
+
+
 def test_a_long_line_goes_if_one_word_of_any_length_is_replaced(spark):
     """Made-up lines around the least number of words, each word replaced in turn, alone and with the one before."""
     lines, kept = [], []
