@@ -13,6 +13,9 @@ from scoreloom.llm.words import ranges
 BASE = 1.2
 LEAF_POINTS = 64
 
+# Scores of this size or more are given as this, with their sign.
+SCORE_LIMIT = np.iinfo(np.int64).max
+
 _NO_SCORE = np.iinfo(np.int64).min
 _FIRST_BATCH_LEAVES = 8
 _ROUNDING_SLACK = 1e-9
@@ -26,7 +29,7 @@ class CoverTree:
     """
 
     def __init__(self, points: np.ndarray, leaf_points: int = LEAF_POINTS):
-        self.points, self.leaf_points = points.astype(float), leaf_points
+        self.integers, self.points, self.leaf_points = points, points.astype(float), leaf_points
         self.norms = np.linalg.norm(self.points, axis=1)
         self.order = np.arange(len(points))
         nodes, shapes = [(0, 0, len(points))], []
@@ -78,11 +81,21 @@ class DualTreeSearch:
         self.query_ids, self.queries, self.ids, self.data, self.k = query_ids, queries, ids, data, k
         self.floor = np.full(len(query_ids), _NO_SCORE)
         self.scored_pairs = 0
-        self._exact_type = float if queries.norms.max() * data.norms.max() < 2**52 else np.int64
+        self._floats_are_exact = queries.norms.max() * data.norms.max() < 2**52
+
+    def _products(self, group: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Exact inner products. Pairs so long that 64 bits could overflow are worked out in unbounded integers."""
+        if self._floats_are_exact:
+            return (self.queries.points[group] @ self.data.points[points].T).astype(np.int64)
+        left, right = self.queries.integers[group], self.data.integers[points]
+        products, at_risk = left @ right.T, np.outer(self.queries.norms[group], self.data.norms[points]) >= 2**62
+        for row in np.flatnonzero(at_risk.any(axis=1)):
+            unbounded = right[at_risk[row]].astype(object) @ left[row].astype(object)
+            products[row, at_risk[row]] = np.clip(unbounded, -SCORE_LIMIT, SCORE_LIMIT)
+        return products
 
     def _scores(self, group: np.ndarray, points: np.ndarray) -> np.ndarray:
-        left = self.queries.points[group].astype(self._exact_type, copy=False)
-        scores = (left @ self.data.points[points].astype(self._exact_type, copy=False).T).astype(np.int64)
+        scores = self._products(group, points)
         scores[self.query_ids[group, None] == self.ids[points]] = _NO_SCORE
         self.scored_pairs += scores.size
         return scores
@@ -100,7 +113,8 @@ class DualTreeSearch:
         data, others, norms = self.data, self.data.centre[frontier], self.queries.norms[centres, None]
         widest = (norms + radius) * (data.norms[others] + data.radius[frontier])
         by_radii = self.queries.points[centres] @ data.points[others].T + widest - norms * data.norms[others]
-        return np.minimum(by_radii, (norms + radius) * data.longest[frontier]) + _ROUNDING_SLACK * widest
+        bounds = np.minimum(by_radii, (norms + radius) * data.longest[frontier]) + _ROUNDING_SLACK * widest
+        return np.maximum(bounds, -SCORE_LIMIT)
 
     def _survivors(self, node: int, group: np.ndarray, frontier: np.ndarray) -> np.ndarray:
         """The data nodes that are not pruned against a query node, the most promising first.

@@ -12,25 +12,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.llm.cover_tree import CoverTree, DualTreeSearch
+from scoreloom.llm.cover_tree import SCORE_LIMIT, CoverTree, DualTreeSearch
 from scoreloom.llm.frames import stored
 
 BLOCK_ROWS = 16_384
 
 _MATCHES = ("query_id", "vec_id", "score")
-_MAX_SQUARED_NORM = 2.0**62
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null where that is not finite or does not fit 64 bits."""
+    """``floor(scale * x)`` of each component; null where that is not finite or does not fit 64 bits.
+
+    A finite vector that does not fit is an error, as a null would silently keep it out of the search.
+    """
     scaled = F.transform(vector, lambda component: component.cast("double") * scale)
-    return F.transform(scaled, lambda component: F.when(F.abs(component) < 2.0**63, F.floor(component)))
+    steps = F.transform(scaled, lambda component: F.when(F.abs(component) < 2.0**63, F.floor(component)))
+    is_too_large = F.exists(scaled, lambda component: F.abs(component) >= 2.0**63)
+    is_finite = F.forall(vector, lambda component: F.abs(component.cast("double")) < math.inf)
+    return F.when(is_too_large & is_finite, F.raise_error("A quantized vector does not fit 64 bits")).otherwise(steps)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda component: component.isNotNull()))
 
 
 def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -61,8 +65,8 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows:
 
     Both inputs have ``vec_id`` and an integer ``vector``; other columns are ignored. A query never matches its own
     id, and ties go to the smaller id. Repeated data rows each count, and of queries with one id the least vector
-    is asked. Shorter vectors are padded with zeros. Rows with a null id, vector or component take no part, nor
-    do vectors of length 2**31 or more, whose scores could overflow. An empty side gives no rows.
+    is asked. Shorter vectors are padded with zeros. Rows with a null id, vector or component take no part.
+    It is an error if one of a query's ``k`` best scores reaches the limit of 64 bits. An empty side gives no rows.
     """
     if min(k, block_rows) < 1:
         raise ValueError("k and block_rows must be positive")
@@ -80,4 +84,6 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows:
     schema = ", ".join(f"{name} long" for name in _MATCHES)
     matches = paired.groupBy("query_block", "data_block").applyInArrow(search, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.raise_error(F.format_string("The score of %d and %d does not fit 64 bits", "query_id", "vec_id"))
+    return best.withColumn("score", F.when(F.abs("score") < SCORE_LIMIT, F.col("score")).otherwise(overflow))

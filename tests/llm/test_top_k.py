@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from scoreloom.llm import jobs, jobs_sql
@@ -54,11 +55,32 @@ def test_the_sample_agrees_with_sql(spark, sample_dir):
 def test_odd_rows_in_many_blocks(spark, k):
     usable = list(enumerate(np.random.default_rng(0).integers(-2, 3, (40, 3)).tolist()))
     usable += [(40, []), (41, [5]), (42, [1, 1, 1, 9]), (43, [2**30 + 1, 1]), (44, [2**30 + 3, 1])]
-    unusable = [(None, [9, 9, 9]), (50, None), (51, [9, None, 9]), (52, [2**40])]
+    usable += [(52, [0, 2**40])]
+    unusable = [(None, [9, 9, 9]), (50, None), (51, [9, None, 9])]
     rows = with_clashing_columns(frame(spark, [*usable, usable[0], *unusable], VECTORS))
     assert sorted(top_inner_products(rows, rows, k, 12).collect()) == best_of_all(usable, [*usable, usable[0]], k)
 
 
+def test_very_long_vectors_ask_and_answer_exactly(spark):
+    rows = list(enumerate(np.random.default_rng(0).integers(-3, 4, (900, 3)).tolist()))
+    rows += [(900, [2**60 + 1, 0, 1]), (901, [-(2**60) - 3, 1, 0]), (902, [0, 2**31, 0])]
+    found = top_inner_products(frame(spark, rows[-20:], VECTORS), frame(spark, rows, VECTORS), 5)
+    assert sorted(found.collect()) == best_of_all(rows[-20:], rows, 5)
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_best_score_that_overflows_is_an_error(spark, sign):
+    vectors = frame(spark, [(1, [2**40]), (2, [sign * (2**30 + 1), 1])], VECTORS)
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        top_inner_products(vectors, vectors, 1).collect()
+
+
+def test_a_finite_vector_too_large_to_quantize_is_an_error(spark):
+    rows = frame(spark, [([1.0, 3e38],)], "embedding array<float>")
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        rows.select(quantized(F.col("embedding"), 256)).collect()
+
+
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     rows = frame(spark, [([0.999, -0.001, None, math.nan, -math.inf, 3e38],)], "embedding array<float>")
     assert rows.select(quantized(F.col("embedding"), 256)).first()[0] == [255, -1, None, None, None, None]
