@@ -20,8 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from scoreloom.functions.sql import named
 from scoreloom.operators.core.blocks import as_matrix, packed, sum_over_blocks
 from scoreloom.operators.core.frames import union_all
+from scoreloom.operators.core.tallies import examine_columns
 from scoreloom.operators.models.formulas import PARAMETERS, Model
 from scoreloom.operators.models.nodes import Extent, Nodes, with_node_scores
 from scoreloom.operators.models.splitting import (
@@ -43,7 +45,6 @@ from scoreloom.operators.models.training_set import TrainingSet, class_weights
 from scoreloom.sources.store import Store
 from scoreloom.sources.workspace import checkpoint
 
-CANDIDATE_SAMPLE_ROWS = 10_000
 MAX_PART_ROWS = 250_000
 
 _FEWEST_PARTS = 8
@@ -61,7 +62,11 @@ class _Plan(NamedTuple):
 
 
 def _thresholds(training: TrainingSet) -> np.ndarray:
-    return split_candidates(training.sample(CANDIDATE_SAMPLE_ROWS))
+    """A row of thresholds per feature, from its exact quantiles among all rows."""
+    columns = {f"feature_{number}": f"features[{number}]" for number in range(training.width)}
+    features = training.rows.select(*named(columns))
+    found = examine_columns(features, list(columns), lambda _, tally: split_candidates(tally))
+    return np.array([found[name] for name in columns])
 
 
 def _located(features: np.ndarray, plans: Sequence[_Plan], tops: Mapping[int, np.ndarray]) -> Iterator[tuple]:

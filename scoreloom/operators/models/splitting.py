@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from scoreloom.operators.core.tallies import Finding, Tally
 from scoreloom.operators.models.nodes import Nodes
 
 BINS = 32
@@ -34,16 +35,16 @@ class Recipe(NamedTuple):
         return -sum(side * np.log2(np.where(side > 0, side / (good + bad), 1)) for side in (good, bad))
 
 
-def split_candidates(sample: np.ndarray) -> np.ndarray:
-    """Per feature, ``BINS - 1`` ascending thresholds between the sample's values; they repeat if values are few."""
-    thresholds = []
-    for column in np.sort(sample, axis=0).T:
-        values, steps = np.unique(column), np.arange(BINS - 1)
-        if len(values) > BINS:
-            steps = np.searchsorted(values, column[(steps + 1) * len(column) // BINS])
-        below = np.clip(steps, 0, max(len(values) - 2, 0))
-        thresholds.append(values[below] / 2 + values[np.minimum(below + 1, len(values) - 1)] / 2)
-    return np.array(thresholds)
+def split_candidates(tally: Tally) -> Finding:
+    """``BINS - 1`` ascending thresholds between a feature's values; they repeat if values are few."""
+    cells = len(tally.rows)
+    steps, doubtful = np.arange(BINS - 1), True
+    if cells > BINS:
+        ends = tally.rows.cumsum()
+        steps = np.searchsorted(ends, (steps + 1) * ends[-1] // BINS, side="right")
+        doubtful = np.isin(np.arange(cells), steps)
+    below = np.clip(steps, 0, max(cells - 2, 0))
+    return Finding(tally.high[below] / 2 + tally.low[np.minimum(below + 1, cells - 1)] / 2, doubtful)
 
 
 def binned(features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:

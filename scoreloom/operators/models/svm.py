@@ -16,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scoreloom.functions.numeric import sigmoid
-from scoreloom.operators.core.blocks import as_matrix
+from scoreloom.operators.core.blocks import as_matrix, packed, sum_over_blocks
 from scoreloom.operators.models import newton
 from scoreloom.operators.models.formulas import MarginModel, ParametricModel
 from scoreloom.operators.models.training_set import TrainingSet
 from scoreloom.sources.workspace import checkpoint
 
 COMPONENTS = 64
-COMPONENT_SAMPLE_ROWS = 4000
 
 _PLATT_SCALING = newton.Objective("log", l1=0.0, l2=1e-3, class_weight="none")
 
@@ -81,10 +80,17 @@ class KernelMap(NamedTuple):
 
 
 def kernel_map(training: TrainingSet, params: Mapping) -> KernelMap:
+    """The axes are those of all rows: tasks sum the products of the waves, and only those sums are gathered."""
     spread = np.sqrt(2 * params["gamma"] / training.width)
     frequencies = np.random.default_rng(training.seed).normal(0, spread, (training.width, params["waves"]))
-    waves = _waves(training.sample(COMPONENT_SAMPLE_ROWS), frequencies)
-    return KernelMap(frequencies, np.linalg.eigh(waves.T @ waves).eigenvectors[:, -COMPONENTS:])
+
+    def products(features: np.ndarray) -> np.ndarray:
+        waves = _waves(features, frequencies)
+        return waves.T @ waves
+
+    blocks, size = packed(training.rows.select("features")), 2 * params["waves"]
+    moments = sum_over_blocks(blocks, products, (size, size), training.partitions)
+    return KernelMap(frequencies, np.linalg.eigh(moments).eigenvectors[:, -COMPONENTS:])
 
 
 def _mapped(training: TrainingSet, kernel: KernelMap) -> TrainingSet:

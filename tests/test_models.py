@@ -249,6 +249,30 @@ def test_the_kernel_is_approximated_closely(folded, gamma):
     assert np.abs(coordinates @ coordinates.T - exact).mean() < 0.05
 
 
+@pytest.fixture(scope="module")
+def rare_flags(spark):
+    """Many rows with a smooth feature, a tied one, and eight flags that are each set in one bad row."""
+    flags = ", ".join(f"double(id = {number})" for number in range(8))
+    features = f"array(sin(id), greatest(floor(100 * cos(id)), 0), {flags}) AS features"
+    return TrainingSet.of(spark.range(40_000).selectExpr("id AS row_id", "int(id < 8) AS target", features), width=10)
+
+
+def test_split_thresholds_come_from_all_rows(rare_flags):
+    thresholds = FAMILIES["decision_tree"].fit(rare_flags, {"max_depth": 1}).thresholds
+    assert (thresholds[2:] == 0.5).all()
+    for found, column in zip(thresholds[:2], np.sort(np.stack(fetch(rare_flags.rows).features), axis=0).T):
+        quantiles = column[np.arange(1, 32) * len(column) // 32]
+        np.testing.assert_array_equal(found, quantiles / 2 + column[np.searchsorted(column, quantiles, "right")] / 2)
+
+
+def test_the_kernel_axes_come_from_all_rows(rare_flags):
+    kernel = kernel_map(rare_flags, FAMILIES["kernel_svm"].complete({"gamma": 1.0, "waves": 64}))
+    phases = np.stack(fetch(rare_flags.rows).features) @ kernel.frequencies
+    waves = np.hstack([np.cos(phases), np.sin(phases)])
+    leading = np.linalg.eigvalsh(waves.T @ waves)[-kernel.axes.shape[1] :]
+    np.testing.assert_allclose(((waves @ kernel.axes) ** 2).sum(axis=0), leading, rtol=1e-6)
+
+
 def test_the_kernel_search_scores_its_whole_grid_and_saves_the_best(spark, odd_dir, tmp_path):
     trials = fetch(modelling.svm_kernel_search(spark, odd_dir, str(tmp_path)))
     assert len(trials.groupby(["kernel", "gamma", "c", "class_weight"])) == trials.mean_auc.count() == 40
