@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 from scoreloom.llm import jobs, jobs_sql
 from scoreloom.llm.secret_scan import RULES, Rule, scan_secrets
@@ -20,7 +21,7 @@ VERSIONS = "path string, revision int, text string"
 
 def base_spans(text: str | None) -> str:
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(PLAIN_RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -42,6 +43,13 @@ def test_spans_are_exact_in_code_points(spark, tmp_path):
     assert_same_rows(result.drop("base_sha256", "spans"), run_sql(jobs_sql.SECRET_COUNTS, str(tmp_path)))
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_must_be_long(spark, tmp_path):
+    docs, ledger = frame(spark, [(1, "password=short é Token: '" + "ab" * 12)]), f"{tmp_path}/ledger"
+    value_only = scan_secrets(docs, ledger, [replace(RULES[0], whole_match=False)])
+    assert value_only.first().findings == [("assign", 25, 49)]
+    assert scan_secrets(docs, ledger).first().findings == [("assign", 17, 49), ("hex", 25, 49)]
+
+
 def test_published_formats_are_found(spark, tmp_path):
     secrets = {
         "private_key": "QUJD" * 8,
