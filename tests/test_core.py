@@ -147,3 +147,16 @@ def test_a_group_summary_is_broadcast_only_while_groups_are_few(spark, as_on_a_c
 def test_an_oversized_settings_table_is_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         frames.settings_rows(spark.range(frames.MAX_SETTINGS_ROWS + 1))
+
+
+@pytest.mark.parametrize("partitions", [3, 12])
+def test_one_large_sum_is_fetched_however_many_tasks_add_to_it(spark, monkeypatch, partitions):
+    numbers = packed(spark.range(0, 1200, numPartitions=partitions).selectExpr("sin(id) AS value"))
+    fetched, to_arrow = [], type(numbers).toArrow
+    monkeypatch.setattr(type(numbers), "toArrow", lambda frame: fetched.append(to_arrow(frame)) or fetched[-1])
+
+    def total(size: int) -> np.ndarray:
+        return sum_over_blocks(numbers, lambda block: np.full(size, block.sum()), (size,), partitions)
+
+    assert (total(40_000) == total(1)).all()
+    assert [table.num_rows for table in fetched] == [1, partitions]
