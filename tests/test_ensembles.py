@@ -8,8 +8,10 @@ import pytest
 from scoreloom.operators.models import ensembles, trees
 from scoreloom.operators.models.families import FAMILIES
 from scoreloom.operators.models.training_set import TrainingSet
+from scoreloom.plans import development
 from scoreloom.sources.store import Store
-from tests.support import fetch
+from scoreloom.stages.training import load_models
+from tests.support import auc, fetch, load
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +82,23 @@ def test_a_large_ensemble_is_the_same_after_saving_and_from_other_blocks(spark,
     monkeypatch.setattr(ensembles, "_BLOCK_ROWS", 2**12)
     again = FAMILIES[name].fit(replace(large, rows=large.rows.repartition(3)), params)
     np.testing.assert_equal(vars(trees.NodeModel.load(store)), vars(again))
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Grows the ensembles of small tables like those of large ones, with ten trees each."""
+    monkeypatch.setattr(trees, "MIN_ROWS_FOR_BLOCKS", 0)
+    monkeypatch.delattr(TrainingSet, "labelled_vectors")
+    for name in ("random_forest", "gradient_boosting"):
+        monkeypatch.setitem(FAMILIES[name].defaults, "trees", 10)
+
+
+def test_large_ensembles_are_evaluated_from_their_saved_nodes(spark, odd_dir, tmp_path, as_if_large):
+    predictions = fetch(development.evaluate_saved_models(spark, odd_dir, str(tmp_path)), "model_name")
+    saved = load_models(Store(spark, str(tmp_path)))
+    for name in ("random_forest", "gradient_boosting"):
+        rows = predictions.loc[name]
+        assert isinstance(saved[name].model, trees.NodeModel)
+        assert sorted(rows.row_id) == sorted(load(odd_dir, "model_test").row_id)
+        assert rows.predicted_probability.between(0, 1).all()
+        assert auc(rows.true_label.to_numpy(), rows.predicted_probability.to_numpy()) > 0.55
