@@ -102,3 +102,11 @@ def test_large_ensembles_are_evaluated_from_their_saved_nodes(spark, odd_dir, tm
         assert sorted(rows.row_id) == sorted(load(odd_dir, "model_test").row_id)
         assert rows.predicted_probability.between(0, 1).all()
         assert auc(rows.true_label.to_numpy(), rows.predicted_probability.to_numpy()) > 0.55
+
+
+def test_the_whole_run_hands_large_ensembles_on(spark, sample_dir, tmp_path, as_if_large):
+    counts = fetch(development.develop_model_end_to_end(spark, sample_dir, str(tmp_path)), "output_name").T
+    assert counts.predictions.equals(4 * counts.test)
+    saved = load_models(Store(spark, str(tmp_path)))
+    for name, depth in (("random_forest", 10), ("gradient_boosting", 5)):
+        assert (len(saved[name].model.nodes.roots), saved[name].model.extent.max_depth) == (10, depth)
