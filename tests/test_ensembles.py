@@ -8,10 +8,10 @@ import pytest
 from scoreloom.operators.models import ensembles, trees
 from scoreloom.operators.models.families import FAMILIES
 from scoreloom.operators.models.training_set import TrainingSet
-from scoreloom.plans import development
+from scoreloom.plans import development, modelling
 from scoreloom.sources.store import Store
 from scoreloom.stages.training import load_models
-from tests.support import auc, fetch, load
+from tests.support import FEATURES, auc, fetch, load
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +110,10 @@ def test_the_whole_run_hands_large_ensembles_on(spark, sample_dir, tmp_path, as_
     saved = load_models(Store(spark, str(tmp_path)))
     for name, depth in (("random_forest", 10), ("gradient_boosting", 5)):
         assert (len(saved[name].model.nodes.roots), saved[name].model.extent.max_depth) == (10, depth)
+
+
+def test_large_ensembles_rank_features_by_shares_and_constant_ones_last(spark, odd_dir, as_if_large):
+    found = fetch(modelling.feature_importance_ranking(spark, odd_dir), "var_name")
+    shares = found[["forest_importance", "boosting_importance"]]
+    assert (shares >= 0).all(axis=None) and not shares.loc[FEATURES[-4:-2]].any(axis=None)
+    np.testing.assert_allclose(shares.sum(), 1)
