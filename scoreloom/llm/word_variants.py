@@ -1,34 +1,72 @@
 """Linking long lines that are equal but for one word, however many edits that word takes.
 
 A replaced word leaves either the first or the last words of a line untouched, so only lines that share an end are
-looked at again. These are hashed once per word with that word left out, and variants agree on one such hash. Each
-is linked to the first of its family rather than to all, so the work grows with the words and not with the pairs.
+looked at again. These are cut into a few parts, of which variants share all but one. Only that part is hashed once
+per word with that word left out, and variants agree on one such hash. Each is linked to the first of its family
+rather than to all, so the work grows with the words and not with the pairs.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.frames import NOT_SPACE, SPACE, let, stored
+from scoreloom.llm.frames import NOT_SPACE, SPACE, let, lookup_side, stored
+
+_PARTS = 8
 
 
 def end_keys(line: Column, min_words: int) -> Column:
-    """Hashes of the first and of the last ``min_words // 2`` words. Null for a line of under ``min_words``."""
-    words = f"^{SPACE}*+(?:{NOT_SPACE}++{SPACE}++)"
-    ends = [F.regexp_extract(side, f"{words}{{{min_words // 2}}}", 0) for side in (line, F.reverse(line))]
-    keys = [F.xxhash64(F.lit(number), end) for number, end in enumerate(ends)]
-    return F.when(line.rlike(f"{words}{{{min_words - 1}}}{NOT_SPACE}"), F.array(*keys))
+    """Hashes of both ends of a line, each up to ``min_words // 2`` spaces in. Null for a line of under ``min_words``.
+
+    Variants have the same spacing, so either all of them need it tidied first or none does.
+    """
+
+    def keys(spaced: Column) -> Column:
+        ends = [F.substring_index(F.trim(spaced), " ", side * (min_words // 2)) for side in (1, -1)]
+        return F.array(*[F.xxhash64(F.lit(number), end) for number, end in enumerate(ends)])
+
+    def has_words(gap: str) -> Column:
+        return line.rlike(f"^{SPACE}*+(?:{NOT_SPACE}++{gap}){{{min_words - 1}}}{NOT_SPACE}")
+
+    tidied = F.regexp_replace(line, f"{SPACE}+", " ")
+    return F.when(has_words(" "), keys(line)).when(has_words(f"{SPACE}++"), keys(tidied))
+
+
+def _parts(lines: DataFrame) -> DataFrame:
+    """Each ``part`` of each line, cut at spaces, with a ``hash`` and a ``check`` of the rest of the line."""
+    names = [f"part_{number}" for number in range(_PARTS)]
+    cuts = [(F.col("size") / _PARTS * number).cast("int") for number in range(_PARTS + 1)]
+    texts = [F.array_join(F.slice("pieces", start + 1, end - start), " ") for start, end in pairwise(cuts)]
+
+    def described(name: str) -> Column:
+        rest = [F.lit(name), "size", *[other for other in names if other != name]]
+        return F.struct(F.col(name).alias("part"), F.xxhash64(*rest).alias("hash"), F.hash(*rest).alias("check"))
+
+    return (
+        lines.select("place", F.split("line", " ").alias("pieces"))
+        .withColumn("size", F.size("pieces"))
+        .withColumns(dict(zip(names, texts)))
+        .select("place", F.inline_outer(F.array(*map(described, names))))
+    )
+
+
+def differing_parts(lines: DataFrame) -> DataFrame:
+    """The ``_parts`` outside which their line equals another one. Only these can hold a replaced word."""
+    parts = stored(_parts(lines), "line-parts")
+    shared = stored(parts.groupBy("hash").count().where("count > 1").select("hash"), "line-rests")
+    return stored(parts.join(lookup_side(shared), "hash"), "differing-parts")
 
 
-def _without_each_word(hashed: Callable[..., Column]) -> Column:
-    """For each of the ``words``, a hash of the ``spacing`` and of all other words in their positions."""
+def _without_each_word(hashed: Callable[..., Column], rest: str) -> Column:
+    """For each of the ``words``, a hash of the ``rest``, the ``spacing`` and all other words in their positions."""
 
     def left_out(hashes: Column) -> Column:
-        whole = F.aggregate(hashes, hashed("spacing"), lambda bits, each: bits.bitwiseXOR(each))
+        whole = F.aggregate(hashes, hashed(rest, "spacing"), lambda bits, each: bits.bitwiseXOR(each))
         return let(whole, lambda bits: F.transform(hashes, lambda each: bits.bitwiseXOR(each)))
 
-    return let(F.transform("words", lambda word, position: hashed(position, word)), left_out)
+    return let(F.transform("words", lambda word, position: hashed(position, word)), left_out).alias(rest)
 
 
 def word_links(lines: DataFrame) -> DataFrame:
@@ -37,13 +75,15 @@ def word_links(lines: DataFrame) -> DataFrame:
     ``lines`` has the ``place`` of each distinct ``line``. A line has at most one link per word, and the rest of the
     line is told apart by 96 bits.
     """
-    split = lines.select(
+    family = ["hash", "check"]
+    split = differing_parts(lines).select(
         "place",
-        F.regexp_extract_all("line", F.lit(f"{NOT_SPACE}+"), 0).alias("words"),
-        F.regexp_replace("line", f"{NOT_SPACE}+", "w").alias("spacing"),
+        *family,
+        F.regexp_extract_all("part", F.lit(f"{NOT_SPACE}+"), 0).alias("words"),
+        F.regexp_replace("part", f"{NOT_SPACE}+", "w").alias("spacing"),
     )
-    rests = F.arrays_zip(_without_each_word(F.xxhash64).alias("hash"), _without_each_word(F.hash).alias("check"))
-    entries, family = split.select("place", F.inline(rests)), ["hash", "check"]
+    rests = F.arrays_zip(_without_each_word(F.xxhash64, "hash"), _without_each_word(F.hash, "check"))
+    entries = split.select("place", F.inline(rests))
     firsts = entries.groupBy(*family).agg(F.min("place").alias("earlier"), F.count("*").alias("members"))
     linked = entries.join(stored(firsts.where("members > 1"), "line-families").hint("shuffle_hash"), family)
     return linked.where("place > earlier").select("earlier", F.col("place").alias("later"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.edit_join import EditJoin, banded_edit_distance, bigram_parity
 from scoreloom.llm.line_dedup import dedup_lines, similar_lines
-from scoreloom.llm.word_variants import word_links
+from scoreloom.llm.word_variants import differing_parts, end_keys, word_links
 from tests.llm.support import CLASHING, edit_distance, edited, frame, passage, runs_python, with_clashing_columns
 
 
@@ -100,6 +100,37 @@ def test_a_large_family_of_word_variants_takes_one_link_per_line(spark):
     assert (found.text, found.n_similar_lines, found.n_links) == (lines[0], 19, 19)
 
 
+def test_only_the_part_in_which_two_lines_differ_is_taken_word_by_word(spark):
+    words = [f"word{number}" for number in range(80)]
+    variants = [words, [*words[:35], "other", *words[36:]], [*words[:20], *reversed(words[20:])]]
+    lines = frame(spark, enumerate(map(" ".join, variants)), "place long, line string")
+    found = differing_parts(lines).select("place", "part").collect()
+    assert sorted(found) == [(place, " ".join(variants[place][30:40])) for place in (0, 1)]
+
+
+def test_word_variants_share_an_end_and_are_linked_however_they_are_spaced(spark):
+    """Made-up lines of few different words, with runs of spaces and tabs around them."""
+    draw, lines = random.Random(3), {}
+    for gaps in ([" "], ["\t"], [" ", "   "], [" "] * 9 + ["\t", " \r", " " * 9]):
+        for length in (11, 12, 13, 17, 40):
+            spacing = (*draw.choices(gaps, k=length - 1), draw.choice(["", *gaps]), draw.choice(["", "\t ", *gaps]))
+            for _ in range(20):
+                words = ["a"] * length
+                for place in draw.sample(range(length), draw.randrange(3)):
+                    words[place] = draw.choice(["bé", "c😀c"])
+                lines[spacing[-1] + "".join(map(str.__add__, words, spacing))] = spacing, words
+    firsts, expected = {}, []
+    for place, (spacing, words) in enumerate(lines.values()):
+        for word in range(len(words)):
+            first = firsts.setdefault((spacing, word, *words[:word], *words[word + 1 :]), place)
+            expected += [(first, place)] * (first < place)
+    rows = frame(spark, enumerate(lines), "place long, line string")
+    assert len(expected) > 100 and sorted(word_links(rows).collect()) == sorted(expected)
+    ends = dict(rows.select("place", end_keys(F.col("line"), 12)).collect())
+    assert [ends[place] is None for place in sorted(ends)] == [len(words) < 12 for _, words in lines.values()]
+    assert all(set(ends[earlier]) & set(ends[later]) for earlier, later in expected if ends[later])
+
+
 def test_odd_rows(spark):
     long, many = passage(1, 30_000), "\n".join(map(str, range(20_000)))
     rows_and_results = [
