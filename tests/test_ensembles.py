@@ -84,6 +84,16 @@ def test_a_large_ensemble_is_the_same_after_saving_and_from_other_blocks(spark,
     np.testing.assert_equal(vars(trees.NodeModel.load(store)), vars(again))
 
 
+def test_ensembles_share_their_binned_rows_unless_their_thresholds_differ(spark, large, monkeypatch):
+    seen, binned, training = spark.sparkContext.accumulator(0), ensembles.binned, replace(large)
+    monkeypatch.setattr(ensembles, "binned", lambda rows, limits: seen.add(len(rows)) or binned(rows, limits))
+    for name in ("random_forest", "gradient_boosting"):
+        FAMILIES[name].fit(training, {"trees": 1, "max_depth": 1})
+    assert seen.value == 110_000
+    blocks = ensembles._blocks(training, {-1: np.full((3, 31), 99.0)}).values().collect()
+    assert seen.value == 220_000 and not any(block["bins"].any() for block in blocks)
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Grows the ensembles of small tables like those of large ones, with ten trees each."""
