compare_models_paired: rank borrowers within bands of scores

Symptom: comparing the models of an 8 MB prediction log wrote 172 MB of shuffle and read 205 MB.
Evidence: the placement curve had a row per pair, side and distinct score (1.47 million); building it and joining it back made 158 of those MB.
Fix: accumulate the curve per band of scores and rank inside a band in the shuffle that the join needs anyway; much repeated scores tie and skip that shuffle.
Effect: at 1 GB of input CPU 677 -> 455 s, shuffle 1.64 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 319 -> 152 MB; at 6 GB of input CPU 2853 -> 1352 s, shuffle 8.88 -> 2.75 GB, spill 5.03 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 1309 -> 672 MB; with hot keys, at 1 GB of input CPU 634 -> 462 s, shuffle 1.64 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 152 MB.

@@ -2,41 +2,100 @@
 
 An observation's placement under a model is the share of the other class that the model ranks on the right side
 of it. The AUC is the mean placement, so the spread of the placements' differences gives the standard error.
+
+Scores are cut into bands. Only the bands' counts are accumulated across the cluster, and an observation is ranked
+within its own band. The bands decide only how the work is divided: any edges lead to the same exact placements.
 """
 
+import math
+
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.probability import normal_p_value
 from scoreloom.functions.sql import named
+from scoreloom.operators.core.skew import join_group_summary
 from scoreloom.operators.evaluation.discrimination import score_counts, score_curve
 from scoreloom.sources.workspace import checkpoint
 
 PAIR_KEY = ("data_split", "model_a", "model_b")
 
 _LEAST_ERROR = "1e-12D"
+_FEWEST_EDGES = 256
+_EDGES_PER_PARTITION = 4
+
+
+def _observations(outcomes: DataFrame) -> DataFrame:
+    """Each observation's ``scores``, a list as long as its models."""
+    scores = "sort_array(collect_set(struct(model_name, score)))"
+    return outcomes.groupBy("data_split", "row_index", "target").agg(*named(scores=scores)).drop("row_index")
 
 
-def _shared_observations(outcomes: DataFrame) -> DataFrame:
-    """One row per pair of models and observation that both scored. An observation's list is as long as its models."""
+def _shared_observations(observations: DataFrame) -> DataFrame:
+    """One row per pair of models and observation that both scored."""
     return (
-        outcomes.groupBy("data_split", "row_index", "target")
-        .agg(*named(scores="sort_array(collect_set(struct(model_name, score)))"))
-        .selectExpr("data_split", "target", "scores", "inline(scores) AS (model_a, score_a)")
+        observations.selectExpr("data_split", "target", "scores", "inline(scores) AS (model_a, score_a)")
         .selectExpr("data_split", "target", "model_a", "score_a", "inline(scores) AS (model_b, score_b)")
         .where("model_a < model_b")
     )
 
 
-def _placements(shared: DataFrame) -> DataFrame:
-    """Per pair, ``side`` and distinct ``score``, the ``placements`` of a good and of a bad observation."""
+def _band_edges(observations: DataFrame) -> list[float]:
+    """Estimated quantiles of all scores, so close that the rows between two fill only part of a shuffle partition."""
+    partitions = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max(_FEWEST_EDGES, _EDGES_PER_PARTITION * partitions)
+    scores = observations.selectExpr("explode(scores.score) AS score")
+    quantiles = scores.approxQuantile("score", [step / count for step in range(count)], 0.5 / count)
+    return sorted({edge + 0.0 for edge in quantiles if math.isfinite(edge)}) or [0.0]
+
+
+def _with_band(rows: DataFrame, score: str, edges: list[float]) -> DataFrame:
+    """Add the ``band`` of ``score``: odd on an edge, even between two. A frequent score is always an edge."""
+    just_above = [math.nextafter(edge, math.inf) for edge in edges]
+    count_edges = Bucketizer(
+        splitsArray=[[-math.inf, *edges, math.inf], [-math.inf, *just_above, math.inf]],
+        inputCols=[score, score],
+        outputCols=["reached", "passed"],
+        handleInvalid="keep",
+    )
+    # Adding 0 turns -0.0 into 0.0, which the bucketizer would tell apart.
+    counted = count_edges.transform(rows.withColumn(score, F.col(score) + 0.0))
+    return counted.select(*rows.columns, *named(band="int(reached + passed)"))
+
+
+def _placements(shared: DataFrame, edges: list[float]) -> DataFrame:
+    """Per pair, ``side`` and ``band``, the counts from which the placements of its observations follow."""
     keys = [*PAIR_KEY, "side"]
     sides = shared.selectExpr(*PAIR_KEY, "target", "stack(2, 'a', score_a, 'b', score_b) AS (side, score)")
-    of_good = "try_divide(running_bad - bad / 2, total_bad)"
-    of_bad = "try_divide(total_good - running_good + good / 2, total_good)"
-    curve = score_curve(score_counts(sides, keys), keys)
-    return curve.select(*keys, "score", *named(placements=f"array({of_good}, {of_bad})"))
+    bands = _with_band(sides, "score", edges).selectExpr(*keys, "target", "band AS score")
+    beyond = named(band="score", bad_above="running_bad - bad", good_below="total_good - running_good")
+    return score_curve(score_counts(bands, keys), keys).select(*keys, *beyond, "good", "bad", "total_good", "total_bad")
+
+
+def _others_below(keys: list[str], score: str) -> str:
+    """How many rows of the other class in a row's group have a lower ``score``; ties count half."""
+    group = f"PARTITION BY {', '.join(keys)}"
+    by_class, by_score = f"OVER ({group} ORDER BY {score}, target)", f"OVER ({group} ORDER BY {score})"
+    # Ties are counted from ranks, because a window frame of just the tied rows could not spill.
+    own_ties, all_ties = (f"(count(*) {order} - rank() {order})" for order in (by_class, by_score))
+    up_to = f"if(target = 1, sum(1 - target) {by_score}, sum(target) {by_score})"
+    return f"({own_ties} - {all_ties}) / 2 + {up_to}"
+
+
+def _placed(shared: DataFrame, side: str, placements: DataFrame, edges: list[float]) -> DataFrame:
+    """Replace the score of one ``side`` by its placement. Rows on an edge all tie, so they need no ranking."""
+    keys, score = ["band", *PAIR_KEY], f"score_{side}"
+    rows, own = _with_band(shared, score, edges), placements.where(f"side = '{side}'")
+    on_edge = F.expr("band % 2 = 1")
+    tied = join_group_summary(rows.where(on_edge), own.where(on_edge), keys)
+    tied = tied.select("*", *named(below="if(target = 1, good, bad) / 2"))
+    ranked = rows.where(~on_edge).select("*", *named(below=_others_below(keys, score))).join(own, keys)
+    of_good = "try_divide(bad_above + bad - below, total_bad)"
+    of_bad = "try_divide(good_below + below, total_good)"
+    placement = named({side: f"if(target = 1, {of_bad}, {of_good})"})
+    return tied.unionByName(ranked).select(*shared.drop(score).columns, *placement)
 
 
 def _p_values(z: pd.Series) -> pd.Series:
@@ -45,12 +104,10 @@ def _p_values(z: pd.Series) -> pd.Series:
 
 def paired_auc_tests(outcomes: DataFrame) -> DataFrame:
     """Both AUCs and the test of their difference, per ``data_split`` and pair of models that share a ``row_index``."""
-    placed = checkpoint(_shared_observations(outcomes))
-    placements = checkpoint(_placements(placed))
-    for side in "ab":
-        own = placements.where(f"side = '{side}'").selectExpr(*PAIR_KEY, f"score AS score_{side}", "placements")
-        placed = placed.join(own, [*PAIR_KEY, f"score_{side}"])
-        placed = placed.withColumn(side, F.expr("placements[target]")).drop("placements")
+    observations = checkpoint(_observations(outcomes))
+    shared, edges = _shared_observations(observations), _band_edges(observations)
+    placements = checkpoint(_placements(shared, edges))
+    placed = _placed(checkpoint(_placed(shared, "a", placements, edges)), "b", placements, edges)
     errors = [f"try_divide(var_samp(a - b) FILTER (WHERE target = {y}), count_if(target = {y}))" for y in (0, 1)]
     return (
         placed.groupBy(*PAIR_KEY)

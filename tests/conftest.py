@@ -6,6 +6,7 @@ import pytest
 from scoreloom.operators.core import tallies
 from scoreloom.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.support import exchanges
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +65,23 @@ def as_on_a_cluster(configure, many_scans):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+
+
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch):
+    """Computes a frame, and counts the rows with a given column that it and the test's checkpoints have shuffled."""
+    frame_class, computed = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def recording(frame):
+        computed.append(frame)
+        return checkpoint(frame)
+
+    def count(result, column: str) -> int:
+        result.collect()
+        plans = [frame._jdf.queryExecution().executedPlan() for frame in (*computed, result)]
+        found = {each.id(): each for plan in plans for each in exchanges(plan) if column in each.schema().fieldNames()}
+        return sum(each.metrics().apply("shuffleRecordsWritten").value() for each in found.values())
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording)
+    return count

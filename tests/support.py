@@ -1,5 +1,6 @@
 """Comparisons and brute-force versions that the tests share."""
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -56,6 +57,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
+def exchanges(plan) -> Iterator:
+    """The shuffles in a physical plan that has run."""
+    name = plan.nodeName()
+    if name == "Exchange":
+        yield plan
+    if name == "AdaptiveSparkPlan":
+        yield from exchanges(plan.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from exchanges(plan.plan())
+    for position in range(plan.children().size()):
+        yield from exchanges(plan.children().apply(position))
+
+
 def prepared(data_dir: str, table: str = "model_train", scaled: bool = False) -> pd.DataFrame:
     """A table with its features imputed, and perhaps standardised, by ``model_train``; sorted by its first column."""
     train, rows = (load(data_dir, name).replace([np.inf, -np.inf], np.nan) for name in ("model_train", table))

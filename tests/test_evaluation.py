@@ -4,9 +4,11 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from scoreloom.operators.evaluation.bands import credit_score_bands, probability_bands
+from scoreloom.operators.evaluation.comparison import paired_auc_tests
 from scoreloom.operators.evaluation.decisions import best_thresholds, class_report
 from scoreloom.operators.evaluation.discrimination import best_separation, ranking_metrics, sketched_ranking_metrics
 from scoreloom.operators.evaluation.governance import deployment_checklist, grades
@@ -110,6 +112,57 @@ def test_paired_tests_equal_comparing_every_good_with_every_bad_row(spark, data_
     np.testing.assert_allclose(found, list(expected.values()), atol=1e-9)
 
 
+def paired_logs(spark, target: np.ndarray, **scores: np.ndarray):
+    rows = pd.DataFrame({"data_split": "test", "row_index": range(len(target)), "target": target, **scores})
+    keys = ["data_split", "row_index", "target"]
+    return spark.createDataFrame(rows.melt(keys, var_name="model_name", value_name="score"))
+
+
+def placements(target: np.ndarray, score: np.ndarray) -> pd.Series:
+    below = pd.Series(score).rank() - pd.Series(score).groupby(target).rank()
+    return (below / (1 - target).sum()).where(target == 1, 1 - below / target.sum())
+
+
+@pytest.mark.parametrize(
+    "shape",
+    [
+        pytest.param(lambda raw: raw, id="distinct"),
+        pytest.param(lambda raw: 0.5 + raw * 1e-12, id="crowded_with_small_ties"),
+        pytest.param(lambda raw: np.where(raw < 0.6, (raw - 0.3) * 0, raw), id="zeros_of_both_signs"),
+    ],
+)
+def test_paired_tests_are_exact_when_a_band_holds_many_scores(spark, as_on_a_cluster, shape):
+    draw = np.random.default_rng(0)
+    target = draw.binomial(1, 0.3, 20_000)
+    a, b = (shape(0.8 * draw.random(len(target)) + lift * target) for lift in (0.2, 0.1))
+    found = paired_auc_tests(paired_logs(spark, target, a=a, b=b)).first()
+    first, second = placements(target, a), placements(target, b)
+    gaps = (first - second).groupby(target)
+    expected = first[target == 1].mean(), second[target == 1].mean(), math.sqrt((gaps.var() / gaps.size()).sum())
+    np.testing.assert_allclose([found.auc_a, found.auc_b, found.std_error], expected, rtol=1e-12)
+
+
+@pytest.mark.parametrize(("decimals", "shuffles"), [(12, 3), (1, 1.1)])
+def test_paired_tests_shuffle_a_prediction_twice_and_a_much_repeated_one_once(
+    spark, as_on_a_cluster, shuffled_rows, decimals, shuffles
+):
+    a, b, chance = np.random.default_rng(0).random((3, 30_000)).round(decimals)
+    logs = paired_logs(spark, (chance < 0.3).astype(int), a=a, b=b).coalesce(4)
+    assert shuffled_rows(paired_auc_tests(logs), "data_split") < shuffles * logs.count()
+
+
+def test_paired_tests_of_empty_logs_null_keys_and_repeated_rows(spark):
+    rows = [
+        *[("test", 1, 0, "a", 0.1), ("test", 1, 0, "b", 0.6)] * 2,
+        *[("test", None, 1, "a", 0.9), ("test", None, 1, "b", 0.5), ("test", None, 1, "b", 0.7)],
+        *[("test", 1, 0, None, 0.3), ("test", 2, 1, "a", 0.0), ("test", 2, 0, "b", 0.0)],
+        *[(None, 1, 0, "a", 0.1), (None, 1, 0, "b", 0.6)],
+    ]
+    logs = spark.createDataFrame(rows, "data_split string, row_index long, target int, model_name string, score double")
+    assert paired_auc_tests(logs).collect() == [("test", "a", "b", 1, 2, 1.0, 0.5, None, None, None)]
+    assert paired_auc_tests(logs.where("model_name = 'a'")).isEmpty() and paired_auc_tests(logs.limit(0)).isEmpty()
+
+
 def test_a_band_includes_its_upper_edge_and_empty_bands_stay(spark):
     bands = fetch(probability_bands(outcomes(spark, [0.0, 0.1, 0.2, 1.0], [0, 0, 0, 1]), ["key"]), "band")
     assert list(bands.n_rows) == [2, 1, 0, 0, 0, 0, 0, 0, 0, 1] and bands.lift[10] == 4
