monthly_feature_snapshots: gather a customer's days before fanning out

Symptom: snapshots of 42 MB of sales wrote and read 86 MB of shuffle.
Evidence: each daily total was copied to seven month ends and the copies were shuffled twice, by customer and month and then by customer; that was 71 of the 86 MB.
Fix: shuffle the daily totals by customer first, and copy them only to months in which the customer traded or the sale became known.
Effect: at 1 GB of input CPU 311 -> 208 s, shuffle 1.08 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 386 -> 172 MB; at 6 GB of input CPU 1069 -> 509 s, shuffle 6.54 -> 1.56 GB, spill 2.90 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 1342 -> 872 MB; with hot keys, at 1 GB of input CPU 269 -> 200 s, shuffle 1.07 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 386 -> 172 MB.

@@ -15,8 +15,11 @@ def month_end_snapshots(sales: DataFrame) -> DataFrame:
     """One row per customer and month in which they traded, from ``customer_sales`` rows.
 
     A sale counts from the month in which it had both happened and been received. Sales are first
-    totalled per day. Each total is then offered to the few month ends that its day can reach, and
+    totalled per day. Each total is then offered to the few trading months that its day can reach, and
     to the month in which it became known, from which a running maximum carries the latest sale on.
+
+    Finding the trading months brings a customer's totals together, so the offers need no shuffle.
+    The calendar bounds how many totals that is, however many sales the customer has.
     """
     daily = (
         sales.where("transaction_date IS NOT NULL")
@@ -34,8 +37,9 @@ def month_end_snapshots(sales: DataFrame) -> DataFrame:
     belated = f"if(known_month > {reachable[-1]}, known_month, NULL)"
     cut_off = "add_months(snapshot_month, 1)"
     offered = (
-        daily.selectExpr("*", f"explode(array({', '.join(reachable)}, {belated})) AS snapshot_month")
-        .where("snapshot_month IS NOT NULL")
+        daily.selectExpr("*", "collect_set(sale_month) OVER (PARTITION BY customer_id) AS trading_months")
+        .selectExpr("*", f"explode(array({', '.join(reachable)}, {belated})) AS snapshot_month")
+        .where("snapshot_month = known_month OR array_contains(trading_months, snapshot_month)")
         .selectExpr("*", "if(known_month <= snapshot_month, next_midnight, NULL) AS known_sale")
         .selectExpr("*", f"datediff({cut_off}, known_sale) AS days")
     )

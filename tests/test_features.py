@@ -1,6 +1,6 @@
 """The feature table, its estimates, and the stored tables that are kept up to date."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pandas as pd
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scoreloom.operators.features.amounts import ZSCORE_MEASURES, amount_quartiles, zscore_profile
 from scoreloom.operators.features.incremental import FeatureLedger
 from scoreloom.operators.features.lookbacks import customer_sales, row_per_lookback
+from scoreloom.operators.features.snapshots import month_end_snapshots
 from scoreloom.operators.features.table import customer_behaviour
 from scoreloom.plans import features, features_sql
 from scoreloom.sources.store import Store
@@ -88,6 +89,40 @@ def test_one_month_of_snapshots_can_be_replaced_alone(spark, odd_dir, tmp_path):
     pd.testing.assert_series_equal(after.sum_amount_1m, expected)
 
 
+def test_snapshots_shuffle_daily_totals_and_not_their_copies_per_month(spark, as_on_a_cluster, shuffled_rows):
+    customers, days = 100, 13
+    sold = f"TIMESTAMP_NTZ '2024-01-01 12:00:00' + make_dt_interval(int(id % {days}) * 20) AS transaction_date"
+    sales = spark.range(10 * customers * days, numPartitions=4).selectExpr(
+        f"id DIV {10 * days} AS customer_id", "id AS transaction_id", "1D AS amount", sold
+    )
+    snapshots = month_end_snapshots(sales.withColumn("received_at", F.col("transaction_date")))
+    assert 0 < shuffled_rows(snapshots, "customer_id") <= 2 * customers * days
+
+
+def test_snapshots_carry_late_sales_over_idle_months_and_count_odd_rows(spark):
+    rows = [
+        *[(1, 1, 5.0, datetime(2023, 1, 31, 12), datetime(2023, 3, 2))] * 2,
+        (1, 2, 7.0, datetime(2023, 4, 30, 12), datetime(2024, 2, 2)),
+        (1, 3, 1.0, datetime(2023, 12, 5), datetime(2025, 1, 2)),
+        (1, 4, 1.0, datetime(2024, 4, 5), datetime(2025, 1, 2)),
+        (1, 5, 9.0, None, datetime(2023, 1, 2)),
+        (2, None, None, datetime(2023, 1, 1), None),
+        (None, 6, 2.0, datetime(2023, 1, 30), datetime(2023, 1, 31)),
+    ]
+    times = "transaction_date timestamp_ntz, received_at timestamp_ntz"
+    sales = spark.createDataFrame(rows, f"customer_id long, transaction_id long, amount double, {times}")
+    columns = "customer_id", "snapshot_month", "days_since_last_txn", "txn_count_6m", "sum_amount_6m"
+    assert month_end_snapshots(sales).select(*columns).sort(*columns).collect() == [
+        (None, date(2023, 1, 1), 2, 1, 2.0),
+        (1, date(2023, 1, 1), None, 0, 0.0),
+        (1, date(2023, 4, 1), 89, 2, 10.0),
+        (1, date(2023, 12, 1), 334, 0, 0.0),
+        (1, date(2024, 4, 1), 366, 0, 0.0),
+        (2, date(2023, 1, 1), 31, 0, 0.0),
+    ]
+    assert month_end_snapshots(sales.limit(0)).isEmpty()
+
+
 def test_the_ledger_survives_a_stop_within_a_delivery_and_ignores_repeats(spark, odd_dir, tmp_path, monkeypatch):
     transactions = read_table(spark, odd_dir, "merchant_txns")
     parts = {name: transactions.where(f"pmod(hash(face_amount), 3) = {rest}") for rest, name in enumerate("abc")}
